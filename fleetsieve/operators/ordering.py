@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetsieve.functions.clock import floor_to
+from fleetsieve.operators.projection import compute_once
 from fleetsieve.operators.skew import SAMPLES_PER_SLICE, KeySample, key_hash_sql
 from fleetsieve.session import literal_array_sql
 
@@ -118,10 +119,13 @@ class Ordering:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice column. While it is kept, all windows of this ordering share a shuffle."""
-        if self.slice_column not in rows.columns:
-            for step in self.slice_steps:
-                rows = rows.withColumn(self.slice_column, step)
-        return rows
+        if self.slice_column in rows.columns:
+            return rows
+        *steps, last = self.slice_steps
+        for step in steps:
+            rows = rows.withColumn(self.slice_column, step)
+        # A filter on the slice would otherwise be rewritten into an exponentially large one.
+        return compute_once(rows, **{self.slice_column: last})
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort as the scans need it. Cache the result to scan it again and again."""

@@ -13,7 +13,7 @@ from fleetsieve.operators.ordering import Ordering, running_max
 from fleetsieve.operators.watermark import watermark_setter
 from fleetsieve.policy import DEFAULT_POLICY, DLQ, LATE, Policy
 from fleetsieve.schemas import ARRIVAL_ORDER
-from fleetsieve.session import literal_rows
+from fleetsieve.session import cached, literal_rows
 from fleetsieve.workspace import stage
 
 _QUARANTINE_SCHEMA = (
@@ -49,21 +49,19 @@ def choose_quarantine(
     """
     rows = stage(_judged(envelopes, policy), "fast-clocks")
     by_arrival = Ordering.sampled(rows, (), ARRIVAL_ORDER)
-    arranged = by_arrival.arrange(rows).persist()
+    arranged = by_arrival.arrange(rows)
     chosen: list[dict] = []
 
     def assess() -> Row:
         remaining = arranged.where(~F.col("vehicle_id").isin([c["vehicle_id"] for c in chosen]))
         return _worst_vehicle(_late_with_culprit(remaining, by_arrival, policy), policy)
 
-    try:
+    with cached(arranged):
         worst = assess()
         while len(chosen) < vehicles and worst.victims:
             chosen.append({"round_no": len(chosen) + 1, **worst.asDict()})
             worst = assess()
             chosen[-1]["late_after"] = worst.late_before
-    finally:
-        arranged.unpersist()
     return literal_rows(envelopes.sparkSession, chosen, _QUARANTINE_SCHEMA)
 
 

@@ -10,6 +10,18 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these. They shorten the planning that every micro-batch repeats.
+RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def get_session() -> SparkSession:
+    """The running session, or a new one with the recommended settings."""
+    builder = SparkSession.builder.appName("fleetsieve").config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
 
 def schema_of(rows: DataFrame) -> str:
     """A DataFrame's column names and types as DDL, with every column nullable."""
@@ -40,6 +52,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a `with` block. Spark recomputes what a lost executor held."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a `with` block."""

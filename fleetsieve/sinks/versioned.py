@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetsieve.filesystem import Folder, OwnFolder
 from fleetsieve.session import literal_rows
@@ -81,8 +82,14 @@ class VersionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Publish a snapshot in which `changes` replace the latest rows with the same keys."""
-        unchanged = self.latest().join(changes, list(keys), "left_anti")
-        self.publish_snapshot(changes.unionByName(unchanged), version)
+        values = F.struct(*[name for name in changes.columns if name not in keys])
+        merged = (
+            changes.withColumn("_is_new", F.lit(True))
+            .unionByName(self.latest().withColumn("_is_new", F.lit(False)))
+            .groupBy(*keys)
+            .agg(F.max_by(values, "_is_new").alias("_values"))
+        )
+        self.publish_snapshot(merged.select(*keys, "_values.*"), version)
 
     def read(self, version: int) -> DataFrame:
         """One version. Version -1, the state before the first batch, is empty."""

@@ -19,7 +19,7 @@ from fleetsieve.operators.classify import classify
 from fleetsieve.operators.counters import JOB_COUNTERS, count_statuses
 from fleetsieve.operators.dedup import REMEMBERED_SCHEMA
 from fleetsieve.policy import DEFAULT_POLICY, DLQ, LATE, OK, Policy
-from fleetsieve.session import literal_rows, run_together
+from fleetsieve.session import cached, literal_rows, run_together
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches, state_path
 
@@ -89,8 +89,9 @@ class StreamClassifier:
     def _judge(self, envelopes: DataFrame, batch_id: int) -> ClassifiedBatch:
         before = self._load_progress(batch_id - 1)
         if not self._verdicts.has(batch_id):
-            verdicts = self._classify(envelopes, self.remembered.read(batch_id - 1), before)
-            self._verdicts.publish_snapshot(verdicts, batch_id)
+            with cached(envelopes):
+                verdicts = self._classify(envelopes, self.remembered.read(batch_id - 1), before)
+                self._verdicts.publish_snapshot(verdicts, batch_id)
         rows = self._verdicts.read(batch_id)
 
         mark = F.when(~has_status(DLQ), watermark_after(F.col("event_time"), self._policy))
@@ -135,8 +136,8 @@ class StreamClassifier:
 
     def _save_progress(self, batch: ClassifiedBatch) -> None:
         progress = batch.progress
-        record = dict(progress.totals, clock_ms=progress.clock_ms, watermark_ms=progress.watermark_ms)
-        row = literal_rows(self._spark, [record], _PROGRESS_SCHEMA)
+        times = {"clock_ms": progress.clock_ms, "watermark_ms": progress.watermark_ms}
+        row = literal_rows(self._spark, [{**times, **progress.totals}], _PROGRESS_SCHEMA)
         self._progress.publish_snapshot(row, batch.batch_id)
 
     def _load_progress(self, batch_id: int) -> Progress:

@@ -10,13 +10,15 @@ from fleetsieve.functions.clock import MINUTE_MS
 from fleetsieve.functions.numbers import is_finite
 from fleetsieve.functions.rules import is_usable
 from fleetsieve.schemas import ARRIVAL_ORDER
-from fleetsieve.session import schema_of
+from fleetsieve.session import schema_of, session_setting
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches
 
 # Twice the usual share of dead letters.
 ALERT_PERCENT = 4
 
+_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def start_vehicle_state(
     envelopes: DataFrame, output: str, checkpoint: str, interval_s: float | None = None
@@ -105,8 +107,12 @@ def _start_upserts(
     table = VersionedTable(aggregate.sparkSession, output, schema_of(aggregate))
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        # The state store commits only what is read, also in a batch that was written before.
-        if changes.count() or not table.versions():
+        if table.has(batch_id):
+            # A repeated batch must still be read, or Spark does not commit its state.
+            changes.write.format("noop").mode("append").save()
+        else:
             table.upsert(changes, keys, batch_id)
 
-    return start_batches(aggregate, upsert, output, checkpoint, interval_s, "update")
+    # A batch without input changes no row, and would only rewrite the table.
+    with session_setting(aggregate.sparkSession, _BATCHES_WITHOUT_INPUT, "false"):
+        return start_batches(aggregate, upsert, output, checkpoint, interval_s, "update")

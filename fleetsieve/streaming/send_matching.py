@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsieve.operators.skew import KeySample, lookup
-from fleetsieve.session import run_together
+from fleetsieve.session import cached, run_together
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches, state_path
 
@@ -49,7 +49,12 @@ class SendMatcher:
         both = sends.select(*_SEND_COLUMNS).unionByName(
             deliveries.select("delivery_id", "arrival_ms"), allowMissingColumns=True
         )
-        return start_batches(both, self._process, self._output, self._checkpoint, interval_s)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self._process(batch, batch_id)
+
+        return start_batches(both, process, self._output, self._checkpoint, interval_s)
 
     def finish(self) -> None:
         """Decide the sends that still wait. Call it once both logs have been read to their end."""

@@ -33,22 +33,18 @@ def start_batches(
     interval_s: float | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch, cached, and its ID to `process`.
+    """Start a query that hands each micro-batch and its ID to `process`.
 
     Outputs recognise a repeated batch by its ID, and a new checkpoint counts from 0 again. The
     query therefore fails if another checkpoint has written to `output`, and loses no rows.
     """
     folder = Folder(stream.sparkSession, output)
 
-    def process_cached(batch: DataFrame, batch_id: int) -> None:
+    def claim_and_process(batch: DataFrame, batch_id: int) -> None:
         _claim(folder, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        batch.persist()
-        try:
-            process(batch, batch_id)
-        finally:
-            batch.unpersist()
+        process(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_cached)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(claim_and_process)
     return start(writer, checkpoint, interval_s)
 
 
