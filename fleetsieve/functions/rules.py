@@ -1,5 +1,7 @@
 """The row-level rules of classification, over the standard envelope columns."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ PARSE_ERROR = "PARSE_ERROR"
 REQUIRED_FIELDS = ("event_id", "vehicle_id", "event_type")
 
 
+@cache
 def is_usable() -> Column:
     """Whether an envelope can be judged. All others are dead letters. Never null."""
     return is_complete() & (F.col("event_type") != PARSE_ERROR)
@@ -38,5 +41,6 @@ def is_late(event_time: Column, watermark: Column, policy: Policy) -> Column:
     return F.when(watermark > 0, event_time < watermark - policy.grace_ms).otherwise(False)
 
 
+@cache
 def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)

@@ -39,31 +39,31 @@ def decode_messages(messages: DataFrame, stamp: str = "arrival_ms") -> DataFrame
     Nearly all messages come in the senders' standard layout, which one pattern match takes apart
     at about a quarter of the cost. Only the others go through the general parser.
     """
-    *parsing, fields = _decoding_steps(stamp)
-    for columns in parsing:
-        messages = compute_once(messages, **columns)
-    return messages.withColumns(fields).drop("_parts", "_parsed")
+    *steps, fields = _decoding_steps(stamp)
+    for columns in steps:
+        messages = messages.withColumns(columns)
+    return compute_once(messages, **fields).drop(*[name for step in steps for name in step])
 
 
 @cache
 def _decoding_steps(stamp: str) -> list[dict[str, Column]]:
-    """The columns that each step adds. Cached, as a stream would rebuild them for every batch."""
+    """Groups of working columns, each built on those before it, and last the decoded fields."""
     text, parts, parsed = F.col("msg_value"), F.col("_parts"), F.col("_parsed")
-    is_standard = F.coalesce(F.get(parts, DECODED_COLUMNS.index("event_time")) != "", F.lit(False))
-    general = {name: _read_field(name, parsed) for name in DECODED_COLUMNS}
+    is_standard, poison = F.col("_is_standard"), F.col("_poison")
+    general = {name: F.col(f"_general_{name}") for name in DECODED_COLUMNS}
     marker = _poison_marker(F.col(stamp))
-    fields = {}
+    fields = {"poison": poison}
     for position, name in enumerate(DECODED_COLUMNS):
         standard = F.get(parts, position).cast("bigint" if name in _TIME_FIELDS else "string")
-        fields[name] = (
-            F.when(is_standard, standard)
-            .when(F.col("poison"), marker[name])
-            .otherwise(general[name])
-        )
+        other = F.when(poison, marker[name]).otherwise(general[name])
+        fields[name] = F.when(is_standard, standard).otherwise(other)
+    has_time = F.get(parts, DECODED_COLUMNS.index("event_time")) != ""
     return [
         {"_parts": _split_standard_layout(text)},
+        {"_is_standard": has_time.eqNullSafe(True)},
         {"_parsed": F.when(~is_standard, _parse_any_layout(text))},
-        {"poison": ~is_standard & ~_is_decodable(parsed, general)},
+        {f"_general_{name}": _read_field(name, parsed) for name in DECODED_COLUMNS},
+        {"_poison": ~is_standard & ~_is_decodable(parsed, general)},
         fields,
     ]
 

@@ -5,15 +5,13 @@ consecutive slices, runs the window inside each slice, and combines it with a ca
 one total per slice. The result equals that of the single window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.clock import floor_to
-from fleetsieve.operators.projection import compute_once
 from fleetsieve.operators.skew import SAMPLES_PER_SLICE, KeySample, key_hash_sql
 from fleetsieve.session import literal_array_sql
 
@@ -77,7 +75,7 @@ class Ordering:
 
     Attributes:
         slice_column: Holds a row's slice number, which never falls along the order.
-        slice_steps: The expressions that, assigned to that column in turn, compute it.
+        slice_steps: Named SQL expressions, each built on the one before, that end in that number.
         is_cut: Whether a row's group may have several slices; None if no group has.
         few_slices: Whether the number of slices is bounded, whatever the size of the data.
     """
@@ -85,7 +83,7 @@ class Ordering:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slice_column: str
-    slice_steps: Sequence[Column]
+    slice_steps: Mapping[str, str]
     is_cut: Column | None
     few_slices: bool
     descending: bool = False
@@ -102,15 +100,14 @@ class Ordering:
             for group in sample.hot_groups().values()
             for cut in sorted(group)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
         )
-        name = _new_slice_column()
-        steps = _search_steps(sample, cuts, name)
+        name, steps = _new_slice_column(), _search_steps(sample, cuts)
         is_cut = sample.is_hot() if cuts else None
         return cls(sample.keys, sample.order, name, steps, is_cut, few_slices=True)
 
     @classmethod
     def stepped(cls, keys: Sequence[str], column: str, width: int) -> "Ordering":
         """Cut every `width` units of an integer column whose values are distinct in a group."""
-        name, steps = _new_slice_column(), [floor_to(column, width)]
+        name, steps = _new_slice_column(), {"_step": f"{column} div {int(width)}"}
         return cls(tuple(keys), (column,), name, steps, F.lit(True), few_slices=False)
 
     def reversed(self) -> "Ordering":
@@ -121,11 +118,10 @@ class Ordering:
         """Add the slice column. While it is kept, all windows of this ordering share a shuffle."""
         if self.slice_column in rows.columns:
             return rows
-        *steps, last = self.slice_steps
-        for step in steps:
-            rows = rows.withColumn(self.slice_column, step)
-        # A filter on the slice would otherwise be rewritten into an exponentially large one.
-        return compute_once(rows, **{self.slice_column: last})
+        steps = [f"{sql} AS {name}" for name, sql in self.slice_steps.items()]
+        # Without the generator, a filter on the slice is rewritten into an exponentially large one.
+        result = f"explode(array({[*self.slice_steps][-1]})) AS {self.slice_column}"
+        return rows.selectExpr("*", *steps).selectExpr("*", result).drop(*self.slice_steps)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort as the scans need it. Cache the result to scan it again and again."""
@@ -199,21 +195,22 @@ class Ordering:
         return [F.desc(name) if self.descending else F.asc(name) for name in names]
 
 
-def _search_steps(sample: KeySample, cuts: list[tuple], name: str) -> list[Column]:
-    """Successive values of the column `name`, ending in the number of cuts at or before a row.
+def _search_steps(sample: KeySample, cuts: list[tuple]) -> dict[str, str]:
+    """Expressions that end in the number of cuts at or before a row.
 
-    This is a binary search, unrolled into one projection per bit so that it stays in generated
-    code. Each step holds only the cuts that it can reach.
+    This is a binary search, unrolled into one step per bit so that it stays in generated code.
+    Each step holds only the cuts that it can reach.
     """
     fields = ("key_hash", *sample.order)
     types = ("bigint", *sample.order_types)
     schema = ", ".join(f"{field} {sql_type}" for field, sql_type in zip(fields, types))
     position = f"struct({key_hash_sql(sample.keys)} AS key_hash, {', '.join(sample.order)})"
-    steps = [F.lit(0)]
+    steps, passed = {"_position": position, "_passed": "0"}, "_passed"
     for bit in reversed(range(len(cuts).bit_length())):
         midpoints = [dict(zip(fields, cut)) for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
-        midpoint = f"get({literal_array_sql(midpoints, schema)}, {name})"
-        steps.append(F.expr(f"2 * {name} + if({midpoint} <= {position}, 1, 0)"))
+        midpoint = f"get({literal_array_sql(midpoints, schema)}, {passed})"
+        steps[f"_passed_{bit}"] = f"2 * {passed} + if({midpoint} <= _position, 1, 0)"
+        passed = f"_passed_{bit}"
     return steps
 
 

@@ -104,9 +104,9 @@ class VersionedTable:
 
     def read_all(self, keep_version: bool = False) -> DataFrame:
         """The rows of all versions, optionally with their `version`."""
-        if self.versions():
-            rows = self._load(self._root)
-        else:
+        rows = self._load(self._root) if self.versions() else None
+        # Partitioned versions without rows hold no file from which Spark could learn the column.
+        if rows is None or VERSION not in rows.columns:
             rows = self.read(-1).selectExpr("*", f"0 AS {VERSION}")
         return rows if keep_version else rows.drop(VERSION)
 
