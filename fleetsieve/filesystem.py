@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+from typing import Any, Self
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path.rstrip("/")
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -30,7 +32,12 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # Fetched as one text, "{path,path}", since a long-running job leaves very many entries.
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = f"{self._fs.makeQualified(self._path).toString()}/"
+        return f",{listing[1:-1]}".split(f",{prefix}")[1:]
 
     def create(self) -> None:
         self._fs.mkdirs(self._path)
@@ -43,9 +50,12 @@ class Folder:
         folder.create()
         return folder
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, class_name)
+
 
 class OwnFolder(Folder):
-    """A folder that this run made itself: the only kind that the library moves or removes."""
+    """A folder that this run made, with all inside it: all that the library moves or removes."""
 
     def move_to(self, target: Folder) -> "OwnFolder":
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -1,95 +1,141 @@
-"""Strict JSON reading that keeps each value's kind and spelling.
+"""Strict JSON reading that keeps each value's kind.
 
-Read into strings, `from_json` cannot tell `1` from `"1"` or an object from a string that holds
-one, and it respells numbers. So scalars are tagged before parsing. A *tagged value* is then:
+Read into strings, `from_json` cannot tell `1` from `"1"`, or an object from a string that holds
+one. So every string, names included, is tagged with a leading space before it is parsed. A
+*tagged value* is then one of:
 
-    "/abc     the string abc             true, false   a boolean
-    /1.50     the number 1.50            {...}, [...]  a container, as tagged JSON text
+    " abc"    the string abc           "true", "false"    a boolean
+    "1.5"     the number 1.5           "{...}", "[...]"   a container, as tagged JSON text
     null      JSON null, or absent
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER_PATTERN = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+
+_TAG = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-NUMBER_PATTERN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# These step from token to token (\G) and never backtrack, so time is linear and the stack stays
+# flat on text of any length. A token that a colon follows is a name.
+_BODY = r'(?:[^"\\]+|\\.)*+'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]+|"{_BODY}")*+)({NUMBER_PATTERN})(?!\s*:)'
+_NEXT_SCALAR = rf'\G((?:[^"\d-]+|"{_BODY}"\s*:)*+)(?:("){_BODY}"|{NUMBER_PATTERN})'
+_STRING_OR_NUMERAL = rf'("){_TAG}({_BODY})"|"({_BODY})"'
 
-# Both patterns step from token to token (\G) and never backtrack, so time is linear and the
-# stack stays flat on text of any length. A token followed by a colon is a name and is skipped.
-_BODY = r'(?:[^"\\]++|\\.)*+'
-_NEXT_SCALAR = (
-    rf'\G((?:[^"\d-]++|"{_BODY}"(?=\s*+:))*+)(?:(")({_BODY})"|({NUMBER_PATTERN})(?!\s*+:))'
-)
-_NEXT_TAGGED = rf'\G((?:[^"]++|"{_BODY}"(?=:))*+)"(?:\\("))?/({_BODY})"'
-_STRING_TAG = '"/'
-_NUMBER_TAG = "/"
 
+def tag(text: Column) -> Column:
+    """Tag the strings of a JSON text. Sound text stays sound, and bad text stays bad."""
+    # After a closing quote the tag is mere white space. After an escaped one it is taken back.
+    after_every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_TAG}'))
+    return F.replace(after_every_quote, F.lit(f'\\"{_TAG}'), F.lit('\\"'))
 
-def tag_scalars(text: Column) -> Column:
-    """Rewrite each string and number of a JSON text as a tagged string. Bad text stays bad."""
-    return F.regexp_replace(text, _NEXT_SCALAR, r'$1"\\$2/$3$4"')
+
+def tag_verbatim(text: Column) -> Column:
+    """Like `tag`, but numbers are quoted so that the parser keeps them digit for digit."""
+    return F.regexp_replace(tag(text), _NEXT_NUMBER, '$1"$2"')
 
 
 def container_text(value: Column) -> Column:
-    """A tagged object or array as ordinary JSON text."""
-    return F.regexp_replace(value, _NEXT_TAGGED, "$1$2$3$2")
+    """An object or array out of `tag_verbatim` as ordinary JSON text."""
+    return F.regexp_replace(value, _STRING_OR_NUMERAL, "$1$2$1$3")
 
 
-def parse_strict(text: Column, schema: str, **options: str) -> Column:
-    """The JSON value that `text` begins with, without Spark's extensions to the syntax."""
-    return F.from_json(text, schema, _STRICT | options)
+def shape_of(text: Column) -> Column:
+    """A JSON text with the same names and kinds, in which every string and number is a zero."""
+    return F.regexp_replace(text, _NEXT_SCALAR, r"$1$2\0$2")
 
 
-def whole_value(text: Column) -> Column:
-    """The tagged value of a text that is wholly one JSON value, otherwise null."""
-    pair = _parse_before_sentinel(text, "string", '"end"')
-    return F.when((F.size(pair) == 2) & (F.get(pair, 1) == "end"), F.get(pair, 0))
+def leading_array(tagged: Column) -> Column:
+    """The tagged elements of the array that a tagged text begins with."""
+    return F.from_json(tagged, "array<string>", _STRICT)
 
 
-def whole_object(text: Column) -> Column:
-    """The members of a text that is wholly one JSON object, otherwise null; see `member`."""
-    pair = _parse_before_sentinel(text, "map<string, string>", '{"end": "end"}')
-    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["end"] == "end"), F.get(pair, 0))
+def leading_object(tagged: Column) -> Column:
+    """All members of the object that a tagged text begins with; see `member`."""
+    return F.from_json(tagged, "map<string, string>", _STRICT)
 
 
-def _parse_before_sentinel(text: Column, element_type: str, sentinel: str) -> Column:
-    # The parser ignores trailing text, so it is made to read on to an untagged sentinel,
-    # which tagged text cannot imitate.
-    wrapped = F.concat(F.lit("["), tag_scalars(text), F.lit(f",{sentinel}]"))
-    return parse_strict(wrapped, f"array<{element_type}>")
+def leading_record(tagged: Column, names: Iterable[str]) -> Column:
+    """The named members of the object that a tagged text begins with; see `field`, `is_sound`."""
+    return _parse_struct(tagged, _record_fields(names))
+
+
+def is_sound(record: Column) -> Column:
+    """Whether `leading_record` found a complete and strictly valid object."""
+    return record.isNotNull() & record["broken"].isNull()
+
+
+def whole_value(tagged: Column) -> Column:
+    """The tagged value of a tagged text that is wholly one JSON value, otherwise null."""
+    return _parse_whole(tagged, "string")
+
+
+def whole_object(tagged: Column) -> Column:
+    """All members of a tagged text that is wholly one object, otherwise null; see `member`."""
+    return _parse_whole(tagged, "map<string, string>")
+
+
+def whole_record(tagged: Column, names: Iterable[str]) -> Column:
+    """Like `whole_object`, but cheaper because only the named members are read; see `field`."""
+    return _parse_whole(tagged, _struct_of([*_record_fields(names), "end: string"]))
+
+
+def is_object(text: Column) -> Column:
+    """Whether a text is wholly one JSON object."""
+    return whole_record(tag(text), ()).isNotNull()
+
+
+def field(record: Column, name: str) -> Column:
+    """The tagged value of a record's member. The last of a repeated name wins."""
+    return record[_TAG + name]
 
 
 def member(members: Column, name: Column | str) -> Column:
     """The tagged value of an object's member. The last of a repeated name wins."""
-    position = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+    tagged_name = F.concat(F.lit(_TAG), F.lit(name))
+    position = F.array_position(F.reverse(F.map_keys(members)), tagged_name).cast("int")
     return F.get(F.reverse(F.map_values(members)), position - 1)
 
 
+def member_names(members: Column) -> Column:
+    """The distinct names of an object's members."""
+    return F.transform(F.array_distinct(F.map_keys(members)), as_string)
+
+
 def kind_of(value: Column) -> Column:
-    """`null`, `number`, `string`, `object`, `array` or `boolean`."""
+    """`null`, `string`, `object`, `array`, `boolean` or `number`."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_NUMBER_TAG), "number")
-        .when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith(_TAG), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
-        .otherwise("boolean")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
 def as_string(value: Column) -> Column:
     """The content of a string; null for any other kind."""
-    return _after_tag(value, _STRING_TAG)
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+
+
+def as_text(value: Column) -> Column:
+    """The content of a string, or a number or boolean as text; null for a container."""
+    return F.coalesce(as_string(value), F.when(~_starts_with_any(value, "{["), value))
 
 
 def as_numeral(value: Column) -> Column:
-    """A number as it was written; null for any other kind."""
-    return _after_tag(value, _NUMBER_TAG)
+    """A number as text; null for any other kind."""
+    return F.when(~_starts_with_any(value, _TAG + "{[tf"), value)
 
 
 def as_number(value: Column) -> Column:
-    return as_numeral(value).cast("double")
+    # The parser respells a number beyond the range of a double as "Infinity", quotes included.
+    return F.replace(as_numeral(value), F.lit('"')).cast("double")
 
 
 def as_boolean(value: Column) -> Column:
@@ -101,5 +147,30 @@ def as_kind(value: Column, kind: str) -> Column:
     return {"string": as_string, "number": as_number, "boolean": as_boolean}[kind](value)
 
 
-def _after_tag(value: Column, tag: str) -> Column:
-    return F.when(value.startswith(tag), F.substr(value, F.lit(len(tag) + 1)))
+def _starts_with_any(value: Column, characters: str) -> Column:
+    return F.lit(characters).contains(value.substr(1, 1))
+
+
+def _record_fields(names: Iterable[str]) -> list[str]:
+    return [f"`{_TAG}{name}`: string" for name in names]
+
+
+def _struct_of(fields: list[str]) -> str:
+    return f"struct<{', '.join(fields)}>"
+
+
+def _parse_struct(tagged: Column, fields: list[str]) -> Column:
+    options = _STRICT | {"columnNameOfCorruptRecord": "broken"}
+    return F.from_json(tagged, _struct_of([*fields, "broken: string"]), options)
+
+
+def _parse_whole(tagged: Column, sql_type: str) -> Column:
+    # The parser ignores trailing text, so it is made to read on to an untagged sentinel,
+    # which tagged text cannot imitate.
+    is_scalar = sql_type == "string"
+    sentinel = '"end"' if is_scalar else '{"end":"end"}'
+    wrapped = F.concat(F.lit('{"pair":['), tagged, F.lit(f",{sentinel}]}}"))
+    parsed = _parse_struct(wrapped, [f"pair: array<{sql_type}>"])
+    value, follower = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+    reached_end = (follower if is_scalar else follower["end"]) == "end"
+    return F.when(is_sound(parsed) & reached_end, value)

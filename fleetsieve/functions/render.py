@@ -1,5 +1,7 @@
 """Envelopes as JSON and as lines of text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,17 +25,17 @@ def id_prefix() -> Column:
 
 def audit_line() -> Column:
     """A classified envelope's audit line. Line breaks in its fields become spaces."""
-    line = F.format_string(AUDIT_FORMAT, "status", id_prefix(), "vehicle_id", "event_time")
+    line = _fill(AUDIT_FORMAT, "status", id_prefix(), "vehicle_id", "event_time")
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def stats_line() -> Column:
-    return F.format_string(STATS_FORMAT, "vehicle_id", "processed", "duplicates", "late")
+    return _fill(STATS_FORMAT, "vehicle_id", "processed", "duplicates", "late")
 
 
 def summary_head() -> Column:
     """An envelope's header for people to read. Null fields print as `null`."""
-    return F.format_string(
+    return _fill(
         SUMMARY_FORMAT, id_prefix(), "vehicle_id", "event_type", "schema_version", "event_time"
     )
 
@@ -60,10 +62,20 @@ def payload_member_count(payload: Column) -> Column:
 def envelope_to_json(payload_json: Column, header: tuple[str, ...] = HEADER_COLUMNS) -> Column:
     """One JSON object of the `header` columns, nulls included, with the payload nested as it is."""
     head = _on_one_line(F.to_json(F.struct(*header), {"ignoreNullFields": "false"}))
-    unclosed = F.regexp_replace(head, r"\}\z", "")
+    unclosed = F.rtrim(head, F.lit("}"))
     return F.concat(unclosed, F.lit(',"payload":'), payload_json, F.lit("}"))
 
 
+def _fill(line_format: str, *values: Column | str) -> Column:
+    """What `format_string` gives for plain %s and %d, without parsing the format for every row."""
+    opening, *texts = map(F.lit, re.split("%[sd]", line_format))
+    parts = [opening]
+    for value, text in zip(values, texts, strict=True):
+        column = F.col(value) if isinstance(value, str) else value
+        parts += [F.coalesce(column.cast("string"), F.lit("null")), text]
+    return F.concat(*parts)
+
+
 def _json_fields(payload: Column) -> list[Column]:
     fields = []
     for name, kind in FIELD_KINDS.items():

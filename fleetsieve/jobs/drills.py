@@ -53,23 +53,23 @@ def run_fault_drill(
 def run_crash_drill(deliveries: DataFrame, stored_events: DataFrame, output: str) -> JobOutputs:
     """Stream a log into a filled target, crashing once after a write that no checkpoint covers.
 
-    The crash hits the middle one of three batches. The restart must restore the first batch's
-    state, repeat the second without adding a row, and carry on.
+    The crash hits the second of at least three batches. The restart must restore the first
+    batch's state, repeat the second without adding a row, and carry on.
     """
-    replay = Replay(deliveries, stretches=3)
-    job = _job_for(replay, deliveries, output)
-    job.outputs.events.import_rows(stored_events)
 
     def crash(batch_id: int) -> None:
         raise PlannedCrash(f"stopping before batch {batch_id} is checkpointed")
 
-    for stretch in replay:
-        job.after_write = crash if stretch == 1 else None
-        try:
-            job.catch_up()
-        except StreamingQueryException as failure:
-            if PlannedCrash.__name__ not in str(failure):
-                raise
+    with Replay(deliveries, min_stretches=3) as replay:
+        job = _job_for(replay, deliveries, output)
+        job.outputs.events.import_rows(stored_events)
+        for stretch in replay:
+            job.after_write = crash if stretch == 1 else None
+            try:
+                job.catch_up()
+            except StreamingQueryException as failure:
+                if PlannedCrash.__name__ not in str(failure):
+                    raise
     if repeated := job.outputs.events.repeated_ids():
         raise RuntimeError(f"{repeated} event IDs are stored more than once")
     return job.outputs
@@ -81,11 +81,12 @@ def run_validation(deliveries: DataFrame, output: str) -> DataFrame:
     Returns seven checks of storage, duplicates, dead letters, counters and recovery.
     """
     spark = deliveries.sparkSession
-    replay = Replay(deliveries, stretches=2)
+    first_ms, last_ms = deliveries.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
+    restart_ms = ((first_ms or 0) + (last_ms or 0)) // 2
     expected, observed = run_together(
         spark,
-        partial(_expected_figures, deliveries, replay.cuts[0]),
-        partial(_observed_figures, replay, _job_for(replay, deliveries, output)),
+        partial(_expected_figures, deliveries, restart_ms),
+        partial(_observed_figures, deliveries, restart_ms, output),
     )
     checks = [
         {"check_name": name, "expected": figure, "observed": observed[name]}
@@ -101,14 +102,14 @@ def run_benchmark(deliveries: DataFrame, output: str, batches: int = 3) -> DataF
     Returns the messages per second, the time spent writing to the target, and the time from the
     job's start until the batch's events were in the target.
     """
-    replay = Replay(deliveries, stretches=batches)
-    job = _job_for(replay, deliveries, output)
     runs = []
-    for batch_id in replay:
-        started_ms = int(time.time() * 1000)
-        job.catch_up()
-        elapsed_ms = int(time.time() * 1000) - started_ms
-        runs.append({"batch_id": batch_id, "started_ms": started_ms, "elapsed_ms": elapsed_ms})
+    with Replay(deliveries, min_stretches=batches) as replay:
+        job = _job_for(replay, deliveries, output)
+        for batch_id in replay:
+            started_ms = int(time.time() * 1000)
+            job.catch_up()
+            elapsed_ms = int(time.time() * 1000) - started_ms
+            runs.append({"batch_id": batch_id, "started_ms": started_ms, "elapsed_ms": elapsed_ms})
     timed = literal_rows(job.spark, runs, "batch_id bigint, started_ms bigint, elapsed_ms bigint")
     return timed.join(job.outputs.timings.read_all(), "batch_id").selectExpr(
         "batch_id",
@@ -148,11 +149,13 @@ def _expected_figures(deliveries: DataFrame, restart_ms: int) -> dict[str, int]:
     }
 
 
-def _observed_figures(replay: Replay, job: TelemetryJob) -> dict[str, int]:
-    outputs, sizes = job.outputs, []
-    for _ in replay:
-        job.catch_up()
-        sizes.append(outputs.events.read().count())
+def _observed_figures(deliveries: DataFrame, restart_ms: int, output: str) -> dict[str, int]:
+    with Replay(deliveries, min_stretches=1, also_cut_at=[restart_ms]) as replay:
+        job = _job_for(replay, deliveries, output)
+        outputs, sizes = job.outputs, []
+        for _ in replay:
+            job.catch_up()
+            sizes.append(outputs.events.read().count())
     totals = outputs.metrics.totals()
     return {
         "stored_rows": sizes[-1],
@@ -160,6 +163,6 @@ def _observed_figures(replay: Replay, job: TelemetryJob) -> dict[str, int]:
         "duplicate_counter": totals["events_duplicate"],
         "dead_letters": outputs.dead_letters.read_all().where("letter != ''").count(),
         "dlq_counter": totals["events_dlq"],
-        "stored_after_restart": sizes[-1] - sizes[0],
+        "stored_after_restart": sizes[-1] - sizes[replay.cuts.index(restart_ms)],
         "repeated_ids": outputs.events.repeated_ids(),
     }

@@ -1,13 +1,16 @@
 """A state table of the newest reading per vehicle and event type."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsieve.functions.rules import has_status
 from fleetsieve.operators.classify import classify
+from fleetsieve.operators.dedup import first_arrivals
+from fleetsieve.operators.payloads import with_payload_json
 from fleetsieve.policy import DEFAULT_POLICY, OK, Policy
-from fleetsieve.sinks.event_store import rows_to_store
+from fleetsieve.schemas import RULE_COLUMNS
 from fleetsieve.sinks.versioned import VersionedTable
+from fleetsieve.workspace import stage
 
 _KEY = ("vehicle_id", "event_type")
 _READING = ("event_id", "event_time", "ingest_time", "origin", "payload_json")
@@ -32,12 +35,26 @@ class LatestReadings:
     def upsert_feed(
         self, envelopes: DataFrame, stored_events: DataFrame, policy: Policy = DEFAULT_POLICY
     ) -> None:
-        """Take in the envelopes that a load into `stored_events` would add."""
-        offered = rows_to_store(classify(envelopes, policy).where(has_status(OK)))
-        self._upsert(offered.join(stored_events, "event_id", "left_anti"), "feed")
+        """Take in the envelopes that a load into `stored_events` would add.
+
+        The newest are picked by their headers, and only then are their payloads fetched.
+        """
+        accepted = classify(envelopes.select(*RULE_COLUMNS), policy).where(has_status(OK))
+        newest = (
+            first_arrivals(accepted.select(*RULE_COLUMNS), ["event_id"])
+            .join(stored_events, "event_id", "left_anti")
+            .groupBy(*_KEY)
+            .agg(_newest(F.col("envelope_id")).alias("envelope_id"))
+        )
+        picked = envelopes.join(stage(newest.select("envelope_id"), "newest"), "envelope_id")
+        self._upsert(with_payload_json(picked), "feed")
 
     def _upsert(self, events: DataFrame, origin: str) -> None:
         candidates = events.withColumn("origin", F.lit(origin)).select(*_KEY, *_READING)
-        newest = F.max_by(F.struct(*_READING), F.struct("event_time", "event_id"))
-        state = self.read().union(candidates).groupBy(*_KEY).agg(newest.alias("newest"))
+        newest = _newest(F.struct(*_READING)).alias("newest")
+        state = self.read().union(candidates).groupBy(*_KEY).agg(newest)
         self._table.publish_snapshot(state.select(*_KEY, "newest.*"))
+
+
+def _newest(value: Column) -> Column:
+    return F.max_by(value, F.struct("event_time", "event_id"))

@@ -51,13 +51,14 @@ def unwrap(messages: DataFrame) -> DataFrame:
     """
     value = F.col("wrapper")
     objects = F.transform(
-        json_text.parse_strict(value, "array<string>"),
+        json_text.leading_array(value),
         lambda element: F.when(element.startswith("{"), json_text.container_text(element)),
     )
     kind = json_text.kind_of(value)
     items = F.when(kind == "array", objects).when(
         kind == "string", F.array(json_text.as_string(value))
     )
-    wrapped = compute_once(messages, wrapper=json_text.whole_value(F.col("msg_value")))
+    tagged = json_text.tag_verbatim(F.col("msg_value"))
+    wrapped = compute_once(messages, wrapper=json_text.whole_value(tagged))
     kept = [name for name in messages.columns if name != "msg_value"]
     return wrapped.select(*kept, F.posexplode(items).alias("item_no", "msg_value"))

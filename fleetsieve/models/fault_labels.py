@@ -119,4 +119,5 @@ def train(examples: DataFrame) -> PipelineModel:
 
 def _magnitude(milliseconds: str) -> Column:
     """A duration's bit length up to 24; 0 if it is not positive and -1 if it is unknown."""
-    return F.expr(f"nvl2({milliseconds}, int(least(log2(greatest({milliseconds}, 0) + 1), 24)), -1)")
+    bits = f"int(least(log2(greatest({milliseconds}, 0) + 1), 24))"
+    return F.expr(f"nvl2({milliseconds}, {bits}, -1)")

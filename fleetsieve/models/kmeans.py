@@ -38,12 +38,10 @@ def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0
 
 def nearest_centre(centres: np.ndarray, columns: Sequence[str]) -> Column:
     """The number of the centre closest to a row; of equally close ones, the first."""
-    choices = [
-        "struct({} AS distance, {} AS number)".format(
-            " + ".join(f"pow({name} - {float(x)!r}D, 2)" for name, x in zip(columns, centre)), number
-        )
-        for number, centre in enumerate(centres)
-    ]
+    choices = []
+    for number, centre in enumerate(centres.tolist()):
+        distance = " + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(columns, centre))
+        choices.append(f"struct({distance} AS distance, {number} AS number)")
     return F.expr(f"array_min(array({', '.join(choices)})).number" if choices else "0")
 
 

@@ -17,7 +17,7 @@ SHARES = ("dup_share", "late_share", "disorder_share")
 def link_profiles(
     envelopes: DataFrame, min_messages: int = 20, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The shares of duplicate, late and out-of-order messages of each vehicle with enough of them."""
+    """The shares of duplicate, late and out-of-order messages of each vehicle that sent enough."""
     disorder = (
         substreams(envelopes)
         .groupBy("vehicle_id")

@@ -52,11 +52,8 @@ def classify(
     columns = (*separately_by, *ARRIVAL_ORDER)
     rare = follow_periods(sightings, sample, [policy.retention_ms], columns, rare_only=True)
     mark = F.when(is_usable(), watermark_after(F.col("event_time"), policy))
-    rows = by_arrival.scan(
-        flag_duplicates(envelopes, rare, sample, by_arrival),
-        totals_from=envelopes,
-        watermark_ms=running_max(mark).before(),
-    )
+    marked, highest_mark = envelopes.withColumn("_mark", mark), running_max(F.col("_mark"))
+    rows = flag_duplicates(marked, rare, sample, by_arrival, watermark_ms=highest_mark.before())
     watermark = F.greatest("watermark_ms", F.lit(watermark_ms))
     return rows.select(
         *envelopes.columns,

@@ -17,6 +17,7 @@ POISON_VEHICLE = "unknown"
 POISON_VERSION = "error"
 
 DECODED_COLUMNS = (*HEADER_COLUMNS, "payload_json")
+_MEMBERS = (*HEADER_COLUMNS, "payload")
 _TIME_FIELDS = ("event_time", "ingest_time")
 
 
@@ -37,7 +38,7 @@ def decode_messages(messages: DataFrame, stamp: str = "arrival_ms") -> DataFrame
     Any other message becomes a poison marker dated by the `stamp` column; none raises an error.
 
     Nearly all messages come in the senders' standard layout, which one pattern match takes apart
-    at about a quarter of the cost. Only the others go through the general parser.
+    at a fraction of the cost. Only the others go through the general parser.
     """
     *steps, fields = _decoding_steps(stamp)
     for columns in steps:
@@ -55,6 +56,8 @@ def _decoding_steps(stamp: str) -> list[dict[str, Column]]:
     fields = {"poison": poison}
     for position, name in enumerate(DECODED_COLUMNS):
         standard = F.get(parts, position).cast("bigint" if name in _TIME_FIELDS else "string")
+        if name == "schema_version":
+            standard = F.nullif(standard, F.lit(""))
         other = F.when(poison, marker[name]).otherwise(general[name])
         fields[name] = F.when(is_standard, standard).otherwise(other)
     has_time = F.get(parts, DECODED_COLUMNS.index("event_time")) != ""
@@ -69,49 +72,49 @@ def _decoding_steps(stamp: str) -> list[dict[str, Column]]:
 
 
 def _split_standard_layout(text: Column) -> Column:
-    """The seven fields of a message with no escapes and its names in wire order, else blanks."""
-    content = r'[^"\\\x00-\x1f]*+'
+    """The seven fields of a message with no escapes and its names in wire order, else blanks.
+
+    The version alone may be absent, and is then blank.
+    """
+    # Java tests listed characters with one table lookup, and a range much more slowly.
+    controls = "".join(rf"\x{code:02x}" for code in range(0x20))
+    content = rf'[^"\\{controls}]*'
     scalar = rf'(?:{json_text.NUMBER_PATTERN}|"{content}"|true|false|null)'
 
     def object_of(value: str) -> str:
-        return rf'\{{(?:"{content}": ?{value}(?:, ?(?=")|(?=\}})))*+\}}'
+        return rf'\{{(?:"{content}": *{value}(?:, *(?=")|(?=\}})))*+\}}'
 
-    payload = object_of(rf"(?:{scalar}|{object_of(scalar)}|\[(?:{scalar}(?:, ?{scalar})*+)?\])")
+    payload = object_of(rf"(?:{scalar}|{object_of(scalar)}|\[(?:{scalar}(?:, *{scalar})*+)?\])")
     time, string = r"(0|[1-9]\d{0,17})", f'"({content})"'
-    header = "".join(
-        f'"{name}": ?{time if name in _TIME_FIELDS else string}, ?' for name in HEADER_COLUMNS
-    )
-    known_names = "|".join((*HEADER_COLUMNS, "payload"))
-    extras = rf'(?:, ?"(?!(?:{known_names})"){content}": ?{scalar})*+'
-    layout = rf'(?s)\A(?:\{{{header}"payload": ?({payload}){extras}\}})?+.*+'
+    members = {name: f'"{name}": *{string}, *' for name in HEADER_COLUMNS}
+    members |= {name: f'"{name}": *{time}, *' for name in _TIME_FIELDS}
+    members["schema_version"] = f'(?:"schema_version": *(?!""){string}, *)?'
+    header = "".join(members.values())
+    extras = rf'(?:, *"(?!(?:{"|".join(_MEMBERS)})"){content}": *{scalar})*+'
+    layout = rf'(?s)\A(?:\{{{header}"payload": *({payload}){extras}\}})?+.*'
     groups = "\n".join(f"${number + 1}" for number in range(len(DECODED_COLUMNS)))
     return F.split(F.regexp_replace(text, layout, groups), "\n")
 
 
 def _parse_any_layout(text: Column) -> Column:
-    schema = ", ".join(f"{name} string" for name in (*HEADER_COLUMNS, "payload", "_broken"))
-    return json_text.parse_strict(
-        json_text.tag_scalars(text), schema, columnNameOfCorruptRecord="_broken"
-    )
+    return json_text.leading_record(json_text.tag_verbatim(text), _MEMBERS)
 
 
 def _is_decodable(parsed: Column, fields: dict[str, Column]) -> Column:
-    checks = [parsed.isNotNull(), parsed["_broken"].isNull(), fields["payload_json"].isNotNull()]
-    checks += [parsed[name].isNull() | fields[name].isNotNull() for name in HEADER_COLUMNS]
+    checks = [json_text.is_sound(parsed), fields["payload_json"].isNotNull()]
+    for name in HEADER_COLUMNS:
+        checks.append(json_text.field(parsed, name).isNull() | fields[name].isNotNull())
     return reduce(and_, checks)
 
 
 def _read_field(name: str, parsed: Column) -> Column:
     """A field of a parsed message; null if its member is of a kind that the field cannot take."""
     if name == "payload_json":
-        payload = parsed["payload"]
+        payload = json_text.field(parsed, "payload")
         is_object = payload.startswith("{")
         return F.when(payload.isNull(), "null").when(is_object, json_text.container_text(payload))
-    value = parsed[name]
-    if name in _TIME_FIELDS:
-        return _read_time(value)
-    boolean = json_text.as_boolean(value).cast("string")
-    return F.coalesce(json_text.as_string(value), json_text.as_numeral(value), boolean)
+    value = json_text.field(parsed, name)
+    return _read_time(value) if name in _TIME_FIELDS else json_text.as_text(value)
 
 
 def _read_time(value: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetsieve.functions.clock import MINUTE_MS, floor_to
 from fleetsieve.functions.rules import is_usable
-from fleetsieve.operators.ordering import Ordering, running_count, running_last
+from fleetsieve.operators.frequent import drop_single_keys
+from fleetsieve.operators.ordering import Ordering, Running, previous, running_count, running_last
 from fleetsieve.operators.retention_walk import walk
 from fleetsieve.operators.skew import KeySample
 from fleetsieve.policy import DEFAULT_POLICY, Policy
@@ -56,31 +57,10 @@ def follow_periods(
         rare_only: Return the starts of hot keys but the duplicates of all others. That tells
             `flag_duplicates` as much in far fewer rows.
     """
-    keys, is_hot, sighting = sample.keys, sample.is_hot(), F.struct(*ARRIVAL_ORDER)
-    rows = sightings.where(~is_hot).withColumn("sightings", F.lit(None))
-    if sample.hot_groups():
-        rows = rows.unionByName(
-            sightings.where(is_hot)
-            .groupBy(*keys, "arrival_ms")
-            .agg(F.min("envelope_id").alias("envelope_id"))
-            .groupBy(*keys, floor_to("arrival_ms", MINUTE_MS).alias("minute"))
-            .agg(F.sort_array(F.collect_list(sighting)).alias("sightings"))
-            .withColumnRenamed("minute", "arrival_ms"),
-            allowMissingColumns=True,
-        )
-    in_order = (
-        rows.withColumn("key_hash", F.xxhash64(*keys))
-        .repartition("key_hash")
-        .sortWithinPartitions("key_hash", *keys, *ARRIVAL_ORDER)
-        .select(
-            *keys,
-            F.isnotnull("sightings").alias("is_hot"),
-            F.coalesce("sightings", F.array(sighting)).alias("sightings"),
-        )
-    )
     types = dict(sightings.dtypes, retention_ms="bigint", first_of_key="boolean")
-    return in_order.mapInArrow(
-        partial(walk, keys=keys, retentions=retentions, columns=columns, rare_only=rare_only),
+    settings = {"retentions": retentions, "columns": columns, "rare_only": rare_only}
+    return _in_key_order(sightings, sample).mapInArrow(
+        partial(walk, keys=sample.keys, **settings),
         ", ".join(f"{name} {types[name]}" for name in columns),
     )
 
@@ -95,25 +75,31 @@ def periods(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def flag_duplicates(
-    envelopes: DataFrame, rare: DataFrame, sample: KeySample, ordering: Ordering
+    envelopes: DataFrame, rare: DataFrame, sample: KeySample, ordering: Ordering, **columns: Running
 ) -> DataFrame:
-    """Add `is_duplicate`, which is null for dead letters, and the ordering's slice column.
+    """Scan the envelopes for the running `columns`, and add `is_duplicate` on the way.
 
     Each rare sighting is sorted in just ahead of its envelope. Unlike a join, that takes no
-    shuffle beyond the one that the ordering's scans need anyway.
+    shuffle or sort beyond those of the scan. The flag is null for dead letters.
 
     Args:
         rare: From `follow_periods` with the same sample, holding the ordering's columns.
         ordering: Any ordering by arrival.
+        columns: Aggregates that skip rows which are not usable, as the rare sightings are not.
     """
     usual = {"_is_envelope": F.lit(True), "is_duplicate": F.when(is_usable(), sample.is_hot())}
-    merged = envelopes.withColumns(usual).unionByName(
-        rare.withColumn("_is_envelope", F.lit(False)), allowMissingColumns=True
+    notices = rare.selectExpr("*", "false AS _is_envelope", "envelope_id AS _rare_id")
+    scanned = ordering.then_by("_is_envelope").scan(
+        envelopes.withColumns(usual).unionByName(notices, allowMissingColumns=True),
+        totals_from=envelopes,
+        _rare_id=previous(F.col("_rare_id")).within_slice(),
+        **columns,
+    )
+    return (
+        scanned.where("_is_envelope")
+        .withColumn("is_duplicate", F.expr("is_duplicate != (_rare_id <=> envelope_id)"))
+        .drop("_is_envelope", "_rare_id")
     )
-    announced = F.lag(F.expr("if(_is_envelope, null, envelope_id)"))
-    is_rare = F.equal_null(announced.over(ordering.window("_is_envelope")), "envelope_id")
-    flagged = ordering.sliced(merged).withColumn("is_duplicate", F.col("is_duplicate") != is_rare)
-    return flagged.where("_is_envelope").drop("_is_envelope")
 
 
 def suppressed_copies(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -121,17 +107,17 @@ def suppressed_copies(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
     Adds `first_envelope_id`, `delay_ms`, `copy_no` (from 1) and `same_event_time`.
     """
-    usable = envelopes.where(is_usable())
-    sample = KeySample.draw(envelopes, DEDUP_KEY, ARRIVAL_ORDER)
+    repeats = stage(drop_single_keys(envelopes.where(is_usable()), DEDUP_KEY), "repeats")
+    sample = KeySample.draw(repeats, DEDUP_KEY, ARRIVAL_ORDER)
     by_key = Ordering.from_sample(sample)
     columns = (*DEDUP_KEY, *ARRIVAL_ORDER)
     rare = follow_periods(
-        sightings_of(usable), sample, [policy.retention_ms], columns, rare_only=True
+        sightings_of(repeats), sample, [policy.retention_ms], columns, rare_only=True
     )
     if sample.hot_groups():
         rare = stage(rare, "rare-sightings")
-    flagged = flag_duplicates(usable, rare, sample, by_key)
-    numbered = by_key.scan(flagged, totals_from=usable, sighting_no=running_count())
+    sighting_no = running_count(is_usable())
+    numbered = flag_duplicates(repeats, rare, sample, by_key, sighting_no=sighting_no)
     start = F.struct(*ARRIVAL_ORDER, "event_time", "sighting_no")
     related = by_key.scan(numbered, start=running_last(F.when(~F.col("is_duplicate"), start)))
     return related.where("is_duplicate").select(
@@ -148,3 +134,29 @@ def first_arrivals(envelopes: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [name for name in envelopes.columns if name not in (*keys, *ARRIVAL_ORDER)]
     earliest = F.min_by(F.struct(*ARRIVAL_ORDER, *others), F.struct(*ARRIVAL_ORDER))
     return envelopes.groupBy(*keys).agg(earliest.alias("first")).select(*keys, "first.*")
+
+
+def _in_key_order(sightings: DataFrame, sample: KeySample) -> DataFrame:
+    """The sightings with `is_hot`, each key's in one task and in order of arrival."""
+    keys, is_hot, sighting = sample.keys, sample.is_hot(), F.struct(*ARRIVAL_ORDER)
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("key_hash", F.xxhash64(*keys)).repartition("key_hash")
+        return hashed.sortWithinPartitions("key_hash", *keys, *ARRIVAL_ORDER)
+
+    if not sample.hot_groups():
+        return arranged(sightings).selectExpr(*keys, *ARRIVAL_ORDER, "false AS is_hot")
+    hot_minutes = (
+        sightings.where(is_hot)
+        .groupBy(*keys, "arrival_ms")
+        .agg(F.min("envelope_id").alias("envelope_id"))
+        .groupBy(floor_to("arrival_ms", MINUTE_MS).alias("minute"), *keys)
+        .agg(F.sort_array(F.collect_list(sighting)).alias("listed"))
+        .withColumnRenamed("minute", "arrival_ms")
+    )
+    rows = sightings.where(~is_hot).unionByName(hot_minutes, allowMissingColumns=True)
+    return arranged(rows).select(
+        *keys,
+        F.inline(F.coalesce("listed", F.array(sighting))),
+        F.isnotnull("listed").alias("is_hot"),
+    )

@@ -139,7 +139,7 @@ def degrade(events: DataFrame, mix: FaultMix = DEFAULT_MIX) -> DataFrame:
 def as_messages(events: DataFrame) -> DataFrame:
     """Add `msg_key` and `msg_value` to stored events, damaging those whose `fault` says so."""
     payload = F.col("payload_json")
-    nested = F.when(json_text.whole_object(payload).isNotNull(), payload).otherwise("null")
+    nested = F.when(json_text.is_object(payload), payload).otherwise("null")
     header = tuple(name for name in STORED_COLUMNS if name != "payload_json")
     is_malformed = F.col("fault") == MALFORMED
     first_half = F.expr("left(msg_value, int(length(msg_value) / 2))")

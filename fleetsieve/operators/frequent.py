@@ -8,11 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsieve.operators.arrow_chunks import in_chunks
+from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.session import schema_of, ship_with_tasks
+from fleetsieve.workspace import stage
 
 ship_with_tasks(__name__)
 
 
+def drop_single_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every row whose key occurs more than once, and next to none of the others.
+
+    Only hashes are counted, so a single key stays if it shares its hash with another. Use this
+    ahead of exact work that concerns repeated keys alone.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = stage(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "repeated")
+    return lookup(hashed, repeated, KeySample.draw(hashed, ["_hash"]), "inner").drop("_hash")
+
+
 def lossy_counts(rows: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     """Each key's number of `copies`, short by less than one in `one_in` of all rows.
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsieve.operators.skew import SAMPLES_PER_SLICE, KeySample, key_hash_sql
@@ -26,6 +26,7 @@ class Running:
         aggregate: Reduces values in order, and likewise the totals of slices.
         combine: Merges the carry of earlier slices with the aggregate inside a slice.
         order_matters: Whether a slice's total is its last value, and not a plain aggregate.
+        crosses_slices: Whether earlier slices count.
     """
 
     value: Column
@@ -33,11 +34,16 @@ class Running:
     combine: Callable[[Column, Column], Column]
     order_matters: bool = False
     includes_row: bool = True
+    crosses_slices: bool = True
 
     def before(self) -> "Running":
         """The same aggregate without the row itself."""
         return replace(self, includes_row=False)
 
+    def within_slice(self) -> "Running":
+        """The same aggregate where the rows that matter are known to share the row's slice."""
+        return replace(self, crosses_slices=False)
+
 
 def running_sum(value: Column) -> Running:
     return Running(value, F.sum, lambda carry, local: F.zeroifnull(carry) + F.zeroifnull(local))
@@ -74,10 +80,11 @@ class Ordering:
     """Rows grouped by `keys`, sorted by `order` and cut into slices. None of these may be null.
 
     Attributes:
-        slice_column: Holds a row's slice number, which never falls along the order.
+        slice_column: Holds a row's slice number, which never falls along a group's order.
         slice_steps: Named SQL expressions, each built on the one before, that end in that number.
         is_cut: Whether a row's group may have several slices; None if no group has.
-        few_slices: Whether the number of slices is bounded, whatever the size of the data.
+        partitions: Among how many partitions sampled slices, which are of even size, are dealt
+            out in turn. None for slices of any size and number, which are hashed.
     """
 
     keys: tuple[str, ...]
@@ -85,7 +92,7 @@ class Ordering:
     slice_column: str
     slice_steps: Mapping[str, str]
     is_cut: Column | None
-    few_slices: bool
+    partitions: int | None
     descending: bool = False
 
     @classmethod
@@ -102,20 +109,24 @@ class Ordering:
         )
         name, steps = _new_slice_column(), _search_steps(sample, cuts)
         is_cut = sample.is_hot() if cuts else None
-        return cls(sample.keys, sample.order, name, steps, is_cut, few_slices=True)
+        return cls(sample.keys, sample.order, name, steps, is_cut, sample.partitions)
 
     @classmethod
     def stepped(cls, keys: Sequence[str], column: str, width: int) -> "Ordering":
         """Cut every `width` units of an integer column whose values are distinct in a group."""
         name, steps = _new_slice_column(), {"_step": f"{column} div {int(width)}"}
-        return cls(tuple(keys), (column,), name, steps, F.lit(True), few_slices=False)
+        return cls(tuple(keys), (column,), name, steps, F.lit(True), partitions=None)
 
     def reversed(self) -> "Ordering":
         """The opposite direction over the same slices."""
         return replace(self, descending=not self.descending)
 
+    def then_by(self, tie_break: str) -> "Ordering":
+        """The same slices with one more sort column. Rows that tie always share a slice."""
+        return replace(self, order=(*self.order, tie_break))
+
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice column. While it is kept, all windows of this ordering share a shuffle."""
+        """Add the slice column, unless the rows have it."""
         if self.slice_column in rows.columns:
             return rows
         steps = [f"{sql} AS {name}" for name, sql in self.slice_steps.items()]
@@ -125,50 +136,55 @@ class Ordering:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort as the scans need it. Cache the result to scan it again and again."""
-        groups = (*self.keys, self.slice_column)
-        shuffled = self.sliced(rows).repartition(*groups)
-        return shuffled.sortWithinPartitions(*groups, *self._directed(*self.order))
-
-    def window(self, *tie_breaks: str) -> WindowSpec:
-        """The rows of one slice in order, for `sliced` rows."""
-        order = self._directed(*self.order, *tie_breaks)
-        return Window.partitionBy(*self.keys, self.slice_column).orderBy(*order)
+        order = self._directed(*self.order)
+        return self._shuffled(rows).sortWithinPartitions(self.slice_column, *self.keys, *order)
 
     def scan(
         self, rows: DataFrame, totals_from: DataFrame | None = None, **columns: Running
     ) -> DataFrame:
         """Add running aggregates as the named columns, and the slice column.
 
-        The slice totals take a second pass over the cut groups.
+        While that column is kept, further scans need no shuffle of their own. The slice totals
+        take a second pass over the cut groups.
 
         Args:
             totals_from: A cheaper source for that pass, with the same rows and values.
         """
+        window = Window.partitionBy(self.slice_column, *self.keys)
+        window = window.orderBy(*self._directed(*self.order))
         local = {}
         for name, running in columns.items():
             end = Window.currentRow if running.includes_row else -1
-            frame = self.window().rowsBetween(Window.unboundedPreceding, end)
+            frame = window.rowsBetween(Window.unboundedPreceding, end)
             local[name] = running.aggregate(running.value).over(frame)
-        scanned = self.sliced(rows).withColumns(local)
 
-        carried = {name: f"_carry_{name}" for name in columns}
+        crossing = {name: running for name, running in columns.items() if running.crosses_slices}
         if self.is_cut is None:
-            scanned = scanned.withColumns(dict.fromkeys(carried.values(), F.lit(None)))
-        else:
-            carry = self._carry(rows if totals_from is None else totals_from, columns)
-            carry = carry.withColumnsRenamed(carried)
-            # Sampled cuts make at most 2 * MAX_SLICES slices, each with one row of carry.
-            carry = F.broadcast(carry) if self.few_slices else carry
-            scanned = scanned.join(carry, [*self.keys, self.slice_column], "left")
+            alone = {name: columns[name].combine(F.lit(None), local[name]) for name in crossing}
+            return self._shuffled(rows).withColumns(local | alone)
 
+        carry = self._carry(rows if totals_from is None else totals_from, crossing)
+        # Sampled cuts make at most 2 * MAX_SLICES slices, each with one row of carry.
+        carry = F.broadcast(carry) if self.partitions else carry
         combined = {
-            name: running.combine(F.col(carried[name]), F.col(name))
-            for name, running in columns.items()
+            name: running.combine(F.col(f"_carry_{name}"), F.col(name))
+            for name, running in crossing.items()
         }
-        return scanned.withColumns(combined).drop(*carried.values())
+        return (
+            self._shuffled(rows)
+            .withColumns(local)
+            .join(carry, [self.slice_column, *self.keys], "left")
+            .withColumns(combined)
+            .drop(*[f"_carry_{name}" for name in crossing])
+        )
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        if self.slice_column in rows.columns or self.partitions is None:
+            return self.sliced(rows)
+        return self.sliced(rows).repartitionById(self.partitions, self.slice_column)
 
     def _carry(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a cut group, the aggregates of all slices before it."""
+        """For each slice of a cut group, the aggregates of those before it, as `_carry_<name>`."""
         totals = (
             self.sliced(rows.where(self.is_cut))
             .groupBy(*self.keys, self.slice_column)
@@ -181,9 +197,11 @@ class Ordering:
             .orderBy(*self._directed(self.slice_column))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return totals.withColumns(
-            {name: spec.aggregate(F.col(name)).over(earlier) for name, spec in columns.items()}
-        )
+        carried = [
+            running.aggregate(F.col(name)).over(earlier).alias(f"_carry_{name}")
+            for name, running in columns.items()
+        ]
+        return totals.select(*self.keys, self.slice_column, *carried)
 
     def _total(self, running: Running) -> Column:
         if not running.order_matters:
@@ -196,22 +214,34 @@ class Ordering:
 
 
 def _search_steps(sample: KeySample, cuts: list[tuple]) -> dict[str, str]:
-    """Expressions that end in the number of cuts at or before a row.
+    """Expressions that end in a row's slice number.
 
-    This is a binary search, unrolled into one step per bit so that it stays in generated code.
-    Each step holds only the cuts that it can reach.
+    That is the number of cuts at or before the row, on top of its key's hash, so that a sort
+    tells most groups apart by this one integer. The cuts are counted by a binary search, unrolled
+    into one step per bit to stay in generated code. Each step holds only the cuts it can reach.
     """
-    fields = ("key_hash", *sample.order)
-    types = ("bigint", *sample.order_types)
-    schema = ", ".join(f"{field} {sql_type}" for field, sql_type in zip(fields, types))
-    position = f"struct({key_hash_sql(sample.keys)} AS key_hash, {', '.join(sample.order)})"
-    steps, passed = {"_position": position, "_passed": "0"}, "_passed"
-    for bit in reversed(range(len(cuts).bit_length())):
-        midpoints = [dict(zip(fields, cut)) for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]]
-        midpoint = f"get({literal_array_sql(midpoints, schema)}, {passed})"
-        steps[f"_passed_{bit}"] = f"2 * {passed} + if({midpoint} <= _position, 1, 0)"
+    position, position_type, boundaries = _positions(sample, cuts)
+    steps = {"_key_hash": key_hash_sql(sample.keys), "_position": position}
+    passed = "0"
+    for bit in reversed(range(len(boundaries).bit_length())):
+        midpoints = literal_array_sql(boundaries[2**bit - 1 :: 2 ** (bit + 1)], position_type)
+        is_passed = f"get({midpoints}, {passed}) <= _position"
+        steps[f"_passed_{bit}"] = f"2 * {passed} + if({is_passed}, 1, 0)"
         passed = f"_passed_{bit}"
-    return steps
+    return steps | {"_number": f"int(shiftright(_key_hash, 34)) + {passed}"}
+
+
+def _positions(sample: KeySample, cuts: list[tuple]) -> tuple[str, str, list]:
+    """SQL for a row's position, its type and the cuts, in the fewest columns that separate them."""
+    names, types = ("_key_hash", *sample.order), ("bigint", *sample.order_types)
+    separating = (n for n in range(2, len(names)) if len({cut[:n] for cut in cuts}) == len(cuts))
+    used = slice(0 if sample.keys else 1, next(separating, len(names)))
+    names, types, cuts = names[used], types[used], [cut[used] for cut in cuts]
+    if len(names) == 1:
+        return names[0], types[0], [cut[0] for cut in cuts]
+    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in zip(names, types))
+    boundaries = [dict(zip(names, cut)) for cut in cuts]
+    return f"struct({', '.join(names)})", f"struct<{fields}>", boundaries
 
 
 def _new_slice_column() -> str:

@@ -1,28 +1,37 @@
-"""Typed columns from the JSON payloads of stored events."""
+"""Payloads as JSON text and as typed columns."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsieve.functions import json_text
+from fleetsieve.functions.render import payload_to_json
 from fleetsieve.operators.projection import compute_once
+from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.schemas import FIELD_KINDS
 
+MAX_BROADCAST_RULES = 100_000
 
-def with_members(events: DataFrame) -> DataFrame:
-    """Add `members`: the parsed `payload_json`, or null unless that is one JSON object."""
-    return compute_once(events, members=json_text.whole_object(F.col("payload_json")))
 
+def with_payload_json(envelopes: DataFrame) -> DataFrame:
+    """Give typed envelopes the `payload_json` that decoded ones already have."""
+    if "payload_json" in envelopes.columns:
+        return envelopes
+    return envelopes.withColumn("payload_json", payload_to_json(F.col("payload"))).drop("payload")
 
-def with_fields(events: DataFrame, names: Iterable[str]) -> DataFrame:
+
+def with_fields(events: DataFrame, names: Collection[str]) -> DataFrame:
     """Add the named documented fields. A member that is absent or of another kind gives null."""
-    tagged = {name: json_text.member(F.col("members"), name) for name in names}
-    typed = {name: json_text.as_kind(F.col(name), FIELD_KINDS[name]) for name in tagged}
-    return compute_once(with_members(events), **tagged).withColumns(typed).drop("members")
+    record = json_text.whole_record(json_text.tag(F.col("payload_json")), names)
+    typed = {
+        name: json_text.as_kind(json_text.field(F.col("_record"), name), FIELD_KINDS[name])
+        for name in names
+    }
+    return compute_once(events.withColumn("_record", record), **typed).drop("_record")
 
 
-def readings_of(events: DataFrame, event_type: str, names: Iterable[str]) -> DataFrame:
+def readings_of(events: DataFrame, event_type: str, names: Collection[str]) -> DataFrame:
     """The events of one type, with the named fields. Other payloads are not parsed."""
     return with_fields(events.where(F.col("event_type") == event_type), names)
 
@@ -30,19 +39,16 @@ def readings_of(events: DataFrame, event_type: str, names: Iterable[str]) -> Dat
 def with_violations(events: DataFrame, payload_fields: DataFrame) -> DataFrame:
     """Add `members` and `violations`, an array of (field_name, problem), empty for a valid event.
 
-    `payload_fields` is a catalogue with one row per documented field. Spark broadcasts it after
-    checking its size, so the events are not shuffled.
+    `payload_fields` is a catalogue with one row per documented field.
     """
-    rule_columns = F.struct("field_name", "json_kind", "min_value", "max_value")
-    rules = payload_fields.groupBy("event_type").agg(F.collect_set(rule_columns).alias("rules"))
 
-    def violation(field_name, problem):
+    def violation(field_name: Column, problem: Column) -> Column:
         return F.struct(field_name.alias("field_name"), problem.alias("problem"))
 
-    def of_whole_event(problem: str):
+    def of_whole_event(problem: str) -> Column:
         return F.array(violation(F.lit(None).cast("string"), F.lit(problem)))
 
-    def check(rule, value):
+    def check(rule: Column, value: Column) -> Column:
         number = json_text.as_number(value)
         problem = (
             F.when(value.isNull(), "missing")
@@ -57,7 +63,17 @@ def with_violations(events: DataFrame, payload_fields: DataFrame) -> DataFrame:
         .when(F.col("members").isNull(), of_whole_event("no_payload"))
         .otherwise(F.filter(F.zip_with("rules", values, check), lambda v: v.problem.isNotNull()))
     )
-    ruled = with_members(events.join(rules, "event_type", "left"))
+    members = json_text.whole_object(json_text.tag(F.col("payload_json")))
+    ruled = _with_rules(events, payload_fields).withColumn("members", members)
     return compute_once(ruled, violations=violations).select(
         *events.columns, "members", "violations"
     )
+
+
+def _with_rules(events: DataFrame, payload_fields: DataFrame) -> DataFrame:
+    """Add the `rules` of each event's type. A plain join would give one task a whole type."""
+    rule = F.struct("field_name", "json_kind", "min_value", "max_value")
+    rules = payload_fields.groupBy("event_type").agg(F.collect_set(rule).alias("rules"))
+    if payload_fields.count() <= MAX_BROADCAST_RULES:
+        return events.join(F.broadcast(rules), "event_type", "left")
+    return lookup(events, rules, KeySample.draw(events, ["event_type"]))

@@ -1,7 +1,6 @@
 """Projections of costly expressions."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -20,8 +20,8 @@ def walk(
 ) -> Iterator[pa.RecordBatch]:
     """Yield `columns` of the sightings that start a period, for each retention.
 
-    Rows hold a key, a list of `sightings` and `is_hot`, all in key and arrival order. Only the
-    open period is carried between batches, so memory does not depend on a key's size.
+    Sightings come in key and arrival order and tell whether their key `is_hot`. Only the open
+    period is carried between batches, so memory does not depend on a key's size.
 
     Args:
         rare_only: For keys that are not hot, yield the duplicates and not the starts.
@@ -31,26 +31,23 @@ def walk(
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sightings = batch["sightings"].flatten()
-        row_of = pc.list_parent_indices(batch["sightings"]).to_numpy()
-        new_key = _key_changes(batch, keys, last_key)[row_of] & (np.diff(row_of, prepend=-1) > 0)
+        new_key = _key_changes(batch, keys, last_key)
         last_key = [batch[key][-1] for key in keys]
-        arrivals = sightings.field("arrival_ms").to_numpy()
-        wanted = batch["is_hot"].to_numpy(zero_copy_only=False)[row_of] if rare_only else True
+        wanted = batch["is_hot"].to_numpy(zero_copy_only=False) if rare_only else True
 
         for retention in retentions:
-            times = np.append(open_since[retention], arrivals)
+            times = np.append(open_since[retention], batch["arrival_ms"].to_numpy())
             is_start = find_starts(times, np.append(True, new_key), retention)
             open_since[retention] = times[is_start][-1]
             chosen = np.flatnonzero(is_start[1:] == wanted)
-            found = {
-                "arrival_ms": pa.array(arrivals[chosen]),
-                "envelope_id": sightings.field("envelope_id").take(chosen),
-                "retention_ms": pa.array(np.full(len(chosen), retention, np.int64)),
-                "first_of_key": pa.array(new_key[chosen]),
-                **{key: batch[key].take(row_of[chosen]) for key in keys if key in columns},
+            added = {
+                "retention_ms": np.full(len(chosen), retention, np.int64),
+                "first_of_key": new_key[chosen],
             }
-            yield pa.record_batch({name: found[name] for name in columns})
+            yield pa.record_batch(
+                [added[name] if name in added else batch[name].take(chosen) for name in columns],
+                names=list(columns),
+            )
 
 
 def find_starts(times: np.ndarray, new_key: np.ndarray, retention: int) -> np.ndarray:

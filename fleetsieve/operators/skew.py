@@ -6,7 +6,7 @@ the tasks are uneven, and the rows are the same.
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SLICES_PER_PARTITION = 4
 MIN_SLICES = 16
 MAX_SLICES = 16_384
-MIN_SLICE_ROWS = 2_000
+MIN_SLICE_ROWS = 5_000
 SAMPLES_PER_SLICE = 32
 
 
@@ -25,28 +25,33 @@ class KeySample:
     Attributes:
         rows: Tuples of the key's hash followed by the `order` columns.
         order_types: The SQL types of the `order` columns.
+        table_rows: The size of the sampled table.
+        partitions: How many shuffle partitions a table of that size can keep busy.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     order_types: tuple[str, ...]
     rows: list[tuple]
+    table_rows: int
+    partitions: int
 
     @classmethod
     def draw(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "KeySample":
         """Sample a table that is cheap to scan. `MAX_SLICES` bounds the sample's size."""
         narrow = table.select(F.expr(key_hash_sql(keys)), *order)
-        total = narrow.count()
-        wanted = SLICES_PER_PARTITION * shuffle_width(table.sparkSession)
-        slices = max(MIN_SLICES, min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS))
+        total = table.count()
+        worthwhile = max(MIN_SLICES, total // MIN_SLICE_ROWS) // SLICES_PER_PARTITION
+        partitions = min(shuffle_width(table.sparkSession), worthwhile)
+        slices = max(MIN_SLICES, min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))
         rows = [tuple(row) for row in narrow.sample(fraction, seed=0).collect()]
         types = tuple(sql_type for _, sql_type in narrow.dtypes[1:])
-        return cls(tuple(keys), tuple(order), types, rows)
+        return cls(tuple(keys), tuple(order), types, rows, total, partitions)
 
     def without_keys(self) -> "KeySample":
         """The same sample, with the whole table as its only group."""
-        return KeySample((), self.order, self.order_types, [(0, *row[1:]) for row in self.rows])
+        return replace(self, keys=(), rows=[(0, *row[1:]) for row in self.rows])
 
     def hot_groups(self) -> dict[int, list[tuple]]:
         """The sampled rows of each key that holds more than one slice, by the key's hash."""
@@ -74,7 +79,8 @@ def lookup(rows: DataFrame, table: DataFrame, sample: KeySample, how: str = "lef
     """Join `rows` to a `table` that has at most one row per key, spreading hot keys over tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join key.
-    Here the rows of a hot key are salted, and its one partner is copied once for each salt.
+    Here the rows of a hot key are salted, and its one partner is copied once for each salt. The
+    salt is a hash of the whole row, so keep a column in which the rows differ.
 
     Args:
         sample: Drawn from `rows`, or a table keyed like it. Its keys are the join keys.

@@ -23,6 +23,11 @@ def schema_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.field_census(read_for_parsing(spark, data_dir, "deliveries"))
 
 
+def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles have sent, and still send, each schema version of each event type."""
+    return messages.version_rollout(read_table(spark, data_dir, "envelopes"))
+
+
 def envelope_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of messages that break envelope conventions, per schema version."""
     return messages.hourly_quality(read_for_parsing(spark, data_dir, "deliveries"))

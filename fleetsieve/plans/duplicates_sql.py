@@ -18,7 +18,8 @@ GROUP BY ALL
 DEDUP_STATE_SIZE = f"""{WITH_STARTS}, changes AS (
     SELECT {floor_to("at_ms", 60_000)} AS minute_start_ms, count(*) FILTER (adds) AS added,
            count(*) FILTER (NOT adds) AS expired
-    FROM (SELECT unnest([arrival_ms, expiry_ms]) AS at_ms, unnest([true, false]) AS adds FROM starts)
+    FROM (SELECT unnest([arrival_ms, expiry_ms]) AS at_ms, unnest([true, false]) AS adds
+          FROM starts)
     GROUP BY ALL
 ), live AS (
     SELECT minute_start_ms, vehicle_id, count(*) AS ids

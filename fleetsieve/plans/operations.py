@@ -63,3 +63,8 @@ def approx_distinct_counts(
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly the source partitions are loaded, and by which key."""
     return traffic.partition_load(read_table(spark, data_dir, "deliveries"))
+
+
+def partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silence that made a source partition idle, and the burst with which it resumed."""
+    return traffic.stalls(read_table(spark, data_dir, "deliveries"))

@@ -118,3 +118,12 @@ SELECT hour_start_ms, source_partition, sum(n)::BIGINT AS messages,
        coalesce(max(n) FILTER (msg_key IS NOT NULL), 0) AS top_key_messages
 FROM by_key GROUP BY hour_start_ms, source_partition
 """
+
+PARTITION_STALLS = f"""
+SELECT source_partition,
+       lag(arrival_ms) OVER (PARTITION BY source_partition ORDER BY arrival_ms) AS last_before_ms,
+       arrival_ms AS resumed_ms, arrival_ms - last_before_ms AS silence_ms,
+       count(*) OVER (PARTITION BY source_partition, {floor_to("arrival_ms", 1000)})
+           AS burst_messages
+FROM deliveries QUALIFY silence_ms > 10000
+"""

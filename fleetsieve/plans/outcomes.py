@@ -6,8 +6,8 @@ from fleetsieve.operators.classify import classify, classify_deliveries
 from fleetsieve.operators.counters import count_by_vehicle, counter_snapshots
 from fleetsieve.operators.dedup import suppressed_copies
 from fleetsieve.policy import DEFAULT_POLICY, Policy
-from fleetsieve.reports import lateness, loads, traffic
-from fleetsieve.schemas import ARRIVAL_ORDER
+from fleetsieve.reports import lateness, loads, reliability, traffic
+from fleetsieve.schemas import ARRIVAL_ORDER, HEADER_COLUMNS
 from fleetsieve.sources.tables import read_for_parsing, read_table
 from fleetsieve.workspace import scratch_path, stage, write_table
 
@@ -20,6 +20,14 @@ def classify_events(
     return classified.select("envelope_id", "status", "watermark_ms")
 
 
+def accepted_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each accepted event and how much older it could have been. The full rows are written."""
+    accepted = lateness.accepted_rows(read_table(spark, data_dir, "envelopes"))
+    return write_table(accepted, output or scratch_path(spark, "accepted")).select(
+        "envelope_id", *HEADER_COLUMNS, "watermark_ms", "margin_ms"
+    )
+
+
 def duplicate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each suppressed copy and the sighting that suppressed it. The full rows are written."""
     copies = suppressed_copies(read_table(spark, data_dir, "envelopes"))
@@ -53,6 +61,22 @@ def vehicle_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_vehicle(classify_deliveries(read_for_parsing(spark, data_dir, "deliveries")))
 
 
+def pipeline_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job's outcome counters for each source partition and for the whole feed."""
+    return reliability.counters_by_partition(classify(read_table(spark, data_dir, "envelopes")))
+
+
+def fleet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of each fleet in the register, and its vehicle with most late events."""
+    classified = classify(read_table(spark, data_dir, "envelopes"))
+    return reliability.outcomes_by_fleet(classified, read_table(spark, data_dir, "vehicles"))
+
+
+def hourly_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's dead, duplicate and late shares and watermark lag, against their targets."""
+    return reliability.hourly_service_levels(classify(read_table(spark, data_dir, "envelopes")))
+
+
 def vehicle_stats_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vehicle's running counters at each accepted event that completes a hundred."""
     classified = classify(read_table(spark, data_dir, "envelopes"))

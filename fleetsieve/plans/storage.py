@@ -94,4 +94,5 @@ def _scratch_database(spark: SparkSession) -> Database:
     if folder.local_path() is None:
         raise ValueError("an embedded database needs a mounted file system; pass a database")
     folder.create()
-    return Database.embedded(f"{folder.local_path()}/events.db")
+    one_machine = spark.sparkContext.master.startswith("local")
+    return Database.embedded(f"{folder.local_path()}/events.db", one_machine)

@@ -1,6 +1,7 @@
 """The single-purpose streaming jobs, run on recorded logs."""
 
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from fleetsieve.sources.replay import Replay
 from fleetsieve.sources.streams import stream_deliveries
 from fleetsieve.sources.tables import read_for_parsing, read_table, table_path
 from fleetsieve.streaming import event_time_jobs, live_tables, outcome_jobs, raw_jobs
-from fleetsieve.streaming.send_matching import SendMatcher
+from fleetsieve.streaming.send_matching import SEND_COLUMNS, SendMatcher
 from fleetsieve.workspace import scratch_path
 
 StartJob = Callable[[DataFrame, str, str], StreamingQuery]
@@ -107,12 +108,12 @@ def stream_send_matching(
 ) -> DataFrame:
     """Whether each send reached the topic in time, from matching the two logs as streams."""
     arrivals = read_table(spark, data_dir, "deliveries").select("delivery_id", "arrival_ms")
-    deliveries = Replay(arrivals)
-    sends = Replay(read_table(spark, data_dir, "producer_log"), "sent_ms")
+    send_log = read_table(spark, data_dir, "producer_log").select(*SEND_COLUMNS)
     output = output or scratch_path(spark, "verdicts")
     matcher = SendMatcher(spark, output, scratch_path(spark, "checkpoint"))
-    for _ in zip(sends, deliveries):
-        matcher.start(sends.stream(), deliveries.stream()).awaitTermination()
+    with Replay(send_log, "sent_ms") as sends, Replay(arrivals) as deliveries:
+        for _ in zip_longest(sends, deliveries):
+            matcher.start(sends.stream(), deliveries.stream()).awaitTermination()
     matcher.finish()
     return matcher.verdicts.read_all()
 
@@ -125,7 +126,8 @@ def _run_in_order(log: DataFrame, start_job: StartJob, output: str | None) -> st
     """Replay a log to a job in order of arrival, and return where the job wrote."""
     output = output or scratch_path(log.sparkSession, "stream")
     checkpoint = scratch_path(log.sparkSession, "checkpoint")
-    Replay(log).play(lambda stream: start_job(stream, output, checkpoint))
+    with Replay(log) as replay:
+        replay.play(lambda stream: start_job(stream, output, checkpoint))
     return output
 
 

@@ -6,7 +6,7 @@ from fleetsieve.jobs import drills
 from fleetsieve.jobs.backfill import reprocess_log
 from fleetsieve.schemas import STORED_COLUMNS
 from fleetsieve.sources.replay import Replay
-from fleetsieve.sources.tables import read_for_parsing, read_table, table_path
+from fleetsieve.sources.tables import read_table, table_path
 from fleetsieve.streaming.telemetry_job import TelemetryJob
 from fleetsieve.workspace import scratch_path
 
@@ -14,12 +14,15 @@ from fleetsieve.workspace import scratch_path
 def telemetry_stream_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the raw log through the whole job and return the target table."""
-    replay = Replay(read_for_parsing(spark, data_dir, "deliveries"))
+    """Stream the raw log through the whole job and return the target table.
+
+    The log is read where it lies. What it holds at the start is one micro-batch, so the order of
+    its files does not matter.
+    """
     output = output or scratch_path(spark, "telemetry")
-    job = TelemetryJob(spark, replay.path, output, scratch_path(spark, "checkpoint"))
-    for _ in replay:
-        job.catch_up()
+    source, checkpoint = table_path(data_dir, "deliveries"), scratch_path(spark, "checkpoint")
+    job = TelemetryJob(spark, source, output, checkpoint)
+    job.catch_up()
     return job.outputs.events.read().select(*STORED_COLUMNS)
 
 
@@ -28,7 +31,7 @@ def telemetry_stream_restart(
 ) -> DataFrame:
     """Crash and resume the job on a filled target, and return every message's outcome."""
     outputs = drills.run_crash_drill(
-        read_for_parsing(spark, data_dir, "deliveries"),
+        read_table(spark, data_dir, "deliveries"),
         read_table(spark, data_dir, "stored_events"),
         output or scratch_path(spark, "telemetry"),
     )
@@ -53,21 +56,21 @@ def live_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None =
 
     The job is stopped once the log is used up.
     """
-    replay = Replay(read_for_parsing(spark, data_dir, "deliveries"))
     output, checkpoint = output or scratch_path(spark, "live"), scratch_path(spark, "checkpoint")
-    job = TelemetryJob(spark, replay.path, output, checkpoint, wall_clock=True)
-    query = job.start_live(interval_s=0.1)
-    try:
-        for _ in replay:
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with Replay(read_table(spark, data_dir, "deliveries")) as replay:
+        job = TelemetryJob(spark, replay.path, output, checkpoint, wall_clock=True)
+        query = job.start_live(interval_s=0.1)
+        try:
+            for _ in replay:
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return job.outputs.outcomes().withColumnRenamed("envelope_id", "delivery_id")
 
 
 def validation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Seven end-to-end checks of storage, duplicates, dead letters, counters and recovery."""
-    deliveries = read_for_parsing(spark, data_dir, "deliveries")
+    deliveries = read_table(spark, data_dir, "deliveries")
     return drills.run_validation(deliveries, output or scratch_path(spark, "validation"))
 
 
@@ -75,5 +78,5 @@ def throughput_benchmark(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Messages per second, write time and time to new data after a restart, per micro-batch."""
-    deliveries = read_for_parsing(spark, data_dir, "deliveries")
+    deliveries = read_table(spark, data_dir, "deliveries")
     return drills.run_benchmark(deliveries, output or scratch_path(spark, "benchmark"))

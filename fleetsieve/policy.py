@@ -6,6 +6,7 @@ OK = "OK"
 LATE = "LATE"
 DUP = "DUP"
 DLQ = "DLQ"
+STATUSES = (OK, LATE, DUP, DLQ)
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Policy:
 
     @property
     def watermark_lag_ms(self) -> int:
-        """Distance from the newest event time to the watermark, the last instant deemed complete."""
+        """From the newest event time back to the watermark, the last instant deemed complete."""
         return self.watermark_delay_ms + 1
 
     @property

@@ -9,7 +9,7 @@ from fleetsieve.operators.classify import classify
 from fleetsieve.operators.ordering import Ordering, running_count, running_max
 from fleetsieve.operators.runs import gap_over, number_runs
 from fleetsieve.policy import DEFAULT_POLICY, DLQ, DUP, LATE, OK, Policy
-from fleetsieve.schemas import ARRIVAL_ORDER
+from fleetsieve.schemas import ARRIVAL_ORDER, RULE_COLUMNS
 
 
 def substreams(envelopes: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def bursts_after_silence(
 def link_states(
     envelopes: DataFrame, vehicles: DataFrame, silent_after_ms: int = 300_000
 ) -> DataFrame:
-    """Each registered or reporting vehicle as `active`, `silent` or `never_seen` at the log's end."""
+    """Each listed or reporting vehicle as `active`, `silent` or `never_seen` at the log's end."""
     activity = (
         substreams(envelopes)
         .groupBy("vehicle_id")
@@ -93,7 +93,7 @@ def mean_speed_distortion(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY)
     """Each vehicle's mean speed over all readings, without copies, and without late ones too."""
     speed = F.col("payload.speed_kmh")
     reading = F.when((F.col("event_type") == "SPEED") & is_finite(speed), speed)
-    classified = classify(envelopes.withColumn("reading", reading), policy)
+    classified = classify(envelopes.select(*RULE_COLUMNS, reading.alias("reading")), policy)
     figures = []
     for name, statuses in (("raw", (OK, LATE, DUP)), ("unique", (OK, LATE)), ("accepted", (OK,))):
         counted = F.when(has_status(*statuses), F.col("reading"))

@@ -9,10 +9,10 @@ from fleetsieve.functions.clock import MINUTE_MS, floor_to
 from fleetsieve.functions.rules import is_usable
 from fleetsieve.operators.components import connected_components
 from fleetsieve.operators.dedup import follow_periods, periods, sightings_of
-from fleetsieve.operators.frequent import lossy_counts
+from fleetsieve.operators.frequent import drop_single_keys, lossy_counts
 from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.policy import DEFAULT_POLICY, Policy
-from fleetsieve.schemas import DEDUP_KEY
+from fleetsieve.schemas import ARRIVAL_ORDER, DEDUP_KEY
 from fleetsieve.workspace import stage
 
 
@@ -93,9 +93,10 @@ def retention_sweep(
 def repeated_ids(envelopes: DataFrame, stored_events: DataFrame) -> DataFrame:
     """Each event ID that occurs more than once in target and feed, and how its copies differ."""
     columns = ("event_id", "vehicle_id", "event_time")
-    feed = envelopes.where(is_usable()).select(*columns, "arrival_ms")
+    feed = envelopes.where(is_usable()).select(*columns, *ARRIVAL_ORDER)
+    pool = feed.unionByName(stored_events.select(*columns), allowMissingColumns=True)
     return (
-        feed.unionByName(stored_events.select(*columns), allowMissingColumns=True)
+        drop_single_keys(pool, ["event_id"])
         .groupBy("event_id")
         .agg(
             F.count_if(F.isnull("arrival_ms")).alias("stored_copies"),
@@ -126,15 +127,16 @@ def id_sharing_groups(envelopes: DataFrame) -> DataFrame:
     The target keeps one row per ID, so such vehicles silently lose events. Each carrier of an ID
     is linked to its least carrier only, which connects the same groups as all pairs would.
     """
-    carriers = envelopes.where(is_usable()).select(*DEDUP_KEY)
+    carriers = envelopes.where(is_usable()).select(*DEDUP_KEY, "envelope_id")
     shared = (
         carriers.groupBy("event_id")
         .agg(F.min("vehicle_id").alias("other"), F.max("vehicle_id").alias("greatest"))
         .where("other != greatest")
         .drop("greatest")
     )
+    sample = KeySample.draw(envelopes, ["event_id"])
     links = stage(
-        lookup(carriers, stage(shared, "shared-ids"), KeySample.draw(envelopes, ["event_id"]), "inner")
+        lookup(carriers, stage(shared, "shared-ids"), sample, "inner")
         .groupBy(F.col("vehicle_id").alias("node"), "other")
         .agg(F.count_distinct("event_id").alias("ids")),
         "vehicle-links",

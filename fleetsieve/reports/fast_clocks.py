@@ -23,13 +23,8 @@ _QUARANTINE_SCHEMA = (
 
 def blame(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per vehicle with a culprit: its victims, and how far ahead its clock was."""
-    # To make a punctual event late, an envelope must be dated after its own arrival.
-    could_be_culprit = F.col("event_time") > F.col("arrival_ms")
-    involved = _judged(envelopes, policy).where(
-        (F.col("was_late") & _is_punctual(policy)) | could_be_culprit
-    )
-    rows = stage(involved, "fast-clocks")
-    victims = _late_with_culprit(rows, Ordering.sampled(rows, (), ARRIVAL_ORDER), policy)
+    involved = stage(_judged(envelopes, policy).where(_is_involved(policy)), "fast-clocks")
+    victims = _victims(involved, Ordering.sampled(involved, (), ARRIVAL_ORDER), policy)
     return victims.groupBy(F.col("culprit.vehicle_id").alias("vehicle_id")).agg(
         F.count("*").alias("victims"),
         F.count_distinct(victims["vehicle_id"]).alias("victim_vehicles"),
@@ -44,25 +39,18 @@ def choose_quarantine(
     """Remove the vehicle with most victims, judge the feed again, and repeat.
 
     One fast clock hides the next, so vehicles are chosen one at a time. Removing a vehicle changes
-    no other vehicle's duplicates and only lowers the watermark. The feed is therefore classified,
-    shuffled and sorted once, and each further pass is a scan that reconsiders the late rows.
+    no other vehicle's duplicates and only lowers the watermark. The feed is therefore classified
+    once, the choices are made among victims and possible culprits alone, and one more pass counts
+    the late events after each removal.
     """
-    rows = stage(_judged(envelopes, policy), "fast-clocks")
-    by_arrival = Ordering.sampled(rows, (), ARRIVAL_ORDER)
-    arranged = by_arrival.arrange(rows)
-    chosen: list[dict] = []
-
-    def assess() -> Row:
-        remaining = arranged.where(~F.col("vehicle_id").isin([c["vehicle_id"] for c in chosen]))
-        return _worst_vehicle(_late_with_culprit(remaining, by_arrival, policy), policy)
-
-    with cached(arranged):
-        worst = assess()
-        while len(chosen) < vehicles and worst.victims:
-            chosen.append({"round_no": len(chosen) + 1, **worst.asDict()})
-            worst = assess()
-            chosen[-1]["late_after"] = worst.late_before
-    return literal_rows(envelopes.sparkSession, chosen, _QUARANTINE_SCHEMA)
+    judged = stage(_judged(envelopes, policy), "fast-clocks")
+    chosen = _worst_vehicles(judged.where(_is_involved(policy)), vehicles, policy)
+    late = _late_after_removals(judged, [worst.vehicle_id for worst in chosen], policy)
+    removals = [
+        {"round_no": n + 1, **worst.asDict(), "late_before": late[n], "late_after": late[n + 1]}
+        for n, worst in enumerate(chosen)
+    ]
+    return literal_rows(envelopes.sparkSession, removals, _QUARANTINE_SCHEMA)
 
 
 def _judged(envelopes: DataFrame, policy: Policy) -> DataFrame:
@@ -71,23 +59,54 @@ def _judged(envelopes: DataFrame, policy: Policy) -> DataFrame:
     return usable.select(*ARRIVAL_ORDER, "vehicle_id", "event_time", was_late)
 
 
-def _is_punctual(policy: Policy) -> Column:
-    return F.expr(f"event_time >= arrival_ms - {policy.tolerated_lag_ms}")
-
-
-def _late_with_culprit(rows: DataFrame, by_arrival: Ordering, policy: Policy) -> DataFrame:
-    """The rows that were late and still are among `rows`, each with its `culprit`."""
-    scanned = by_arrival.scan(rows, culprit=running_max(watermark_setter("vehicle_id")).before())
-    watermark = watermark_after(F.col("culprit.event_time"), policy)
-    return scanned.where(F.col("was_late") & is_late(F.col("event_time"), watermark, policy))
-
-
-def _worst_vehicle(late: DataFrame, policy: Policy) -> Row:
-    charges = late.groupBy(F.col("culprit.vehicle_id").alias("charged")).agg(
-        F.count_if(_is_punctual(policy)).alias("punctual"), F.count("*").alias("late")
-    )
-    return charges.selectExpr(
-        "min_by(charged, struct(-punctual, charged)) AS vehicle_id",
-        "max(punctual) AS victims",
-        "zeroifnull(sum(late)) AS late_before",
-    ).first()
+def _is_involved(policy: Policy) -> Column:
+    """Whether a row is a victim, or is dated after its own arrival, as every culprit must be."""
+    is_punctual = F.col("event_time") >= F.col("arrival_ms") - policy.tolerated_lag_ms
+    return (F.col("was_late") & is_punctual) | (F.col("event_time") > F.col("arrival_ms"))
+
+
+def _is_still_late(newest_time: str, policy: Policy) -> Column:
+    watermark = watermark_after(F.col(newest_time), policy)
+    return F.col("was_late") & is_late(F.col("event_time"), watermark, policy)
+
+
+def _victims(involved: DataFrame, by_arrival: Ordering, policy: Policy) -> DataFrame:
+    """The rows that are victims among the `involved` ones, each with its `culprit`."""
+    culprit = running_max(watermark_setter("vehicle_id")).before()
+    scanned = by_arrival.scan(involved, culprit=culprit)
+    return scanned.where(_is_still_late("culprit.event_time", policy))
+
+
+def _worst_vehicles(involved: DataFrame, vehicles: int, policy: Policy) -> list[Row]:
+    """In turn, the `vehicle_id` with most `victims` once those before it are gone."""
+    by_arrival = Ordering.sampled(involved, (), ARRIVAL_ORDER)
+    chosen: list[Row] = []
+    with cached(by_arrival.arrange(involved)) as arranged:
+        while len(chosen) < vehicles:
+            is_gone = F.col("vehicle_id").isin([worst.vehicle_id for worst in chosen])
+            worst = (
+                _victims(arranged.where(~is_gone), by_arrival, policy)
+                .groupBy(F.col("culprit.vehicle_id").alias("vehicle_id"))
+                .agg(F.count("*").alias("victims"))
+                .orderBy(F.desc("victims"), "vehicle_id")
+                .first()
+            )
+            if worst is None:
+                break
+            chosen.append(worst)
+    return chosen
+
+
+def _late_after_removals(judged: DataFrame, vehicle_ids: list[str], policy: Policy) -> Row:
+    """The numbers of late rows with all vehicles, without the first, the first two and so on."""
+    remains = {
+        f"newest_{gone}": ~F.col("vehicle_id").isin(vehicle_ids[:gone])
+        for gone in range(len(vehicle_ids) + 1)
+    }
+    newest_times = {
+        name: running_max(F.when(is_kept, F.col("event_time"))).before()
+        for name, is_kept in remains.items()
+    }
+    scanned = Ordering.sampled(judged, (), ARRIVAL_ORDER).scan(judged, **newest_times)
+    late = [is_kept & _is_still_late(name, policy) for name, is_kept in remains.items()]
+    return scanned.agg(*map(F.count_if, late)).first()

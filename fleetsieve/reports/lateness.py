@@ -24,6 +24,18 @@ from fleetsieve.policy import DEFAULT_POLICY, LATE, OK, Policy
 from fleetsieve.schemas import ARRIVAL_ORDER
 
 
+def accepted_rows(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The accepted envelopes as full rows, with the watermark they met.
+
+    `margin_ms` is how much older an event could have been and still not late; null while the
+    watermark makes nothing late.
+    """
+    accepted = classify(envelopes, policy).where(has_status(OK)).drop("status")
+    watermark = F.col("watermark_ms")
+    oldest_accepted = F.when(watermark > 0, watermark - policy.grace_ms)
+    return accepted.withColumn("margin_ms", F.try_subtract("event_time", oldest_accepted))
+
+
 def late_rows(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The late envelopes as full rows, with the watermark they met and how far behind they were."""
     late = classify(envelopes, policy).where(has_status(LATE)).drop("status")

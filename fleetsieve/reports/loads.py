@@ -81,12 +81,17 @@ def replay_differences(
 
     `adds_row` marks those that the replay accepts though the unbroken run accepts no copy of them.
     """
-    sliced = envelopes.select(*RULE_COLUMNS, floor_to("arrival_ms", slice_ms).alias("slice_start_ms"))
-    unbroken = classify(sliced, policy).select("envelope_id", "event_id", "status")
+    slice_start = floor_to("arrival_ms", slice_ms).alias("slice_start_ms")
+    unbroken = classify(envelopes, policy).select(*RULE_COLUMNS, slice_start, "status")
     unbroken = stage(unbroken, "unbroken")
-    replayed = classify(sliced, policy, separately_by=["slice_start_ms"])
-    replayed = replayed.selectExpr("envelope_id", "slice_start_ms", "status AS replay_status")
-    changed = unbroken.join(replayed, "envelope_id").where("status != replay_status")
+    log = unbroken.withColumnRenamed("status", "was")
+    changed = (
+        classify(log, policy, separately_by=["slice_start_ms"])
+        .where("status != was")
+        .selectExpr(
+            "envelope_id", "event_id", "slice_start_ms", "was AS status", "status AS replay_status"
+        )
+    )
 
     accepted_ids = unbroken.where(has_status(OK)).selectExpr("event_id", "true AS seen").distinct()
     return lookup(changed, accepted_ids, KeySample.draw(unbroken, ["event_id"])).selectExpr(

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetsieve.functions import json_text
 from fleetsieve.functions.clock import hour_start
-from fleetsieve.functions.rules import is_complete
+from fleetsieve.functions.rules import is_complete, is_usable
 from fleetsieve.operators.decode import POISON_ID_PREFIX, decode
 from fleetsieve.operators.projection import compute_once
+from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.schemas import PAYLOAD_FIELDS
+from fleetsieve.workspace import stage
 
 CLOCK_TOLERANCE_MS = 30_000
 
@@ -18,22 +20,32 @@ _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 def field_census(deliveries: DataFrame) -> DataFrame:
     """Which members, of which JSON kinds, each schema version and event type carries, and when.
 
-    Covers the envelope and the top level of the payload of every decodable message.
+    Covers the envelope and the top level of the payload of every decodable message. A vehicle
+    sends the same few shapes over and over, so messages are counted by shape first, and only the
+    shapes are taken apart.
     """
-    tagged = json_text.tag_scalars(F.col("msg_value"))
-    rows = decode(deliveries).where("NOT poison")
-    rows = compute_once(rows, envelope=json_text.parse_strict(tagged, "map<string, string>"))
-    payload = json_text.member(F.col("envelope"), "payload")
-    rows = compute_once(rows, payload=json_text.parse_strict(payload, "map<string, string>"))
-    members = F.concat(_member_kinds("envelope"), _member_kinds("payload"))
+    sender = ("schema_version", "event_type", "vehicle_id")
+    shapes = (
+        decode(deliveries)
+        .where("NOT poison")
+        .groupBy(*sender, json_text.shape_of(F.col("msg_value")).alias("shape"))
+        .agg(
+            F.count("*").alias("sent"),
+            F.min("arrival_ms").alias("first_ms"),
+            F.max("arrival_ms").alias("last_ms"),
+        )
+    )
+    envelope = json_text.leading_object(json_text.tag(F.col("shape")))
+    payload = json_text.leading_object(json_text.member(F.col("envelope"), "payload"))
+    parsed = compute_once(shapes.withColumn("envelope", envelope), payload=payload)
     return (
-        rows.select("schema_version", "event_type", "vehicle_id", "arrival_ms", F.inline(members))
+        parsed.select("*", F.inline(F.concat(_member_kinds("envelope"), _member_kinds("payload"))))
         .groupBy("schema_version", "event_type", "section", "field_name", "json_kind")
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("sent").alias("messages"),
             F.count_distinct("vehicle_id").alias("vehicle_count"),
-            F.min("arrival_ms").alias("first_arrival_ms"),
-            F.max("arrival_ms").alias("last_arrival_ms"),
+            F.min("first_ms").alias("first_arrival_ms"),
+            F.max("last_ms").alias("last_arrival_ms"),
         )
     )
 
@@ -62,18 +74,54 @@ def hourly_quality(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def version_rollout(envelopes: DataFrame) -> DataFrame:
+    """Per event type, how many vehicles have sent each schema version and how many still do.
+
+    A vehicle is `current` on the version of its newest event of that type, by event time, so that
+    a replayed old event does not move it back. A version without such vehicles can be retired.
+    """
+    usage = (
+        envelopes.where(is_usable())
+        .groupBy("vehicle_id", "event_type", "schema_version")
+        .agg(
+            F.count("*").alias("messages"),
+            F.max("event_time").alias("newest_time"),
+            F.min("arrival_ms").alias("first_ms"),
+            F.max("arrival_ms").alias("last_ms"),
+        )
+    )
+    usage = stage(usage, "version-usage")
+    sender = ["vehicle_id", "event_type"]
+    newest = usage.groupBy(*sender).agg(F.max("newest_time").alias("newest_of_all"))
+    return (
+        lookup(usage, newest, KeySample.draw(usage, sender))
+        .groupBy("event_type", "schema_version")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.count("*").alias("vehicle_count"),
+            F.count_if(F.col("newest_time") == F.col("newest_of_all")).alias("current_vehicles"),
+            F.min("first_ms").alias("first_arrival_ms"),
+            F.max("last_ms").alias("last_arrival_ms"),
+        )
+    )
+
+
 def hourly_dead_letters(dead_letters: DataFrame) -> DataFrame:
     """Per hour, what a dead-letter log holds. Fewer `marker_ids` than `markers` are collisions."""
-    rows = compute_once(dead_letters, members=json_text.whole_object(F.col("msg_value")))
-    event_id = json_text.as_string(json_text.member(F.col("members"), "event_id"))
-    rows = compute_once(rows, marker_id=F.when(event_id.startswith(POISON_ID_PREFIX), event_id))
+    record = json_text.whole_record(json_text.tag(F.col("msg_value")), ["event_id"])
+    event_id = json_text.as_string(json_text.field(F.col("record"), "event_id"))
+    rows = compute_once(
+        dead_letters.withColumn("record", record),
+        is_object=F.isnotnull("record"),
+        marker_id=F.when(event_id.startswith(POISON_ID_PREFIX), event_id),
+    )
     non_empty = F.octet_length("msg_value") > 0
     return rows.groupBy(hour_start()).agg(
         F.count("*").alias("letters"),
         F.count_if(non_empty).alias("non_empty"),
         F.count("marker_id").alias("markers"),
-        F.count_if(F.isnotnull("members") & F.isnull("marker_id")).alias("other_objects"),
-        F.count_if(non_empty & F.isnull("members")).alias("unreadable"),
+        F.count_if(F.col("is_object") & F.isnull("marker_id")).alias("other_objects"),
+        F.count_if(non_empty & ~F.col("is_object")).alias("unreadable"),
         F.count_distinct("marker_id").alias("marker_ids"),
     )
 
@@ -88,4 +136,4 @@ def _member_kinds(section: str) -> Column:
             F.lit(section).alias("section"), name.alias("field_name"), kind.alias("json_kind")
         )
 
-    return F.coalesce(F.transform(F.array_distinct(F.map_keys(members)), describe), F.array())
+    return F.coalesce(F.transform(json_text.member_names(members), describe), F.array())

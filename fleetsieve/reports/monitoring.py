@@ -73,7 +73,7 @@ def restarts(metric_samples: DataFrame) -> DataFrame:
 
 
 def hourly_write_latency(sink_writes: DataFrame) -> DataFrame:
-    """Per hour, how long batches took to reach the target, retries included, and how many failed."""
+    """Per hour, how long batches took to reach the target, with retries, and how many failed."""
     success = "if(outcome = 'ok', attempt, null)"
     batches = stage(
         sink_writes.groupBy("batch_id")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.clock import SECOND_MS, floor_to, hour_start, minute_start
+from fleetsieve.functions.clock import HOUR_MS, SECOND_MS, floor_to, hour_start, minute_start
 from fleetsieve.functions.numbers import uniform_draw
 from fleetsieve.functions.rules import is_usable
 from fleetsieve.operators.counters import VEHICLE_COUNTERS, count_statuses
+from fleetsieve.operators.ordering import Ordering, running_max
 from fleetsieve.operators.quantiles import distribution, percentile
-from fleetsieve.policy import DLQ
+from fleetsieve.policy import DEFAULT_POLICY, DLQ, STATUSES, Policy
 from fleetsieve.workspace import stage
 
 _PERCENTS = (50, 95, 99)
@@ -54,6 +55,30 @@ def partition_load(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def stalls(deliveries: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each silence of a source partition that was long enough to make it idle.
+
+    `burst_messages` arrived in the clock second in which it resumed. Many of them tell a stall,
+    whose backlog was flushed, from a lull. Only the first aggregation sees the messages.
+    """
+    second = floor_to("arrival_ms", SECOND_MS).alias("second_ms")
+    seconds = stage(
+        deliveries.groupBy("source_partition", second).agg(
+            F.min("arrival_ms").alias("resumed_ms"),
+            F.max("arrival_ms").alias("last_ms"),
+            F.count("*").alias("burst_messages"),
+        ),
+        "partition-seconds",
+    )
+    by_partition = Ordering.stepped(["source_partition"], "second_ms", HOUR_MS)
+    return (
+        by_partition.scan(seconds, last_before_ms=running_max(F.col("last_ms")).before())
+        .withColumn("silence_ms", F.col("resumed_ms") - F.col("last_before_ms"))
+        .where(F.col("silence_ms") > max(policy.idle_after_ms, SECOND_MS))
+        .select("source_partition", "last_before_ms", "resumed_ms", "silence_ms", "burst_messages")
+    )
+
+
 def exact_latencies(envelopes: DataFrame) -> DataFrame:
     """Exact latency percentiles per event type, end to end and on both sides of the ingest time."""
     stages = envelopes.where(is_usable() & F.expr("event_time > 0 AND ingest_time > 0")).selectExpr(
@@ -102,14 +127,17 @@ def approximate_latencies(envelopes: DataFrame, rank_error: float = 0.0005) -> D
 def sample_by_status(classified: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each status. Weights add up to the status's `population`."""
     rows = stage(classified.select("envelope_id", "status", "event_id", "vehicle_id"), "statuses")
+    populations = dict(rows.groupBy("status").count().collect())
+    sizes = F.lit([populations.get(status, 0) for status in STATUSES]).cast("array<bigint>")
+    population = F.map_from_arrays(F.lit(list(STATUSES)), sizes)[F.col("status")]
     lottery = Window.partitionBy("status").orderBy("ticket", "envelope_id")
-    # Spark applies a limit on the row number inside each task, before the shuffle.
-    drawn = (
-        rows.withColumn("ticket", uniform_draw("envelope_id", "sample", seed))
+    return (
+        rows.withColumn("population", population)
+        .withColumn("ticket", uniform_draw("envelope_id", "sample", seed))
+        # The lowest tickets win. That a winner lies above this bound has odds below 1 in 10 ** 40.
+        .where(F.col("ticket") * F.col("population") < 4 * size + 100)
         .withColumn("place", F.row_number().over(lottery))
         .where(F.col("place") <= size)
-    )
-    populations = rows.groupBy("status").agg(F.count("*").alias("population"))
-    return drawn.join(populations, "status").selectExpr(
-        *rows.columns, "population", f"population / least(population, {int(size)}) AS weight"
+        .withColumn("weight", F.col("population") / F.least("population", F.lit(size)))
+        .select(*rows.columns, "population", "weight")
     )

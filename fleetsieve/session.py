@@ -28,18 +28,18 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
 
 
-def literal_array_sql(records: Sequence[Mapping[str, Any]], schema: str) -> str:
-    """SQL for a constant array of structs, which is one literal however long the array is."""
-    text = json.dumps(list(records)).replace("'", "\\u0027").replace("$", "\\u0024")
-    return f"from_json(r'{text}', 'array<struct<{schema}>>')"
+def literal_array_sql(values: Sequence[Any], element_type: str) -> str:
+    """SQL for a constant array, which is one literal however long it is. Structs are dicts."""
+    text = json.dumps(list(values)).replace("'", "\\u0027").replace("$", "\\u0024")
+    return f"from_json(r'{text}', 'array<{element_type}>')"
 
 
 def literal_rows(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str
 ) -> DataFrame:
     """A DataFrame of a few known rows that needs no Python worker to be read."""
-    rows = spark.range(0, 1, 1, 1).selectExpr(f"inline({literal_array_sql(records, schema)})")
-    return rows if records else rows.limit(0)
+    array = literal_array_sql(records, f"struct<{schema}>")
+    return spark.sql(f"SELECT inline({array})" + ("" if records else " LIMIT 0"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -55,9 +55,14 @@ class Database:
                 raise ValueError(f"not a plain SQL name: {name!r}")
 
     @classmethod
-    def embedded(cls, file: str, **settings: Any) -> "Database":
-        """An SQLite file that needs no server. All executors must see it on one machine."""
-        pragmas = ("PRAGMA journal_mode = WAL", "PRAGMA synchronous = NORMAL")
+    def embedded(cls, file: str, one_machine: bool = True, **settings: Any) -> "Database":
+        """An SQLite file that needs no server, for trials. All executors must see the file.
+
+        Args:
+            one_machine: Use the faster write-ahead log, which machines cannot share.
+        """
+        write_ahead = ("journal_mode = WAL", "synchronous = NORMAL", "wal_autocheckpoint = 10000")
+        pragmas = [f"PRAGMA {setting}" for setting in write_ahead if one_machine]
         arguments = {"database": file, "timeout": 120}
         return cls("sqlite3", arguments, session_statements=pragmas, **settings)
 
@@ -137,21 +142,13 @@ def insert_absent(envelopes: DataFrame, database: Database) -> int:
                 yield pa.record_batch({"offered": [batch.num_rows]})
 
     rows = rows_to_store(envelopes).select(*STORED_COLUMNS)
-    by_task = rows.repartition(database.max_connections, "event_id")
-    written = by_task.sortWithinPartitions("event_id").mapInArrow(write, "offered bigint")
+    written = rows.coalesce(database.max_connections).mapInArrow(write, "offered bigint")
     return written.agg(F.sum("offered")).first()[0] or 0
 
 
 def read_events(spark: SparkSession, database: Database) -> DataFrame:
     """The table as a DataFrame, with one task for each range of its key."""
-    with closing(database.connect()) as connection:
-        cursor = connection.cursor()
-        cursor.execute(
-            f"SELECT min(event_id) FROM (SELECT event_id, ntile({int(database.max_connections)}) "
-            f"OVER (ORDER BY event_id) AS part FROM {database.table}) AS parts "
-            "GROUP BY part ORDER BY part"
-        )
-        starts = [row[0] for row in cursor.fetchall()]
+    starts = _range_starts(database)
     marker = database.parameter_marker()
     columns = ", ".join(STORED_COLUMNS).replace("payload_json", "CAST(payload_json AS TEXT)")
     open_range = f"SELECT {columns} FROM {database.table} WHERE event_id >= {marker}"
@@ -168,3 +165,21 @@ def read_events(spark: SparkSession, database: Database) -> DataFrame:
 
     parts = spark.range(0, len(starts), 1, max(len(starts), 1))
     return parts.mapInArrow(fetch, TABLES["stored_events"])
+
+
+def _range_starts(database: Database) -> list[str]:
+    """The first keys of at most `max_connections` even ranges, from steps along the index."""
+    with closing(database.connect()) as connection:
+        cursor = connection.cursor()
+        cursor.execute(f"SELECT count(*), min(event_id) FROM {database.table}")
+        size, first = cursor.fetchone()
+        next_start = (
+            f"SELECT event_id FROM {database.table} WHERE event_id > {database.parameter_marker()} "
+            f"ORDER BY event_id LIMIT 1 OFFSET {size // database.max_connections}"
+        )
+        starts, found = [], (first,) if size else None
+        while found:
+            starts.append(found[0])
+            cursor.execute(next_start, found)
+            found = cursor.fetchone()
+    return starts

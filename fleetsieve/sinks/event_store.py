@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.render import payload_to_json
 from fleetsieve.operators.dedup import first_arrivals
+from fleetsieve.operators.payloads import with_payload_json
 from fleetsieve.schemas import ARRIVAL_ORDER, STORED_COLUMNS, TABLES
 from fleetsieve.sinks.versioned import VersionedTable
 
@@ -61,7 +61,5 @@ class EventStore:
 
 def rows_to_store(envelopes: DataFrame) -> DataFrame:
     """The stored columns and `envelope_id` of each event ID's first arrival."""
-    if "payload_json" not in envelopes.columns:
-        envelopes = envelopes.withColumn("payload_json", payload_to_json(F.col("payload")))
-    first = first_arrivals(envelopes.select(*STORED_COLUMNS, *ARRIVAL_ORDER), ["event_id"])
-    return first.select(*STORED_COLUMNS, "envelope_id")
+    rows = with_payload_json(envelopes).select(*STORED_COLUMNS, *ARRIVAL_ORDER)
+    return first_arrivals(rows, ["event_id"]).select(*STORED_COLUMNS, "envelope_id")

@@ -1,59 +1,87 @@
 """Playing a recorded log back to a streaming job."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsieve.sinks.versioned import VERSION, VersionedTable
-from fleetsieve.workspace import scratch_path
+from fleetsieve.filesystem import Folder
+from fleetsieve.operators.skew import KeySample, shuffle_width
+from fleetsieve.workspace import scratch_folder
+
+# A stretch, and so a micro-batch, holds about this many rows per shuffle partition at most.
+MAX_ROWS_PER_PARTITION = 5_000_000
+# With more stretches the log is shuffled, or every task would write a small file for each.
+MAX_UNSHUFFLED_STRETCHES = 8
 
 
 class Replay:
-    """Copies a log into a folder in consecutive stretches of time.
+    """Makes a log appear in a folder in consecutive stretches of time.
 
     The files of a recorded log are in no order, but a job with state must see earlier rows
-    first. Iterating makes one whole stretch at a time appear under the pattern `path`, so a job
-    can be run, stopped or restarted between any two.
+    first. Iterating splits the log in one pass and reveals one whole stretch at a time under the
+    pattern `path`, so a job can be run, stopped or restarted between any two. Use it in a `with`
+    block, at whose end the copy is removed.
 
     Args:
-        cuts: The last time of each stretch but the final one. By default the log's time span
-            is cut into `stretches` equal parts.
+        min_stretches: Stretches are of about equal size, and a large log gets more than this.
+        also_cut_at: Times at which a stretch must end.
+
+    Attributes:
+        cuts: The last time of each stretch but the final one.
     """
 
     def __init__(
         self,
         log: DataFrame,
         time_column: str = "arrival_ms",
-        stretches: int = 2,
-        cuts: Sequence[int] | None = None,
+        min_stretches: int = 2,
+        also_cut_at: Sequence[int] = (),
     ) -> None:
         self._log = log
-        self._time = F.col(time_column)
-        root = scratch_path(log.sparkSession, "replay")
-        self._stretches = VersionedTable(log.sparkSession, root)
-        self.path = f"{root}/{VERSION}=*"
-        if cuts is None:
-            span = log.agg(F.min(time_column), F.max(time_column)).first()
-            first, last = span[0] or 0, span[1] or 0
-            cuts = [first + (last - first) * n // stretches for n in range(1, stretches)]
-        self.cuts = sorted(cuts)
+        self._time_column = time_column
+        self._folder = scratch_folder(log.sparkSession, "replay")
+        self.path = f"{self._folder.path}/stretch-*"
+
+        sample = KeySample.draw(log, (), [time_column])
+        times = sorted(time for _, time in sample.rows) or [0]
+        max_rows = MAX_ROWS_PER_PARTITION * shuffle_width(log.sparkSession)
+        stretches = max(min_stretches, ceil(sample.table_rows / max_rows))
+        even_cuts = [times[len(times) * n // stretches] for n in range(1, stretches)]
+        self.cuts = sorted([*even_cuts, *also_cut_at])
+
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
 
     def __iter__(self) -> Iterator[int]:
-        """Append each stretch and then yield its number."""
-        for number, (after, until) in enumerate(pairwise([None, *self.cuts, None])):
-            stretch = self._log if after is None else self._log.where(self._time > after)
-            stretch = stretch if until is None else stretch.where(self._time <= until)
-            self._stretches.publish(stretch, number)
+        """Reveal each stretch and then yield its number."""
+        hidden = self._folder / "hidden"
+        self._split_into(hidden)
+        for number in range(len(self.cuts) + 1):
+            stretch = hidden / f"stretch={number}"
+            if not stretch.exists():
+                self._log.limit(0).write.parquet(stretch.path)
+            stretch.move_to(self._folder / f"stretch-{number}")
             yield number
 
     def stream(self) -> DataFrame:
-        """The folder as a stream."""
+        """The revealed stretches as a stream."""
         return self._log.sparkSession.readStream.schema(self._log.schema).parquet(self.path)
 
     def play(self, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
         """After each stretch, start a job on the stream and wait until it has caught up."""
         for _ in self:
             start_job(self.stream()).awaitTermination()
+
+    def _split_into(self, folder: Folder) -> None:
+        cuts = F.lit(self.cuts).cast("array<bigint>")
+        cuts_passed = F.size(F.filter(cuts, lambda cut: cut < F.col(self._time_column)))
+        rows = self._log.withColumn("stretch", cuts_passed)
+        if len(self.cuts) >= MAX_UNSHUFFLED_STRETCHES:
+            rows = rows.hint("rebalance", "stretch")
+        rows.write.partitionBy("stretch").parquet(folder.path)

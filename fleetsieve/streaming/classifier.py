@@ -19,9 +19,10 @@ from fleetsieve.operators.classify import classify
 from fleetsieve.operators.counters import JOB_COUNTERS, count_statuses
 from fleetsieve.operators.dedup import REMEMBERED_SCHEMA
 from fleetsieve.policy import DEFAULT_POLICY, DLQ, LATE, OK, Policy
-from fleetsieve.session import cached, literal_rows, run_together
+from fleetsieve.session import literal_rows, run_together
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches, state_path
+from fleetsieve.workspace import staged
 
 _PROGRESS_SCHEMA = ", ".join(f"{n} bigint" for n in ("clock_ms", "watermark_ms", *JOB_COUNTERS))
 
@@ -68,15 +69,20 @@ class StreamClassifier:
 
     def start(
         self,
-        envelopes: DataFrame,
+        stream: DataFrame,
         write: Callable[[ClassifiedBatch], None],
         output: str,
         interval_s: float | None = None,
+        to_envelopes: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Judge the stream and pass each batch to `write`, which must be safe to repeat."""
+        """Judge the stream and pass each batch to `write`, which must be safe to repeat.
+
+        Args:
+            to_envelopes: Decodes a micro-batch, if the stream does not hold envelopes yet.
+        """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            judged = self._judge(batch, batch_id)
+            judged = self._judge(to_envelopes(batch) if to_envelopes else batch, batch_id)
             run_together(
                 self._spark,
                 lambda: self._save_remembered(judged),
@@ -84,13 +90,13 @@ class StreamClassifier:
                 lambda: write(judged),
             )
 
-        return start_batches(envelopes, process, output, self._checkpoint, interval_s)
+        return start_batches(stream, process, output, self._checkpoint, interval_s)
 
     def _judge(self, envelopes: DataFrame, batch_id: int) -> ClassifiedBatch:
         before = self._load_progress(batch_id - 1)
         if not self._verdicts.has(batch_id):
-            with cached(envelopes):
-                verdicts = self._classify(envelopes, self.remembered.read(batch_id - 1), before)
+            with staged(envelopes, "micro-batch") as table:
+                verdicts = self._classify(table, self.remembered.read(batch_id - 1), before)
                 self._verdicts.publish_snapshot(verdicts, batch_id)
         rows = self._verdicts.read(batch_id)
 

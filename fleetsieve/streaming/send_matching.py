@@ -13,7 +13,7 @@ TOLERANCE_MS = 30_000
 
 _VERDICT_COLUMNS = ("send_id", "producer_id", "outcome", "transit_ms")
 _VERDICTS = "send_id bigint, producer_id bigint, outcome string, transit_ms bigint"
-_SEND_COLUMNS = ("send_id", "producer_id", "sent_ms", "delivery_id")
+SEND_COLUMNS = ("send_id", "producer_id", "sent_ms", "delivery_id")
 _SENDS = f"{_VERDICTS}, sent_ms bigint, delivery_id bigint, is_final boolean"
 
 
@@ -46,7 +46,7 @@ class SendMatcher:
     ) -> StreamingQuery:
         if self.verdicts.has(self._last_batch() + 1):
             raise RuntimeError(f"{self._output} was finished and takes no more sends")
-        both = sends.select(*_SEND_COLUMNS).unionByName(
+        both = sends.select(*SEND_COLUMNS).unionByName(
             deliveries.select("delivery_id", "arrival_ms"), allowMissingColumns=True
         )
 
@@ -67,8 +67,8 @@ class SendMatcher:
         self._frontiers.publish_snapshot(newest, batch_id)
         frontier = self._frontiers.read(batch_id).first()
 
-        new_sends = both.where("send_id IS NOT NULL").select(*_SEND_COLUMNS)
-        sends = self._waiting(batch_id - 1).select(*_SEND_COLUMNS).union(new_sends)
+        new_sends = both.where("send_id IS NOT NULL").select(*SEND_COLUMNS)
+        sends = self._waiting(batch_id - 1).select(*SEND_COLUMNS).union(new_sends)
         new_deliveries = both.where("send_id IS NULL").select("delivery_id", "arrival_ms")
         deliveries = self.held_deliveries.read(batch_id - 1).union(new_deliveries)
         self._sends.publish_snapshot(self._match(sends, deliveries, frontier), batch_id)
@@ -100,7 +100,7 @@ class SendMatcher:
         too_late_to_arrive = sent + self._tolerance_ms < F.lit(frontier.arrival_ms)
         is_final = all_copies_seen & ((outcome != "overdue") | too_late_to_arrive)
         return lookup(sends.distinct(), deliveries, sample).select(
-            *_SEND_COLUMNS,
+            *SEND_COLUMNS,
             outcome.alias("outcome"),
             F.when(in_time, transit).alias("transit_ms"),
             is_final.eqNullSafe(True).alias("is_final"),

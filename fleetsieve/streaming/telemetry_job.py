@@ -5,12 +5,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsieve.functions.rules import has_status
 from fleetsieve.operators.counters import count_by_vehicle, counter_snapshots
 from fleetsieve.operators.decode import decode
+from fleetsieve.operators.projection import spread
 from fleetsieve.policy import DEFAULT_POLICY, OK, Policy
 from fleetsieve.session import literal_rows, run_together
 from fleetsieve.sinks.database import Database, insert_absent
@@ -64,12 +65,15 @@ class TelemetryJob:
     def _start(self, interval_s: float | None) -> StreamingQuery:
         deliveries = stream_deliveries(self.spark, self.source, **self.source_options)
         if self.wall_clock:
-            envelopes = decode(with_read_time(deliveries), stamp=READ_TIME)
+            deliveries = with_read_time(deliveries)
             classifier = WallClockClassifier(self.spark, self.checkpoint, self.policy)
         else:
-            envelopes = decode(deliveries)
             classifier = StreamClassifier(self.spark, self.checkpoint, self.policy)
-        return classifier.start(keep_dead_text(envelopes), self._write, self.output, interval_s)
+        return classifier.start(deliveries, self._write, self.output, interval_s, self._decode)
+
+    def _decode(self, deliveries: DataFrame) -> DataFrame:
+        stamp = READ_TIME if self.wall_clock else "arrival_ms"
+        return keep_dead_text(decode(spread(deliveries), stamp))
 
     def _write(self, batch: ClassifiedBatch) -> None:
         outputs, batch_id = self.outputs, batch.batch_id

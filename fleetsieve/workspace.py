@@ -2,18 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsieve.filesystem import Folder
+from fleetsieve.filesystem import Folder, OwnFolder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused place that every executor can reach and that lasts until the application ends."""
     run_folder = _run_folder(spark.sparkContext, _shared_root(spark))
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return run_folder / f"{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    return scratch_folder(spark, label).path
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -24,6 +30,16 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `stage`, but the table is removed at the end of a `with` block."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield write_table(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)
@@ -42,8 +58,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(context: SparkContext, root: str) -> str:
+def _run_folder(context: SparkContext, root: str) -> OwnFolder:
     name = f"fleetsieve-{context.applicationId}-{uuid.uuid4().hex[:8]}"
     folder = Folder(SparkSession.active(), root).create_own(name)
     folder.remove_at_exit()
-    return folder.path
+    return folder

@@ -145,6 +145,18 @@ def odd_messages(sound):
     ]
 
 
+def damaged(rng, sources, count):
+    """Texts drawn from `sources`, each with one or two small random corruptions."""
+    pieces = [*'{}[]",:\\ \n0-.e/', "", "", "null", "true", '"payload"', '"event_id"', "é", "\x00"]
+    texts = []
+    for text in rng.choices(sources, k=count):
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(pieces) + text[at + rng.randrange(3) :]
+        texts.append(text)
+    return texts
+
+
 def payload_fields():
     return [
         {"event_type": event_type, "field_name": name, "json_kind": kind}
@@ -168,7 +180,9 @@ def awkward_tables(seed=7):
         "job_log": _with_copies(rng, _job_log(rng, history)),
         "metric_samples": _with_copies(rng, _metric_samples(rng)),
         "sink_writes": _with_copies(rng, _sink_writes(rng)),
-        "vehicles": [{"vehicle_id": f"v{n}", "fleet": rng.choice(["a", None])} for n in range(3, 40)],
+        "vehicles": [
+            {"vehicle_id": f"v{n}", "fleet": rng.choice(["a", None])} for n in range(3, 40)
+        ],
         "payload_fields": [
             rule | {"max_value": None} if rule["field_name"] == "speed_kmh" else rule
             for rule in payload_fields()
@@ -257,7 +271,7 @@ def _stored_events(rng):
 
 
 def _producer_log(rng, deliveries):
-    rows = []
+    rows, transits = [], [0, 5, 30_000, 30_001, -30_000, -30_001]
     for send_id in range(1200):
         sent = rng.choice(deliveries)
         acks = [sent["delivery_id"]] * 4 + [deliveries[0]["delivery_id"]] * 3 + [None, 10**9]
@@ -266,7 +280,7 @@ def _producer_log(rng, deliveries):
             {
                 "send_id": send_id,
                 "producer_id": rng.randrange(3),
-                "sent_ms": sent["arrival_ms"] - rng.choice([0, 5, 30_000, 30_001, -30_000, -30_001]),
+                "sent_ms": sent["arrival_ms"] - rng.choice(transits),
                 "fault": rng.choice(faults),
                 "delivery_id": rng.choice(acks),
             }

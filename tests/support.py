@@ -82,7 +82,7 @@ def assert_rows(dataframe, expected, json_columns=("payload_json",)):
     """
 
     def canonical(rows):
-        rows = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+        rows = [r if isinstance(r, dict) else dict(zip(columns, r, strict=True)) for r in rows]
         tuples = [
             tuple(_json(row[name]) if name in json_columns else row[name] for name in columns)
             for row in rows

@@ -59,7 +59,8 @@ def test_any_feed_is_judged_like_one_by_one(spark, durations, size, partitions,
     for number in rng.sample(range(size), size):
         arrival = rng.randrange(100)
         event_id = rng.choice(["hot", "hot", str(rng.randrange(20)), None])
-        rows.append(envelope(number, arrival, event_id, rng.choice("ab"), arrival - rng.randrange(15)))
+        vehicle_id, event_time = rng.choice("ab"), arrival - rng.randrange(15)
+        rows.append(envelope(number, arrival, event_id, vehicle_id, event_time))
     judged = classify(frame(spark, "envelopes", rows).repartition(partitions), Policy(*durations))
     expected = one_by_one.classify(rows, *durations)
     assert_rows(judged.select("envelope_id", "status", "watermark_ms"), expected)

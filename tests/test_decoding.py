@@ -57,14 +57,7 @@ def test_randomly_damaged_messages_decode_like_one_by_one(spark, seed):
     rng = random.Random(seed)
     nested = delivery(envelope(0, 0, payload={"a": [1, -2.5e3], "b": {"c": None}}, firmware="7"))
     sources = [SOUND, nested["msg_value"]] * 40 + [*filter(None, made_up.odd_messages(SOUND))]
-    pieces = [*'{}[]",:\\ \n0-.e/', "", "", "null", "true", '"payload"', '"event_id"', "é", "\x00"]
-    texts = []
-    for text in rng.choices(sources, k=6000):
-        for _ in range(rng.randint(1, 2)):
-            at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(pieces) + text[at + rng.randrange(3) :]
-        texts.append(text)
-    rows = as_deliveries(texts)
+    rows = as_deliveries(made_up.damaged(rng, sources, 6000))
     decoded = decode(frame(spark, "deliveries", rows))
     assert_rows(decoded, map(one_by_one.decode_delivery, rows))
 
@@ -93,7 +86,8 @@ def test_field_census(spark, tables):
     expected = []
     for key, rows in carriers.items():
         vehicles = {row["vehicle_id"] for row in rows} - {None}
-        expected.append((*key, len(rows), len(vehicles), rows[0]["arrival_ms"], rows[-1]["arrival_ms"]))
+        span = rows[0]["arrival_ms"], rows[-1]["arrival_ms"]
+        expected.append((*key, len(rows), len(vehicles), *span))
     assert_rows(decoding.schema_field_census(spark, tables.path), expected)
 
 
@@ -170,7 +164,8 @@ def test_redrive_recovers_wrapped_events_and_quarantines_the_rest(spark, tables,
 
 
 def test_envelopes_come_back_from_their_json(spark, tables):
-    encoded = {row["envelope_id"]: row for row in dicts(decoding.envelope_to_json(spark, tables.path))}
+    result = decoding.envelope_to_json(spark, tables.path)
+    encoded = {row["envelope_id"]: row for row in dicts(result)}
     assert len(encoded) == len(tables.rows("envelopes"))
     for row in tables.rows("envelopes"):
         found, payload = encoded[row["envelope_id"]], one_by_one.finite_fields(row["payload"])

@@ -54,7 +54,8 @@ def test_fault_model_beats_the_commonest_label_on_held_out_messages(spark, open_
 
 def test_fault_model_without_any_label(spark, tmp_path):
     tables = Tables.write(tmp_path, deliveries=[delivery(envelope(1, 0))])
-    assert_rows(faults.fault_label_classifier(spark, tables.path), [(1, "unlabelled", None, "NONE")])
+    labelled = faults.fault_label_classifier(spark, tables.path)
+    assert_rows(labelled, [(1, "unlabelled", None, "NONE")])
 
 
 def spread_of(points, labels):
@@ -142,7 +143,9 @@ def test_voltage_model_with_collinear_predictors(spark, tmp_path, size):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.integers(0, 10**6), st.integers(-(10**12), 10**12), min_size=2), st.data())
+@given(
+    st.dictionaries(st.integers(0, 10**6), st.integers(-(10**12), 10**12), min_size=2), st.data()
+)
 def test_slope_selection_equals_sorting_all_pairs(line, data):
     points = sorted(line.items())
     pairs = itertools.combinations(points, 2)

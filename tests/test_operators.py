@@ -68,8 +68,8 @@ def test_no_slice_holds_a_hot_key_or_a_hot_instant(skewed, keys):
 
 
 def test_thousands_of_cuts_are_searched_correctly(spark):
-    sample = KeySample((), ("id",), ("bigint",), [(0, number) for number in range(160_000)])
-    cut = Ordering.from_sample(sample)
+    rows = [(0, number) for number in range(160_000)]
+    cut = Ordering.from_sample(KeySample((), ("id",), ("bigint",), rows, len(rows), partitions=8))
     sliced = cut.sliced(spark.range(160_000))
     assert sliced.where(F.col(cut.slice_column) != F.expr("id div 32")).isEmpty()
 

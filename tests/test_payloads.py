@@ -1,5 +1,7 @@
 """Typed, validated and aggregated payloads."""
 
+import random
+
 import pytest
 
 from fleetsieve.jobs.rollup import HourlyRollup
@@ -21,6 +23,7 @@ TRICKY_PAYLOADS = [
     ' {"speed_kmh": 1, "acceleration": 1}\n',
     '{"speed_kmh": 1, "acceleration": 1} junk',
     '{"speed_kmh": 1, "acceleration": 1},{"end": "end"}]',
+    '{"speed_kmh": 1},{"end":"end"}],"pair":[{"acceleration": 1}',
     '{"speed_kmh": 1, "acceleration": 1,}',
     '[{"speed_kmh": 1, "acceleration": 1}]',
     '"{}"',
@@ -31,6 +34,13 @@ TRICKY_PAYLOADS = [
 @pytest.fixture(scope="module")
 def tricky(tmp_path_factory):
     rows = [stored(str(n), n, "SPEED", text) for n, text in enumerate(TRICKY_PAYLOADS)]
+    sound = {
+        "BATTERY": '{"soc_percent": 55, "voltage": 3.9e2, "charging": true, "cells": [1, {}]}',
+        "DIAGNOSTIC": '{"code": " 7", "severity": "\\" a\\\\", "description": "\\u0022 {b}"}',
+    }
+    for event_type, payload in sound.items():
+        texts = [payload, *made_up.damaged(random.Random(1), [payload], 1500)]
+        rows += [stored(f"{event_type}-{n}", n, event_type, text) for n, text in enumerate(texts)]
     folder = tmp_path_factory.mktemp("tricky")
     return Tables.write(folder, stored_events=rows, payload_fields=made_up.payload_fields())
 
@@ -58,7 +68,9 @@ def check_validation(spark, tables, output):
     ]
     assert_rows(decoding.payload_validation(spark, tables.path, str(output)), expected)
     invalid = {violation[0] for violation in expected}
-    verdicts = [r | {"verdict": "quarantine" if r["event_id"] in invalid else "clean"} for r in events]
+    verdicts = [
+        row | {"verdict": "quarantine" if row["event_id"] in invalid else "clean"} for row in events
+    ]
     assert_rows(read_as(spark, str(output), "stored_events"), verdicts)
 
 

@@ -21,7 +21,11 @@ from tests.support import Tables, assert_rows, dicts, frame, grouped
 def test_first_write_of_an_id_wins(spark, tmp_path, row_count):
     store = EventStore(spark, str(tmp_path))
     store.import_rows(frame(spark, "stored_events", [stored("old", 0, vehicle_id="kept")]))
-    offered = [envelope(1, 9, "new", "second"), envelope(2, 5, "new", "first"), envelope(3, 1, "old")]
+    offered = [
+        envelope(1, 9, "new", "second"),
+        envelope(2, 5, "new", "first"),
+        envelope(3, 1, "old"),
+    ]
     for _ in range(2):
         store.insert(frame(spark, "envelopes", offered), "batch", row_count)
     rows = store.read().select("event_id", "vehicle_id", "event_time")
@@ -40,7 +44,8 @@ def test_merge_offers_all_usable_envelopes_and_can_be_repeated(spark, tables, tm
 def test_backfill_job(spark, tables, tmp_path):
     judged, history = tables.judged_deliveries, tables.rows("stored_events")
     target = one_by_one.store(history, with_status(judged, "OK"))
-    assert_rows(whole_job.telemetry_backfill_job(spark, tables.path, str(tmp_path)), target.values())
+    result = whole_job.telemetry_backfill_job(spark, tables.path, str(tmp_path))
+    assert_rows(result, target.values())
     outputs = JobOutputs(spark, str(tmp_path))
     assert_rows(outputs.outcomes(), one_by_one.outcomes(judged, history))
     assert outputs.metrics.totals() == one_by_one.totals(judged)

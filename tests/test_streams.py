@@ -104,7 +104,8 @@ def test_a_session_ends_after_more_than_the_gap_and_leaves_the_state(spark, tmp_
     feed = Feed(spark, tmp_path, "deliveries")
     sessions = spark.read.schema(raw_jobs.SESSION_SCHEMA)
     feed.run(raw_jobs.start_connection_sessions, [message(0, 0, "a"), message(1, 120_000, None)])
-    feed.run(raw_jobs.start_connection_sessions, [message(2, 120_000, "a"), message(3, 240_000, None)])
+    just_in_time = message(2, 120_000, "a")
+    feed.run(raw_jobs.start_connection_sessions, [just_in_time, message(3, 240_000, None)])
     assert sessions.parquet(feed.output).isEmpty()
     query = feed.run(raw_jobs.start_connection_sessions, [message(4, 240_001, None)])
     assert_rows(sessions.parquet(feed.output), [("a", T0, T0 + 120_000, 2, 4)])

@@ -37,7 +37,8 @@ def test_distinct_counts(spark, tables):
     for row in dicts(operations.approx_distinct_counts(spark, tables.path)):
         group = groups.pop(row["hour_start_ms"])
         assert row["messages"] == len(group)
-        for estimate, name in (("distinct_events", "event_id"), ("distinct_vehicles", "vehicle_id")):
+        estimated = {"distinct_events": "event_id", "distinct_vehicles": "vehicle_id"}
+        for estimate, name in estimated.items():
             exact = len({event[name] for event in group})
             assert abs(row[estimate] - exact) <= 0.05 * exact + 2
     assert not groups
