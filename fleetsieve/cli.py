@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -13,19 +14,23 @@ from pyspark.sql import DataFrame
 
 from fleetsieve import plans
 from fleetsieve.jobs.backfill import reprocess_log
+from fleetsieve.jobs.compaction import compact
 from fleetsieve.jobs.drills import run_validation
 from fleetsieve.policy import Policy
 from fleetsieve.session import get_session
 from fleetsieve.sinks.database import Database
 from fleetsieve.sinks.job_outputs import JobOutputs
-from fleetsieve.sources.streams import Topic
+from fleetsieve.sources.streams import Topic, stream_deliveries
 from fleetsieve.sources.tables import read_as
+from fleetsieve.streaming.raw_jobs import start_archive
 from fleetsieve.streaming.telemetry_job import TelemetryJob
 from fleetsieve.streaming.triggers import CHECKPOINT_INTERVAL_S
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return arguments.run(arguments) or 0
 
 
@@ -53,7 +58,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         wall_clock=arguments.wall_clock,
         database=Database(**settings) if settings else None,
         dead_letter_topic=arguments.dead_letter_topic,
-        source_options=dict(option.split("=", 1) for option in arguments.source_option),
+        source_options=dict(arguments.source_option),
     )
     if arguments.once:
         job.catch_up()
@@ -61,6 +66,13 @@ def _stream(arguments: argparse.Namespace) -> None:
         job.start_live(arguments.interval).awaitTermination()
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    """Keep the raw messages of a topic or folder, by hour of arrival, for later backfills."""
+    deliveries = stream_deliveries(get_session(), arguments.source, **dict(arguments.source_option))
+    interval_s = None if arguments.once else arguments.interval
+    start_archive(deliveries, arguments.output, arguments.checkpoint, interval_s).awaitTermination()
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Run the telemetry job over a retained log in one batch."""
     outputs = reprocess_log(
@@ -69,6 +81,12 @@ def _backfill(arguments: argparse.Namespace) -> None:
     print(outputs.metrics.exposition(), end="")
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Write a verified copy of the target with few files per event date."""
+    stored_events = read_as(get_session(), arguments.source, "stored_events")
+    print(f"{compact(stored_events, arguments.output).count()} events compacted")
+
+
 def _validate(arguments: argparse.Namespace) -> int:
     """Check the job end to end on a log. Exits with 1 if a check fails."""
     deliveries = read_as(get_session(), arguments.source, "deliveries")
@@ -100,6 +118,11 @@ def _list(arguments: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(arguments: argparse.Namespace) -> None:
+    """Explain what a named query returns and what it is for."""
+    print(inspect.getdoc(named_queries()[arguments.name]))
+
+
 def _policy(arguments: argparse.Namespace) -> Policy:
     return Policy(**{field.name: getattr(arguments, field.name) for field in fields(Policy)})
 
@@ -110,6 +133,13 @@ def _topic(location: str) -> Topic:
     raise argparse.ArgumentTypeError("expected kafka://host:port/topic")
 
 
+def _option(text: str) -> tuple[str, str]:
+    key, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetsieve", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -122,18 +152,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     log, outputs = "Parquet deliveries", "the folder of the job's output tables"
-    stream = command(
-        _stream,
-        source=f"kafka://host:port/topic, or a folder of {log}",
-        output=outputs,
-        checkpoint="the folder for source position and state",
-    )
-    stream.add_argument("--once", action="store_true", help="stop when the source is caught up")
-    stream.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, metavar="SECONDS")
+    live = {
+        "source": f"kafka://host:port/topic, or a folder of {log}",
+        "checkpoint": "the folder for source position and state",
+    }
+    stream = command(_stream, output=outputs, **live)
+    archive = command(_archive, output="the folder of the archive", **live)
+    for job in (stream, archive):
+        job.add_argument("--once", action="store_true", help="stop when the source is caught up")
+        job.add_argument("--interval", type=float, default=CHECKPOINT_INTERVAL_S, metavar="SECONDS")
+        job.add_argument(
+            "--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE"
+        )
     stream.add_argument("--wall-clock", action="store_true", help="follow the machine's clock")
     stream.add_argument("--database", metavar="FILE", help="JSON settings of a relational target")
     stream.add_argument("--dead-letter-topic", type=_topic, metavar="kafka://host:port/topic")
-    stream.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
 
     backfill = command(_backfill, source=log, output=outputs)
     backfill.add_argument("--existing", help="stored events to copy into the target first")
@@ -141,10 +174,12 @@ def _parser() -> argparse.ArgumentParser:
         for field in fields(Policy):
             job.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=field.default)
 
+    command(_compact, source="stored events, such as <output>/events", output="another folder")
     command(_validate, source=log, output="an unused folder")
     command(_metrics, output=outputs)
     command(_list)
     query = command(_query, data="the folder that holds <table>.parquet")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    for named in (query, command(_describe)):
+        named.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     query.add_argument("--output", help="an unused folder for the result and any written tables")
     return parser

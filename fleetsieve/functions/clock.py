@@ -24,6 +24,16 @@ def minute_start(time: Column | str = "arrival_ms") -> Column:
     return floor_to(time, MINUTE_MS).alias("minute_start_ms")
 
 
+def event_period(width: int) -> Column:
+    """`floor_to` for `event_time`, which a sender may set so low that no multiple is below it."""
+    lowest_multiple = -(2**63 // width * width)
+    return floor_to(F.greatest("event_time", F.lit(lowest_multiple)), width)
+
+
+def event_hour() -> Column:
+    return event_period(HOUR_MS).alias("hour_start_ms")
+
+
 def is_calendar_time(time: Column) -> Column:
     """Whether a time is set and has a four-digit year."""
     return (time > 0) & (time < YEAR_10000_MS)

@@ -97,8 +97,8 @@ def field(record: Column, name: str) -> Column:
 def member(members: Column, name: Column | str) -> Column:
     """The tagged value of an object's member. The last of a repeated name wins."""
     tagged_name = F.concat(F.lit(_TAG), F.lit(name))
-    position = F.array_position(F.reverse(F.map_keys(members)), tagged_name).cast("int")
-    return F.get(F.reverse(F.map_values(members)), position - 1)
+    from_end = F.array_position(F.reverse(F.map_keys(members)), tagged_name).cast("int")
+    return F.get(F.map_values(members), F.size(members) - from_end)
 
 
 def member_names(members: Column) -> Column:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.clock import hour_start
+from fleetsieve.functions.clock import event_hour
 from fleetsieve.functions.rules import has_status, is_usable
 from fleetsieve.operators.classify import classify
 from fleetsieve.operators.counters import JOB_COUNTERS, count_statuses
@@ -79,7 +79,7 @@ def backfilled_hours(store: EventStore) -> DataFrame:
     is_backfilled = F.col("load") == LATE_BACKFILL
     return (
         store.read()
-        .groupBy("vehicle_id", hour_start("event_time"))
+        .groupBy("vehicle_id", event_hour())
         .agg(
             F.count_if(~is_backfilled).alias("rows_before"),
             F.count_if(is_backfilled).alias("rows_added"),

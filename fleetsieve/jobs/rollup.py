@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.clock import hour_start
+from fleetsieve.functions.clock import event_hour
 from fleetsieve.operators.payloads import with_fields
 from fleetsieve.sinks.versioned import VERSION, VersionedTable
 
@@ -23,7 +23,7 @@ class HourlyRollup:
         """Recompute all hours, or only those that `hours` lists in `hour_start_ms`."""
         if hours is not None:
             stale = hours.select(F.col("hour_start_ms").alias("stale")).distinct()
-            in_stale_hour = hour_start("event_time") == F.col("stale")
+            in_stale_hour = event_hour() == F.col("stale")
             stored_events = stored_events.join(stale, in_stale_hour, "left_semi")
         self._table.publish(summarise_hours(stored_events, payload_fields))
 
@@ -45,7 +45,7 @@ def summarise_hours(stored_events: DataFrame, payload_fields: DataFrame) -> Data
     for name, (low, high) in _bounds(payload_fields).items():
         counts = (event_type == _SENSORS[name]) & F.col(name).between(low, high)
         events = events.withColumn(name, F.when(counts, F.col(name)))
-    return events.groupBy("vehicle_id", hour_start("event_time")).agg(
+    return events.groupBy("vehicle_id", event_hour()).agg(
         F.count("*").alias("event_count"),
         F.count_if(event_type == "DIAGNOSTIC").alias("diagnostics"),
         F.avg("speed_kmh").alias("avg_speed_kmh"),

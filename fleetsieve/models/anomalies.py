@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetsieve.functions import json_text
 from fleetsieve.operators.payloads import with_violations
+from fleetsieve.operators.projection import compute_once
 from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.workspace import stage, write_table
 
@@ -32,16 +33,9 @@ def score_readings(
 
     `score` is the distance from the vehicle's median in robust standard deviations.
     """
-    values = [
-        F.when(
-            F.col("event_type") == event_type,
-            json_text.as_number(json_text.member(F.col("members"), name)),
-        ).alias(name)
-        for name, (event_type, _) in SENSORS.items()
-    ]
     identity = ("event_id", "vehicle_id", "event_type", "event_time")
-    valid = with_violations(stored_events, payload_fields).where("size(violations) = 0")
-    readings = stage(valid.select(*identity, *values), "readings").dropna("all", subset=[*SENSORS])
+    readings = _valid_readings(stored_events, payload_fields).select(*identity, *SENSORS)
+    readings = stage(readings, "readings").dropna("all", subset=[*SENSORS])
     baselines = write_table(learn_baselines(readings), baselines_path)
 
     deviations = ", ".join(
@@ -81,3 +75,14 @@ def learn_baselines(readings: DataFrame) -> DataFrame:
         columns.append(F.expr(f"{name}.q[1] AS {name}_usual"))
         columns.append(F.greatest(blended, F.lit(resolution)).alias(f"{name}_spread"))
     return vehicles.select("vehicle_id", *columns)
+
+
+def _valid_readings(stored_events: DataFrame, payload_fields: DataFrame) -> DataFrame:
+    """The events that pass validation, with a column per sensor that is set for its own type."""
+    valid = with_violations(stored_events, payload_fields).where("size(violations) = 0")
+    tagged = {
+        name: F.when(F.col("event_type") == event_type, json_text.member(F.col("members"), name))
+        for name, (event_type, _) in SENSORS.items()
+    }
+    numbers = {name: json_text.as_number(F.col(name)) for name in SENSORS}
+    return compute_once(valid, **tagged).withColumns(numbers)

@@ -60,7 +60,7 @@ def message_features(deliveries: DataFrame) -> DataFrame:
             (~is_usable()).alias("is_dead"),
             F.expr("double(ingest_time) - event_time AS age"),
             F.when(is_dated, F.col("ingest_time")).alias("stamp"),
-            F.when(is_dated, F.expr("arrival_ms - ingest_time")).alias("transit"),
+            F.when(is_dated, F.expr("double(arrival_ms) - ingest_time")).alias("transit"),
             floor_to("arrival_ms", 15 * MINUTE_MS).alias("quarter"),
             floor_to("arrival_ms", MINUTE_MS).alias("minute"),
         ),

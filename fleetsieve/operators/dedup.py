@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetsieve.functions.clock import MINUTE_MS, floor_to
 from fleetsieve.functions.rules import is_usable
-from fleetsieve.operators.frequent import drop_single_keys
 from fleetsieve.operators.ordering import Ordering, Running, previous, running_count, running_last
 from fleetsieve.operators.retention_walk import walk
 from fleetsieve.operators.skew import KeySample
@@ -85,7 +84,7 @@ def flag_duplicates(
     Args:
         rare: From `follow_periods` with the same sample, holding the ordering's columns.
         ordering: Any ordering by arrival.
-        columns: Aggregates that skip rows which are not usable, as the rare sightings are not.
+        columns: Must skip rows that are not usable, because the sorted-in rows look like those.
     """
     usual = {"_is_envelope": F.lit(True), "is_duplicate": F.when(is_usable(), sample.is_hot())}
     notices = rare.selectExpr("*", "false AS _is_envelope", "envelope_id AS _rare_id")
@@ -107,17 +106,17 @@ def suppressed_copies(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
     Adds `first_envelope_id`, `delay_ms`, `copy_no` (from 1) and `same_event_time`.
     """
-    repeats = stage(drop_single_keys(envelopes.where(is_usable()), DEDUP_KEY), "repeats")
-    sample = KeySample.draw(repeats, DEDUP_KEY, ARRIVAL_ORDER)
+    usable = envelopes.where(is_usable())
+    sample = KeySample.draw(envelopes, DEDUP_KEY, ARRIVAL_ORDER)
     by_key = Ordering.from_sample(sample)
     columns = (*DEDUP_KEY, *ARRIVAL_ORDER)
     rare = follow_periods(
-        sightings_of(repeats), sample, [policy.retention_ms], columns, rare_only=True
+        sightings_of(usable), sample, [policy.retention_ms], columns, rare_only=True
     )
     if sample.hot_groups():
         rare = stage(rare, "rare-sightings")
     sighting_no = running_count(is_usable())
-    numbered = flag_duplicates(repeats, rare, sample, by_key, sighting_no=sighting_no)
+    numbered = flag_duplicates(usable, rare, sample, by_key, sighting_no=sighting_no)
     start = F.struct(*ARRIVAL_ORDER, "event_time", "sighting_no")
     related = by_key.scan(numbered, start=running_last(F.when(~F.col("is_duplicate"), start)))
     return related.where("is_duplicate").select(

@@ -91,7 +91,7 @@ def resend(events: DataFrame, mix: FaultMix = DEFAULT_MIX) -> DataFrame:
     copies = F.sequence(F.lit(0), mix.hits(RESENT).cast("int"))
     delay = F.col("copy_no") * mix.amount("resend", mix.resend_after_ms)
     copied = events.withColumn("copy_no", F.explode(copies))
-    return copied.withColumn("ingest_time", F.col("ingest_time") + delay)
+    return copied.withColumn("ingest_time", _moved("ingest_time", delay))
 
 
 def degrade(events: DataFrame, mix: FaultMix = DEFAULT_MIX) -> DataFrame:
@@ -154,7 +154,12 @@ def as_messages(events: DataFrame) -> DataFrame:
 def _apply_backdating(faulted: DataFrame, mix: FaultMix) -> DataFrame:
     shift = F.when(F.col("fault") == BACKDATED, mix.amount("shift", mix.late_by_ms)).otherwise(0)
     shifted = faulted.withColumn("shift_ms", shift)
-    return shifted.withColumn("event_time", F.col("event_time") - F.col("shift_ms"))
+    return shifted.withColumn("event_time", _moved("event_time", -F.col("shift_ms")))
+
+
+def _moved(time: str, by_ms: Column) -> Column:
+    """A time that is too near the end of the 64-bit range to be moved stays as it is."""
+    return F.coalesce(F.try_add(time, by_ms), time)
 
 
 def _release(held: DataFrame, events: DataFrame, mix: FaultMix) -> DataFrame:

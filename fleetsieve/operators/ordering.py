@@ -190,7 +190,8 @@ class Ordering:
             .groupBy(*self.keys, self.slice_column)
             .agg(*[self._total(running).alias(name) for name, running in columns.items()])
         )
-        # Without keys the slices form one group. Naming it spares a warning meant for raw rows.
+        # Without keys all totals, one row per slice, meet in one task. The constant key only
+        # spares a warning, meant for raw rows, on every micro-batch.
         group = self.keys or [F.expr(f"{self.slice_column} % 1")]
         earlier = (
             Window.partitionBy(*group)

@@ -41,8 +41,7 @@ class KeySample:
         """Sample a table that is cheap to scan. `MAX_SLICES` bounds the sample's size."""
         narrow = table.select(F.expr(key_hash_sql(keys)), *order)
         total = table.count()
-        worthwhile = max(MIN_SLICES, total // MIN_SLICE_ROWS) // SLICES_PER_PARTITION
-        partitions = min(shuffle_width(table.sparkSession), worthwhile)
+        partitions = useful_partitions(table.sparkSession, total)
         slices = max(MIN_SLICES, min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))
         rows = [tuple(row) for row in narrow.sample(fraction, seed=0).collect()]
@@ -71,6 +70,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def useful_partitions(spark: SparkSession, rows: int) -> int:
+    """The shuffle's width, or less where that many rows could not keep all partitions busy."""
+    slices = max(MIN_SLICES, rows // MIN_SLICE_ROWS)
+    return min(shuffle_width(spark), slices // SLICES_PER_PARTITION)
+
+
 def key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 

@@ -13,33 +13,58 @@ from fleetsieve.workspace import scratch_path
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw message as a typed envelope, or as a poison marker."""
+    """Every raw message as a typed envelope, or as a poison marker.
+
+    One row per delivery, whatever its schema version. `poison` marks text that could not be read,
+    and `payload_json` is the text `null` without a payload.
+    """
     decoded = decode_messages(read_for_parsing(spark, data_dir, "deliveries"))
     return decoded.select("delivery_id", "poison", *DECODED_COLUMNS)
 
 
 def schema_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON kinds that each schema version and event type really carries."""
+    """The fields and JSON kinds that each schema version and event type really carries.
+
+    One row per version, type, section (envelope or payload), field and kind, with the messages and
+    vehicles that carry it and when it was first and last seen. It shows a new field, or a number
+    that starts to come quoted, before a consumer breaks on it.
+    """
     return messages.field_census(read_for_parsing(spark, data_dir, "deliveries"))
 
 
 def schema_version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many vehicles have sent, and still send, each schema version of each event type."""
+    """How many vehicles have sent, and still send, each schema version of each event type.
+
+    A version whose `current_vehicles` is 0 no longer needs to be supported.
+    """
     return messages.version_rollout(read_table(spark, data_dir, "envelopes"))
 
 
 def envelope_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of messages that break envelope conventions, per schema version."""
+    """Hourly counts of messages that break envelope conventions, per schema version.
+
+    Counts missing fields, IDs that are no UUIDs, unknown types, unset and future times, and keys
+    that differ from the vehicle. The job lets most of these pass, so nothing else would show them.
+    """
     return messages.hourly_quality(read_for_parsing(spark, data_dir, "deliveries"))
 
 
 def dead_letter_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of what the dead-letter log holds."""
+    """Hourly counts of what the dead-letter log holds.
+
+    Splits the non-empty letters into poison markers, other JSON objects and unreadable text. Marker
+    IDs are made from the time, so fewer `marker_ids` than `markers` means that some collide.
+    """
     return messages.hourly_dead_letters(read_table(spark, data_dir, "dead_letters"))
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The events that can be recovered from doubly encoded or array-wrapped messages."""
+    """The events that can be recovered from doubly encoded or array-wrapped messages.
+
+    One row per recovered event, named by its delivery and its place in the array. Writes them as
+    raw messages for the job to read, and quarantines what cannot be recovered. Cut-off text is
+    never repaired.
+    """
     deliveries = read_for_parsing(spark, data_dir, "deliveries")
     return redrive(deliveries, output or scratch_path(spark, "redrive"))
 
@@ -47,13 +72,21 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str, output: str | None =
 def typed_payload_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stored payloads as typed columns, written as one table per event type."""
+    """Stored payloads as typed columns, written as one table per event type.
+
+    Returns the four tables stacked, so analysts need no JSON functions. A member of the wrong JSON
+    kind gives null, and events of other types are set aside unchanged.
+    """
     stored = read_for_parsing(spark, data_dir, "stored_events")
     return payload_tables.split_by_type(stored, output or scratch_path(spark, "typed"))
 
 
 def payload_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each breach of the documented payload fields. Events that have one are quarantined."""
+    """Each breach of the documented payload fields. Events that have one are quarantined.
+
+    The `problem` is `unknown_type` or `no_payload` for a whole event, and `missing`, `wrong_kind`
+    or `out_of_range` for a field. All other events are written as clean.
+    """
     return payload_tables.quarantine_invalid(
         read_for_parsing(spark, data_dir, "stored_events"),
         read_table(spark, data_dir, "payload_fields"),
@@ -62,7 +95,11 @@ def payload_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def envelope_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed envelope and its payload as JSON."""
+    """Every typed envelope and its payload as JSON.
+
+    For storing or publishing events again. The payload leaves out null and non-finite fields, which
+    strict JSON cannot hold; the envelope keeps its nulls. Each text is one line.
+    """
     payload = F.col("payload")
     payload_json = render.payload_to_json(payload)
     return read_for_parsing(spark, data_dir, "envelopes").select(
@@ -74,7 +111,11 @@ def envelope_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed envelope as a line for people to read."""
+    """Every typed envelope as a line for people to read.
+
+    `summary_head` is the header and `summary` adds the payload. Null fields print as `null`, so the
+    rows that need debugging can be printed too.
+    """
     head = render.summary_head()
     summary = F.concat(head, F.lit(" payload="), render.payload_summary(F.col("payload")))
     return read_table(spark, data_dir, "envelopes").select(

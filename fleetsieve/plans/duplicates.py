@@ -7,32 +7,55 @@ from fleetsieve.sources.tables import read_table
 
 
 def dedup_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event IDs still remembered at the end of the log."""
+    """The event IDs still remembered at the end of the log.
+
+    One row per vehicle and ID, with the envelope that started its period, when that expires and how
+    many copies it has suppressed. This is the state that a successor job must take over.
+    """
     return duplicates.open_periods(read_table(spark, data_dir, "envelopes"))
 
 
 def dedup_state_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many IDs are remembered minute by minute, in all and for the largest vehicle."""
+    """How many IDs are remembered minute by minute, in all and for the largest vehicle.
+
+    One row per minute in which an ID is added or expires. The peak of `live_ids` sizes the state.
+    """
     return duplicates.state_size_by_minute(read_table(spark, data_dir, "envelopes"))
 
 
 def dedup_ttl_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many repeats other retention times would suppress."""
+    """How many repeats other retention times would suppress.
+
+    One row for each of six retentions from a second to an hour, to weigh state against the copies
+    that get through.
+    """
     return duplicates.retention_sweep(read_table(spark, data_dir, "envelopes"))
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event IDs that occur more than once across target and feed."""
+    """The event IDs that occur more than once across target and feed.
+
+    One row per ID. More than one vehicle or event time among its rows means that the ID was reused
+    and not merely resent, so the target's key would drop a real event.
+    """
     return duplicates.repeated_ids(
         read_table(spark, data_dir, "envelopes"), read_table(spark, data_dir, "stored_events")
     )
 
 
 def approx_retry_storms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few event IDs that one vehicle sends over and over."""
+    """The few event IDs that one vehicle sends over and over.
+
+    Finds every pair of vehicle and ID with at least 10 rows and a ten-thousandth of the feed,
+    without shuffling the rest. `copies` may fall short by up to half that threshold.
+    """
     return duplicates.retry_storms(read_table(spark, data_dir, "envelopes"))
 
 
 def shared_id_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of vehicles that reuse each other's event IDs."""
+    """Groups of vehicles that reuse each other's event IDs.
+
+    One row per vehicle that shares an ID, with its group's least vehicle as `group_id`. The target
+    keeps one row per ID, so these vehicles lose events unnoticed.
+    """
     return duplicates.id_sharing_groups(read_table(spark, data_dir, "envelopes"))

@@ -14,24 +14,40 @@ from fleetsieve.workspace import scratch_path
 
 
 def inject_malformed(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The stored events as raw messages, 2% of them undecodable."""
+    """The stored events as raw messages, 2% of them undecodable.
+
+    One row per event; a hit has the `fault` MALFORMED and is cut off halfway. Use it to test
+    dead-letter handling on real history. The seed fixes which events are hit.
+    """
     messages = faults.corrupt(read_for_parsing(spark, data_dir, "stored_events"), FaultMix(seed))
     return messages.select("event_id", "fault", "msg_key", "msg_value")
 
 
 def inject_late(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The stored events, 3% of them dated one to two minutes back."""
+    """The stored events, 3% of them dated one to two minutes back.
+
+    A hit has the `fault` LATE and its `shift_ms`. Use it to test late-event handling on real
+    history. The seed fixes the hits and shifts.
+    """
     return faults.backdate(read_table(spark, data_dir, "stored_events"), FaultMix(seed))
 
 
 def inject_out_of_order(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The stored events, 10% of them held back and released shuffled, ten at a time."""
+    """The stored events, 10% of them held back and released shuffled, ten at a time.
+
+    A hit has the `fault` OOO, and is sent at `send_ms` as number `release_rank` of its
+    `release_group`. Use it to test how consumers bear disorder.
+    """
     held = faults.hold_back(read_table(spark, data_dir, "stored_events"), FaultMix(seed))
     return held.drop("event_type", "payload_json")
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The stored events, 5% of them twice."""
+    """The stored events, 5% of them twice.
+
+    The second row has `copy_no` 1 and a slightly later ingest time, as a retry would. Use it to
+    test duplicate suppression on real history.
+    """
     resent = faults.resend(read_table(spark, data_dir, "stored_events"), FaultMix(seed))
     return resent.select("event_id", "copy_no", *STORED_COLUMNS[1:])
 
@@ -39,18 +55,30 @@ def inject_duplicates(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 def fault_drill(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Stored history with all four faults, each message's fault beside the job's verdict."""
+    """Stored history with all four faults, each message's fault beside the job's verdict.
+
+    One row per message in sending order. The verdict comes from the written raw text alone, so this
+    tests decoding and classification together. Counts per fault and status are written too.
+    """
     stored = read_table(spark, data_dir, "stored_events")
     return run_fault_drill(stored, output or scratch_path(spark, "drill"), FaultMix(seed))
 
 
 def fault_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each sender generated, sent and injected."""
+    """What each sender generated, sent and injected.
+
+    One row per sender, from its own log, with repeated log rows counted once. These are the figures
+    that the job's counters should account for.
+    """
     return injected_faults.ledger(read_table(spark, data_dir, "producer_log"))
 
 
 def fault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults that senders injected against the outcomes that the job detected."""
+    """The faults that senders injected against the outcomes that the job detected.
+
+    One row per fault and status. A message that no send names is UNLOGGED, and a send without a
+    message is UNMATCHED. Some mismatches are right: a copy that overtakes its original is accepted.
+    """
     return injected_faults.faults_against_statuses(
         classify_deliveries(read_for_parsing(spark, data_dir, "deliveries")),
         read_table(spark, data_dir, "producer_log"),
@@ -58,7 +86,11 @@ def fault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly recall and precision for duplicates, late events and malformed messages."""
+    """Hourly recall and precision for duplicates, late events and malformed messages.
+
+    Three rows per hour, over the messages that the senders' log names. Recall is the share of a
+    fault that got the expected status, and precision the share of that status due to the fault.
+    """
     return injected_faults.hourly_detection(
         classify_deliveries(read_for_parsing(spark, data_dir, "deliveries")),
         read_table(spark, data_dir, "producer_log"),
@@ -68,7 +100,11 @@ def detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_label_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The fault that a trained model predicts for each raw message. The model is saved."""
+    """The fault that a trained model predicts for each raw message. The model is saved.
+
+    Labels the stretches that the senders' log lacks. Features come from the messages alone, and
+    rows whose `data_split` is `test` are held out, so the accuracy can be read off the result.
+    """
     return label_messages(
         read_for_parsing(spark, data_dir, "deliveries"),
         read_table(spark, data_dir, "producer_log"),

@@ -12,32 +12,52 @@ from fleetsieve.workspace import scratch_path
 
 
 def vehicle_substreams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each envelope's place in its vehicle's stream, and how far out of order it is."""
+    """Each envelope's place in its vehicle's stream, and how far out of order it is.
+
+    `gap_ms` is the time since the vehicle's previous arrival, and `behind_ms` how far the event
+    trails its newest so far. Other vehicles' clocks play no part.
+    """
     placed = connectivity.substreams(read_table(spark, data_dir, "envelopes"))
     return placed.select("envelope_id", "vehicle_id", "arrival_no", "gap_ms", "behind_ms")
 
 
 def reconnect_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts in which vehicles replay what they buffered while disconnected."""
+    """The bursts in which vehicles replay what they buffered while disconnected.
+
+    A burst is three or more arrivals at most two seconds apart after a minute of silence.
+    `backlog_ms` is the age of its oldest event, which tells how much lateness reconnects cause.
+    """
     return connectivity.bursts_after_silence(read_table(spark, data_dir, "envelopes"))
 
 
 def silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vehicles are active, silent, never seen or not in the register."""
+    """Which vehicles are active, silent, never seen or not in the register.
+
+    One row per listed or reporting vehicle. It is silent if it sent nothing in the log's last five
+    minutes.
+    """
     return connectivity.link_states(
         read_table(spark, data_dir, "envelopes"), read_table(spark, data_dir, "vehicles")
     )
 
 
 def raw_vs_clean_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How duplicates and dropped late events distort each vehicle's mean speed."""
+    """How duplicates and dropped late events distort each vehicle's mean speed.
+
+    One row per vehicle with three means: over all readings, without duplicates, and over accepted
+    readings only.
+    """
     return connectivity.mean_speed_distortion(read_table(spark, data_dir, "envelopes"))
 
 
 def vehicle_hourly_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Event counts and sensor figures per vehicle and hour, written as a table."""
+    """Event counts and sensor figures per vehicle and hour, written as a table.
+
+    Hours are of event time, and sensor values outside their documented bounds are ignored.
+    `HourlyRollup.refresh` can recompute single hours, for example after a late backfill.
+    """
     rollup = HourlyRollup(spark, output or scratch_path(spark, "rollup"))
     rollup.refresh(
         read_for_parsing(spark, data_dir, "stored_events"),
@@ -47,24 +67,39 @@ def vehicle_hourly_rollup(
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's trips and their distances."""
+    """Each vehicle's trips and their distances.
+
+    A trip is a run of plausible positions in event-time order without a gap of over five minutes.
+    Its distance is summed along great circles.
+    """
     return journeys.trips(read_for_parsing(spark, data_dir, "stored_events"))
 
 
 def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's charging sessions, with the charge at start and end."""
+    """Each vehicle's charging sessions, with the charge at start and end.
+
+    A session is a run of battery readings that are charging, without a gap of over fifteen minutes.
+    """
     return journeys.charges(read_for_parsing(spark, data_dir, "stored_events"))
 
 
 def diagnostic_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every diagnostic event with the vehicle's last known position."""
+    """Every diagnostic event with the vehicle's last known position.
+
+    The position is the newest at or before the event and at most five minutes old. Without one the
+    row stays, with nulls.
+    """
     return journeys.locate_diagnostics(read_for_parsing(spark, data_dir, "stored_events"))
 
 
 def vehicle_link_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Vehicles clustered by how their connections fail. The centres are written."""
+    """Vehicles clustered by how their connections fail. The centres are written.
+
+    One row per vehicle with at least 20 messages. Its shares of duplicate, late and out-of-order
+    messages put it in one of four clusters, each of which calls for another remedy.
+    """
     envelopes = read_table(spark, data_dir, "envelopes")
     return cluster_vehicles(envelopes, output or scratch_path(spark, "centres"))
 
@@ -72,7 +107,11 @@ def vehicle_link_clusters(
 def battery_voltage_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each vehicle's voltage against a fleet-wide model. The coefficients are written."""
+    """Each vehicle's voltage against a fleet-wide model. The coefficients are written.
+
+    The model is linear in charge, temperature and charging. A vehicle whose mean is more than 3 V
+    off is `suspect` of a faulty sensor.
+    """
     stored = read_for_parsing(spark, data_dir, "stored_events")
     return flag_sensors(stored, output or scratch_path(spark, "coefficients"))
 
@@ -80,7 +119,11 @@ def battery_voltage_model(
 def telemetry_anomaly_scores(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """How unusual each valid reading is for its vehicle. The baselines are written."""
+    """How unusual each valid reading is for its vehicle. The baselines are written.
+
+    One row per sensor event that passes validation, with its most unusual field. `score` is the
+    distance from the vehicle's median in robust standard deviations, and above 4 `is_anomaly`.
+    """
     return score_readings(
         read_for_parsing(spark, data_dir, "stored_events"),
         read_table(spark, data_dir, "payload_fields"),

@@ -9,62 +9,105 @@ from fleetsieve.workspace import scratch_path
 
 
 def audit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every printed line as a typed row."""
+    """Every printed line as a typed row.
+
+    `kind` is OK, LATE or DUP for an audit line, STATS for a counter snapshot, and OTHER for the
+    rest. For runs that kept no side outputs, this is the only record of late and duplicate events.
+    """
     lines = read_table(spark, data_dir, "job_log").select("line_id", "log_line")
     return job_log.parse_lines(lines).distinct()
 
 
 def audit_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that were printed as accepted but are missing from the target."""
+    """The events that were printed as accepted but are missing from the target.
+
+    A line names its event by vehicle, event time and the start of the ID. Each row is a lost write,
+    or an event whose ID another event had taken.
+    """
     return job_log.printed_but_not_stored(
         read_table(spark, data_dir, "job_log"), read_table(spark, data_dir, "stored_events")
     )
 
 
 def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome counters summed over all tasks, at each minute."""
+    """The outcome counters summed over all tasks, at each minute.
+
+    This is what a monitor showed at the time: a task counts with its latest reading for five
+    minutes, and a restart makes the total fall.
+    """
     return monitoring.totals_by_minute(read_table(spark, data_dir, "metric_samples"))
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome counters' increases per minute, correct across restarts."""
+    """The outcome counters' increases per minute, correct across restarts.
+
+    A reading below the one before counts as a reset to 0, so an increase is never negative.
+    """
     return monitoring.rates_by_minute(read_table(spark, data_dir, "metric_samples"))
 
 
 def restart_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each task restart and the time until events were processed again."""
+    """Each task restart and the time until events were processed again.
+
+    A restart shows as a fall of the processed counter. `recovery_ms` runs from the last scrape
+    before it to the first with new events, and is null if the task never resumed.
+    """
     return monitoring.restarts(read_table(spark, data_dir, "metric_samples"))
 
 
 def sink_write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long batches took to reach the target, per hour."""
+    """How long batches took to reach the target, per hour.
+
+    A batch's latency runs from its first attempt to the end of its first successful one.
+    `unwritten` counts the batches that never succeeded.
+    """
     return monitoring.hourly_write_latency(read_table(spark, data_dir, "sink_writes"))
 
 
 def latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact latency percentiles per event type and stage."""
+    """Exact latency percentiles per event type and stage.
+
+    The stages are `event_to_ingest` inside the vehicle, `ingest_to_arrival` on the network, and
+    `end_to_end`. A fast clock gives negative values, which are kept.
+    """
     return traffic.exact_latencies(read_table(spark, data_dir, "envelopes"))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated end-to-end latency percentiles per source partition, hourly and overall."""
+    """Estimated end-to-end latency percentiles per source partition, hourly and overall.
+
+    Cheap enough for a dashboard, as only small summaries are shuffled. The row for all hours has a
+    null `hour_start_ms`.
+    """
     return traffic.approximate_latencies(read_table(spark, data_dir, "envelopes"))
 
 
 def approx_distinct_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimated distinct events and vehicles, hourly and overall, from stored sketches."""
+    """Estimated distinct events and vehicles, hourly and overall, from stored sketches.
+
+    The sketches can be merged over any range of hours without reading the feed again. The row for
+    all hours has a null `hour_start_ms`.
+    """
     envelopes = read_table(spark, data_dir, "envelopes")
     sketches = summaries.write_hourly_sketches(envelopes, output or scratch_path(spark, "sketches"))
     return summaries.estimate_distinct(sketches)
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly the source partitions are loaded, and by which key."""
+    """How unevenly the source partitions are loaded, and by which key.
+
+    One row per hour and partition. Keying by vehicle puts a busy vehicle on one partition, which
+    then lags and holds back or loses events.
+    """
     return traffic.partition_load(read_table(spark, data_dir, "deliveries"))
 
 
 def partition_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each silence that made a source partition idle, and the burst with which it resumed."""
+    """Each silence that made a source partition idle, and the burst with which it resumed.
+
+    Events that a stalled partition delivers afterwards may be late through no fault of their
+    vehicles.
+    """
     return traffic.stalls(read_table(spark, data_dir, "deliveries"))

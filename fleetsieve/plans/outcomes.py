@@ -15,13 +15,21 @@ from fleetsieve.workspace import scratch_path, stage, write_table
 def classify_events(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Every envelope's status and the watermark it met."""
+    """Every envelope's status and the watermark it met.
+
+    The status is DLQ, DUP, LATE or OK, as `fleetsieve.classify` explains. `policy` sets the
+    watermark delay, the grace and how long IDs are remembered.
+    """
     classified = classify(read_table(spark, data_dir, "envelopes"), policy)
     return classified.select("envelope_id", "status", "watermark_ms")
 
 
 def accepted_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each accepted event and how much older it could have been. The full rows are written."""
+    """Each accepted event and how much older it could have been. The full rows are written.
+
+    This is the clean feed before the target's key is applied. Many small values of `margin_ms` warn
+    that slightly more delay would make events late.
+    """
     accepted = lateness.accepted_rows(read_table(spark, data_dir, "envelopes"))
     return write_table(accepted, output or scratch_path(spark, "accepted")).select(
         "envelope_id", *HEADER_COLUMNS, "watermark_ms", "margin_ms"
@@ -29,7 +37,11 @@ def accepted_events(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def duplicate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each suppressed copy and the sighting that suppressed it. The full rows are written."""
+    """Each suppressed copy and the sighting that suppressed it. The full rows are written.
+
+    `delay_ms` and `copy_no` count from that sighting. A copy without the `same_event_time` was
+    dated anew, or is another event under a reused ID.
+    """
     copies = suppressed_copies(read_table(spark, data_dir, "envelopes"))
     return write_table(copies, output or scratch_path(spark, "duplicates")).select(
         "envelope_id",
@@ -43,7 +55,10 @@ def duplicate_events(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def late_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each late event and how far behind the watermark it was. The full rows are written."""
+    """Each late event and how far behind the watermark it was. The full rows are written.
+
+    The target never sees these events, so this table is where to inspect them.
+    """
     late = lateness.late_rows(read_table(spark, data_dir, "envelopes"))
     return write_table(late, output or scratch_path(spark, "late")).select(
         "envelope_id",
@@ -57,44 +72,73 @@ def late_events(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def vehicle_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each vehicle's raw messages were accepted, duplicated and late."""
+    """How many of each vehicle's raw messages were accepted, duplicated and late.
+
+    One row per vehicle as the messages spell it. Dead letters count for no vehicle.
+    """
     return count_by_vehicle(classify_deliveries(read_for_parsing(spark, data_dir, "deliveries")))
 
 
 def pipeline_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job's outcome counters for each source partition and for the whole feed."""
+    """The job's outcome counters for each source partition and for the whole feed.
+
+    The row for the whole feed has a null `source_partition`. A partition with more than its share
+    of late events is lagging.
+    """
     return reliability.counters_by_partition(classify(read_table(spark, data_dir, "envelopes")))
 
 
 def fleet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of each fleet in the register, and its vehicle with most late events."""
+    """The outcomes of each fleet in the register, and its vehicle with most late events.
+
+    Vehicles that the register lacks form one row in which `registered` is false.
+    """
     classified = classify(read_table(spark, data_dir, "envelopes"))
     return reliability.outcomes_by_fleet(classified, read_table(spark, data_dir, "vehicles"))
 
 
 def hourly_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's dead, duplicate and late shares and watermark lag, against their targets."""
+    """Each hour's dead, duplicate and late shares and watermark lag, against their targets.
+
+    One row per hour and indicator; `met` is false where an alert is due. `ServiceTargets` explains
+    the indicators.
+    """
     return reliability.hourly_service_levels(classify(read_table(spark, data_dir, "envelopes")))
 
 
 def vehicle_stats_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vehicle's running counters at each accepted event that completes a hundred."""
+    """A vehicle's running counters at each accepted event that completes a hundred.
+
+    These are the `[STATS]` lines of the job. A hundred that a duplicate or late event completes
+    gives no snapshot.
+    """
     classified = classify(read_table(spark, data_dir, "envelopes"))
     statuses = classified.select("vehicle_id", *ARRIVAL_ORDER, "status")
     return counter_snapshots(stage(statuses, "statuses"))
 
 
 def throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages per minute, with their outcomes and the busiest second."""
+    """Raw messages per minute, with their outcomes and the busiest second.
+
+    Minutes are of arrival, and those without a message give no row. `peak_per_second` is the rate
+    that the job must be sized for.
+    """
     deliveries = read_for_parsing(spark, data_dir, "deliveries")
     return traffic.outcomes_by_minute(classify_deliveries(deliveries))
 
 
 def replay_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelopes whose outcome changes when the log is replayed in slices without state."""
+    """The envelopes whose outcome changes when the log is replayed in slices without state.
+
+    Slices are ten minutes long and start with no watermark and no remembered IDs. `adds_row` marks
+    the events that such a replay would store and an unbroken run would not.
+    """
     return loads.replay_differences(read_table(spark, data_dir, "envelopes"))
 
 
 def inspection_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A hundred random envelopes of each status, weighted to scale back to the totals."""
+    """A hundred random envelopes of each status, weighted to scale back to the totals.
+
+    Rare outcomes get as many rows as common ones, for people to read. The seed fixes the choice.
+    """
     return traffic.sample_by_status(classify(read_table(spark, data_dir, "envelopes")), seed=seed)

@@ -18,7 +18,11 @@ from fleetsieve.workspace import scratch_path
 def store_insert_if_absent(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A copy of the target after every usable envelope was offered to it."""
+    """A copy of the target after every usable envelope was offered to it.
+
+    The sink on its own, without classification: the first write of an event ID wins, and `is_new`
+    marks the added rows. Unusable envelopes are set aside, and a repeated load adds nothing.
+    """
     output = output or scratch_path(spark, "store")
     store = _copy_of_target(spark, data_dir, f"{output}/events")
     backfill.merge_envelopes(read_table(spark, data_dir, "envelopes"), store, f"{output}/rejected")
@@ -28,7 +32,11 @@ def store_insert_if_absent(
 def store_database_batched(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """A relational table after the accepted envelopes were loaded; by default an embedded one."""
+    """A relational table after the accepted envelopes were loaded; by default an embedded one.
+
+    Rows go in small retried batches that skip existing IDs, so a load can be repeated. The embedded
+    database is a file for trials; pass `database` for a real one.
+    """
     database = database or _scratch_database(spark)
     accepted = classify(read_table(spark, data_dir, "envelopes")).where(has_status(OK))
     insert_absent(accepted, database)
@@ -36,21 +44,34 @@ def store_database_batched(
 
 
 def late_event_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The vehicle hours that change when late events are merged into a copy of the target."""
+    """The vehicle hours that change when late events are merged into a copy of the target.
+
+    Late events are added after the accepted ones and only where their ID is still absent. Each row
+    names an hour whose aggregates must be recomputed.
+    """
     store = _copy_of_target(spark, data_dir, output or scratch_path(spark, "store"))
     backfill.load_with_late_events(read_table(spark, data_dir, "envelopes"), store)
     return backfill.backfilled_hours(store)
 
 
 def stored_row_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target's size minute by minute while the feed is loaded."""
+    """The target's size minute by minute while the feed is loaded.
+
+    `offered` counts the accepted events and `new_rows` those that the key lets in. The growth
+    between two times is the difference of their `total_rows`.
+    """
     return loads.growth_by_minute(
         read_table(spark, data_dir, "envelopes"), read_table(spark, data_dir, "stored_events")
     )
 
 
 def accepted_not_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted events that the target's key refuses, and why."""
+    """The accepted events that the target's key refuses, and why.
+
+    They explain why the processed counter runs ahead of the target. The `reason` is
+    `already_stored`, `other_vehicle`, or `expired_repeat` for a copy that came after its ID was
+    forgotten.
+    """
     return loads.refused_by_key(
         read_table(spark, data_dir, "envelopes"), read_table(spark, data_dir, "stored_events")
     )
@@ -59,7 +80,11 @@ def accepted_not_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_latest_state(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The newest reading per vehicle and event type, from the target and then from the feed."""
+    """The newest reading per vehicle and event type, from the target and then from the feed.
+
+    The state is written and then upserted; `origin` tells where a reading came from. An older
+    reading never replaces a newer one.
+    """
     stored = read_table(spark, data_dir, "stored_events")
     state = LatestReadings(spark, output or scratch_path(spark, "latest"))
     state.upsert_stored(stored)
@@ -68,7 +93,11 @@ def vehicle_latest_state(
 
 
 def store_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What the target holds per day and type, after a verified rewrite by event date."""
+    """What the target holds per day and type, after a verified rewrite by event date.
+
+    Micro-batches leave many small files, and the copy has few per UTC date. Events without a
+    calendar date go under the day `invalid`.
+    """
     stored = read_table(spark, data_dir, "stored_events")
     compacted = compaction.compact(stored, output or scratch_path(spark, "compacted"))
     return compaction.describe_days(compacted)
@@ -77,7 +106,11 @@ def store_compaction(spark: SparkSession, data_dir: str, output: str | None = No
 def approx_stored_id_filter(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Which incoming IDs may already be stored, by a Bloom filter of the target."""
+    """Which incoming IDs may already be stored, by a Bloom filter of the target.
+
+    One row per distinct ID. `maybe_stored` is never false for a stored ID and seldom true for
+    another, so only those rows need an exact lookup.
+    """
     stored = read_table(spark, data_dir, "stored_events")
     id_filter = summaries.write_id_filter(stored, output or scratch_path(spark, "id-filter"))
     return summaries.screen_ids(read_table(spark, data_dir, "envelopes"), id_filter)

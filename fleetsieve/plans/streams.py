@@ -7,42 +7,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsieve.operators.decode import decode
+from fleetsieve.operators.skew import shuffle_width
 from fleetsieve.schemas import RULE_COLUMNS
 from fleetsieve.sinks.audit_log import AuditLog
 from fleetsieve.sinks.dead_letters import LETTER_SCHEMA
 from fleetsieve.sinks.metrics import MetricsExport
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.sources.replay import Replay
-from fleetsieve.sources.streams import stream_deliveries
+from fleetsieve.sources.streams import state_sized_for, stream_files
 from fleetsieve.sources.tables import read_for_parsing, read_table, table_path
 from fleetsieve.streaming import event_time_jobs, live_tables, outcome_jobs, raw_jobs
 from fleetsieve.streaming.send_matching import SEND_COLUMNS, SendMatcher
 from fleetsieve.workspace import scratch_path
 
+# A micro-batch of files holds about this much per shuffle partition at most.
+MAX_BYTES_PER_PARTITION = 512 * 2**20
+
 StartJob = Callable[[DataFrame, str, str], StreamingQuery]
 
 
 def raw_stream_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the raw stream, and describe the archive per hour and partition."""
-    output = _run_in_any_order(spark, data_dir, raw_jobs.start_archive, output)
+    """Archive the raw stream, and describe the archive per hour and partition.
+
+    The archive holds every message once and unchanged, so it can be replayed after the topic has
+    dropped it. Compare the counts with the broker's.
+    """
+    output = _run_in_place(spark, data_dir, "deliveries", raw_jobs.start_archive, output)
     return raw_jobs.describe_archive(raw_jobs.read_archive(spark, output))
 
 
 def dead_letter_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Route unusable messages to a dead-letter log, and return that log."""
-    output = _run_in_any_order(spark, data_dir, raw_jobs.start_dead_letters, output)
+    """Route unusable messages to a dead-letter log, and return that log.
+
+    One row per dead message with its `reason`, its `raw_value`, and as `letter` its envelope or
+    poison marker in JSON. No message can stop the job.
+    """
+    output = _run_in_place(spark, data_dir, "deliveries", raw_jobs.start_dead_letters, output)
     letters = spark.read.schema(LETTER_SCHEMA).parquet(output)
     return letters.withColumnRenamed("envelope_id", "delivery_id").drop("arrival_ms")
 
 
 def audit_log_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write an audit line per judged envelope, and return the lines."""
+    """Write an audit line per judged envelope, and return the lines.
+
+    The lines are text files in one folder per status, for people and log tools. Dead letters get
+    none.
+    """
     output = _run_in_order(_rule_columns(spark, data_dir), outcome_jobs.start_audit_log, output)
     return AuditLog(spark, output).read()
 
 
 def metrics_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the outcome counters while the raw stream runs, and return the last export."""
+    """Export the outcome counters while the raw stream runs, and return the last export.
+
+    Five rows: the four outcomes and their sum. The totals survive a restart and count no message
+    twice.
+    """
 
     def start(deliveries: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
         return outcome_jobs.start_metrics_export(decode(deliveries), folder, checkpoint)
@@ -52,7 +72,11 @@ def metrics_export_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_dedup_ttl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The envelopes that pass streaming deduplication, however late they are."""
+    """The envelopes that pass streaming deduplication, however late they are.
+
+    For consumers that want every event once and handle lateness themselves. `expiry_ms` is when the
+    ID is forgotten and may pass again.
+    """
     output = _run_in_order(_rule_columns(spark, data_dir), outcome_jobs.start_deduplication, output)
     passed = VersionedTable(spark, output).read_all()
     return passed.select("envelope_id", "vehicle_id", "event_id", "event_time", "expiry_ms")
@@ -61,7 +85,11 @@ def stream_dedup_ttl(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_event_time_windows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Accepted events and distinct vehicles per closed one-minute window and event type."""
+    """Accepted events and distinct vehicles per closed one-minute window and event type.
+
+    A window is appended once any further event for it would be late, and is never revised. Windows
+    that are open at the log's end are withheld.
+    """
     envelopes = _rule_columns(spark, data_dir)
     output = _run_in_order(envelopes, event_time_jobs.start_window_counts, output)
     return VersionedTable(spark, output).read_all()
@@ -70,7 +98,11 @@ def stream_event_time_windows(
 def stream_reorder_events(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The accepted envelopes as they are released in each vehicle's event-time order."""
+    """The accepted envelopes as they are released in each vehicle's event-time order.
+
+    For consumers that cannot handle disorder. An event is held until no accepted event can precede
+    it, so the last ones of a log are withheld.
+    """
     output = _run_in_order(_rule_columns(spark, data_dir), event_time_jobs.start_reordering, output)
     released = VersionedTable(spark, output).read_all()
     return released.select("envelope_id", "vehicle_id", "event_time", "release_no")
@@ -79,16 +111,23 @@ def stream_reorder_events(
 def stream_vehicle_state(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The live table of each vehicle's newest position, charge and speed."""
-    envelopes = read_table(spark, data_dir, "envelopes")
-    output = _run_in_order(envelopes, live_tables.start_vehicle_state, output)
+    """The live table of each vehicle's newest position, charge and speed.
+
+    Each of the three is the finite reading with the greatest event time, so neither disorder nor
+    copies can change it.
+    """
+    output = _run_in_place(spark, data_dir, "envelopes", live_tables.start_vehicle_state, output)
     return VersionedTable(spark, output).latest()
 
 
 def stream_dead_letter_rate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The live table of each partition's dead-letter share in sliding windows, with alerts."""
+    """The live table of each partition's dead-letter share in sliding windows, with alerts.
+
+    Windows are five minutes of arrival time and start every minute. The `alert` is raised above 4%,
+    twice the usual share.
+    """
     envelopes = read_table(spark, data_dir, "envelopes").select(*RULE_COLUMNS, "source_partition")
     output = _run_in_order(envelopes, live_tables.start_dead_letter_rates, output)
     return VersionedTable(spark, output).latest()
@@ -97,7 +136,11 @@ def stream_dead_letter_rate(
 def stream_connection_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each sender's finished periods of connection."""
+    """Each sender's finished periods of connection.
+
+    A session ends after two minutes without a message under its key. Nothing is decoded, so broken
+    messages count as signs of life.
+    """
     deliveries = read_table(spark, data_dir, "deliveries")
     output = _run_in_order(deliveries, raw_jobs.start_connection_sessions, output)
     return spark.read.schema(raw_jobs.SESSION_SCHEMA).parquet(output)
@@ -106,7 +149,11 @@ def stream_connection_sessions(
 def stream_send_matching(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Whether each send reached the topic in time, from matching the two logs as streams."""
+    """Whether each send reached the topic in time, from matching the two logs as streams.
+
+    One row per send: `no_ack`, `delivered` within 30 seconds, or `overdue`. It finds losses between
+    vehicle and broker, which the job itself cannot see.
+    """
     arrivals = read_table(spark, data_dir, "deliveries").select("delivery_id", "arrival_ms")
     send_log = read_table(spark, data_dir, "producer_log").select(*SEND_COLUMNS)
     output = output or scratch_path(spark, "verdicts")
@@ -131,11 +178,14 @@ def _run_in_order(log: DataFrame, start_job: StartJob, output: str | None) -> st
     return output
 
 
-def _run_in_any_order(
-    spark: SparkSession, data_dir: str, start_job: StartJob, output: str | None
+def _run_in_place(
+    spark: SparkSession, data_dir: str, table: str, start_job: StartJob, output: str | None
 ) -> str:
-    """Stream the raw log's files as they are to a stateless job, and return where it wrote."""
+    """Stream a log's files as they lie to a job that needs no order, and return where it wrote."""
     output = output or scratch_path(spark, "stream")
-    deliveries = stream_deliveries(spark, table_path(data_dir, "deliveries"))
-    start_job(deliveries, output, scratch_path(spark, "checkpoint")).awaitTermination()
+    batch_bytes = str(MAX_BYTES_PER_PARTITION * shuffle_width(spark))
+    log = stream_files(spark, table_path(data_dir, table), table, maxBytesPerTrigger=batch_bytes)
+    with state_sized_for(spark, read_table(spark, data_dir, table).count()):
+        query = start_job(log, output, scratch_path(spark, "checkpoint"))
+    query.awaitTermination()
     return output

@@ -9,46 +9,81 @@ from fleetsieve.sources.tables import read_table
 
 
 def watermark_advances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every envelope that moved the watermark."""
+    """Every envelope that moved the watermark.
+
+    `step_ms` is how far it moved and `stood_ms` how long it had stood still. A large step followed
+    by a long standstill is the mark of a fast clock.
+    """
     return lateness.advances(read_table(spark, data_dir, "envelopes"))
 
 
 def watermark_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the watermark trails arrival time, per minute."""
+    """How far the watermark trails arrival time, per minute.
+
+    The lag is about 30 seconds on a healthy feed, grows in a stall, and turns negative after a fast
+    clock.
+    """
     return lateness.lag_by_minute(read_table(spark, data_dir, "envelopes"))
 
 
 def watermark_idle_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watermark as the minimum over active source partitions, second by second."""
+    """The watermark as the minimum over active source partitions, second by second.
+
+    A partition that is silent for ten seconds is idle and holds nothing back. `slowest_partition`
+    names the one that does, and `global_watermark_ms` follows the fastest.
+    """
     return partition_watermarks(read_table(spark, data_dir, "envelopes"))
 
 
 def late_by_partition_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every envelope's status under the partition-aware watermark and under the global one."""
+    """Every envelope's status under the partition-aware watermark and under the global one.
+
+    They differ where a lagging but active partition would lose an event as late under the global
+    watermark.
+    """
     classified = lateness.classify_by_partition(read_table(spark, data_dir, "envelopes"))
     return classified.select("envelope_id", "watermark_ms", "status", "global_status")
 
 
 def lateness_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events would be late under other watermark delays and refresh intervals."""
+    """How many events would be late under other watermark delays and refresh intervals.
+
+    One row for each of five delays and three intervals, from one pass over the feed. An interval of
+    0 moves the watermark after every event.
+    """
     return lateness.threshold_sweep(read_table(spark, data_dir, "envelopes"))
 
 
 def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least watermark delay that meets each target for the share of late events."""
+    """The least watermark delay that meets each target for the share of late events.
+
+    One row for each target of 1, 2, 5 and 10 percent, with the events that would still be late.
+    """
     return lateness.least_delays(read_table(spark, data_dir, "envelopes"))
 
 
 def fast_clock_blame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles whose fast clocks made punctual events late."""
+    """The vehicles whose fast clocks made punctual events late.
+
+    The watermark is shared, so one clock can cost the whole fleet its events. Each such victim is
+    charged to the vehicle that set the watermark it met.
+    """
     return fast_clocks.blame(read_table(spark, data_dir, "envelopes"))
 
 
 def fast_clock_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five fast-clock vehicles to quarantine, and what each removal saves."""
+    """Five fast-clock vehicles to quarantine, and what each removal saves.
+
+    One clock hides the next, so the worst is removed before the next is chosen. There are fewer
+    rows if no victims remain.
+    """
     return fast_clocks.choose_quarantine(read_table(spark, data_dir, "envelopes"))
 
 
 def clock_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's clock offset and drift."""
+    """Each vehicle's clock offset and drift.
+
+    Both are medians against the broker's clock, so held messages and jumps barely move them.
+    Positive values mean a clock that is ahead or gaining.
+    """
     return fit_clocks(read_table(spark, data_dir, "envelopes"))

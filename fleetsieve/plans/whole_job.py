@@ -29,7 +29,11 @@ def telemetry_stream_job(
 def telemetry_stream_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Crash and resume the job on a filled target, and return every message's outcome."""
+    """Crash and resume the job on a filled target, and return every message's outcome.
+
+    The crash comes after a write and before its checkpoint, so that batch is repeated. The outcomes
+    are read back from the outputs and equal those of an unbroken run.
+    """
     outputs = drills.run_crash_drill(
         read_table(spark, data_dir, "deliveries"),
         read_table(spark, data_dir, "stored_events"),
@@ -41,7 +45,11 @@ def telemetry_stream_restart(
 def telemetry_backfill_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Reprocess the raw log in one batch into a copy of the target, and return that copy."""
+    """Reprocess the raw log in one batch into a copy of the target, and return that copy.
+
+    `is_new` marks the added rows; existing ones are never changed. Late events, duplicates, dead
+    letters and the counters are written beside it, and a rerun adds nothing twice.
+    """
     outputs = reprocess_log(
         spark,
         table_path(data_dir, "deliveries"),
@@ -69,7 +77,11 @@ def live_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def validation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Seven end-to-end checks of storage, duplicates, dead letters, counters and recovery."""
+    """Seven end-to-end checks of storage, duplicates, dead letters, counters and recovery.
+
+    The job streams the log with a restart at half time. Each check sets what its outputs show
+    against what a batch reading of the log expects.
+    """
     deliveries = read_table(spark, data_dir, "deliveries")
     return drills.run_validation(deliveries, output or scratch_path(spark, "validation"))
 
@@ -77,6 +89,9 @@ def validation_run(spark: SparkSession, data_dir: str, output: str | None = None
 def throughput_benchmark(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Messages per second, write time and time to new data after a restart, per micro-batch."""
+    """Messages per second, write time and time to new data after a restart, per micro-batch.
+
+    These are wall-clock measurements of the whole job, so they differ from run to run.
+    """
     deliveries = read_table(spark, data_dir, "deliveries")
     return drills.run_benchmark(deliveries, output or scratch_path(spark, "benchmark"))

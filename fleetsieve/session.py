@@ -47,8 +47,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All actions end before the first failure is raised, so none is still writing on a retry.
     """
+
+    def run(action: Callable[[], Any]) -> Any:
+        # A new thread has no active session, so it would miss registered sources and settings.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -64,10 +64,14 @@ class VersionedTable:
         elif self.has(version):
             return
         draft = self._root.create_own(f"_drafts/{uuid.uuid4().hex}")
-        rows.write.save(draft.path, self._file_format, "append", self._partition_by or None)
-        self._written_schema = rows.schema
-        if check:
-            check(self._load(draft))
+        try:
+            rows.write.save(draft.path, self._file_format, "append", self._partition_by or None)
+            self._written_schema = rows.schema
+            if check:
+                check(self._load(draft))
+        except Exception:
+            draft.remove()
+            raise
         self._own_versions[version] = draft.move_to(self._folder(version))
 
     def publish_snapshot(self, rows: DataFrame, version: int | None = None) -> None:

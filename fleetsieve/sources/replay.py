@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetsieve.filesystem import Folder
 from fleetsieve.operators.skew import KeySample, shuffle_width
+from fleetsieve.sources.streams import state_sized_for
 from fleetsieve.workspace import scratch_folder
 
 # A stretch, and so a micro-batch, holds about this many rows per shuffle partition at most.
@@ -51,6 +52,7 @@ class Replay:
         stretches = max(min_stretches, ceil(sample.table_rows / max_rows))
         even_cuts = [times[len(times) * n // stretches] for n in range(1, stretches)]
         self.cuts = sorted([*even_cuts, *also_cut_at])
+        self._log_rows = sample.table_rows
 
     def __enter__(self) -> "Replay":
         return self
@@ -76,7 +78,9 @@ class Replay:
     def play(self, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
         """After each stretch, start a job on the stream and wait until it has caught up."""
         for _ in self:
-            start_job(self.stream()).awaitTermination()
+            with state_sized_for(self._log.sparkSession, self._log_rows):
+                query = start_job(self.stream())
+            query.awaitTermination()
 
     def _split_into(self, folder: Folder) -> None:
         cuts = F.lit(self.cuts).cast("array<bigint>")

@@ -1,14 +1,19 @@
 """Streaming sources: a Kafka topic, or Parquet files that appear in a folder."""
 
 import re
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetsieve.filesystem import Folder
+from fleetsieve.operators.skew import useful_partitions
 from fleetsieve.schemas import TABLES
+from fleetsieve.session import session_setting
 
+CONNECTOR = "kafka"
 MAX_TOPIC_PARTITIONS = 65_536
 
 
@@ -36,8 +41,15 @@ class Topic:
             "startingOffsets": "earliest",
         }
 
-    def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+    def stream(self, spark: SparkSession, **options: str) -> DataFrame:
+        """The topic's records from the earliest on."""
+        return spark.readStream.load(format=CONNECTOR, **(self.read_options() | options))
+
+    def writer(self, records: DataFrame) -> DataFrameWriter | DataStreamWriter:
+        """A writer that appends a batch or a stream of records to the topic."""
+        writer = records.writeStream if records.isStreaming else records.write.mode("append")
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return writer.format(CONNECTOR).options(**options)
 
 
 def stream_deliveries(spark: SparkSession, location: str, **options: str) -> DataFrame:
@@ -49,8 +61,7 @@ def stream_deliveries(spark: SparkSession, location: str, **options: str) -> Dat
     topic = Topic.parse(location)
     if topic is None:
         return stream_files(spark, location, "deliveries", **options)
-    reader = spark.readStream.format("kafka").options(**(topic.read_options() | options))
-    return records_to_deliveries(reader.load())
+    return records_to_deliveries(topic.stream(spark, **options))
 
 
 def stream_files(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
@@ -62,6 +73,12 @@ def stream_files(spark: SparkSession, path: str, table: str, **options: str) ->
     return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
 
 
+def state_sized_for(spark: SparkSession, log_rows: int) -> AbstractContextManager:
+    """Start a query on a recorded log in this block, since Spark never adapts state partitions."""
+    partitions = useful_partitions(spark, log_rows)
+    return session_setting(spark, "spark.sql.shuffle.partitions", str(partitions))
+
+
 def records_to_deliveries(records: DataFrame) -> DataFrame:
     """Kafka records as deliveries. The topic should stamp records with its log-append time."""
     return records.selectExpr(

@@ -1,6 +1,7 @@
 """Input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetsieve.operators.projection import spread
 from fleetsieve.schemas import TABLES
@@ -21,5 +22,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Parquet data at any path, as the table called `name`."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """Parquet data at any path, as the table called `name`. Folder names add no columns."""
+    schema = StructType.fromDDL(TABLES[name])
+    table = spark.read.schema(schema).parquet(path)
+    return table if table.columns == schema.names else table.select(*schema.names)

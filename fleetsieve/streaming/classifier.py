@@ -7,6 +7,7 @@ small tables under the checkpoint. Batch N reads version N - 1 and writes versio
 that is repeated after a failure starts from the same state and reaches the same verdicts.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches, state_path
 from fleetsieve.workspace import staged
 
+_log = logging.getLogger(__name__)
+
 _PROGRESS_SCHEMA = ", ".join(f"{n} bigint" for n in ("clock_ms", "watermark_ms", *JOB_COUNTERS))
 
 
@@ -89,6 +92,7 @@ class StreamClassifier:
                 lambda: self._save_progress(judged),
                 lambda: write(judged),
             )
+            _log.info("batch %d: %s, now at %s", batch_id, judged.counts, judged.progress)
 
         return start_batches(stream, process, output, self._checkpoint, interval_s)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsieve.functions.clock import MINUTE_MS, floor_to
+from fleetsieve.functions.clock import MINUTE_MS, event_period
 from fleetsieve.functions.rules import has_status, is_late
 from fleetsieve.operators.ordering import Ordering, running_count
 from fleetsieve.operators.skew import KeySample, lookup
@@ -37,7 +37,7 @@ def start_window_counts(
 
     def write(batch: ClassifiedBatch) -> None:
         accepted = batch.rows.where(has_status(OK)).select(
-            floor_to("event_time", window_ms), "event_type", "vehicle_id", F.lit(1)
+            event_period(window_ms), "event_type", "vehicle_id", F.lit(1)
         )
         counts = (
             open_windows.read(batch.batch_id - 1)

@@ -51,8 +51,7 @@ def start_dead_letters(
     """Publish a letter for each unusable message: once to a folder, at least once to a topic."""
     letters = letters_of(decode(deliveries))
     if topic := Topic.parse(output):
-        records = as_topic_records(letters)
-        writer = records.writeStream.format("kafka").options(**topic.write_options())
+        writer = topic.writer(as_topic_records(letters))
     else:
         writer = letters.writeStream.format("parquet").option("path", output)
     return start(writer, checkpoint, interval_s)

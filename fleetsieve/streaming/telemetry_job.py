@@ -88,7 +88,7 @@ class TelemetryJob:
         )
         if self.dead_letter_topic:
             records = as_topic_records(outputs.dead_letters.read(batch_id))
-            records.write.format("kafka").options(**self.dead_letter_topic.write_options()).save()
+            self.dead_letter_topic.writer(records).save()
         if self.after_write:
             self.after_write(batch_id)
 

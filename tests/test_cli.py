@@ -33,6 +33,16 @@ def test_backfill_takes_a_policy(spark, tmp_path, capsys):
     assert "telemetry_events_late 0\n" in capsys.readouterr().out
 
 
+def test_archive_then_backfill_then_compact(spark, tmp_path, capsys):
+    locations = [f"--output={tmp_path}/raw", f"--checkpoint={tmp_path}/checkpoint"]
+    assert main(["archive", f"--source={boundary_log(tmp_path)}", *locations, "--once"]) == 0
+    assert main(["backfill", f"--source={tmp_path}/raw", f"--output={tmp_path}/out"]) == 0
+    assert main(["compact", f"--source={tmp_path}/out/events", f"--output={tmp_path}/days"]) == 0
+    assert "3 events compacted" in capsys.readouterr().out
+    days = spark.read.parquet(f"{tmp_path}/days").selectExpr("event_id", "string(event_day)")
+    assert_rows(days, [(event_id, "2024-01-01") for event_id in "ABC"])
+
+
 def test_validate_exits_with_success(spark, tmp_path):
     assert main(["validate", f"--source={boundary_log(tmp_path)}", f"--output={tmp_path}/out"]) == 0
 
@@ -40,6 +50,8 @@ def test_validate_exits_with_success(spark, tmp_path):
 def test_queries_are_listed_and_write_their_tables(spark, awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "late_events" in capsys.readouterr().out
+    assert main(["describe", "late_events"]) == 0
+    assert "behind the watermark" in capsys.readouterr().out
     assert main(["query", "late_events", f"--data={awkward.path}", f"--output={tmp_path}"]) == 0
     result, table = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "tables"))
     assert result.count() == table.count() > 0 and "payload" in table.columns

@@ -113,6 +113,7 @@ def test_a_version_is_published_once_and_only_when_whole(spark, tmp_path):
     assert table.read_all().isEmpty() and table.latest().isEmpty()
     with pytest.raises(ZeroDivisionError):
         table.publish(spark.range(9), 0, check=lambda written: 1 / 0)
+    assert not list(tmp_path.rglob("*.parquet"))
     table.publish(spark.range(2), 0)
     table.publish(spark.range(5), 0)
     table.publish(spark.range(7, 8))
