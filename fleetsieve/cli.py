@@ -48,7 +48,6 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Run the telemetry job on a topic or folder."""
-    settings = arguments.database and json.loads(Path(arguments.database).read_text())
     job = TelemetryJob(
         get_session(),
         arguments.source,
@@ -56,10 +55,12 @@ def _stream(arguments: argparse.Namespace) -> None:
         arguments.checkpoint,
         policy=_policy(arguments),
         wall_clock=arguments.wall_clock,
-        database=Database(**settings) if settings else None,
+        database=arguments.database,
         dead_letter_topic=arguments.dead_letter_topic,
         source_options=dict(arguments.source_option),
     )
+    if arguments.existing:
+        job.outputs.events.import_rows(read_as(job.spark, arguments.existing, "stored_events"))
     if arguments.once:
         job.catch_up()
     else:
@@ -75,10 +76,9 @@ def _archive(arguments: argparse.Namespace) -> None:
 
 def _backfill(arguments: argparse.Namespace) -> None:
     """Run the telemetry job over a retained log in one batch."""
-    outputs = reprocess_log(
-        get_session(), arguments.source, arguments.output, arguments.existing, _policy(arguments)
-    )
-    print(outputs.metrics.exposition(), end="")
+    locations = (arguments.source, arguments.output, arguments.existing)
+    outputs = reprocess_log(get_session(), *locations, _policy(arguments), arguments.database)
+    print(outputs.exposition(), end="")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -96,8 +96,8 @@ def _validate(arguments: argparse.Namespace) -> int:
 
 
 def _metrics(arguments: argparse.Namespace) -> None:
-    """Print a job's counters in the Prometheus text format."""
-    print(JobOutputs(get_session(), arguments.output).metrics.exposition(), end="")
+    """Print a job's counters, latencies and watermark lag in the Prometheus text format."""
+    print(JobOutputs(get_session(), arguments.output).exposition(), end="")
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -133,6 +133,10 @@ def _topic(location: str) -> Topic:
     raise argparse.ArgumentTypeError("expected kafka://host:port/topic")
 
 
+def _database(settings_file: str) -> Database:
+    return Database(**json.loads(Path(settings_file).read_text()))
+
+
 def _option(text: str) -> tuple[str, str]:
     key, has_value, value = text.partition("=")
     if not has_value:
@@ -165,12 +169,14 @@ def _parser() -> argparse.ArgumentParser:
             "--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE"
         )
     stream.add_argument("--wall-clock", action="store_true", help="follow the machine's clock")
-    stream.add_argument("--database", metavar="FILE", help="JSON settings of a relational target")
     stream.add_argument("--dead-letter-topic", type=_topic, metavar="kafka://host:port/topic")
 
     backfill = command(_backfill, source=log, output=outputs)
-    backfill.add_argument("--existing", help="stored events to copy into the target first")
     for job in (stream, backfill):
+        job.add_argument("--existing", help="stored events to copy into the target first")
+        job.add_argument(
+            "--database", type=_database, metavar="FILE", help="JSON settings of a database target"
+        )
         for field in fields(Policy):
             job.add_argument(f"--{field.name.replace('_', '-')}", type=int, default=field.default)
 

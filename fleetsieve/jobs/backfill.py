@@ -13,12 +13,13 @@ from fleetsieve.operators.decode import decode
 from fleetsieve.operators.projection import spread
 from fleetsieve.policy import DEFAULT_POLICY, LATE, OK, Policy
 from fleetsieve.session import run_together, schema_of
+from fleetsieve.sinks.database import Database, insert_absent
 from fleetsieve.sinks.dead_letters import keep_dead_text
 from fleetsieve.sinks.event_store import EventStore
 from fleetsieve.sinks.job_outputs import JobOutputs
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.sources.tables import read_as
-from fleetsieve.workspace import stage
+from fleetsieve.workspace import staged
 
 BATCH_LOAD = "batch"
 LATE_BACKFILL = "late_backfill"
@@ -30,6 +31,7 @@ def reprocess_log(
     output: str,
     existing: str | None = None,
     policy: Policy = DEFAULT_POLICY,
+    database: Database | None = None,
 ) -> JobOutputs:
     """Run the telemetry job over a retained raw log in one batch.
 
@@ -38,18 +40,29 @@ def reprocess_log(
 
     Args:
         existing: A table of stored events to copy into the target first.
+        database: Also load accepted events into this relational table.
     """
     outputs = JobOutputs(spark, output)
-    if existing:
-        outputs.events.import_rows(read_as(spark, existing, "stored_events"))
     decoded = keep_dead_text(decode(spread(read_as(spark, source, "deliveries"))))
-    classified = stage(classify(stage(decoded, "decoded"), policy), "classified")
-    run_together(
-        spark,
-        partial(outputs.events.insert, classified.where(has_status(OK)), BATCH_LOAD),
-        *[partial(_append_new, table, rows) for table, rows in outputs.route(classified).items()],
-    )
-    outputs.metrics.write(classified.agg(*count_statuses(JOB_COUNTERS)).first().asDict())
+
+    def store(accepted: DataFrame) -> None:
+        if existing:
+            outputs.events.import_rows(read_as(spark, existing, "stored_events"))
+        outputs.events.insert(accepted, BATCH_LOAD)
+        if database:
+            insert_absent(accepted, database)
+
+    with (
+        staged(decoded, "decoded") as envelopes,
+        staged(classify(envelopes, policy), "classified") as classified,
+    ):
+        counters, *_ = run_together(
+            spark,
+            classified.agg(*count_statuses(JOB_COUNTERS)).first,
+            partial(store, classified.where(has_status(OK))),
+            *[partial(_append_new, *route) for route in outputs.route(classified).items()],
+        )
+    outputs.metrics.write(counters.asDict())
     return outputs
 
 
@@ -68,10 +81,10 @@ def load_with_late_events(
     envelopes: DataFrame, store: EventStore, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Load the accepted envelopes, then fill the remaining gaps from the late ones."""
-    judged = stage(classify(envelopes, policy).where(has_status(OK, LATE)), "judged")
-    store.insert(judged.where(has_status(OK)), BATCH_LOAD)
-    late = judged.where(has_status(LATE))
-    store.insert(late, LATE_BACKFILL, late.count())
+    with staged(classify(envelopes, policy).where(has_status(OK, LATE)), "judged") as judged:
+        store.insert(judged.where(has_status(OK)), BATCH_LOAD)
+        late = judged.where(has_status(LATE))
+        store.insert(late, LATE_BACKFILL, late.count())
 
 
 def backfilled_hours(store: EventStore) -> DataFrame:

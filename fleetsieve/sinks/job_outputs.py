@@ -8,7 +8,7 @@ from fleetsieve.policy import DLQ, DUP, LATE, OK
 from fleetsieve.sinks.audit_log import AuditLog
 from fleetsieve.sinks.dead_letters import LETTER_SCHEMA, letters_of
 from fleetsieve.sinks.event_store import EventStore
-from fleetsieve.sinks.metrics import MetricsExport
+from fleetsieve.sinks.metrics import MetricsExport, prometheus_text
 from fleetsieve.sinks.versioned import VersionedTable
 
 _IDENTITY = ("envelope_id", "event_id", "vehicle_id")
@@ -19,7 +19,8 @@ _FULL_ROW_SCHEMA = (
     "payload_json string, watermark_ms bigint"
 )
 _SNAPSHOT_SCHEMA = f"envelope_id bigint, {VEHICLE_COUNTERS_SCHEMA}, stats_line string"
-TIMING_SCHEMA = "batch_id bigint, messages bigint, store_write_ms bigint, stored_at_ms bigint"
+_GAUGES = ("store_write_ms", "arrival_to_store_ms", "watermark_lag_ms")
+TIMING_SCHEMA = ", ".join(f"{n} bigint" for n in ("batch_id", "messages", "stored_at_ms", *_GAUGES))
 
 
 class JobOutputs:
@@ -30,7 +31,8 @@ class JobOutputs:
         accepted: Which envelopes were accepted, whether or not the target took them.
         late, duplicates: Those envelopes as full rows.
         snapshots: The running counters of vehicles at every hundredth event.
-        timings: How long each micro-batch took to reach the target.
+        timings: For each micro-batch, how long its write to the target took, how long its oldest
+            message had waited by then, and how far the watermark trailed the job's clock.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -58,6 +60,12 @@ class JobOutputs:
             self.dead_letters: letters_of(classified.where(has_status(DLQ))),
         }
 
+    def exposition(self) -> str:
+        """The counters and the last batch's timings, for a Prometheus textfile collector."""
+        timing = self.timings.latest().select(*_GAUGES).first()
+        gauges = timing.asDict() if timing else {}
+        return prometheus_text("counter", self.metrics.totals()) + prometheus_text("gauge", gauges)
+
     def outcomes(self) -> DataFrame:
         """Every message's status as the side outputs record it, and whether the target took it."""
         outcomes = self.dead_letters.read_all().selectExpr("envelope_id", f"'{DLQ}' AS status")

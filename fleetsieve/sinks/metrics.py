@@ -31,10 +31,12 @@ class MetricsExport:
     def totals(self) -> dict[str, int]:
         return dict(self.latest().collect())
 
-    def exposition(self) -> str:
-        """The latest totals in the Prometheus text format, for a textfile collector or gateway."""
-        lines = []
-        for metric, total in self.totals().items():
+
+def prometheus_text(kind: str, values: Mapping[str, int | None]) -> str:
+    """Metrics of one kind, `counter` or `gauge`, in the text format. Unknown ones are left out."""
+    lines = []
+    for metric, value in values.items():
+        if value is not None:
             name = f"{METRIC_GROUP}_{metric}"
-            lines += [f"# TYPE {name} counter\n", f"{name} {total}\n"]
-        return "".join(lines)
+            lines += [f"# TYPE {name} {kind}\n", f"{name} {value}\n"]
+    return "".join(lines)

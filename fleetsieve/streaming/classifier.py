@@ -38,6 +38,11 @@ class Progress:
     watermark_ms: int | None = None
     totals: Mapping[str, int] = field(default_factory=lambda: dict.fromkeys(JOB_COUNTERS, 0))
 
+    @property
+    def watermark_lag_ms(self) -> int | None:
+        """How far the watermark trails the clock, once it is positive and so has an effect."""
+        return self.clock_ms - self.watermark_ms if (self.watermark_ms or 0) > 0 else None
+
 
 @dataclass(frozen=True)
 class ClassifiedBatch:
@@ -46,6 +51,7 @@ class ClassifiedBatch:
     batch_id: int
     rows: DataFrame
     counts: Mapping[str, int]
+    first_arrival_ms: int | None
     progress: Progress
 
     @property
@@ -108,6 +114,7 @@ class StreamClassifier:
         summary = rows.agg(
             F.greatest(F.max(self._clock()), F.lit(before.clock_ms)).alias("clock_ms"),
             F.max(mark).alias("highest_mark"),
+            F.min("arrival_ms").alias("first_arrival_ms"),
             *count_statuses(JOB_COUNTERS),
         ).first()
         reached = self._watermark_reached(rows, batch_id, summary.clock_ms, summary.highest_mark)
@@ -115,7 +122,7 @@ class StreamClassifier:
         counts = {name: summary[name] for name in JOB_COUNTERS}
         totals = {name: before.totals[name] + count for name, count in counts.items()}
         progress = Progress(summary.clock_ms, max(watermarks, default=None), totals)
-        return ClassifiedBatch(batch_id, rows, counts, progress)
+        return ClassifiedBatch(batch_id, rows, counts, summary.first_arrival_ms, progress)
 
     def _clock(self) -> Column:
         """The time at which a judged row counts as seen."""

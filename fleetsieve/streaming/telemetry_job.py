@@ -98,11 +98,14 @@ class TelemetryJob:
         self.outputs.events.insert(accepted, "stream", batch.counts["events_processed"])
         if self.database:
             insert_absent(accepted, self.database)
+        now_ms, first_ms = int(time.time() * 1000), batch.first_arrival_ms
         timing = {
             "batch_id": batch.batch_id,
             "messages": sum(batch.counts.values()),
             "store_write_ms": int((time.monotonic() - started) * 1000),
-            "stored_at_ms": int(time.time() * 1000),
+            "stored_at_ms": now_ms,
+            "arrival_to_store_ms": None if first_ms is None else now_ms - first_ms,
+            "watermark_lag_ms": batch.progress.watermark_lag_ms,
         }
         row = literal_rows(self.spark, [timing], TIMING_SCHEMA)
         self.outputs.timings.publish(row, batch.batch_id)

@@ -5,7 +5,7 @@ import json
 from fleetsieve.cli import main
 from fleetsieve.sinks.database import Database, read_events
 from fleetsieve.sources.tables import table_path
-from tests.made_up import boundary_envelopes, delivery
+from tests.made_up import boundary_envelopes, delivery, stored
 from tests.support import Tables, assert_rows
 
 
@@ -24,7 +24,27 @@ def test_stream_once_into_a_database_and_print_the_metrics(spark, tmp_path, caps
     assert_rows(events, [("A", "v1"), ("B", "v1"), ("C", "v2")])
 
     assert main(["metrics", output]) == 0
-    assert "telemetry_events_late 3\n" in capsys.readouterr().out
+    metrics = capsys.readouterr().out
+    assert "telemetry_events_late 3\n" in metrics
+    assert f"telemetry_watermark_lag_ms {305_000 - (400_000 - 30_001)}\n" in metrics
+
+
+def test_stream_leaves_an_existing_target_as_it_is(spark, tmp_path):
+    history = Tables.write(tmp_path / "history", stored_events=[stored("A", 0, vehicle_id="old")])
+    locations = [f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/checkpoint"]
+    options = ["--once", f"--existing={table_path(history.path, 'stored_events')}"]
+    assert main(["stream", f"--source={boundary_log(tmp_path)}", *locations, *options]) == 0
+    events = spark.read.parquet(f"{tmp_path}/out/events").select("event_id", "vehicle_id")
+    assert_rows(events, [("A", "old"), ("B", "v1"), ("C", "v2")])
+
+
+def test_backfill_loads_a_database(spark, tmp_path):
+    settings = {"module": "sqlite3", "connect_args": {"database": str(tmp_path / "events.db")}}
+    (tmp_path / "database.json").write_text(json.dumps(settings))
+    locations = [f"--source={boundary_log(tmp_path)}", f"--output={tmp_path}/out"]
+    assert main(["backfill", *locations, f"--database={tmp_path}/database.json"]) == 0
+    events = read_events(spark, Database(**settings)).select("event_id")
+    assert_rows(events, [("A",), ("B",), ("C",)])
 
 
 def test_backfill_takes_a_policy(spark, tmp_path, capsys):
