@@ -221,28 +221,25 @@ def _search_steps(sample: KeySample, cuts: list[tuple]) -> dict[str, str]:
     tells most groups apart by this one integer. The cuts are counted by a binary search, unrolled
     into one step per bit to stay in generated code. Each step holds only the cuts it can reach.
     """
-    position, position_type, boundaries = _positions(sample, cuts)
-    steps = {"_key_hash": key_hash_sql(sample.keys), "_position": position}
-    passed = "0"
-    for bit in reversed(range(len(boundaries).bit_length())):
-        midpoints = literal_array_sql(boundaries[2**bit - 1 :: 2 ** (bit + 1)], position_type)
-        is_passed = f"get({midpoints}, {passed}) <= _position"
+    columns = _separating_columns(sample, cuts)
+    steps, passed = {"_key_hash": key_hash_sql(sample.keys)}, "0"
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_passed = None
+        for name, sql_type, values in reversed(columns):
+            midpoints = literal_array_sql(values[2**bit - 1 :: 2 ** (bit + 1)], sql_type)
+            cut = f"get({midpoints}, {passed})"
+            on_tie = f"{cut} < {name} OR {cut} = {name} AND ({is_passed})"
+            is_passed = on_tie if is_passed else f"{cut} <= {name}"
         steps[f"_passed_{bit}"] = f"2 * {passed} + if({is_passed}, 1, 0)"
         passed = f"_passed_{bit}"
     return steps | {"_number": f"int(shiftright(_key_hash, 34)) + {passed}"}
 
 
-def _positions(sample: KeySample, cuts: list[tuple]) -> tuple[str, str, list]:
-    """SQL for a row's position, its type and the cuts, in the fewest columns that separate them."""
-    names, types = ("_key_hash", *sample.order), ("bigint", *sample.order_types)
-    separating = (n for n in range(2, len(names)) if len({cut[:n] for cut in cuts}) == len(cuts))
-    used = slice(0 if sample.keys else 1, next(separating, len(names)))
-    names, types, cuts = names[used], types[used], [cut[used] for cut in cuts]
-    if len(names) == 1:
-        return names[0], types[0], [cut[0] for cut in cuts]
-    fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in zip(names, types))
-    boundaries = [dict(zip(names, cut)) for cut in cuts]
-    return f"struct({', '.join(names)})", f"struct<{fields}>", boundaries
+def _separating_columns(sample: KeySample, cuts: list[tuple]) -> list[tuple[str, str, tuple]]:
+    """Name, SQL type and the cuts' values of the fewest leading columns that tell cuts apart."""
+    columns = list(zip(("_key_hash", *sample.order), ("bigint", *sample.order_types), zip(*cuts)))
+    enough = (n for n in range(2, len(columns)) if len({cut[:n] for cut in cuts}) == len(cuts))
+    return columns[0 if sample.keys else 1 : next(enough, len(columns))]
 
 
 def _new_slice_column() -> str:

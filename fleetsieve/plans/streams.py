@@ -141,8 +141,8 @@ def stream_connection_sessions(
     A session ends after two minutes without a message under its key. Nothing is decoded, so broken
     messages count as signs of life.
     """
-    deliveries = read_table(spark, data_dir, "deliveries")
-    output = _run_in_order(deliveries, raw_jobs.start_connection_sessions, output)
+    sizes = raw_jobs.message_sizes(read_table(spark, data_dir, "deliveries"))
+    output = _run_in_order(sizes, raw_jobs.start_connection_sessions, output)
     return spark.read.schema(raw_jobs.SESSION_SCHEMA).parquet(output)
 
 

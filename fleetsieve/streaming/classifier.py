@@ -148,7 +148,7 @@ class StreamClassifier:
             "vehicle_id", "event_id", self._clock().alias("since_ms")
         )
         periods = self.remembered.read(batch.batch_id - 1).union(started)
-        is_open = F.col("since_ms") + self._policy.retention_ms > F.lit(batch.progress.clock_ms)
+        is_open = F.col("since_ms") > F.lit(batch.progress.clock_ms) - self._policy.retention_ms
         self.remembered.publish_snapshot(periods.where(is_open), batch.batch_id)
 
     def _save_progress(self, batch: ClassifiedBatch) -> None:

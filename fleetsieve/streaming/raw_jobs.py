@@ -57,6 +57,13 @@ def start_dead_letters(
     return start(writer, checkpoint, interval_s)
 
 
+def message_sizes(deliveries: DataFrame) -> DataFrame:
+    """All that connection sessions need of a message: its key, its arrival and its `bytes`."""
+    if "bytes" in deliveries.columns:
+        return deliveries
+    return deliveries.selectExpr("msg_key", "arrival_ms", "octet_length(msg_value) AS bytes")
+
+
 def start_connection_sessions(
     deliveries: DataFrame,
     output: str,
@@ -68,17 +75,18 @@ def start_connection_sessions(
     """Append each sender's connected period once it has been quiet for more than `gap_ms`.
 
     Args:
+        deliveries: The raw messages, or their `message_sizes`.
         disorder_ms: How far behind the newest arrival a later batch may start. Sessions are
             emitted that much later, and messages beyond it may be missed.
     """
     # Half a millisecond more, so that a silence of exactly `gap_ms` does not end a session.
     session = F.session_window("arrived", f"{gap_ms * 1000 + 500} microseconds")
     sessions = (
-        deliveries.withColumn("arrived", F.timestamp_millis("arrival_ms"))
+        message_sizes(deliveries)
+        .withColumn("arrived", F.timestamp_millis("arrival_ms"))
         .withWatermark("arrived", f"{disorder_ms} milliseconds")
         # Keyless messages must advance the clock, and a plain filter would be moved ahead of it.
         .where(F.when(F.isnotnull("msg_key"), F.col("arrived")).isNotNull())
-        .selectExpr("msg_key", "arrived", "arrival_ms", "octet_length(msg_value) AS bytes")
         .groupBy("msg_key", session)
         .agg(
             F.min("arrival_ms").alias("start_ms"),

@@ -39,7 +39,7 @@ class WallClockClassifier(StreamClassifier):
 
     def _classify(self, envelopes: DataFrame, remembered: DataFrame, before: Progress) -> DataFrame:
         now = envelopes.agg(F.max(READ_TIME)).first()[0]
-        known = remembered.where(F.col("since_ms") + self._policy.retention_ms > F.lit(now))
+        known = remembered.where(F.col("since_ms") > F.lit(now) - self._policy.retention_ms)
         # A batch is read in one instant, so at most its first copy of an ID starts a period.
         starts = (
             first_arrivals(sightings_of(envelopes), DEDUP_KEY)
