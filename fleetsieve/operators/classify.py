@@ -50,7 +50,7 @@ def classify(
 
     sightings = sightings_of(envelopes, keys, remembered)
     columns = (*separately_by, *ARRIVAL_ORDER)
-    rare = follow_periods(sightings, sample, [policy.retention_ms], columns, rare_only=True)
+    rare = follow_periods(sightings, sample, policy.retention_ms, columns, rare_only=True)
     mark = F.when(is_usable(), watermark_after(F.col("event_time"), policy))
     marked, highest_mark = envelopes.withColumn("_mark", mark), running_max(F.col("_mark"))
     rows = flag_duplicates(marked, rare, sample, by_arrival, watermark_ms=highest_mark.before())

@@ -5,16 +5,16 @@ duplicates and do not extend it; the next copy starts a new period. So of copies
 400 seconds only the second is a duplicate, which neither `dropDuplicates` nor a session gives.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.clock import MINUTE_MS, floor_to
+from fleetsieve.functions.clock import floor_to
 from fleetsieve.functions.rules import is_usable
 from fleetsieve.operators.ordering import Ordering, Running, previous, running_count, running_last
-from fleetsieve.operators.retention_walk import walk
+from fleetsieve.operators.retention_walk import walk_bitmaps, walk_sightings
 from fleetsieve.operators.skew import KeySample
 from fleetsieve.policy import DEFAULT_POLICY, Policy
 from fleetsieve.schemas import ARRIVAL_ORDER, DEDUP_KEY
@@ -24,6 +24,8 @@ REMEMBERED_SCHEMA = "vehicle_id string, event_id string, since_ms bigint"
 
 # Sorts a remembered sighting before every envelope of the same millisecond.
 _REMEMBERED_ID = -(2**63)
+# The fixed size of Spark's bitmaps.
+_BITMAP_BITS = 32_768
 
 
 def sightings_of(
@@ -39,36 +41,56 @@ def sightings_of(
 def follow_periods(
     sightings: DataFrame,
     sample: KeySample,
-    retentions: Sequence[int],
+    retention_ms: int,
     columns: Sequence[str],
     rare_only: bool = False,
 ) -> DataFrame:
-    """One row per retention and sighting that starts a period.
+    """The sightings that start a period.
 
-    Only keys and arrivals are shuffled, once. A hot key is first reduced, across the cluster, to
-    one row per minute that lists the first sighting of each millisecond, so the work left for
-    the task that follows its periods does not grow with the number of copies.
+    Only keys and arrivals are shuffled, once. The copies of a hot key are never brought together:
+    they are reduced where they lie to bitmaps with one bit per millisecond, the periods are
+    followed on those, and each start then looks up its sighting.
 
     Args:
         sample: Names the keys, and tells which are hot.
-        columns: Which to return of the keys, `arrival_ms`, `envelope_id`, `retention_ms` and
-            `first_of_key`.
+        columns: Which to return of the keys, `arrival_ms` and `envelope_id`.
         rare_only: Return the starts of hot keys but the duplicates of all others. That tells
             `flag_duplicates` as much in far fewer rows.
     """
-    types = dict(sightings.dtypes, retention_ms="bigint", first_of_key="boolean")
-    settings = {"retentions": retentions, "columns": columns, "rare_only": rare_only}
-    return _in_key_order(sightings, sample).mapInArrow(
-        partial(walk, keys=sample.keys, **settings),
-        ", ".join(f"{name} {types[name]}" for name in columns),
+    keys, is_hot = sample.keys, sample.is_hot()
+    walk = partial(walk_sightings, starts=not rare_only)
+    ordinary = _walk(sightings.where(~is_hot), walk, keys, [retention_ms], columns)
+    if not sample.hot_groups():
+        return ordinary
+
+    hot, instant = sightings.where(is_hot), [*keys, "arrival_ms"]
+    starts = _walk(_bitmaps(hot, keys), walk_bitmaps, keys, [retention_ms], instant)
+    # Written, the starts have a known size. While it is small, Spark joins before it aggregates.
+    first_sightings = (
+        hot.groupBy(*instant)
+        .agg(F.min("envelope_id").alias("envelope_id"))
+        .join(stage(starts, "hot-starts"), instant, "left_semi")
     )
+    return ordinary.union(first_sightings.select(*columns))
+
+
+def starts_by_retention(
+    sightings: DataFrame, sample: KeySample, retentions_ms: Sequence[int]
+) -> DataFrame:
+    """One row per period under each `retention_ms`, telling whether it is the `first_of_key`."""
+    keys, is_hot, columns = sample.keys, sample.is_hot(), ("retention_ms", "first_of_key")
+    starts = _walk(sightings.where(~is_hot), walk_sightings, keys, retentions_ms, columns)
+    if not sample.hot_groups():
+        return starts
+    bitmaps = _bitmaps(sightings.where(is_hot), keys)
+    return starts.union(_walk(bitmaps, walk_bitmaps, keys, retentions_ms, columns))
 
 
 def periods(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per period: its key, the arrival and ID of its first envelope, and `expiry_ms`."""
     sample = KeySample.draw(envelopes, DEDUP_KEY)
     starts = follow_periods(
-        sightings_of(envelopes), sample, [policy.retention_ms], (*DEDUP_KEY, *ARRIVAL_ORDER)
+        sightings_of(envelopes), sample, policy.retention_ms, (*DEDUP_KEY, *ARRIVAL_ORDER)
     )
     return starts.withColumn("expiry_ms", F.col("arrival_ms") + policy.retention_ms)
 
@@ -111,7 +133,7 @@ def suppressed_copies(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     by_key = Ordering.from_sample(sample)
     columns = (*DEDUP_KEY, *ARRIVAL_ORDER)
     rare = follow_periods(
-        sightings_of(usable), sample, [policy.retention_ms], columns, rare_only=True
+        sightings_of(usable), sample, policy.retention_ms, columns, rare_only=True
     )
     if sample.hot_groups():
         rare = stage(rare, "rare-sightings")
@@ -135,27 +157,29 @@ def first_arrivals(envelopes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return envelopes.groupBy(*keys).agg(earliest.alias("first")).select(*keys, "first.*")
 
 
-def _in_key_order(sightings: DataFrame, sample: KeySample) -> DataFrame:
-    """The sightings with `is_hot`, each key's in one task and in order of arrival."""
-    keys, is_hot, sighting = sample.keys, sample.is_hot(), F.struct(*ARRIVAL_ORDER)
+def _bitmaps(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the milliseconds in which it was seen, as a `bitmap` from `arrival_ms` on."""
+    return sightings.groupBy(floor_to("arrival_ms", _BITMAP_BITS).alias("arrival_ms"), *keys).agg(
+        F.bitmap_construct_agg(F.pmod("arrival_ms", F.lit(_BITMAP_BITS))).alias("bitmap")
+    )
 
-    def arranged(rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("key_hash", F.xxhash64(*keys)).repartition("key_hash")
-        return hashed.sortWithinPartitions("key_hash", *keys, *ARRIVAL_ORDER)
 
-    if not sample.hot_groups():
-        return arranged(sightings).selectExpr(*keys, *ARRIVAL_ORDER, "false AS is_hot")
-    hot_minutes = (
-        sightings.where(is_hot)
-        .groupBy(*keys, "arrival_ms")
-        .agg(F.min("envelope_id").alias("envelope_id"))
-        .groupBy(floor_to("arrival_ms", MINUTE_MS).alias("minute"), *keys)
-        .agg(F.sort_array(F.collect_list(sighting)).alias("listed"))
-        .withColumnRenamed("minute", "arrival_ms")
-    )
-    rows = sightings.where(~is_hot).unionByName(hot_minutes, allowMissingColumns=True)
-    return arranged(rows).select(
-        *keys,
-        F.inline(F.coalesce("listed", F.array(sighting))),
-        F.isnotnull("listed").alias("is_hot"),
+def _walk(
+    rows: DataFrame,
+    walk: Callable,
+    keys: Sequence[str],
+    retentions_ms: Sequence[int],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Run a function of `retention_walk` over each key's rows, in order of arrival."""
+    order = [name for name in ARRIVAL_ORDER if name in rows.columns]
+    types = dict(rows.dtypes, retention_ms="bigint", first_of_key="boolean")
+    return (
+        rows.withColumn("key_hash", F.xxhash64(*keys))
+        .repartition("key_hash")
+        .sortWithinPartitions("key_hash", *keys, *order)
+        .mapInArrow(
+            partial(walk, keys=keys, retentions=retentions_ms, columns=columns),
+            ", ".join(f"{name} {types[name]}" for name in columns),
+        )
     )

@@ -11,43 +11,55 @@ from fleetsieve.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def walk(
+def walk_sightings(
     batches: Iterator[pa.RecordBatch],
     keys: Sequence[str],
     retentions: Sequence[int],
     columns: Sequence[str],
-    rare_only: bool,
+    starts: bool = True,
 ) -> Iterator[pa.RecordBatch]:
-    """Yield `columns` of the sightings that start a period, for each retention.
+    """Yield `columns` of the sightings that start a period, or else of those that do not.
 
-    Sightings come in key and arrival order and tell whether their key `is_hot`. Only the open
-    period is carried between batches, so memory does not depend on a key's size.
-
-    Args:
-        rare_only: For keys that are not hot, yield the duplicates and not the starts.
+    Sightings come in key and arrival order. Only the open period is carried between batches, so
+    memory does not depend on a key's size.
     """
-    last_key = None
     open_since = dict.fromkeys(retentions, 0)
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        new_key = _key_changes(batch, keys, last_key)
-        last_key = [batch[key][-1] for key in keys]
-        wanted = batch["is_hot"].to_numpy(zero_copy_only=False) if rare_only else True
-
+    for batch, new_key in _with_key_changes(batches, keys):
         for retention in retentions:
             times = np.append(open_since[retention], batch["arrival_ms"].to_numpy())
             is_start = find_starts(times, np.append(True, new_key), retention)
             open_since[retention] = times[is_start][-1]
-            chosen = np.flatnonzero(is_start[1:] == wanted)
-            added = {
-                "retention_ms": np.full(len(chosen), retention, np.int64),
-                "first_of_key": new_key[chosen],
-            }
-            yield pa.record_batch(
-                [added[name] if name in added else batch[name].take(chosen) for name in columns],
-                names=list(columns),
-            )
+            rows = np.flatnonzero(is_start[1:] == starts)
+            retention_ms = np.full(len(rows), retention, np.int64)
+            yield _pick(batch, rows, columns, retention_ms=retention_ms, first_of_key=new_key[rows])
+
+
+def walk_bitmaps(
+    batches: Iterator[pa.RecordBatch],
+    keys: Sequence[str],
+    retentions: Sequence[int],
+    columns: Sequence[str],
+) -> Iterator[pa.RecordBatch]:
+    """Yield `columns` of the instants that start a period.
+
+    Rows come in key and arrival order. Bit n of a row's `bitmap` tells whether its key was seen
+    n milliseconds after its `arrival_ms`.
+    """
+    expiry: dict[int, int] = {}
+    for batch, new_key in _with_key_changes(batches, keys):
+        found = []
+        for row, from_ms in enumerate(batch["arrival_ms"].to_pylist()):
+            bitmap = np.frombuffer(batch["bitmap"][row].as_buffer(), np.uint8)
+            arrivals = from_ms + np.flatnonzero(np.unpackbits(bitmap, bitorder="little"))
+            if new_key[row]:
+                expiry = dict.fromkeys(retentions, from_ms)
+            for retention in retentions:
+                while (place := np.searchsorted(arrivals, expiry[retention])) < len(arrivals):
+                    found.append((row, arrivals[place], retention, new_key[row] and place == 0))
+                    expiry[retention] = arrivals[place] + retention
+        rows, arrival_ms, retention_ms, is_first = np.array(found, np.int64).reshape(-1, 4).T
+        added = {"arrival_ms": arrival_ms, "retention_ms": retention_ms}
+        yield _pick(batch, rows, columns, first_of_key=is_first == 1, **added)
 
 
 def find_starts(times: np.ndarray, new_key: np.ndarray, retention: int) -> np.ndarray:
@@ -68,10 +80,25 @@ def find_starts(times: np.ndarray, new_key: np.ndarray, retention: int) -> np.nd
     return is_start[:-1]
 
 
-def _key_changes(batch: pa.RecordBatch, keys: Sequence[str], last_key: list | None) -> np.ndarray:
-    changed = np.zeros(batch.num_rows, bool)
-    changed[0] = [batch[key][0] for key in keys] != last_key
-    for key in keys:
-        values = batch[key]
-        changed[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
-    return changed
+def _with_key_changes(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch that has rows, and which of them are the first of their key."""
+    last_key = None
+    for batch in filter(len, batches):
+        changed = np.zeros(len(batch), bool)
+        changed[0] = [batch[key][0] for key in keys] != last_key
+        for key in keys:
+            values = batch[key]
+            changed[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+        last_key = [batch[key][-1] for key in keys]
+        yield batch, changed
+
+
+def _pick(
+    batch: pa.RecordBatch, rows: np.ndarray, columns: Sequence[str], **added: np.ndarray
+) -> pa.RecordBatch:
+    """The `columns` of some rows, each taken from `added` or else from the batch."""
+    return pa.record_batch(
+        {name: added[name] if name in added else batch[name].take(rows) for name in columns}
+    )

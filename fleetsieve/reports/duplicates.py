@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsieve.functions.clock import MINUTE_MS, floor_to
 from fleetsieve.functions.rules import is_usable
 from fleetsieve.operators.components import connected_components
-from fleetsieve.operators.dedup import follow_periods, periods, sightings_of
+from fleetsieve.operators.dedup import periods, sightings_of, starts_by_retention
 from fleetsieve.operators.frequent import drop_single_keys, lossy_counts
 from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.policy import DEFAULT_POLICY, Policy
@@ -69,7 +69,7 @@ def retention_sweep(
     """How many repeats each retention time would suppress. All share one shuffle."""
     sightings = sightings_of(envelopes)
     sample = KeySample.draw(envelopes, DEDUP_KEY)
-    starts = follow_periods(sightings, sample, retentions_ms, ("retention_ms", "first_of_key"))
+    starts = starts_by_retention(sightings, sample, retentions_ms)
     tallies = ", ".join(
         f"struct({ttl}L AS ttl_ms, count_if(retention_ms = {ttl} AND first_of_key) AS firsts, "
         f"count_if(retention_ms = {ttl} AND NOT first_of_key) AS passed_repeats)"

@@ -1,6 +1,7 @@
 """The general operators that keep hot keys from landing in one task."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from fleetsieve.operators import ordering
 from fleetsieve.operators.components import connected_components
+from fleetsieve.operators.dedup import follow_periods, sightings_of
 from fleetsieve.operators.ordering import Ordering
 from fleetsieve.operators.retention_walk import find_starts
 from fleetsieve.operators.skew import KeySample, lookup
+from fleetsieve.schemas import DEDUP_KEY
 from fleetsieve.session import literal_rows
-from tests.made_up import ODD_TEXTS
-from tests.support import assert_rows, dicts
+from tests.made_up import ODD_TEXTS, T0, envelope
+from tests.one_by_one import classify, with_status
+from tests.support import assert_rows, dicts, frame
 
 
 @pytest.fixture
@@ -96,6 +100,19 @@ def test_period_starts_of_many_keys_at_once(keys, retention):
     assert find_starts(np.array(times), np.array(new_key), retention).tolist() == expected
 
 
+@pytest.mark.parametrize("retention", [1, 7, 32_768, 300_000])
+def test_hot_and_ordinary_keys_get_the_same_periods(spark, retention):
+    rng = random.Random(retention)
+    edges = [n * 32_768 + offset for n in range(-120, 120) for offset in (-1, 0, 6, 7)]
+    rows = [envelope(n, rng.choice(edges) - T0, rng.choice("abc")) for n in range(3000)]
+    expected = with_status(classify(rows, retention=retention), "OK", "LATE")
+    sightings = sightings_of(frame(spark, "envelopes", rows))
+    all_hot = KeySample.draw(sightings, DEDUP_KEY)
+    assert len(all_hot.hot_groups()) == 3
+    for sample in (all_hot, replace(all_hot, rows=[])):
+        assert_rows(follow_periods(sightings, sample, retention, sightings.columns), expected)
+
+
 @pytest.mark.parametrize("chunk_rows", [3, 500_000])
 def test_components_of_chains_and_hubs(spark, chunk_rows):
     names = [f"n{number:03}" for number in random.Random(3).sample(range(200), 200)]
