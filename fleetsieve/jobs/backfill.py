@@ -19,7 +19,7 @@ from fleetsieve.sinks.event_store import EventStore
 from fleetsieve.sinks.job_outputs import JobOutputs
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.sources.tables import read_as
-from fleetsieve.workspace import staged
+from fleetsieve.workspace import stage, temporary_stages
 
 BATCH_LOAD = "batch"
 LATE_BACKFILL = "late_backfill"
@@ -52,10 +52,8 @@ def reprocess_log(
         if database:
             insert_absent(accepted, database)
 
-    with (
-        staged(decoded, "decoded") as envelopes,
-        staged(classify(envelopes, policy), "classified") as classified,
-    ):
+    with temporary_stages():
+        classified = stage(classify(stage(decoded, "decoded"), policy), "classified")
         counters, *_ = run_together(
             spark,
             classified.agg(*count_statuses(JOB_COUNTERS)).first,
@@ -81,7 +79,8 @@ def load_with_late_events(
     envelopes: DataFrame, store: EventStore, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Load the accepted envelopes, then fill the remaining gaps from the late ones."""
-    with staged(classify(envelopes, policy).where(has_status(OK, LATE)), "judged") as judged:
+    with temporary_stages():
+        judged = stage(classify(envelopes, policy).where(has_status(OK, LATE)), "judged")
         store.insert(judged.where(has_status(OK)), BATCH_LOAD)
         late = judged.where(has_status(LATE))
         store.insert(late, LATE_BACKFILL, late.count())

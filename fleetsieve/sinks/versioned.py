@@ -38,7 +38,7 @@ class VersionedTable:
         self._written_schema = None
         self._file_format = file_format
         self._partition_by = list(partition_by)
-        self._own_versions: dict[int, OwnFolder] = {}
+        self._own_snapshots: list[OwnFolder] = []
 
     def versions(self) -> list[int]:
         prefix = f"{VERSION}="
@@ -53,16 +53,19 @@ class VersionedTable:
         rows: DataFrame,
         version: int | None = None,
         check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    ) -> OwnFolder | None:
         """Write `rows` as a version, by default the next one. An existing version is left alone.
 
         Args:
             check: Receives the rows as written, and raises to keep them from being published.
+
+        Returns:
+            The version's folder, if this call wrote it.
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
         elif self.has(version):
-            return
+            return None
         draft = self._root.create_own(f"_drafts/{uuid.uuid4().hex}")
         try:
             rows.write.save(draft.path, self._file_format, "append", self._partition_by or None)
@@ -72,7 +75,7 @@ class VersionedTable:
         except Exception:
             draft.remove()
             raise
-        self._own_versions[version] = draft.move_to(self._folder(version))
+        return draft.move_to(self._folder(version))
 
     def publish_snapshot(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish a version that supersedes the others.
@@ -80,9 +83,10 @@ class VersionedTable:
         Of the versions that this object wrote, only the last two stay: the earlier of them is
         what a repeated batch starts from.
         """
-        self.publish(rows, version)
-        for superseded in sorted(self._own_versions)[:-2]:
-            self._own_versions.pop(superseded).remove()
+        if folder := self.publish(rows, version):
+            self._own_snapshots.append(folder)
+        if len(self._own_snapshots) > 2:
+            self._own_snapshots.pop(0).remove()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Publish a snapshot in which `changes` replace the latest rows with the same keys."""

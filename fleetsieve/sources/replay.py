@@ -83,9 +83,9 @@ class Replay:
             query.awaitTermination()
 
     def _split_into(self, folder: Folder) -> None:
-        cuts = F.lit(self.cuts).cast("array<bigint>")
-        cuts_passed = F.size(F.filter(cuts, lambda cut: cut < F.col(self._time_column)))
-        rows = self._log.withColumn("stretch", cuts_passed)
+        ends = [*(f"{self._time_column} <= {cut}L" for cut in self.cuts), "true"]
+        cases = " ".join(f"WHEN {end} THEN {number}" for number, end in enumerate(ends))
+        rows = self._log.withColumn("stretch", F.expr(f"CASE {cases} END"))
         if len(self.cuts) >= MAX_UNSHUFFLED_STRETCHES:
             rows = rows.hint("rebalance", "stretch")
         rows.write.partitionBy("stretch").parquet(folder.path)

@@ -23,7 +23,7 @@ from fleetsieve.policy import DEFAULT_POLICY, DLQ, LATE, OK, Policy
 from fleetsieve.session import literal_rows, run_together
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches, state_path
-from fleetsieve.workspace import staged
+from fleetsieve.workspace import stage, temporary_stages
 
 _log = logging.getLogger(__name__)
 
@@ -105,7 +105,8 @@ class StreamClassifier:
     def _judge(self, envelopes: DataFrame, batch_id: int) -> ClassifiedBatch:
         before = self._load_progress(batch_id - 1)
         if not self._verdicts.has(batch_id):
-            with staged(envelopes, "micro-batch") as table:
+            with temporary_stages():
+                table = stage(envelopes, "micro-batch")
                 verdicts = self._classify(table, self.remembered.read(batch_id - 1), before)
                 self._verdicts.publish_snapshot(verdicts, batch_id)
         rows = self._verdicts.read(batch_id)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsieve.filesystem import Folder, OwnFolder
 
+_temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused place that every executor can reach and that lasts until the application ends."""
@@ -25,19 +28,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a written table.
 
-    The table outlives any executor, and later passes read only the columns they need.
+    The table outlives any executor, and later passes read only the columns they need. It lasts
+    as long as the application, unless it is made within `temporary_stages`.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    folder = scratch_folder(rows.sparkSession, label)
+    _temporary_folders.get([]).append(folder)
+    return write_table(rows, folder.path)
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `stage`, but the table is removed at the end of a `with` block."""
-    folder = scratch_folder(rows.sparkSession, label)
+def temporary_stages() -> Iterator[None]:
+    """Remove, at the end of a `with` block, the tables that this thread has staged in it."""
+    folders: list[OwnFolder] = []
+    outer = _temporary_folders.set(folders)
     try:
-        yield write_table(rows, folder.path)
+        yield
     finally:
-        folder.remove()
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -62,9 +62,10 @@ def test_cuts_and_a_crash_after_writing_change_nothing(
     publish = VersionedTable.publish
 
     def publish_and_crash(table, *arguments):
-        publish(table, *arguments)
+        folder = publish(table, *arguments)
         if (tmp_path / "output" / "version=1").exists():
             raise OSError("made-up crash")
+        return folder
 
     feed = Feed(spark, tmp_path, "envelopes")
     first, second, third = pieces(awkward.judged_envelopes)

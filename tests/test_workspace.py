@@ -8,7 +8,9 @@ from fleetsieve.filesystem import Folder
 from fleetsieve.session import session_setting
 from fleetsieve.sources import replay
 from fleetsieve.sources.replay import Replay
-from fleetsieve.workspace import stage, staged
+from fleetsieve.sources.tables import table_path
+from fleetsieve.streaming.telemetry_job import TelemetryJob
+from fleetsieve.workspace import stage, temporary_stages
 from tests.support import dicts
 
 
@@ -29,11 +31,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, shared):
     assert data_files(shared)
 
 
-def test_a_temporary_table_takes_nothing_else_with_it(spark, shared):
+def test_temporary_stages_take_nothing_else_with_them(spark, shared):
     (shared / "other.parquet").touch()
-    with staged(spark.range(5), "numbers") as table:
-        assert table.count() == 5
-    assert data_files(shared) == [shared / "other.parquet"]
+    stage(spark.range(3), "lasting")
+    before = sorted(data_files(shared))
+    with temporary_stages():
+        assert stage(spark.range(5), "numbers").count() == 5
+    assert sorted(data_files(shared)) == before
+
+
+def test_a_micro_batch_with_a_hot_key_leaves_no_scratch_behind(spark, awkward, shared):
+    source = table_path(awkward.path, "deliveries")
+    TelemetryJob(spark, source, str(shared / "output"), str(shared / "checkpoint")).catch_up()
+    (run_folder,) = shared.glob("fleetsieve-*")
+    assert not list(run_folder.iterdir())
 
 
 def test_folder_lists_any_names(spark, tmp_path):
