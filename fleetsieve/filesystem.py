@@ -28,6 +28,10 @@ class Folder:
         uri = self._fs.makeQualified(self._path).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def location(self) -> str:
+        """A local path or a full URI, for libraries that don't know Spark's default file system."""
+        return self.local_path() or self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():

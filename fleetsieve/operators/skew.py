@@ -80,22 +80,28 @@ def key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
-def lookup(rows: DataFrame, table: DataFrame, sample: KeySample, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    sample: KeySample,
+    how: str = "left",
+    salt_columns: Sequence[str] = (),
+) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key, spreading hot keys over tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join key.
-    Here the rows of a hot key are salted, and its one partner is copied once for each salt. The
-    salt is a hash of the whole row, so keep a column in which the rows differ.
+    Here the rows of a hot key are salted, and its one partner is copied once for each salt.
 
     Args:
         sample: Drawn from `rows`, or a table keyed like it. Its keys are the join keys.
+        salt_columns: Columns in which the rows of a key differ; by default the whole row.
     """
     keys, hot = list(sample.keys), sample.hot_groups()
     if not hot:
         return rows.join(table, keys, how)
     salts = 4 * max(map(len, hot.values())) // SAMPLES_PER_SLICE
     copies = F.when(sample.is_hot(), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*(salt_columns or rows.columns)), copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

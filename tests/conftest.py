@@ -53,8 +53,10 @@ def open_tables(tmp_path_factory):
         if name not in opened:
             if name in MADE_UP_SETS:
                 opened[name] = Tables.write(tmp_path_factory.mktemp(name), **MADE_UP_SETS[name]())
-            else:
+            elif "TEST_DATA_DIR" in os.environ:
                 opened[name] = Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+            else:
+                pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
         return opened[name]
 
     return open_by_name

@@ -46,8 +46,8 @@ class Tables:
 
     def sql(self, query):
         with duckdb.connect() as connection:
-            for name in TABLES:
-                connection.read_parquet(table_path(self.path, name)).create_view(name)
+            for table in Path(self.path).glob("*.parquet"):
+                connection.read_parquet(str(table)).create_view(table.stem)
             return connection.sql(query).to_arrow_table()
 
     @cached_property
