@@ -57,8 +57,9 @@ class BoostedTrees:
         base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         odds, trees = np.full(len(labels), base), []
         random = np.random.default_rng(settings.seed)
+        features_per_tree = max(1, round(settings.feature_share * len(edges)))
         for _ in range(settings.trees):
-            offered = random.permutation(len(edges))[: max(1, round(settings.feature_share * len(edges)))]
+            offered = random.permutation(len(edges))[:features_per_tree]
             chances = _logistic(odds)
             features, cuts, leaves, reached = _grow(
                 binned[offered], chances - labels, chances * (1 - chances), settings

@@ -91,7 +91,9 @@ def _build(nodes: DataFrame, shards: int, threshold: float, settings: SearchSett
     return materialise(graphs, "graphs")
 
 
-def _search(graphs: DataFrame, shards: int, threshold: float, settings: SearchSettings) -> DataFrame:
+def _search(
+    graphs: DataFrame, shards: int, threshold: float, settings: SearchSettings
+) -> DataFrame:
     """Bring each shard together with each other one, and with itself."""
     visits = graphs.withColumn("host", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     high, low = F.greatest("shard", "host").cast("bigint"), F.least("shard", "host")

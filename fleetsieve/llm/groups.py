@@ -13,7 +13,7 @@ ship_with_tasks(__name__)
 
 
 class Forest:
-    """Union-find over the nodes of one task, so that it reports one link a node and not all pairs."""
+    """Union-find over the nodes of a task, which then reports one link a node and no pairs."""
 
     def __init__(self, size: int) -> None:
         self._parents = np.arange(size)

@@ -47,8 +47,9 @@ def hamming_links(nodes: DataFrame, max_distance: int, cell_rows: int = 1 << 18)
         rows = materialise(rows.join(large, _CELL, "left_semi"), "crowded")
 
     cells = rows if placed is None else placed.unionByName(rows)
-    cells = cells.repartition(shuffle_width(nodes.sparkSession), *_CELL).sortWithinPartitions(*_CELL)
-    return cells.mapInArrow(partial(_link_cells, max_distance), "node bigint, other bigint")
+    cells = cells.repartition(shuffle_width(nodes.sparkSession), *_CELL)
+    link = partial(_link_cells, max_distance)
+    return cells.sortWithinPartitions(*_CELL).mapInArrow(link, "node bigint, other bigint")
 
 
 def close_pairs(

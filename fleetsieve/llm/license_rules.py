@@ -79,10 +79,11 @@ def _creative_commons(*terms: str) -> tuple[Wording, ...]:
     spelled = {"NC": "nc|non ?commercial", "SA": "sa|share ?alike", "ND": r"nd|no ?deriv\w*"}
     name = "(?:by|attribution)" + "".join(f" (?:{spelled[term]})" for term in terms)
     identifier, version = "_".join(["CC_BY", *terms]), r"([1-4](?:\.5)?)"
+    full_name = f"(?:cc|creative commons) {name}"
     return (
-        Wording(f"{identifier}:$1", rf"creativecommons org licenses {name} {version}"),
-        Wording(f"{identifier}:$1", _granted(f"(?:cc|creative commons) {name}(?: license)? {version}")),
-        Wording(identifier, _granted(f"(?:cc|creative commons) {name}")),
+        Wording(f"{identifier}:$1", f"creativecommons org licenses {name} {version}"),
+        Wording(f"{identifier}:$1", _granted(f"{full_name}(?: license)? {version}")),
+        Wording(identifier, _granted(full_name)),
     )
 
 
@@ -97,7 +98,7 @@ _CREATIVE_COMMONS = {
 
 # Wordings are tried in order, and each takes the words it matches from those after it.
 WORDINGS = (
-    Wording("MIT_PERMISSION", "permission is hereby granted free of charge to any person obtaining"),
+    Wording("MIT_PERMISSION", "is hereby granted free of charge to any person obtaining"),
     Wording("MIT_NOTICE", "above copyright notice and this permission notice .{0,40}be included"),
     Wording("BOOST_PERMISSION", "granted free of charge to any person or organization obtaining"),
     Wording("ISC_PERMISSION", "permission to use copy modify and(?: or)? distribute this software"),
@@ -124,9 +125,13 @@ WORDINGS = (
     Wording("MIT", _granted("mit license|(?<=under |under the |identifier |license | or )mit")),
     Wording("ISC", _granted("isc")),
     Wording("UNLICENSE", _granted("unlicense")),
-    Wording("CC0", _granted("cc0|creative commons zero") + "|creativecommons org publicdomain zero"),
+    Wording("CC0", _granted("cc0|creative commons zero")),
+    Wording("CC0", "creativecommons org publicdomain zero"),
     *(wording for terms in _CREATIVE_COMMONS for wording in _creative_commons(*terms)),
-    Wording("PUBLIC_DOMAIN", r"(?<!not )\b(?:is|placed|released|dedicated) (?:in|into|to) the public domain"),
+    Wording(
+        "PUBLIC_DOMAIN",
+        r"(?<!not )\b(?:is|placed|released|dedicated) (?:in|into|to) the public domain",
+    ),
     Wording(
         "RESERVED",
         "all rights reserved|alle rechte vorbehalten|tous droits réservés"
@@ -137,7 +142,9 @@ WORDINGS = (
 )
 
 
-def _versioned(name: str, category: str, identifier: str, then: str = "", suffix: str = "") -> list[Rule]:
+def _versioned(
+    name: str, category: str, identifier: str, then: str = "", suffix: str = ""
+) -> list[Rule]:
     return [
         Rule(f"{name}-$1.0{suffix}", category, rf"<{identifier}:(\d)>{then}"),
         Rule(f"{name}-$1{suffix}", category, rf"<{identifier}:(\d\.\d)>{then}"),

@@ -37,7 +37,7 @@ class Mixture:
     seed: int
 
     def allotments(self) -> DataFrame:
-        """For each document, its `copies`, the words `taken` with them, and its source's figures."""
+        """Each document's `copies`, the words `taken` with them, and its source's figures."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return self._with_copies(self.sizes).select(
             "doc_id", "size", "source_size", "target", taken, "source", "weight", "copies"
@@ -71,7 +71,7 @@ def plan_mixture(
     whole documents in a seeded order, which meets the target to within half a document.
 
     A null source is a source like any other. One without a positive weight gives nothing. A null
-    text has size zero. Rows that tie on both `doc_id` and `text` count each, but are drawn together.
+    text has size zero. Rows that tie on `doc_id` and `text` count each, but are drawn together.
     The plan depends on the rows and the seed, and not on their order or partitioning.
 
     Args:

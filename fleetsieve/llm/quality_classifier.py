@@ -33,7 +33,8 @@ def fit_quality_model(
             documents. It bounds what is broadcast and collected, at about 100 bytes a row.
     """
     quality = F.col("quality").cast("double")
-    votes = labels.where(quality.isin(0, 1)).groupBy(document_id()).agg(F.avg(quality).alias("vote"))
+    usable = labels.where(quality.isin(0, 1))
+    votes = usable.groupBy(document_id()).agg(F.avg(quality).alias("vote"))
     known = votes.where("vote != 0.5").join(documents.select(document_id()), "doc_id", "left_semi")
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     chosen = materialise(known.orderBy(draw).limit(max_training_rows), "training-labels")

@@ -57,7 +57,8 @@ class SeekableReader:
             raise OSError("the file does not end in a seek table with checksums")
         table_start = footer_start - frames * _ENTRY.itemsize
         entries = np.frombuffer(self._read(table_start, footer_start), _ENTRY)
-        self._frame_offsets, self._checksums = offsets_of(entries["compressed"]), entries["checksum"]
+        self._checksums = entries["checksum"]
+        self._frame_offsets = offsets_of(entries["compressed"])
         self.content_offsets = offsets_of(entries["decompressed"])
         if self._frame_offsets[-1] + struct.calcsize(_TABLE_HEADER) != table_start:
             raise OSError("the seek table does not match the file's size")

@@ -79,7 +79,8 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(load().decode, batches)
 
-    return rows.withColumn("decoded", decode(F.array_compact(F.col("token_ids").cast("array<long>"))))
+    ids = F.array_compact(F.col("token_ids").cast("array<bigint>"))
+    return rows.withColumn("decoded", decode(ids))
 
 
 class PieceModel:
@@ -145,7 +146,10 @@ class PieceModel:
         ids = []
         for is_known, characters in groupby(word, self._alphabet.__contains__):
             part = "".join(characters)
-            ids += self._encoder.encode(part) if is_known else map(self._byte_ids.get, part.encode())
+            if is_known:
+                ids += self._encoder.encode(part)
+            else:
+                ids += (self._byte_ids[byte] for byte in part.encode())
         return ids
 
 

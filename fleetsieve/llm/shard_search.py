@@ -162,7 +162,7 @@ def _search_each_other(
 def _count_links(
     own: Shard, own_groups: np.ndarray, other: Shard, their_groups: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """For each own vector, the other's rows of its group that are similar enough; -1 is no group."""
+    """How many of the other's rows in its group each own vector links to. -1 is no group."""
     counts, copies = np.zeros(len(own), np.int64), other.rows["copies"].to_numpy()
     members = np.argsort(own_groups)[np.count_nonzero(own_groups < 0) :]
     partners = np.argsort(their_groups)

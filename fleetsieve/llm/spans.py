@@ -27,7 +27,8 @@ SPANS = "doc_id bigint, row_key bigint, span bigint"
 
 
 def span_rows(owners: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return owners.select(OWNER).append_column("span", pa.array(starts.astype(np.int64) << 32 | ends))
+    spans = starts.astype(np.int64) << 32 | ends
+    return owners.select(OWNER).append_column("span", pa.array(spans))
 
 
 def with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsieve.llm.arrays import enumerate_ranges, flat_bytes, owners_of, starts_run, text_slices
-from fleetsieve.llm.frames import document_id, document_text, packed, row_key, unpacked
+from fleetsieve.llm.frames import packed, unpacked
 from fleetsieve.llm.minimisers import word_runs
 from fleetsieve.llm.spans import Ranges, with_spans
-from fleetsieve.llm.super_kmers import RepeatFinder
+from fleetsieve.llm.super_kmers import RepeatFinder, whole_texts
 from fleetsieve.llm.words import Words
 from fleetsieve.session import ship_with_tasks
 
@@ -36,13 +36,8 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = documents.select(
-        document_id(),
-        row_key(),
-        F.lit(0).alias("origin"),
-        document_text().cast("binary").alias("text"),
-    ).where("doc_id IS NOT NULL")
-    spans = RepeatFinder(window, word_runs, _later_windows, bucket_bytes).repeated_spans(texts)
+    finder = RepeatFinder(window, word_runs, _later_windows, bucket_bytes)
+    spans = finder.repeated_spans(whole_texts(documents))
 
     text = F.col("row.text").cast("string")
     cut = F.arrow_udf(_cut_words, "text binary, n_words bigint, n_removed bigint")

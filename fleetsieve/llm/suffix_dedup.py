@@ -19,18 +19,25 @@ from pyspark.sql import functions as F
 from fleetsieve.llm.arrays import (
     enumerate_ranges,
     flat_bytes,
+    list_array,
     owners_of,
     starts_run,
     take_ranges,
     text_chunks,
     text_slices,
 )
-from fleetsieve.llm.frames import document_id, document_text, materialise, packed, row_key, unpacked
+from fleetsieve.llm.frames import materialise, packed, unpacked
 from fleetsieve.llm.minimisers import byte_runs
 from fleetsieve.llm.parcels import PARCELS, bucket_count, reduce_buckets, to_parcels
 from fleetsieve.llm.spans import OWNER, SPANS, Ranges, with_spans
 from fleetsieve.llm.suffix_array import longest_previous_factors
-from fleetsieve.llm.super_kmers import RepeatFinder, run_records, run_spans, scattered_keys
+from fleetsieve.llm.super_kmers import (
+    RepeatFinder,
+    run_records,
+    run_spans,
+    scattered_keys,
+    whole_texts,
+)
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -69,12 +76,7 @@ def remove_repeated_bytes(
     """
     if min_length < 8:
         raise ValueError("matches must be at least eight bytes long")
-    texts = documents.select(
-        document_id(),
-        row_key(),
-        F.lit(0).alias("origin"),
-        document_text().cast("binary").alias("text"),
-    ).where("doc_id IS NOT NULL")
+    texts = whole_texts(documents)
     shared = _spans_of_shared_minimisers(texts, min_length, _SHARDS_PER_BUCKET * shard_bytes)
     stretches = with_spans(texts, shared, "inner").mapInArrow(_stretches, _STRETCHES)
     finder = RepeatFinder(min_length, byte_runs, _later_suffixes, shard_bytes)
@@ -86,7 +88,8 @@ def remove_repeated_bytes(
         "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary",
     )
     text = F.col("row.text").cast("string").cast("binary")
-    rows = with_spans(packed(documents), spans, "left").select("row", cut(text, "spans").alias("cut"))
+    rows = with_spans(packed(documents), spans, "left")
+    rows = rows.select("row", cut(text, "spans").alias("cut"))
     return unpacked(rows, **{name: F.col("cut")[name] for name in cut.returnType.names})
 
 
@@ -137,7 +140,8 @@ def _mark_shared(runs: pa.RecordBatch, keys: np.ndarray) -> tuple[pa.RecordBatch
     is_delegate, is_shared = np.empty((2, len(keys)), bool)
     is_delegate[order], is_shared[order] = is_first, ~(is_first & np.roll(is_first, -1))
     is_shared |= runs["is_shared"].to_numpy(zero_copy_only=False)
-    return runs.drop_columns("is_shared").append_column("is_shared", pa.array(is_shared)), is_delegate
+    marked = runs.drop_columns("is_shared").append_column("is_shared", pa.array(is_shared))
+    return marked, is_delegate
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,9 +164,8 @@ def _cut_bytes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
             removed = Ranges.covered_by(spans[part], offsets)
             origins = offsets[owners_of(removed.offsets)]
             edges = [removed.starts - origins, removed.ends - origins]
-            listed = pa.ListArray.from_arrays(
-                removed.offsets.astype(np.int32), pa.StructArray.from_arrays(edges, ["start", "end"])
-            )
+            structs = pa.StructArray.from_arrays(edges, ["start", "end"])
+            listed = list_array(structs, removed.offsets)
             yield pa.StructArray.from_arrays(
                 [np.diff(offsets), removed.sizes(), listed, removed.cut_from(data, offsets)],
                 ["n_bytes", "n_removed", "removed_spans", "kept_bytes"],

@@ -28,6 +28,7 @@ from fleetsieve.llm.arrays import (
     starts_run,
     text_chunks,
 )
+from fleetsieve.llm.frames import document_id, document_text, row_key
 from fleetsieve.llm.minimisers import Runs
 from fleetsieve.llm.parcels import PARCELS, bucket_count, reduce_buckets, to_parcels
 from fleetsieve.llm.spans import OWNER, SPANS, span_rows
@@ -149,6 +150,13 @@ class RepeatFinder:
         return run_spans(pieces.filter(~_has_text(pieces)), self.window)
 
 
+def whole_texts(documents: DataFrame) -> DataFrame:
+    """The documents that have an id, as `RepeatFinder.repeated_spans` takes them."""
+    text = document_text().cast("binary").alias("text")
+    texts = documents.select(document_id(), row_key(), F.lit(0).alias("origin"), text)
+    return texts.where("doc_id IS NOT NULL")
+
+
 def run_records(chunk: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
     """Where in which document each run stands, and its tag."""
     owners = chunk.select(OWNER).take(runs.rows)

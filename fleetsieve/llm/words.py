@@ -6,7 +6,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from fleetsieve.llm.arrays import GOLDEN, binary_array, eight_bytes, flat_bytes, offsets_of, scramble
+from fleetsieve.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    eight_bytes,
+    flat_bytes,
+    offsets_of,
+    scramble,
+)
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -31,7 +31,8 @@ def without(units, places):
 def simhash(text, shingle_words=3):
     words = [word.encode().lower() for word in words_in(text)]
     starts = range(max(len(words) - shingle_words + 1, min(len(words), 1)))
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + shingle_words]), 42) for at in starts]
+    shingles = [b" ".join(words[at : at + shingle_words]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
 

@@ -67,7 +67,8 @@ def overlapping_rows():
     passage, original = prose("passage", 70), prose("original", 300)
     texts = [prose(seed, 20 + 7 * seed) for seed in range(12)]
     texts += [f"{prose(seed, seed % 9)} {passage}\n{prose(-seed, 60)}" for seed in range(20, 50)]
-    texts += [original, original, original.replace(" ", "\t "), original.replace(" of ", " off ", 2)]
+    texts += [original, original, original.replace(" ", "\t ")]
+    texts += [original.replace(" of ", " off ", 2)]
     texts += [original[:900], original[400:], f"{prose('twice', 80)} {prose('twice', 80)}"]
     texts += ODD_TEXTS * 2
     ids = random.Random(0).sample(range(-20, 400), len(texts))

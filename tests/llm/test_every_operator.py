@@ -23,7 +23,9 @@ LONG_WORDS = 200_000
 ENDING = f"{prose('ending', 60)} Released under the MIT License."
 COLUMNS = {
     queries.license_scan: "doc_id:bigint,license:string,license_category:string",
-    queries.source_mixture: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
+    queries.source_mixture: (
+        "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint"
+    ),
     queries.substring_dedup: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
     queries.suffix_array_dedup: (
         "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string"
@@ -89,8 +91,9 @@ def test_a_very_long_text_among_clashing_columns(spark, operator, of_the_long_te
     docs = documents(spark, [(1, ENDING), (2, f"{prose(0, LONG_WORDS)} {ENDING}")])
     result = operator(with_clashing_columns(docs))
     assert len({name.lower() for name in result.columns}) == len(result.columns)
-    untouched = "`a.b`['own'] = 'a.b' AND `row`['own'] = 'row'" if "row" in result.columns else "true"
-    assert result.where(f"doc_id = 2 AND {of_the_long_text} AND {untouched}").count() == 1
+    if "text" in result.columns:
+        result = result.where("`a.b`['own'] = 'a.b' AND `row`['own'] = 'row'")
+    assert result.where(f"doc_id = 2 AND {of_the_long_text}").count() == 1
 
 
 @pytest.mark.parametrize("operator", [scan_licenses, apply_quality_rules])

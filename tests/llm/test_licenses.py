@@ -17,9 +17,9 @@ BSD = """/* Copyright (c) 2011, Example Org. All rights reserved.
  *    copyright notice in the documentation.
 """
 ADVERTISING = " * 3. All advertising materials mentioning features or use of it must say so.\n"
-ENDORSE = """ * Neither the name of Example Org nor those of its contributors may be used to endorse or
- * promote products derived from this software without specific prior written permission. */"""
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy.\n#\n"
+ENDORSE = """ * Neither the name of Example Org nor those of its contributors may be used to
+ * endorse or promote products derived from this software without written permission. */"""
+MIT_GRANT = "# Permission is hereby granted, free of charge, to any\n# person obtaining it.\n#\n"
 MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in it.\n"
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GPL_HEADER = """; This program is free software: you can redistribute it and/or modify it under the
@@ -71,7 +71,8 @@ def test_the_strictest_stated_licence_is_named(scanned, text):
 
 
 def test_all_licences_sentences_and_the_category_are_reported(scanned):
-    assert scanned["SPDX-License-Identifier: MIT OR Apache-2.0"]["licenses"] == ["MIT", "Apache-2.0"]
+    dual = scanned["SPDX-License-Identifier: MIT OR Apache-2.0"]
+    assert dual["licenses"] == ["MIT", "Apache-2.0"]
     assert scanned[BSD]["licenses"] == ["BSD-2-Clause"]
     assert scanned[GPL_HEADER]["license_sentences"] == ["GPL:2", "OR_LATER"]
     texts = GPL_HEADER, "Licensed under CC BY-NC 4.0.", MIT_NOTICE + MIT_GRANT, None
@@ -81,13 +82,15 @@ def test_all_licences_sentences_and_the_category_are_reported(scanned):
 
 def test_wordings_and_rules_of_ones_own(spark):
     docs = documents(spark, [(None, "For INTERNAL use only!")] * 2)
-    wordings, rules = [Wording("IN", "internal use only")], [Rule("In house", "proprietary", "<IN>")]
+    wordings = [Wording("IN", "internal use only")]
+    rules = [Rule("In house", "proprietary", "<IN>")]
     found = scan_licenses(docs, wordings, rules, ["internal"])
     assert [row.license for row in found.collect()] == ["In house"] * 2
 
 
-def test_the_query_finds_every_statement_and_leaves_other_documents_alone(spark, corpus, corpus_rows):
-    found = {r["doc_id"]: set(r["licenses"]) for r in dicts(queries.license_scan(spark, corpus.path))}
+def test_the_query_finds_every_statement_and_no_others(spark, corpus, corpus_rows):
+    result = queries.license_scan(spark, corpus.path)
+    found = {row["doc_id"]: set(row["licenses"]) for row in dicts(result)}
     assert len(found) == len(corpus_rows) and any(found.values())
     for doc_id, text in corpus_rows:
         assert found[doc_id] >= {name for line, name in SHORT_STATEMENTS.items() if line in text}

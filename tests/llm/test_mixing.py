@@ -34,14 +34,16 @@ def test_capping_one_source_can_push_another_over_its_cap(spark):
         None: (320, 320),
         "blank": (0, 0),
     }
-    copies = {source: {row["copies"] for row in own} for source, own in grouped(found, "source").items()}
+    by_source = grouped(found, "source")
+    copies = {source: {row["copies"] for row in own} for source, own in by_source.items()}
     assert copies == {"tiny": {3}, "small": {3}, "large": {0, 1}, None: {1, 2}, "blank": {0}}
 
 
 def test_a_budget_beyond_all_caps_is_not_filled_from_unweighted_sources(spark):
     docs = documents(spark, sourced_rows({"a": 4, "zero": 4, "unlisted": 4}))
     mixture = plan_mixture(docs, {"a": 0.1, "zero": 0}, budget_share=9, max_epochs=1.5)
-    assert totals(dicts(mixture.allotments())) == {"a": (60, 60), "zero": (0, 0), "unlisted": (0, 0)}
+    expected = {"a": (60, 60), "zero": (0, 0), "unlisted": (0, 0)}
+    assert totals(dicts(mixture.allotments())) == expected
 
 
 def test_the_mix_follows_the_seed_and_not_the_partitioning(spark):

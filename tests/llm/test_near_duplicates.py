@@ -59,7 +59,8 @@ def test_the_trie_join_finds_each_close_pair_once(max_distance):
 def test_dividing_large_cells_loses_no_link(spark):
     prints = wandering_fingerprints(900).view(np.int64).tolist()
     nodes = spark.createDataFrame(pa.table({"node": prints}))
-    links = [tuple(map(prints.index, row)) for row in hamming_links(nodes, 2, cell_rows=12).collect()]
+    found = hamming_links(nodes, 2, cell_rows=12).collect()
+    links = [tuple(map(prints.index, row)) for row in found]
     expected = brute_force.least_reachable(prints, brute_force.close_pairs(prints, 2))
     assert brute_force.least_reachable(prints, links) == expected
 
@@ -150,4 +151,5 @@ def test_a_graph_survives_being_stored_as_lists():
 def test_embedding_query_equals_brute_force(spark, corpus):
     rows = corpus.rows("embeddings")
     expected = expected_links([r["vec_id"] for r in rows], np.array([r["embedding"] for r in rows]))
-    assert_rows(queries.embedding_near_duplicates(spark, corpus.path).drop("audited_links"), expected)
+    result = queries.embedding_near_duplicates(spark, corpus.path)
+    assert_rows(result.drop("audited_links"), expected)

@@ -116,7 +116,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     labels = [(n, int(n % 4 > 0)) for n in range(120)]
     rows += [*enumerate(ODD_TEXTS, 200), rows[5], (None, prose(0, 70))]
     labels += [(1, None), (None, 1), (999, 0), labels[2], (3, 0)]
-    flipped = [(n, 1 - quality if quality is not None and is_held_out(n) else quality) for n, quality in labels]
+    flipped = [(n, int(not quality) if is_held_out(n) else quality) for n, quality in labels]
     honest, misled = (
         queries.quality_scores(spark, write_corpus(tmp_path_factory.mktemp("corpus"), rows, marks))
         for marks in (labels, flipped)

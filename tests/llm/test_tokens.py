@@ -141,9 +141,9 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path, byte_library, end_
     assert sorted(repr((row["doc_id"], row["token_ids"])) for row in found) == sorted(
         repr((doc_id, [*library_ids(byte_library, text), end_id])) for doc_id, text in rows
     )
-    stream = []
+    stream, decompressor = [], zstandard.ZstdDecompressor()
     for file in sorted(tmp_path.glob("*/tokens/*.zst")):
-        plain = zstandard.ZstdDecompressor().stream_reader(file.read_bytes(), read_across_frames=True)
+        plain = decompressor.stream_reader(file.read_bytes(), read_across_frames=True)
         stream += np.frombuffer(plain.read(), file.suffixes[0][1:]).tolist()
     assert stream == [token for row in found for token in row["token_ids"]]
     assert all(stream[r["start"] :][: r["n_tokens"]] == r["token_ids"] for r in found)
