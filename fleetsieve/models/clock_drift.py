@@ -24,7 +24,7 @@ def fit_clocks(envelopes: DataFrame, bucket_ms: int = 5 * MINUTE_MS) -> DataFram
         .agg(F.count("*").alias("points"), F.expr("sort_array(collect_list(struct(x, y))) AS line"))
         .where(F.col("points") >= MIN_POINTS)
     )
-    slope = F.pandas_udf(median_slopes, "double")("line.x", "line.y")
+    slope = F.arrow_udf(median_slopes, "double")("line.x", "line.y")
     return series.select(
         "vehicle_id",
         "points",

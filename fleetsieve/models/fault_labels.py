@@ -19,8 +19,6 @@ from fleetsieve.workspace import stage
 
 FEATURES = ("is_dead", "is_repeat", "restamped", "backdated", "transit", "held", "queued")
 TEST_ONE_IN = 5
-# Bounds the size of the tree's statistics. Rarer labels are never predicted.
-MAX_CLASSES = 64
 
 
 def label_messages(deliveries: DataFrame, producer_log: DataFrame, model_path: str) -> DataFrame:
@@ -90,18 +88,24 @@ def message_features(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def train(examples: DataFrame, max_labels: int = 1_000) -> PipelineModel:
     """Fit a decision tree from the `FEATURES` to `known_fault`.
 
     Equal examples are merged into weighted rows first. The tree's passes then cost little however
     large the log is, and it samples nothing, so training is repeatable.
+
+    Args:
+        max_labels: Every label is learned. A log with more than this many is refused, since the
+            tree's statistics grow with their number.
     """
     spark = examples.sparkSession
     cells = examples.groupBy(*FEATURES, "known_fault").agg(F.count("*").alias("weight"))
     cells = stage(cells, "example-cells")
     commonest = cells.groupBy("known_fault").agg(F.sum("weight").alias("weight"))
-    commonest = commonest.orderBy(F.desc("weight"), "known_fault").take(MAX_CLASSES)
+    commonest = commonest.orderBy(F.desc("weight"), "known_fault").take(max_labels + 1)
     labels = [row.known_fault for row in commonest]
+    if len(labels) > max_labels:
+        raise ValueError(f"the log names more than {max_labels} different faults")
     if not labels:
         labels = [NO_FAULT]
         default = {**dict.fromkeys(FEATURES, 0), "known_fault": NO_FAULT, "weight": 1}
@@ -109,7 +113,8 @@ def train(examples: DataFrame) -> PipelineModel:
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     label = F.array_position(F.lit(labels), F.col("known_fault")) - 1
-    indexed = assembler.transform(cells).withColumn("label", label).where("label >= 0")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+    indexed = assembler.transform(cells).select("*", label.alias("label", metadata=classes))
     tree = DecisionTreeClassifier(
         weightCol="weight", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.0005, seed=0
     ).fit(indexed)

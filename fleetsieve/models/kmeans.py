@@ -1,85 +1,97 @@
 """Repeatable k-means for points in the unit cube.
 
 One random start can end far from the best clustering, and depends on how rows are partitioned.
-Here Spark reduces the points to a grid of bounded size, many starts compete on that grid, and
-the winner is refined over all points by Spark aggregations.
+Here many starts compete on a weighted summary of the points, and the winner is refined over all
+points by Spark aggregations until it has settled. The summary is a lightweight coreset; see Bachem
+et al., "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GRID_CELLS = 5_000
+SUMMARY_POINTS = 5_000
+MAX_PASSES = 1_000
 
-_GRID_STEPS = (2**20, 2**12, 2**9, 2**7, 2**6, 2**5)
 _STARTS = 40
-_MAX_PASSES = 20
 _SETTLED = 1e-4
 
 
 def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> np.ndarray:
-    """At most `k` centres in ascending order, one per row of the result."""
-    cells = _grid(points, columns)
-    if not len(cells):
+    """At most `k` centres in ascending order, one per row. Raises if they do not settle."""
+    if points.isEmpty():
         return np.zeros((0, len(columns)))
+    summary, weights = _summarise(points, columns, seed)
     random = np.random.default_rng(seed)
-    trials = (_cluster_grid(cells[:, :-1], cells[:, -1], k, random) for _ in range(_STARTS))
-    centres = np.unique(min(trials, key=lambda trial: trial[0])[1], axis=0)
+    trials = (_cluster_summary(summary, weights, k, random) for _ in range(_STARTS))
 
-    for _ in range(_MAX_PASSES):
+    def means_of_all(centres: np.ndarray) -> list[tuple]:
         means = points.groupBy(nearest_centre(centres, columns)).agg(*map(_mean, columns))
-        previous, centres = centres, np.unique([row[1:] for row in means.collect()], axis=0)
-        if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
-            break
-    return centres
+        return [row[1:] for row in means.collect()]
+
+    return _settle(min(trials, key=lambda trial: trial[0])[1], means_of_all)
 
 
 def nearest_centre(centres: np.ndarray, columns: Sequence[str]) -> Column:
     """The number of the centre closest to a row; of equally close ones, the first."""
-    choices = []
-    for number, centre in enumerate(centres.tolist()):
-        distance = " + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(columns, centre))
-        choices.append(f"struct({distance} AS distance, {number} AS number)")
+    choices = [
+        f"struct({_distance_sql(centre, columns)} AS distance, {number} AS number)"
+        for number, centre in enumerate(centres.tolist())
+    ]
     return F.expr(f"array_min(array({', '.join(choices)})).number" if choices else "0")
 
 
-def _grid(points: DataFrame, columns: Sequence[str]) -> np.ndarray:
-    """The mean and size of each occupied cell, on the finest grid that has few enough of them."""
+def _settle(centres: np.ndarray, means: Callable[[np.ndarray], Sequence]) -> np.ndarray:
+    for _ in range(MAX_PASSES):
+        previous, centres = centres, np.unique(means(centres), axis=0)
+        if centres.shape == previous.shape and np.abs(centres - previous).max() < _SETTLED:
+            return centres
+    raise RuntimeError(f"the centres still move after {MAX_PASSES} passes")
+
+
+def _summarise(
+    points: DataFrame, columns: Sequence[str], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points, drawn by a priority that favours frequent and remote ones, and weights."""
+    distance = _distance_sql(points.agg(*map(_mean, columns)).first(), columns)
+    variance = points.agg(_mean(distance)).first()[0]
+    importance = F.col("count") * (1 + F.expr(distance) / (variance or 1))
+    luck = (F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(2**53)) + 1) / 2**53
+    distinct = points.groupBy(*columns).count()
+    ranked = distinct.select("*", importance, (importance / luck).alias("priority"))
+    drawn = np.array(ranked.orderBy(F.desc("priority"), *columns).take(SUMMARY_POINTS + 1))
+    # The best priority that was left out tells how many points each drawn one stands for.
+    cutoff, drawn = drawn[SUMMARY_POINTS:, -1].sum(), drawn[:SUMMARY_POINTS]
+    return drawn[:, :-3], drawn[:, -3] * np.maximum(1, cutoff / drawn[:, -2])
 
-    def cell(steps: int) -> Column:
-        return F.expr(f"xxhash64({', '.join(f'floor({name} * {steps})' for name in columns)})")
 
-    sizes = points.agg(*[F.approx_count_distinct(cell(steps)) for steps in _GRID_STEPS]).first()
-    always_small = int(MAX_GRID_CELLS ** (1 / len(columns))) - 1
-    steps = next((s for s, size in zip(_GRID_STEPS, sizes) if size <= MAX_GRID_CELLS), always_small)
-    cells = points.groupBy(cell(steps)).agg(*map(_mean, columns), F.count("*"))
-    return np.array(sorted(row[1:] for row in cells.collect()))
+def _distance_sql(centre: Sequence[float], columns: Sequence[str]) -> str:
+    return " + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(columns, centre))
 
 
-def _mean(name: str) -> Column:
+def _mean(value: str) -> Column:
     """A mean summed in decimals, so that it does not depend on the order of the rows."""
-    return F.expr(f"double(avg(cast({name} AS decimal(16, 15))))")
+    return F.expr(f"double(avg(cast({value} AS decimal(20, 15))))")
 
 
-def _cluster_grid(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+def _cluster_summary(
+    summary: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """The cost and the centres that one weighted k-means++ start leads to."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+        return ((summary[:, None] - centres) ** 2).sum(axis=2)
 
-    centres, odds = cells[:0], weights
-    while len(centres) < k and odds.sum() > 0:
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-
-    for _ in range(_MAX_PASSES):
+    def means(centres: np.ndarray) -> np.ndarray:
         nearest = distances(centres).argmin(axis=1)
         members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
+        return members @ summary / members.sum(axis=1, keepdims=True)
+
+    centres, odds = summary[:0], weights
+    while len(centres) < k and odds.sum() > 0:
+        centres = np.vstack([centres, random.choice(summary, p=odds / odds.sum())])
+        odds = weights * distances(centres).min(axis=1)
+    centres = _settle(centres, means)
     return float(weights @ distances(centres).min(axis=1)), centres

@@ -1,60 +1,84 @@
-"""The Theil-Sen slope: the lower median of the slopes between all pairs of points."""
+"""The Theil-Sen slope: the lower median of the slopes between all pairs of points.
 
-from bisect import bisect_left
-from collections.abc import Sequence
-from fractions import Fraction
+A pair is no steeper than a line if its later point lies no higher above that line. So sorting the
+points by that height counts such pairs without forming them. The median is found one binary digit
+after another, as in long division, in exact integers and for many series at once.
+"""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many points, selecting among the slopes themselves is quickest.
-MAX_DIRECT_POINTS = 1_024
 
+def median_slopes(xs: pa.Array, ys: pa.Array) -> pa.Array:
+    """For each pair of lists, of two or more integer points with strictly rising x."""
+    sizes = xs.value_lengths().to_numpy().astype(np.int64)
+    ranks = (sizes * (sizes - 1) // 2 - 1) // 2
+    return pa.array(select_slopes(xs.flatten().to_numpy(), ys.flatten().to_numpy(), sizes, ranks))
 
-def median_slopes(xs: pd.Series, ys: pd.Series) -> pd.Series:
-    """`median_slope` for each pair of arrays."""
-    return pd.Series(map(median_slope, xs, ys), dtype="float64")
 
+def select_slopes(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For consecutive series of the given sizes, the slope of a rank that is counted from 0."""
+    starts = np.cumsum(sizes) - sizes
+    series, first = np.repeat(np.arange(len(sizes)), sizes), np.repeat(starts, sizes)
+    runs = (x - x[first]) // np.gcd.reduce(x - x[first])
+    rises = (y - np.minimum.reduceat(y, starts)[series]).view(np.uint64)
+    reach = runs[starts + sizes - 1][series] + 2
+    if 8 * reach.sum(dtype=float) >= 2**63:
+        raise OverflowError("the series span too many steps of x")
 
-def median_slope(x: np.ndarray, y: np.ndarray) -> float:
-    """For two or more integer points with strictly rising `x`."""
-    rank = (len(x) * (len(x) - 1) // 2 - 1) // 2
-    if len(x) > MAX_DIRECT_POINTS:
-        return float(select_slope(x.tolist(), y.tolist(), rank))
-    runs, rises = x - x[:, None], y - y[:, None]
-    slopes = rises[runs > 0] / runs[runs > 0]
-    return float(np.partition(slopes, rank)[rank])
+    # Heights are above a line that stays flatter than the answer, in units of the current digit.
+    heights = _close_gaps(runs, series, reach)
+    for digit in range(int(rises.max()).bit_length(), -2 * int(reach.max()).bit_length(), -1):
+        rest = rises & np.uint64(2 ** max(digit, 0) - 1)
+        order = _lowest_first(heights - runs, rest)
+        is_too_flat = np.add.reduceat(_inversions(order - first, first), starts) <= ranks
+        heights = 2 * _close_gaps(heights - runs * is_too_flat[series], series, reach)
+        if digit > 0:
+            heights += (rest >> (digit - 1)).view(np.int64)
 
+    # Only one slope is left within two units. Some neighbours in height have it.
+    order = _lowest_first(heights, rest)
+    low, high = order[:-1], order[1:]
+    swap = heights[high] - heights[low] <= 2 * (runs[high] - runs[low])
+    swap &= (low < high) & (series[low] == series[high])
+    low, high, slopes = low[swap], high[swap], np.empty(len(sizes))
+    signs = np.where(rises[high] >= rises[low], 1.0, -1.0)
+    climbs = np.maximum(rises[high], rises[low]) - np.minimum(rises[high], rises[low])
+    slopes[series[low]] = signs * climbs / (x[high] - x[low])
+    return slopes
 
-def select_slope(x: Sequence[int], y: Sequence[int], rank: int) -> Fraction:
-    """The slope of a given rank, counted from 0, found exactly without forming the pairs.
 
-    Bisection narrows it to an interval so short that only one fraction whose denominator is a
-    possible run lies that close.
+def _lowest_first(heights: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Of points at one height, the later comes first."""
+    return len(heights) - 1 - np.lexsort((rest[::-1], heights[::-1]))
+
+
+def _close_gaps(heights: np.ndarray, series: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Shrink the gaps that no later digit can bridge, and put each series above the one before."""
+    order = np.lexsort((heights, series))
+    gaps = np.minimum(np.diff(heights[order]), reach[1:])
+    gaps = np.where(np.diff(series) > 0, reach[1:], gaps)
+    closed = np.zeros_like(heights)
+    closed[order[1:]] = np.cumsum(gaps)
+    return closed
+
+
+def _inversions(places: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Counts that add up, over each series, to the pairs of its `places` that are out of order.
+
+    A radix sort from the highest bit down, in which each clear bit passes the set bits before it.
     """
-    longest_run = x[-1] - x[0]
-    scale = 4 * longest_run**2
-    high = (max(y) - min(y)) * scale
-    low = -high - 1
-    while high - low > 1:
-        middle = (low + high) // 2
-        if _slopes_at_most(x, y, middle, scale) > rank:
-            high = middle
-        else:
-            low = middle
-    return Fraction(high, scale).limit_denominator(longest_run)
-
-
-def _slopes_at_most(x: Sequence[int], y: Sequence[int], rise: int, run: int) -> int:
-    """A pair is no steeper than a line if its later point lies no higher above that line."""
-    count, heights = 0, []
-    for point_x, point_y in zip(x, y):
-        height = point_y * run - point_x * rise
-        position = bisect_left(heights, height)
-        count += len(heights) - position
-        heights.insert(position, height)
-    return count
+    counts, slots = np.zeros_like(places), np.arange(len(places))
+    for bit in reversed(range(int(places.max()).bit_length())):
+        is_set = places >> bit & 1
+        group = first + (places >> bit + 1 << bit + 1)
+        set_before = np.cumsum(is_set) - is_set
+        set_before -= set_before[group]
+        counts += set_before * (1 - is_set)
+        moves = np.where(is_set, group + (1 << bit) + set_before, slots - set_before)
+        places[moves] = places.copy()
+    return counts

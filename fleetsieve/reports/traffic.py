@@ -134,8 +134,6 @@ def sample_by_status(classified: DataFrame, size: int = 100, seed: int = 0) -> D
     return (
         rows.withColumn("population", population)
         .withColumn("ticket", uniform_draw("envelope_id", "sample", seed))
-        # The lowest tickets win. That a winner lies above this bound has odds below 1 in 10 ** 40.
-        .where(F.col("ticket") * F.col("population") < 4 * size + 100)
         .withColumn("place", F.row_number().over(lottery))
         .where(F.col("place") <= size)
         .withColumn("weight", F.col("population") / F.least("population", F.lit(size)))

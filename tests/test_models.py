@@ -7,13 +7,14 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
 
-from fleetsieve.models import median_slope
-from fleetsieve.models.fault_labels import message_features
+from fleetsieve.models import kmeans, median_slope
+from fleetsieve.models.fault_labels import FEATURES, message_features, train
 from fleetsieve.models.kmeans import fit_centres, nearest_centre
 from fleetsieve.models.link_clusters import SHARES
 from fleetsieve.plans import faults, fleet
@@ -93,7 +94,7 @@ def test_kmeans_finds_the_best_clustering_of_a_few_points(spark, size):
     assert spread_of(points, labels) == pytest.approx(best)
 
 
-def test_kmeans_recovers_planted_clusters_from_a_coarse_grid(spark):
+def test_kmeans_recovers_planted_clusters_from_a_summary(spark):
     planted = np.array([[0.1, 0.1, 0.1], [0.2, 0.8, 0.1], [0.3, 0.1, 0.8], [0.8, 0.1, 0.1]])
     rng = np.random.default_rng(0)
     points = rng.choice(planted, 20_000, p=[0.9, 0.05, 0.03, 0.02])
@@ -104,6 +105,24 @@ def test_kmeans_recovers_planted_clusters_from_a_coarse_grid(spark):
     assert np.array_equal(centres, fit_centres(rows.repartition(3), SHARES, 4))
 
 
+def test_kmeans_raises_if_it_has_not_settled(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    rows = spark.createDataFrame(np.random.default_rng(0).random((50, 3)).tolist(), list(SHARES))
+    with pytest.raises(RuntimeError, match="still move"):
+        fit_centres(rows, SHARES, 4)
+
+
+def test_every_fault_label_is_learned_or_the_log_is_refused(spark):
+    # The rarest of 120 labels is the only one that any feature sets apart.
+    examples = spark.range(239).selectExpr(
+        "string(id div 2) AS known_fault", *(f"int(id = 238) AS {name}" for name in FEATURES)
+    )
+    rarest = train(examples).transform(examples.where("known_fault = '119'"))
+    assert rarest.first().predicted_fault == "119"
+    with pytest.raises(ValueError, match="more than 64"):
+        train(examples, max_labels=64)
+
+
 def expected_voltages(tables):
     names = ("soc_percent", "temperature_c", "voltage")
     readings = []
@@ -144,22 +163,36 @@ def test_voltage_model_with_collinear_predictors(spark, tmp_path, size):
 
 @settings(deadline=None, derandomize=True, database=None)
 @given(
-    st.dictionaries(st.integers(0, 10**6), st.integers(-(10**12), 10**12), min_size=2), st.data()
+    st.lists(
+        st.dictionaries(
+            st.integers(0, 9) | st.integers(0, 10**6),
+            st.integers(0, 3) | st.integers(2**62, 2**62 + 3) | st.integers(-(2**63), 2**63 - 1),
+            min_size=2,
+        ),
+        min_size=1,
+    ),
+    st.data(),
 )
-def test_slope_selection_equals_sorting_all_pairs(line, data):
-    points = sorted(line.items())
-    pairs = itertools.combinations(points, 2)
-    slopes = sorted(Fraction(b[1] - a[1], b[0] - a[0]) for a, b in pairs)
-    rank = data.draw(st.integers(0, len(slopes) - 1))
-    assert median_slope.select_slope(*zip(*points), rank) == slopes[rank]
-
-
-def test_long_series_give_the_same_median_slope_either_way(monkeypatch):
+def test_slope_selection_equals_sorting_all_pairs(lines, data):
+    points, ranks, expected = [], [], []
+    for line in lines:
+        points += sorted(line.items())
+        pairs = itertools.combinations(sorted(line.items()), 2)
+        slopes = sorted(Fraction(b[1] - a[1], b[0] - a[0]) for a, b in pairs)
+        ranks.append(data.draw(st.integers(0, len(slopes) - 1)))
+        expected.append(float(slopes[ranks[-1]]))
+    sizes = np.array([len(line) for line in lines])
+    found = median_slope.select_slopes(*np.array(points).T, sizes, np.array(ranks))
+    assert found == pytest.approx(expected, rel=1e-15, abs=0)
+
+
+def test_a_long_series_has_the_median_of_all_its_slopes():
     x = np.arange(1500) * 300_000
     y = np.arange(1500) * 7 + np.random.default_rng(0).integers(-500, 500, 1500)
-    without_pairs = median_slope.median_slope(x, y)
-    monkeypatch.setattr(median_slope, "MAX_DIRECT_POINTS", len(x))
-    assert without_pairs == median_slope.median_slope(x, y)
+    earlier, later = np.triu_indices(len(x), 1)
+    slopes = np.sort((y[later] - y[earlier]) / (x[later] - x[earlier]))
+    found = median_slope.median_slopes(pa.array([x]), pa.array([y]))
+    assert found.to_pylist() == [slopes[(len(slopes) - 1) // 2]]
 
 
 def test_every_valid_sensor_event_gets_a_score(spark, tables):
