@@ -54,13 +54,15 @@ def _stream(arguments: argparse.Namespace) -> None:
         arguments.output,
         arguments.checkpoint,
         policy=_policy(arguments),
+        by_partition=arguments.by_partition,
         wall_clock=arguments.wall_clock,
         database=arguments.database,
+        database_only=arguments.database_only,
         dead_letter_topic=arguments.dead_letter_topic,
         source_options=dict(arguments.source_option),
     )
     if arguments.existing:
-        job.outputs.events.import_rows(read_as(job.spark, arguments.existing, "stored_events"))
+        job.import_rows(read_as(job.spark, arguments.existing, "stored_events"))
     if arguments.once:
         job.catch_up()
     else:
@@ -168,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--source-option", type=_option, action="append", default=[], metavar="KEY=VALUE"
         )
+    stream.add_argument("--by-partition", action="store_true", help="wait for lagging partitions")
+    stream.add_argument("--database-only", action="store_true", help="keep no Parquet target")
     stream.add_argument("--wall-clock", action="store_true", help="follow the machine's clock")
     stream.add_argument("--dead-letter-topic", type=_topic, metavar="kafka://host:port/topic")
 

@@ -1,9 +1,15 @@
 """Folder operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# Folders that this run made and will supersede later, by path, with when they last changed.
+_remembered: dict[str, tuple["OwnFolder", int]] = {}
+
 
 class Folder:
     """A path, resolved through the session's Hadoop configuration."""
@@ -43,9 +49,41 @@ class Folder:
         prefix = f"{self._fs.makeQualified(self._path).toString()}/"
         return f",{listing[1:-1]}".split(f",{prefix}")[1:]
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def claim(self, kind: str, owner: str) -> bool:
+        """Mark the folder for one owner of a kind. False if it bears the mark of another."""
+        prefix = f"_{kind}_"
+        if any(name.startswith(prefix) and name != prefix + owner for name in self.names()):
+            return False
+        (self / (prefix + owner)).create()
+        return True
+
+    def rename(self, target: "Folder") -> None:
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def remove_if_remembered(self) -> None:
+        """Remove the folder only if this very run made it; see `OwnFolder.remember`."""
+        own, changed = _remembered.pop(self.path, (None, None))
+        if own and own.exists() and own._last_changed() == changed:
+            own.remove()
+
+    @contextmanager
+    def draft(self) -> Iterator["OwnFolder"]:
+        """A hidden subfolder to fill and then move into place. It is removed on a failure."""
+        folder = self.create_own(f"_drafts/{uuid.uuid4().hex}")
+        try:
+            yield folder
+        except Exception:
+            folder.remove()
+            raise
+
     def create_own(self, name: str) -> "OwnFolder":
         """Make a new subfolder, which this run may later move or remove."""
         folder = OwnFolder(self._spark, f"{self.path}/{name}")
@@ -54,18 +92,24 @@ class Folder:
         folder.create()
         return folder
 
+    def _last_changed(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def _java(self, class_name: str) -> Any:
         return getattr(self._spark._jvm, class_name)
 
 
 class OwnFolder(Folder):
-    """A folder that this run made, with all inside it: all that the library moves or removes."""
+    """A folder that this run made, with all inside it: all that the library ever removes."""
 
     def move_to(self, target: Folder) -> "OwnFolder":
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        self.rename(target)
         return OwnFolder(self._spark, target.path)
 
+    def remember(self) -> None:
+        """Let a job that is started anew within this run remove the folder."""
+        _remembered[self.path] = self, self._last_changed()
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

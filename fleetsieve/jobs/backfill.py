@@ -1,10 +1,12 @@
 """Batch loads into the event store."""
 
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsieve.filesystem import Folder
 from fleetsieve.functions.clock import event_hour
 from fleetsieve.functions.rules import has_status, is_usable
 from fleetsieve.operators.classify import classify
@@ -36,12 +38,15 @@ def reprocess_log(
     """Run the telemetry job over a retained raw log in one batch.
 
     Each output takes only the messages that it lacks, so the job can be run again after it broke
-    off or after the log has grown.
+    off or after the log has grown. A run under another policy is refused, since it would give
+    some messages a second outcome.
 
     Args:
         existing: A table of stored events to copy into the target first.
         database: Also load accepted events into this relational table.
     """
+    if not Folder(spark, output).claim("policy", "_".join(map(str, astuple(policy)))):
+        raise ValueError(f"{output} was written under another policy; choose a new folder")
     outputs = JobOutputs(spark, output)
     decoded = keep_dead_text(decode(spread(read_as(spark, source, "deliveries"))))
 

@@ -12,8 +12,8 @@ from fleetsieve.sinks.versioned import VersionedTable
 def compact(stored_events: DataFrame, output: str) -> DataFrame:
     """Publish and return a copy with one folder per `event_day`, sorted by vehicle and time.
 
-    Rebalancing merges small days and splits large ones into files of even size. The copy becomes
-    the table's latest version only once it is verified, and so replaces that of an earlier run.
+    Rebalancing merges small days and splits large ones into files of even size. The copy replaces
+    that of an earlier run, but only once it is verified.
     """
     spark = stored_events.sparkSession
     schema = f"{TABLES['stored_events']}, event_day string"
@@ -23,7 +23,7 @@ def compact(stored_events: DataFrame, output: str) -> DataFrame:
         .hint("rebalance", "event_day")
         .sortWithinPartitions("event_day", "vehicle_id", "event_time")
     )
-    table.publish(by_day, check=lambda written: verify_copy(stored_events, written))
+    table.replace(by_day, check=lambda written: verify_copy(stored_events, written))
     return table.latest()
 
 

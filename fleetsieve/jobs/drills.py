@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -50,27 +51,51 @@ def run_fault_drill(
     return verdicts
 
 
-def run_crash_drill(deliveries: DataFrame, stored_events: DataFrame, output: str) -> JobOutputs:
+def stream_log(
+    deliveries: DataFrame, output: str, min_batches: int = 1, **settings: Any
+) -> JobOutputs:
+    """Stream a recorded log in bounded batches in order of arrival, with a restart after each.
+
+    Args:
+        settings: Attributes of the `TelemetryJob`.
+    """
+    with Replay(deliveries, min_stretches=min_batches) as replay:
+        job = _job_for(replay, deliveries, output, **settings)
+        for _ in replay:
+            job.catch_up()
+    return job.outputs
+
+
+def run_crash_drill(
+    deliveries: DataFrame, stored_events: DataFrame, output: str, **settings: Any
+) -> JobOutputs:
     """Stream a log into a filled target, crashing once after a write that no checkpoint covers.
 
     The crash hits the second of at least three batches. The restart must restore the first
     batch's state, repeat the second without adding a row, and carry on.
+
+    Args:
+        settings: Attributes of the `TelemetryJob`.
     """
+    written = []
 
-    def crash(batch_id: int) -> None:
-        raise PlannedCrash(f"stopping before batch {batch_id} is checkpointed")
+    def crash_once(batch_id: int) -> None:
+        written.append(batch_id)
+        if written == [0, 1]:
+            raise PlannedCrash(f"stopping before batch {batch_id} is checkpointed")
 
     with Replay(deliveries, min_stretches=3) as replay:
-        job = _job_for(replay, deliveries, output)
-        job.outputs.events.import_rows(stored_events)
-        for stretch in replay:
-            job.after_write = crash if stretch == 1 else None
+        job = _job_for(replay, deliveries, output, after_write=crash_once, **settings)
+        job.import_rows(stored_events)
+        for _ in replay:
             try:
                 job.catch_up()
             except StreamingQueryException as failure:
                 if PlannedCrash.__name__ not in str(failure):
                     raise
-    if repeated := job.outputs.events.repeated_ids():
+    if written[:3] != [0, 1, 1]:
+        raise RuntimeError(f"the second batch was not repeated: the job wrote {written}")
+    if not job.database_only and (repeated := job.outputs.events.repeated_ids()):
         raise RuntimeError(f"{repeated} event IDs are stored more than once")
     return job.outputs
 
@@ -122,9 +147,9 @@ def run_benchmark(deliveries: DataFrame, output: str, batches: int = 3) -> DataF
     )
 
 
-def _job_for(replay: Replay, deliveries: DataFrame, output: str) -> TelemetryJob:
+def _job_for(replay: Replay, deliveries: DataFrame, output: str, **settings: Any) -> TelemetryJob:
     spark = deliveries.sparkSession
-    return TelemetryJob(spark, replay.path, output, scratch_path(spark, "checkpoint"))
+    return TelemetryJob(spark, replay.path, output, scratch_path(spark, "checkpoint"), **settings)
 
 
 def _expected_figures(deliveries: DataFrame, restart_ms: int) -> dict[str, int]:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fleetsieve.functions.clock import event_hour
 from fleetsieve.operators.payloads import with_fields
-from fleetsieve.sinks.versioned import VERSION, VersionedTable
+from fleetsieve.sinks.versioned import VersionedTable
+from fleetsieve.workspace import stage
 
 # The summarised fields, with the event type that carries each.
 _SENSORS = {"speed_kmh": "SPEED", "soc_percent": "BATTERY", "temperature_c": "BATTERY"}
 
 
 class HourlyRollup:
-    """A refresh writes only the hours it covers, and readers see each hour's newest rows."""
+    """A refresh recomputes only the hours it covers, and carries over the rows of all others."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path)
@@ -20,20 +21,19 @@ class HourlyRollup:
     def refresh(
         self, stored_events: DataFrame, payload_fields: DataFrame, hours: DataFrame | None = None
     ) -> None:
-        """Recompute all hours, or only those that `hours` lists in `hour_start_ms`."""
-        if hours is not None:
-            stale = hours.select(F.col("hour_start_ms").alias("stale")).distinct()
-            in_stale_hour = event_hour() == F.col("stale")
-            stored_events = stored_events.join(stale, in_stale_hour, "left_semi")
-        self._table.publish(summarise_hours(stored_events, payload_fields))
+        """Replace all hours, or those that `hours` lists in `hour_start_ms`, even by no rows."""
+        if hours is None:
+            self._table.replace(summarise_hours(stored_events, payload_fields))
+            return
+        stale = stage(hours.selectExpr("hour_start_ms AS stale").distinct(), "stale-hours")
+        events = stored_events.join(stale, event_hour() == F.col("stale"), "left_semi")
+        rows = summarise_hours(events, payload_fields)
+        if self._table.versions():
+            rows = rows.union(self.read().join(stale, F.expr("hour_start_ms = stale"), "left_anti"))
+        self._table.replace(rows)
 
     def read(self) -> DataFrame:
-        if len(self._table.versions()) == 1:
-            return self._table.latest()
-        rows = self._table.read_all(keep_version=True)
-        newest = rows.groupBy("hour_start_ms").agg(F.max(VERSION).alias(VERSION))
-        current = rows.join(newest, ["hour_start_ms", VERSION], "left_semi")
-        return current.select(*rows.columns).drop(VERSION)
+        return self._table.latest()
 
 
 def summarise_hours(stored_events: DataFrame, payload_fields: DataFrame) -> DataFrame:

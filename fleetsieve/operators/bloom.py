@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 KEYS_PER_BLOCK = 16
 _WORDS = range(4)
+FILTER_SCHEMA = f"block bigint, {', '.join(f'word_{n} bigint' for n in _WORDS)}, block_count bigint"
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
@@ -31,6 +32,11 @@ def probe_filter(rows: DataFrame, key: str, blocks: DataFrame, answer: str) -> D
     return probed.select(*rows.columns, F.expr(f"coalesce({all_set}, false)").alias(answer))
 
 
+def block_of(key: str, keys: int) -> Column:
+    """The block that a key falls into, in a filter of that many keys."""
+    return _block(key, keys // KEYS_PER_BLOCK + 1)
+
+
 def _block(key: str, block_count: int) -> Column:
     return F.expr(f"pmod(xxhash64('block', {key}), {block_count}L)")
 

@@ -22,6 +22,7 @@ def classify(
     remembered: DataFrame | None = None,
     watermark_ms: int | None = None,
     separately_by: Sequence[str] = (),
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Add `watermark_ms` and `status`, as if the envelopes were judged one by one on arrival.
 
@@ -40,9 +41,10 @@ def classify(
         remembered: Periods left open by earlier input, as (vehicle_id, event_id, since_ms).
         watermark_ms: The watermark that earlier input reached.
         separately_by: Columns whose groups are judged as unrelated feeds.
+        sample: Of the envelopes' keys and arrivals, if the caller has drawn one already.
     """
     keys = (*separately_by, *DEDUP_KEY)
-    sample = KeySample.draw(envelopes, keys, ARRIVAL_ORDER)
+    sample = sample or KeySample.draw(envelopes, keys, ARRIVAL_ORDER)
     if separately_by:
         by_arrival = Ordering.sampled(envelopes, separately_by, ARRIVAL_ORDER)
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetsieve.functions.render import stats_line
 from fleetsieve.functions.rules import has_status
 from fleetsieve.operators.ordering import Ordering, running_sum
+from fleetsieve.operators.skew import KeySample
 from fleetsieve.policy import DLQ, DUP, LATE, OK
 from fleetsieve.schemas import ARRIVAL_ORDER
 
@@ -36,15 +37,18 @@ def count_by_vehicle(classified: DataFrame, counted_before: DataFrame | None = N
 
 
 def counter_snapshots(
-    classified: DataFrame, counted_before: DataFrame | None = None, every: int = SNAPSHOT_EVERY
+    classified: DataFrame,
+    counted_before: DataFrame | None = None,
+    every: int = SNAPSHOT_EVERY,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """A vehicle's counters whenever an accepted event brings their sum to a multiple of `every`.
 
     A multiple that a duplicate or late event reaches is skipped. `classified` is scanned several
     times, so it should be a written table.
     """
-    by_vehicle = Ordering.sampled(classified, ["vehicle_id"], ARRIVAL_ORDER)
-    counted = by_vehicle.scan(
+    sample = KeySample.draw(classified, ["vehicle_id"], ARRIVAL_ORDER, known_rows)
+    counted = Ordering.from_sample(sample).scan(
         _increments(classified, counted_before),
         **{name: running_sum(F.col(name)) for name in VEHICLE_COUNTERS},
     )

@@ -37,10 +37,22 @@ class KeySample:
     partitions: int
 
     @classmethod
-    def draw(cls, table: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "KeySample":
-        """Sample a table that is cheap to scan. `MAX_SLICES` bounds the sample's size."""
+    def draw(
+        cls,
+        table: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        known_rows: int | None = None,
+    ) -> "KeySample":
+        """Sample a table that is cheap to scan. `MAX_SLICES` bounds the sample's size.
+
+        Args:
+            known_rows: Saves counting, and also sampling if one slice holds them all.
+        """
+        if known_rows is not None and known_rows <= MIN_SLICE_ROWS:
+            return cls(tuple(keys), tuple(order), (), [], known_rows, partitions=1)
         narrow = table.select(F.expr(key_hash_sql(keys)), *order)
-        total = table.count()
+        total = table.count() if known_rows is None else known_rows
         partitions = useful_partitions(table.sparkSession, total)
         slices = max(MIN_SLICES, min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
         fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))

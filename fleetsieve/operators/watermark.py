@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetsieve.functions.clock import HOUR_MS, SECOND_MS, floor_to
 from fleetsieve.functions.rules import is_usable, watermark_after
 from fleetsieve.operators.ordering import Ordering, running_count, running_max, running_sum
+from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.policy import DEFAULT_POLICY, Policy
 from fleetsieve.schemas import ARRIVAL_ORDER
 from fleetsieve.workspace import stage
@@ -30,17 +31,28 @@ def watermark_setter(*extra: str) -> Column:
     return F.struct("event_time", *earliest_first, *ARRIVAL_ORDER, *extra)
 
 
-def partition_watermarks(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def partition_watermarks(
+    envelopes: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    past: DataFrame | None = None,
+    after_ms: int | None = None,
+) -> DataFrame:
     """The watermark as the minimum over active source partitions, after each second with traffic.
 
     A partition that lags but still delivers holds the watermark back; one that has been silent
     for `idle_after_ms` does not. `watermark_ms` never falls, and `global_watermark_ms` follows
     the fastest partition. Only the first aggregation sees the envelopes.
+
+    Args:
+        past: Each `source_partition`'s greatest `arrival_ms` and `event_time` in earlier input.
+        after_ms: Leave out the ticks up to this time, which earlier input has settled.
     """
+    arrivals = envelopes.where(is_usable()).select("source_partition", "arrival_ms", "event_time")
+    if past is not None:
+        arrivals = arrivals.union(past.select(*arrivals.columns))
+    second_end = (floor_to("arrival_ms", TICK_MS) + TICK_MS).alias("end_ms")
     seconds = stage(
-        envelopes.where(is_usable())
-        .groupBy("source_partition", (floor_to("arrival_ms", TICK_MS) + TICK_MS).alias("end_ms"))
-        .agg(
+        arrivals.groupBy("source_partition", second_end).agg(
             watermark_after(F.max("event_time"), policy).alias("mark"),
             (F.max("arrival_ms") + policy.idle_after_ms).alias("active_until_ms"),
         ),
@@ -68,6 +80,8 @@ def partition_watermarks(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY)
         )
         .where("delivered")
     )
+    if after_ms is not None:
+        ticks = ticks.where(F.col("tick_ms") > after_ms)
     followed = Ordering.stepped((), "tick_ms", HOUR_MS).scan(
         stage(ticks, "ticks"),
         seen=running_sum(F.col("newly_seen")),
@@ -84,6 +98,16 @@ def partition_watermarks(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY)
     )
 
 
+def with_interval_peaks(
+    rows: DataFrame, envelopes: DataFrame, updates: DataFrame, interval_ms: int
+) -> DataFrame:
+    """Join rows made from `envelopes` to their `peaks_by_interval`, spreading out any burst."""
+    interval = floor_to("arrival_ms", interval_ms)
+    sample = KeySample.draw(envelopes.withColumn("at_ms", interval), ["at_ms"])
+    peaks = peaks_by_interval(envelopes, updates, interval_ms)
+    return lookup(rows.withColumn("at_ms", interval), peaks, sample, salt_columns=["envelope_id"])
+
+
 def peaks_by_interval(envelopes: DataFrame, updates: DataFrame, interval_ms: int) -> DataFrame:
     """Rising values as they stood at the start `at_ms` of each interval that has arrivals.
 

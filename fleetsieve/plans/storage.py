@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsieve.filesystem import Folder
 from fleetsieve.functions.rules import has_status
 from fleetsieve.jobs import backfill, compaction, summaries
 from fleetsieve.jobs.latest_state import LatestReadings
 from fleetsieve.operators.classify import classify
 from fleetsieve.policy import OK
 from fleetsieve.reports import loads
-from fleetsieve.sinks.database import Database, insert_absent, read_events
+from fleetsieve.sinks.database import Database, insert_absent, read_events, scratch_database
 from fleetsieve.sinks.event_store import EventStore
 from fleetsieve.sources.tables import read_table
 from fleetsieve.workspace import scratch_path
@@ -37,7 +36,7 @@ def store_database_batched(
     Rows go in small retried batches that skip existing IDs, so a load can be repeated. The embedded
     database is a file for trials; pass `database` for a real one.
     """
-    database = database or _scratch_database(spark)
+    database = database or scratch_database(spark)
     accepted = classify(read_table(spark, data_dir, "envelopes")).where(has_status(OK))
     insert_absent(accepted, database)
     return read_events(spark, database)
@@ -120,12 +119,3 @@ def _copy_of_target(spark: SparkSession, data_dir: str, path: str) -> EventStore
     store = EventStore(spark, path)
     store.import_rows(read_table(spark, data_dir, "stored_events"))
     return store
-
-
-def _scratch_database(spark: SparkSession) -> Database:
-    folder = Folder(spark, scratch_path(spark, "database"))
-    if folder.local_path() is None:
-        raise ValueError("an embedded database needs a mounted file system; pass a database")
-    folder.create()
-    one_machine = spark.sparkContext.master.startswith("local")
-    return Database.embedded(f"{folder.local_path()}/events.db", one_machine)

@@ -16,7 +16,7 @@ from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.sources.replay import Replay
 from fleetsieve.sources.streams import state_sized_for, stream_files
 from fleetsieve.sources.tables import read_for_parsing, read_table, table_path
-from fleetsieve.streaming import event_time_jobs, live_tables, outcome_jobs, raw_jobs
+from fleetsieve.streaming import event_time_jobs, live_tables, outcome_jobs, raw_jobs, sessions
 from fleetsieve.streaming.send_matching import SEND_COLUMNS, SendMatcher
 from fleetsieve.workspace import scratch_path
 
@@ -128,8 +128,8 @@ def stream_dead_letter_rate(
     Windows are five minutes of arrival time and start every minute. The `alert` is raised above 4%,
     twice the usual share.
     """
-    envelopes = read_table(spark, data_dir, "envelopes").select(*RULE_COLUMNS, "source_partition")
-    output = _run_in_order(envelopes, live_tables.start_dead_letter_rates, output)
+    start_job = live_tables.start_dead_letter_rates
+    output = _run_in_place(spark, data_dir, "envelopes", start_job, output)
     return VersionedTable(spark, output).latest()
 
 
@@ -141,9 +141,9 @@ def stream_connection_sessions(
     A session ends after two minutes without a message under its key. Nothing is decoded, so broken
     messages count as signs of life.
     """
-    sizes = raw_jobs.message_sizes(read_table(spark, data_dir, "deliveries"))
-    output = _run_in_order(sizes, raw_jobs.start_connection_sessions, output)
-    return spark.read.schema(raw_jobs.SESSION_SCHEMA).parquet(output)
+    sizes = sessions.message_sizes(read_table(spark, data_dir, "deliveries"))
+    output = _run_in_order(sizes, sessions.start_connection_sessions, output)
+    return VersionedTable(spark, output, sessions.SESSION_SCHEMA).read_all()
 
 
 def stream_send_matching(

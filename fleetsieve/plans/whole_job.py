@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsieve.jobs import drills
 from fleetsieve.jobs.backfill import reprocess_log
 from fleetsieve.schemas import STORED_COLUMNS
+from fleetsieve.sinks.database import Database, read_events, scratch_database
+from fleetsieve.sinks.job_outputs import JobOutputs
 from fleetsieve.sources.replay import Replay
 from fleetsieve.sources.tables import read_table, table_path
 from fleetsieve.streaming.telemetry_job import TelemetryJob
@@ -16,14 +18,44 @@ def telemetry_stream_job(
 ) -> DataFrame:
     """Stream the raw log through the whole job and return the target table.
 
-    The log is read where it lies. What it holds at the start is one micro-batch, so the order of
-    its files does not matter.
+    The log is played in order of arrival, in batches of a bounded size with a checkpoint each.
     """
+    deliveries = read_table(spark, data_dir, "deliveries")
+    outputs = drills.stream_log(deliveries, output or scratch_path(spark, "telemetry"))
+    return outputs.events.read().select(*STORED_COLUMNS)
+
+
+def lagging_partition_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the job with a watermark that waits for slow partitions; return every message's outcome.
+
+    A partition that lags but still delivers loses nothing as late, while events that are late
+    within it are still caught. Each row has the watermark it met. The job is restarted midway.
+    """
+    deliveries = read_table(spark, data_dir, "deliveries")
     output = output or scratch_path(spark, "telemetry")
-    source, checkpoint = table_path(data_dir, "deliveries"), scratch_path(spark, "checkpoint")
-    job = TelemetryJob(spark, source, output, checkpoint)
-    job.catch_up()
-    return job.outputs.events.read().select(*STORED_COLUMNS)
+    outputs = drills.stream_log(deliveries, output, min_batches=2, by_partition=True)
+    return outputs.outcomes().withColumnRenamed("envelope_id", "delivery_id")
+
+
+def telemetry_database_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Stream the raw log straight into a filled relational table, and return that table.
+
+    The database is the only target. The job crashes once after a write that no checkpoint covers,
+    and the repeated write adds no row. By default the database is an embedded one, for trials.
+    """
+    database = database or scratch_database(spark)
+    drills.run_crash_drill(
+        read_table(spark, data_dir, "deliveries"),
+        read_table(spark, data_dir, "stored_events"),
+        output or scratch_path(spark, "telemetry"),
+        database=database,
+        database_only=True,
+    )
+    return read_events(spark, database)
 
 
 def telemetry_stream_restart(
@@ -39,7 +71,7 @@ def telemetry_stream_restart(
         read_table(spark, data_dir, "stored_events"),
         output or scratch_path(spark, "telemetry"),
     )
-    return outputs.outcomes().withColumnRenamed("envelope_id", "delivery_id")
+    return _verdicts(outputs)
 
 
 def telemetry_backfill_job(
@@ -73,7 +105,7 @@ def live_wall_clock_job(spark: SparkSession, data_dir: str, output: str | None =
                 query.processAllAvailable()
         finally:
             query.stop()
-    return job.outputs.outcomes().withColumnRenamed("envelope_id", "delivery_id")
+    return _verdicts(job.outputs)
 
 
 def validation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,3 +127,9 @@ def throughput_benchmark(
     """
     deliveries = read_table(spark, data_dir, "deliveries")
     return drills.run_benchmark(deliveries, output or scratch_path(spark, "benchmark"))
+
+
+def _verdicts(outputs: JobOutputs) -> DataFrame:
+    return outputs.outcomes().selectExpr(
+        "envelope_id AS delivery_id", "status", "event_id", "vehicle_id", "inserted"
+    )

@@ -16,8 +16,8 @@ from fleetsieve.operators.quantiles import distribution, percentile, reaches_per
 from fleetsieve.operators.watermark import (
     TICK_MS,
     partition_watermarks,
-    peaks_by_interval,
     watermark_setter,
+    with_interval_peaks,
     with_watermark,
 )
 from fleetsieve.policy import DEFAULT_POLICY, LATE, OK, Policy
@@ -79,12 +79,8 @@ def classify_by_partition(envelopes: DataFrame, policy: Policy = DEFAULT_POLICY)
     That watermark is never ahead of the global one, so it can only turn LATE into OK.
     """
     ticks = partition_watermarks(envelopes, policy).selectExpr("tick_ms AS at_ms", "watermark_ms")
-    rows = (
-        classify(envelopes, policy)
-        .drop("watermark_ms")
-        .withColumn("at_ms", floor_to("arrival_ms", TICK_MS))
-        .join(peaks_by_interval(envelopes, ticks, TICK_MS), "at_ms", "left")
-    )
+    judged = classify(envelopes, policy).drop("watermark_ms")
+    rows = with_interval_peaks(judged, envelopes, ticks, TICK_MS)
     is_spared = has_status(LATE) & ~is_late(F.col("event_time"), F.col("watermark_ms"), policy)
     return rows.select(
         *envelopes.columns,
@@ -105,12 +101,10 @@ def threshold_sweep(
     A refresh interval of 0 moves the watermark after every row.
     """
     judged = classify(envelopes, replace(policy, watermark_delay_ms=0)).where(has_status(OK, LATE))
-    judged = judged.selectExpr("arrival_ms", "event_time", "watermark_ms + 1 AS newest_0")
+    judged = judged.selectExpr(*ARRIVAL_ORDER, "event_time", "watermark_ms + 1 AS newest_0")
     if periodic := [refresh for refresh in refreshes_ms if refresh]:
-        interval = gcd(*periodic)
-        peaks = peaks_by_interval(envelopes, _refreshes(envelopes, periodic), interval)
-        judged = judged.withColumn("at_ms", floor_to("arrival_ms", interval))
-        judged = judged.join(peaks, "at_ms", "left")
+        updates = _refreshes(envelopes, periodic)
+        judged = with_interval_peaks(judged, envelopes, updates, gcd(*periodic))
 
     settings = []
     for delay, refresh in product(delays_ms, refreshes_ms):

@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -54,7 +55,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return action()
 
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

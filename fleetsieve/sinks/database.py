@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsieve.filesystem import Folder
 from fleetsieve.schemas import STORED_COLUMNS, TABLES
 from fleetsieve.session import ship_with_tasks
 from fleetsieve.sinks.event_store import rows_to_store
+from fleetsieve.workspace import scratch_path
 
 ship_with_tasks(__name__)
 
@@ -125,8 +127,23 @@ class BatchWriter:
                 time.sleep(self._database.retry_pause_s * (retries + 1))
 
 
+def scratch_database(spark: SparkSession) -> Database:
+    """An embedded database in the shared folder, which lasts as long as the application."""
+    folder = Folder(spark, scratch_path(spark, "database"))
+    if folder.local_path() is None:
+        raise ValueError("an embedded database needs a mounted file system; pass a database")
+    folder.create()
+    one_machine = spark.sparkContext.master.startswith("local")
+    return Database.embedded(f"{folder.local_path()}/events.db", one_machine)
+
+
 def insert_absent(envelopes: DataFrame, database: Database) -> int:
-    """Insert the first arrival of each event ID that the table lacks; return how many were offered.
+    """Insert the first arrival of each event ID that the table lacks; count the IDs offered."""
+    return insert_rows(rows_to_store(envelopes), database)
+
+
+def insert_rows(stored_events: DataFrame, database: Database) -> int:
+    """Offer rows of distinct event IDs to the table, which is created if need be, and count them.
 
     Each ID reaches one task only, so the outcome does not depend on the tasks' timing, and a task
     that runs twice changes nothing.
@@ -141,11 +158,16 @@ def insert_absent(envelopes: DataFrame, database: Database) -> int:
                 writer.write(list(zip(*batch.to_pydict().values())))
                 yield pa.record_batch({"offered": [batch.num_rows]})
 
-    rows = rows_to_store(envelopes).select(*STORED_COLUMNS)
-    written = rows.coalesce(database.max_connections).mapInArrow(write, "offered bigint")
+    written = one_task_per_connection(stored_events, database).mapInArrow(write, "offered bigint")
     return written.agg(F.sum("offered")).first()[0] or 0
 
 
+def one_task_per_connection(stored_events: DataFrame, database: Database) -> DataFrame:
+    """The shuffle keeps the work before it at full width, and gives few rows few connections."""
+    rows = stored_events.select(*STORED_COLUMNS).hint("rebalance")
+    return rows.coalesce(database.max_connections)
+
+
 def read_events(spark: SparkSession, database: Database) -> DataFrame:
     """The table as a DataFrame, with one task for each range of its key."""
     starts = _range_starts(database)

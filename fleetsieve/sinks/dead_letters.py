@@ -18,7 +18,7 @@ def keep_dead_text(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("msg_value", F.when(~is_usable(), F.col("msg_value")))
 
 
-def letters_of(decoded: DataFrame) -> DataFrame:
+def letters_of(decoded: DataFrame, *carried: str) -> DataFrame:
     """One letter per dead message. `letter` is its envelope, or its poison marker, as JSON."""
     dead = compute_once(decoded, reason=dead_reason()).where("reason IS NOT NULL")
     return dead.select(
@@ -29,6 +29,7 @@ def letters_of(decoded: DataFrame) -> DataFrame:
         "vehicle_id",
         F.col("msg_value").alias("raw_value"),
         envelope_to_json(F.col("payload_json")).alias("letter"),
+        *carried,
     )
 
 

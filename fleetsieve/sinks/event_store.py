@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from fleetsieve.operators.dedup import first_arrivals
 from fleetsieve.operators.payloads import with_payload_json
 from fleetsieve.schemas import ARRIVAL_ORDER, STORED_COLUMNS, TABLES
+from fleetsieve.sinks.id_index import IdIndex
 from fleetsieve.sinks.versioned import VersionedTable
 
 IMPORTED = "imported"
 # Up to this many offered rows, their IDs are broadcast as hashes of eight bytes each.
 MAX_BROADCAST_IDS = 2_000_000
+# The newest versions are scanned, and indexed once they are more or larger than this.
+MAX_UNINDEXED_VERSIONS = 32
+MAX_UNINDEXED_BYTES = 256 << 20
 
 
 class EventStore:
@@ -23,6 +27,7 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{TABLES['stored_events']}, envelope_id bigint, load string"
         self._table = VersionedTable(spark, path, schema)
+        self._index = IdIndex(spark, f"{path}/_id_index")
 
     def read(self) -> DataFrame:
         return self._table.read_all()
@@ -41,15 +46,28 @@ class EventStore:
 
         Args:
             envelopes: Usable envelopes, typed or decoded.
-            row_count: Their number, if known. With few enough, as in a micro-batch, the table's
-                IDs are screened during the scan and only possible conflicts are shuffled.
+            row_count: Their number, if known. With few enough, as in a micro-batch, their IDs
+                are looked up in an index, so that the cost follows the batch and not the table.
         """
-        stored = self.read()
-        if row_count is not None and row_count <= MAX_BROADCAST_IDS:
+        if row_count is None or row_count > MAX_BROADCAST_IDS:
+            stored = self.read()
+        else:
             offered = F.broadcast(envelopes.select(F.xxhash64("event_id").alias("id_hash")))
-            stored = stored.join(offered, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
+            is_offered = F.xxhash64("event_id") == F.col("id_hash")
+            stored = self.possible_conflicts(envelopes).join(offered, is_offered, "left_semi")
         self._append(rows_to_store(envelopes), stored, load)
 
+    def possible_conflicts(self, offered: DataFrame) -> DataFrame:
+        """A small part of the stored `event_id`s, with all that some few `offered` rows hold."""
+        indexed = self._index.last_version()
+        recent = [version for version in self._table.versions() if version > indexed]
+        are_many = len(recent) > MAX_UNINDEXED_VERSIONS
+        if are_many or sum(map(self._table.size, recent)) > MAX_UNINDEXED_BYTES:
+            self._index.extend(self._table.read_some(recent).select("event_id"), recent[-1])
+            indexed, recent = recent[-1], []
+        scanned = self._table.read_some(recent).select("event_id")
+        return scanned if indexed < 0 else scanned.union(self._index.possible_matches(offered))
+
     def repeated_ids(self) -> int:
         """The number of event IDs that are stored more than once, which must be 0."""
         return self.read().groupBy("event_id").count().where("count > 1").count()

@@ -13,11 +13,13 @@ from fleetsieve.sinks.versioned import VersionedTable
 
 _IDENTITY = ("envelope_id", "event_id", "vehicle_id")
 _IDENTITY_SCHEMA = "envelope_id bigint, event_id string, vehicle_id string"
+_ARRIVAL = ("source_partition", "arrival_ms", "watermark_ms")
+_ARRIVAL_SCHEMA = "source_partition int, arrival_ms bigint, watermark_ms bigint"
 _FULL_ROW_SCHEMA = (
-    f"{_IDENTITY_SCHEMA}, source_partition int, arrival_ms bigint, msg_key string, "
-    "event_time bigint, ingest_time bigint, schema_version string, event_type string, "
-    "payload_json string, watermark_ms bigint"
+    f"{_IDENTITY_SCHEMA}, {_ARRIVAL_SCHEMA}, msg_key string, event_time bigint, "
+    "ingest_time bigint, schema_version string, event_type string, payload_json string"
 )
+_LETTER_SCHEMA = f"{LETTER_SCHEMA}, source_partition int, watermark_ms bigint"
 _SNAPSHOT_SCHEMA = f"envelope_id bigint, {VEHICLE_COUNTERS_SCHEMA}, stats_line string"
 _GAUGES = ("store_write_ms", "arrival_to_store_ms", "watermark_lag_ms")
 TIMING_SCHEMA = ", ".join(f"{n} bigint" for n in ("batch_id", "messages", "stored_at_ms", *_GAUGES))
@@ -40,10 +42,10 @@ class JobOutputs:
             return VersionedTable(spark, f"{root}/{name}", schema)
 
         self.events = EventStore(spark, f"{root}/events")
-        self.accepted = table("accepted", _IDENTITY_SCHEMA)
+        self.accepted = table("accepted", f"{_IDENTITY_SCHEMA}, {_ARRIVAL_SCHEMA}")
         self.late = table("late", _FULL_ROW_SCHEMA)
         self.duplicates = table("duplicates", _FULL_ROW_SCHEMA)
-        self.dead_letters = table("dead_letters", LETTER_SCHEMA)
+        self.dead_letters = table("dead_letters", _LETTER_SCHEMA)
         self.audit = AuditLog(spark, f"{root}/audit")
         self.vehicle_counters = table("vehicle_counters", VEHICLE_COUNTERS_SCHEMA)
         self.snapshots = table("vehicle_stats", _SNAPSHOT_SCHEMA)
@@ -53,11 +55,12 @@ class JobOutputs:
     def route(self, classified: DataFrame) -> dict[VersionedTable, DataFrame]:
         """Split decoded, classified messages so that each goes to exactly one side output."""
         full_rows = classified.drop("msg_value", "poison")
+        dead = classified.where(has_status(DLQ))
         return {
-            self.accepted: classified.where(has_status(OK)).select(*_IDENTITY),
+            self.accepted: classified.where(has_status(OK)).select(*_IDENTITY, *_ARRIVAL),
             self.late: full_rows.where(has_status(LATE)).drop("status"),
             self.duplicates: full_rows.where(has_status(DUP)).drop("status"),
-            self.dead_letters: letters_of(classified.where(has_status(DLQ))),
+            self.dead_letters: letters_of(dead, "source_partition", "watermark_ms"),
         }
 
     def exposition(self) -> str:
@@ -67,10 +70,11 @@ class JobOutputs:
         return prometheus_text("counter", self.metrics.totals()) + prometheus_text("gauge", gauges)
 
     def outcomes(self) -> DataFrame:
-        """Every message's status as the side outputs record it, and whether the target took it."""
-        outcomes = self.dead_letters.read_all().selectExpr("envelope_id", f"'{DLQ}' AS status")
+        """Every message's arrival and status in the side outputs, and whether `events` took it."""
+        letters = self.dead_letters.read_all()
+        outcomes = letters.selectExpr("envelope_id", *_ARRIVAL, f"'{DLQ}' AS status")
         for status, table in ((OK, self.accepted), (LATE, self.late), (DUP, self.duplicates)):
-            rows = table.read_all().selectExpr(*_IDENTITY, f"'{status}' AS status")
+            rows = table.read_all().selectExpr(*_IDENTITY, *_ARRIVAL, f"'{status}' AS status")
             outcomes = outcomes.unionByName(rows, allowMissingColumns=True)
         stored = self.events.read().selectExpr("envelope_id", "true AS inserted")
         return outcomes.join(stored, "envelope_id", "left").fillna({"inserted": False})

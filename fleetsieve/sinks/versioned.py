@@ -1,6 +1,5 @@
 """Tables made of numbered folders, each of which appears whole or not at all."""
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,9 @@ from fleetsieve.filesystem import Folder, OwnFolder
 from fleetsieve.session import literal_rows
 
 VERSION = "version"
+SUPERSEDED = "_superseded"
+
+_REPLACEABLE = "_replaceable"
 
 
 class VersionedTable:
@@ -38,7 +40,6 @@ class VersionedTable:
         self._written_schema = None
         self._file_format = file_format
         self._partition_by = list(partition_by)
-        self._own_snapshots: list[OwnFolder] = []
 
     def versions(self) -> list[int]:
         prefix = f"{VERSION}="
@@ -66,27 +67,37 @@ class VersionedTable:
             version = max(self.versions(), default=-1) + 1
         elif self.has(version):
             return None
-        draft = self._root.create_own(f"_drafts/{uuid.uuid4().hex}")
-        try:
+        with self._root.draft() as draft:
             rows.write.save(draft.path, self._file_format, "append", self._partition_by or None)
-            self._written_schema = rows.schema
+            self._written_schema = self._declared_schema or rows.schema
             if check:
                 check(self._load(draft))
-        except Exception:
-            draft.remove()
-            raise
-        return draft.move_to(self._folder(version))
+            return draft.move_to(self._folder(version))
 
     def publish_snapshot(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish a version that supersedes the others.
 
-        Of the versions that this object wrote, only the last two stay: the earlier of them is
-        what a repeated batch starts from.
+        Of the versions that this run wrote, through any number of starts, only the last two stay:
+        the earlier of them is what a repeated batch starts from.
         """
         if folder := self.publish(rows, version):
-            self._own_snapshots.append(folder)
-        if len(self._own_snapshots) > 2:
-            self._own_snapshots.pop(0).remove()
+            folder.remember()
+        for old in self.versions()[-4:-2]:
+            self._folder(old).remove_if_remembered()
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Publish `rows` as all that a reader of the whole folder sees.
+
+        The versions that earlier calls wrote are kept, for a rollback, in the folder `SUPERSEDED`,
+        which readers skip.
+        """
+        (self._root / _REPLACEABLE / str(max(self.versions(), default=-1) + 1)).create()
+        self.publish(rows, check=check)
+        replaceable = (self._root / _REPLACEABLE).names()
+        for old in self.versions()[:-1]:
+            if str(old) in replaceable:
+                (self._root / SUPERSEDED).create()
+                self._folder(old).rename(self._root / SUPERSEDED / f"{VERSION}-{old}")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Publish a snapshot in which `changes` replace the latest rows with the same keys."""
@@ -110,17 +121,20 @@ class VersionedTable:
     def latest(self) -> DataFrame:
         return self.read(max(self.versions(), default=-1))
 
-    def read_all(self, keep_version: bool = False) -> DataFrame:
-        """The rows of all versions, optionally with their `version`."""
-        rows = self._load(self._root) if self.versions() else None
-        # Partitioned versions without rows hold no file from which Spark could learn the column.
-        if rows is None or VERSION not in rows.columns:
-            rows = self.read(-1).selectExpr("*", f"0 AS {VERSION}")
-        return rows if keep_version else rows.drop(VERSION)
+    def read_all(self) -> DataFrame:
+        return self._load(self._root).drop(VERSION) if self.versions() else self.read(-1)
+
+    def read_some(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of the given versions. The files of the others are not even listed."""
+        return self._load(*map(self._folder, versions)) if versions else self.read(-1)
+
+    def size(self, version: int) -> int:
+        """In bytes."""
+        return self._folder(version).size()
 
     def _folder(self, version: int) -> Folder:
         return self._root / f"{VERSION}={version}"
 
-    def _load(self, folder: Folder) -> DataFrame:
+    def _load(self, *folders: Folder) -> DataFrame:
         schema = self._declared_schema or self._written_schema
-        return self._spark.read.load(folder.path, self._file_format, schema)
+        return self._spark.read.load([folder.path for folder in folders], self._file_format, schema)

@@ -15,6 +15,8 @@ from fleetsieve.session import session_setting
 
 CONNECTOR = "kafka"
 MAX_TOPIC_PARTITIONS = 65_536
+# A backlog is worked off in batches of this many records, each with its own checkpoint.
+RECORDS_PER_BATCH = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,9 @@ class Topic:
         }
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
-        """The topic's records from the earliest on."""
-        return spark.readStream.load(format=CONNECTOR, **(self.read_options() | options))
+        """The topic's records from the earliest on, in bounded batches."""
+        defaults = self.read_options() | {"maxOffsetsPerTrigger": str(RECORDS_PER_BATCH)}
+        return spark.readStream.load(format=CONNECTOR, **(defaults | options))
 
     def writer(self, records: DataFrame) -> DataFrameWriter | DataStreamWriter:
         """A writer that appends a batch or a stream of records to the topic."""

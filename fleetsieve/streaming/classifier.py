@@ -8,33 +8,37 @@ that is repeated after a failure starts from the same state and reaches the same
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsieve.functions.rules import has_status, watermark_after
+from fleetsieve.functions.rules import has_status, is_usable, watermark_after
 from fleetsieve.operators.classify import classify
 from fleetsieve.operators.counters import JOB_COUNTERS, count_statuses
 from fleetsieve.operators.dedup import REMEMBERED_SCHEMA
-from fleetsieve.policy import DEFAULT_POLICY, DLQ, LATE, OK, Policy
+from fleetsieve.operators.skew import KeySample, lookup
+from fleetsieve.policy import DEFAULT_POLICY, LATE, OK, Policy
+from fleetsieve.schemas import ARRIVAL_ORDER, DEDUP_KEY
 from fleetsieve.session import literal_rows, run_together
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches, state_path
-from fleetsieve.workspace import stage, temporary_stages
+from fleetsieve.workspace import stage_and_measure
 
 _log = logging.getLogger(__name__)
 
-_PROGRESS_SCHEMA = ", ".join(f"{n} bigint" for n in ("clock_ms", "watermark_ms", *JOB_COUNTERS))
+_TIMES = ("clock_ms", "arrived_ms", "watermark_ms")
+_PROGRESS_SCHEMA = ", ".join(f"{name} bigint" for name in (*_TIMES, *JOB_COUNTERS))
 
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a stream stands: its clock, its watermark and its outcome counters since the start."""
+    """Where a stream stands: its clock, latest arrival and watermark, and its outcome counters."""
 
     clock_ms: int | None = None
+    arrived_ms: int | None = None
     watermark_ms: int | None = None
     totals: Mapping[str, int] = field(default_factory=lambda: dict.fromkeys(JOB_COUNTERS, 0))
 
@@ -44,6 +48,38 @@ class Progress:
         return self.clock_ms - self.watermark_ms if (self.watermark_ms or 0) > 0 else None
 
 
+@dataclass(frozen=True)
+class Intake:
+    """A micro-batch as a written table, before it is judged.
+
+    Attributes:
+        clock_ms, arrived_ms: Those of the stream once it has read this batch.
+        highest_mark: The watermark that the batch's newest event allows.
+    """
+
+    batch_id: int
+    rows: DataFrame
+    before: Progress
+    size: int
+    first_arrival_ms: int | None
+    clock_ms: int | None
+    arrived_ms: int | None
+    highest_mark: int | None
+
+    @property
+    def is_straggler(self) -> Column:
+        """Whether a row is read after one that arrived later, as can happen across partitions."""
+        return (F.col("arrival_ms") < F.lit(self.before.arrived_ms)).eqNullSafe(True)
+
+    @property
+    def has_stragglers(self) -> bool:
+        times = self.first_arrival_ms, self.before.arrived_ms
+        return None not in times and times[0] < times[1]
+
+    def sample(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> KeySample:
+        return KeySample.draw(rows, keys, order, self.size)
+
+
 @dataclass(frozen=True)
 class ClassifiedBatch:
     """A judged micro-batch as a written table, with its own counters and the progress after it."""
@@ -54,6 +90,10 @@ class ClassifiedBatch:
     first_arrival_ms: int | None
     progress: Progress
 
+    @property
+    def size(self) -> int:
+        return sum(self.counts.values())
+
     @property
     def watermark(self) -> Column:
         return F.lit(self.progress.watermark_ms).cast("bigint")
@@ -62,8 +102,9 @@ class ClassifiedBatch:
 class StreamClassifier:
     """Judges envelopes by the clock of their `arrival_ms`, so a replay repeats every verdict.
 
-    That clock never runs backwards: an envelope that is read after later ones were judged, as
-    can happen across the partitions of a topic, counts as arriving with the latest of them.
+    The watermark follows the newest event of any partition. A straggler keeps its arrival time.
+    It is a duplicate if a copy that arrived later has passed already, and its own ID is kept for a
+    full retention time of the stream's clock.
     """
 
     def __init__(
@@ -72,9 +113,9 @@ class StreamClassifier:
         self._spark = spark
         self._checkpoint = checkpoint
         self._policy = policy
-        self._verdicts = self._state_table("verdicts", None)
         self._progress = self._state_table("progress", _PROGRESS_SCHEMA)
-        self.remembered = self._state_table("remembered", REMEMBERED_SCHEMA)
+        self._last_progress = {-1: Progress()}
+        self.remembered = self._state_table("remembered", f"{REMEMBERED_SCHEMA}, seen_ms bigint")
 
     def start(
         self,
@@ -91,78 +132,82 @@ class StreamClassifier:
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            judged = self._judge(to_envelopes(batch) if to_envelopes else batch, batch_id)
+            intake = self._take_in(to_envelopes(batch) if to_envelopes else batch, batch_id)
+            judged = self._judge(intake)
             run_together(
                 self._spark,
-                lambda: self._save_remembered(judged),
-                lambda: self._save_progress(judged),
                 lambda: write(judged),
+                lambda: self._save_remembered(judged, intake.before),
+                lambda: self._save_progress(judged),
             )
             _log.info("batch %d: %s, now at %s", batch_id, judged.counts, judged.progress)
 
         return start_batches(stream, process, output, self._checkpoint, interval_s)
 
-    def _judge(self, envelopes: DataFrame, batch_id: int) -> ClassifiedBatch:
-        before = self._load_progress(batch_id - 1)
-        if not self._verdicts.has(batch_id):
-            with temporary_stages():
-                table = stage(envelopes, "micro-batch")
-                verdicts = self._classify(table, self.remembered.read(batch_id - 1), before)
-                self._verdicts.publish_snapshot(verdicts, batch_id)
-        rows = self._verdicts.read(batch_id)
-
-        mark = F.when(~has_status(DLQ), watermark_after(F.col("event_time"), self._policy))
-        summary = rows.agg(
+    def _take_in(self, envelopes: DataFrame, batch_id: int) -> Intake:
+        before = self._last_progress.get(batch_id - 1) or self._load_progress(batch_id - 1)
+        mark = F.when(is_usable(), watermark_after(F.col("event_time"), self._policy))
+        rows, measures = stage_and_measure(
+            envelopes,
+            "micro-batch",
+            F.count("*").alias("size"),
+            F.min("arrival_ms").alias("first_arrival_ms"),
             F.greatest(F.max(self._clock()), F.lit(before.clock_ms)).alias("clock_ms"),
+            F.greatest(F.max("arrival_ms"), F.lit(before.arrived_ms)).alias("arrived_ms"),
             F.max(mark).alias("highest_mark"),
-            F.min("arrival_ms").alias("first_arrival_ms"),
-            *count_statuses(JOB_COUNTERS),
-        ).first()
-        reached = self._watermark_reached(rows, batch_id, summary.clock_ms, summary.highest_mark)
-        watermarks = [mark for mark in (before.watermark_ms, reached) if mark is not None]
-        counts = {name: summary[name] for name in JOB_COUNTERS}
-        totals = {name: before.totals[name] + count for name, count in counts.items()}
-        progress = Progress(summary.clock_ms, max(watermarks, default=None), totals)
-        return ClassifiedBatch(batch_id, rows, counts, summary.first_arrival_ms, progress)
+        )
+        return Intake(batch_id, rows, before, **measures)
+
+    def _judge(self, intake: Intake) -> ClassifiedBatch:
+        verdicts, reached = self._classify(intake)
+        rows, counts = stage_and_measure(verdicts, "verdicts", *count_statuses(JOB_COUNTERS))
+        marks = [mark for mark in (intake.before.watermark_ms, reached) if mark is not None]
+        totals = {name: intake.before.totals[name] + counts[name] for name in JOB_COUNTERS}
+        progress = Progress(intake.clock_ms, intake.arrived_ms, max(marks, default=None), totals)
+        return ClassifiedBatch(intake.batch_id, rows, counts, intake.first_arrival_ms, progress)
 
     def _clock(self) -> Column:
-        """The time at which a judged row counts as seen."""
+        """The time at which a row starts its retention period."""
         return F.col("arrival_ms")
 
-    def _classify(self, envelopes: DataFrame, remembered: DataFrame, before: Progress) -> DataFrame:
-        in_order = envelopes.withColumn(
-            "arrival_ms", F.greatest("arrival_ms", F.lit(before.clock_ms))
-        )
-        return classify(
-            in_order, self._policy, remembered=remembered, watermark_ms=before.watermark_ms
-        )
-
-    def _watermark_reached(
-        self, rows: DataFrame, batch_id: int, clock_ms: int | None, highest_mark: int | None
-    ) -> int | None:
-        """The watermark that a judged batch allows."""
-        return highest_mark
-
-    def _save_remembered(self, batch: ClassifiedBatch) -> None:
+    def _classify(self, intake: Intake) -> tuple[DataFrame, int | None]:
+        """The rows with `watermark_ms` and `status`, and the watermark that they allow."""
+        remembered = self.remembered.read(intake.batch_id - 1)
+        rows = intake.rows.withColumn("_true_arrival_ms", F.col("arrival_ms"))
+        sample = intake.sample(rows, DEDUP_KEY, ARRIVAL_ORDER)
+        if intake.has_stragglers:
+            # For judging alone, a copy is moved up to the period that overtook it.
+            passed = remembered.groupBy(*DEDUP_KEY).agg(F.max("since_ms").alias("_since_ms"))
+            rows = lookup(rows, passed, sample, salt_columns=["envelope_id"])
+            rows = rows.withColumn("arrival_ms", F.greatest("arrival_ms", "_since_ms"))
+        verdicts = classify(
+            rows,
+            self._policy,
+            remembered=remembered,
+            watermark_ms=intake.before.watermark_ms,
+            sample=sample,
+        ).withColumn("arrival_ms", F.col("_true_arrival_ms"))
+        return verdicts.select(*intake.rows.columns, "watermark_ms", "status"), intake.highest_mark
+
+    def _save_remembered(self, batch: ClassifiedBatch, before: Progress) -> None:
         """Keep the open periods. The clock is shared, so silent vehicles' IDs expire too."""
         started = batch.rows.where(has_status(OK, LATE)).select(
-            "vehicle_id", "event_id", self._clock().alias("since_ms")
+            *DEDUP_KEY, self._clock(), F.lit(before.clock_ms).cast("bigint")
         )
         periods = self.remembered.read(batch.batch_id - 1).union(started)
-        is_open = F.col("since_ms") > F.lit(batch.progress.clock_ms) - self._policy.retention_ms
+        oldest_open = F.lit(batch.progress.clock_ms) - self._policy.retention_ms
+        is_open = F.greatest("since_ms", "seen_ms") > oldest_open
         self.remembered.publish_snapshot(periods.where(is_open), batch.batch_id)
 
     def _save_progress(self, batch: ClassifiedBatch) -> None:
-        progress = batch.progress
-        times = {"clock_ms": progress.clock_ms, "watermark_ms": progress.watermark_ms}
-        row = literal_rows(self._spark, [{**times, **progress.totals}], _PROGRESS_SCHEMA)
+        times = {name: getattr(batch.progress, name) for name in _TIMES}
+        row = literal_rows(self._spark, [times | batch.progress.totals], _PROGRESS_SCHEMA)
         self._progress.publish_snapshot(row, batch.batch_id)
+        self._last_progress = {batch.batch_id: batch.progress}
 
     def _load_progress(self, batch_id: int) -> Progress:
-        if batch_id < 0:
-            return Progress()
         row = self._progress.read(batch_id).first()
-        return Progress(row.clock_ms, row.watermark_ms, {name: row[name] for name in JOB_COUNTERS})
+        return Progress(*(row[name] for name in _TIMES), {name: row[name] for name in JOB_COUNTERS})
 
-    def _state_table(self, name: str, schema: str | None) -> VersionedTable:
+    def _state_table(self, name: str, schema: str) -> VersionedTable:
         return VersionedTable(self._spark, state_path(self._checkpoint, name), schema)

@@ -1,7 +1,5 @@
 """Tables that streaming aggregations keep current. Read them with `VersionedTable.latest`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +8,13 @@ from fleetsieve.functions.clock import MINUTE_MS
 from fleetsieve.functions.numbers import is_finite
 from fleetsieve.functions.rules import is_usable
 from fleetsieve.schemas import ARRIVAL_ORDER
-from fleetsieve.session import schema_of, session_setting
+from fleetsieve.session import schema_of
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.streaming.triggers import start_batches
 
 # Twice the usual share of dead letters.
 ALERT_PERCENT = 4
 
-_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def start_vehicle_state(
     envelopes: DataFrame, output: str, checkpoint: str, interval_s: float | None = None
@@ -48,7 +44,16 @@ def start_vehicle_state(
             "speed.speed_kmh",
         )
     )
-    return _start_upserts(state, ["vehicle_id"], output, checkpoint, interval_s)
+    table = VersionedTable(envelopes.sparkSession, output, schema_of(state))
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # A repeated batch must still be read, or Spark does not commit its state.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, ["vehicle_id"], batch_id)
+
+    return start_batches(state, upsert, output, checkpoint, interval_s, "update")
 
 
 def start_dead_letter_rates(
@@ -62,29 +67,32 @@ def start_dead_letter_rates(
 ) -> StreamingQuery:
     """Keep each partition's share of dead letters in sliding windows of arrival time.
 
-    A window leaves the state one window's length after it ends, and stays in the table.
+    Each batch's counts are added to the table, so a message counts however late it is read.
     """
-    length = f"{window_ms} milliseconds"
-    rates = (
-        envelopes.select(
-            "source_partition",
-            F.timestamp_millis("arrival_ms").alias("arrived"),
-            (~is_usable()).alias("is_dead"),
+    counted = "window_start_ms bigint, source_partition int, messages bigint, dead bigint"
+    schema = f"{counted}, dead_share double, alert boolean"
+    table = VersionedTable(envelopes.sparkSession, output, schema)
+    lengths = f"{window_ms} milliseconds", f"{slide_ms} milliseconds"
+    window = F.window(F.timestamp_millis("arrival_ms"), *lengths)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            batch.groupBy(window, "source_partition")
+            .agg(F.count("*").alias("messages"), F.count_if(~is_usable()).alias("dead"))
+            .select(F.unix_millis("window.start"), "source_partition", "messages", "dead")
         )
-        .withWatermark("arrived", length)
-        .groupBy(F.window("arrived", length, f"{slide_ms} milliseconds"), "source_partition")
-        .agg(F.count("*").alias("messages"), F.count_if("is_dead").alias("dead"))
-        .selectExpr(
-            "unix_millis(window.start) AS window_start_ms",
-            "source_partition",
-            "messages",
-            "dead",
-            "dead / messages AS dead_share",
-            f"dead * 100 > messages * {int(alert_percent)} AS alert",
+        rates = (
+            table.read(batch_id - 1)
+            .drop("dead_share", "alert")
+            .union(counts)
+            .groupBy("window_start_ms", "source_partition")
+            .agg(F.sum("messages").alias("messages"), F.sum("dead").alias("dead"))
+            .withColumn("dead_share", F.expr("dead / messages"))
+            .withColumn("alert", F.col("dead") * 100 > F.col("messages") * alert_percent)
         )
-    )
-    keys = ["window_start_ms", "source_partition"]
-    return _start_upserts(rates, keys, output, checkpoint, interval_s)
+        table.publish_snapshot(rates, batch_id)
+
+    return start_batches(envelopes, add, output, checkpoint, interval_s)
 
 
 def _newest_reading(event_type: str, *fields: str) -> Column:
@@ -95,24 +103,3 @@ def _newest_reading(event_type: str, *fields: str) -> Column:
     earliest_first = [F.bitwise_not(name).alias(f"not_{name}") for name in ARRIVAL_ORDER]
     values = [F.col(f"payload.{name}").alias(name) for name in fields]
     return F.max(F.when(counts, F.struct("event_time", *earliest_first, *values)))
-
-
-def _start_upserts(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    output: str,
-    checkpoint: str,
-    interval_s: float | None,
-) -> StreamingQuery:
-    table = VersionedTable(aggregate.sparkSession, output, schema_of(aggregate))
-
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # A repeated batch must still be read, or Spark does not commit its state.
-            changes.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changes, keys, batch_id)
-
-    # A batch without input changes no row, and would only rewrite the table.
-    with session_setting(aggregate.sparkSession, _BATCHES_WITHOUT_INPUT, "false"):
-        return start_batches(aggregate, upsert, output, checkpoint, interval_s, "update")

@@ -7,18 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetsieve.functions.clock import hour_start
 from fleetsieve.operators.decode import decode
 from fleetsieve.schemas import TABLES
-from fleetsieve.session import session_setting
 from fleetsieve.sinks.dead_letters import as_topic_records, letters_of
 from fleetsieve.sources.streams import Topic
 from fleetsieve.streaming.triggers import start
 
-SESSION_GAP_MS = 120_000
-SESSION_SCHEMA = (
-    "msg_key string, start_ms bigint, end_ms bigint, messages bigint, value_bytes bigint"
-)
-
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def start_archive(
     deliveries: DataFrame, output: str, checkpoint: str, interval_s: float | None = None
@@ -55,48 +47,3 @@ def start_dead_letters(
     else:
         writer = letters.writeStream.format("parquet").option("path", output)
     return start(writer, checkpoint, interval_s)
-
-
-def message_sizes(deliveries: DataFrame) -> DataFrame:
-    """All that connection sessions need of a message: its key, its arrival and its `bytes`."""
-    if "bytes" in deliveries.columns:
-        return deliveries
-    return deliveries.selectExpr("msg_key", "arrival_ms", "octet_length(msg_value) AS bytes")
-
-
-def start_connection_sessions(
-    deliveries: DataFrame,
-    output: str,
-    checkpoint: str,
-    interval_s: float | None = None,
-    gap_ms: int = SESSION_GAP_MS,
-    disorder_ms: int = 0,
-) -> StreamingQuery:
-    """Append each sender's connected period once it has been quiet for more than `gap_ms`.
-
-    Args:
-        deliveries: The raw messages, or their `message_sizes`.
-        disorder_ms: How far behind the newest arrival a later batch may start. Sessions are
-            emitted that much later, and messages beyond it may be missed.
-    """
-    # Half a millisecond more, so that a silence of exactly `gap_ms` does not end a session.
-    session = F.session_window("arrived", f"{gap_ms * 1000 + 500} microseconds")
-    sessions = (
-        message_sizes(deliveries)
-        .withColumn("arrived", F.timestamp_millis("arrival_ms"))
-        .withWatermark("arrived", f"{disorder_ms} milliseconds")
-        # Keyless messages must advance the clock, and a plain filter would be moved ahead of it.
-        .where(F.when(F.isnotnull("msg_key"), F.col("arrived")).isNotNull())
-        .groupBy("msg_key", session)
-        .agg(
-            F.min("arrival_ms").alias("start_ms"),
-            F.max("arrival_ms").alias("end_ms"),
-            F.count("*").alias("messages"),
-            F.sum(F.zeroifnull("bytes")).alias("value_bytes"),
-        )
-        .drop("session_window")
-    )
-    writer = sessions.writeStream.format("parquet").option("path", output)
-    # A busy sender then reaches its task as a few partial sessions and not as single messages.
-    with session_setting(deliveries.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return start(writer, checkpoint, interval_s)

@@ -14,10 +14,11 @@ from fleetsieve.operators.decode import decode
 from fleetsieve.operators.projection import spread
 from fleetsieve.policy import DEFAULT_POLICY, OK, Policy
 from fleetsieve.session import literal_rows, run_together
-from fleetsieve.sinks.database import Database, insert_absent
+from fleetsieve.sinks.database import Database, insert_absent, insert_rows
 from fleetsieve.sinks.dead_letters import as_topic_records, keep_dead_text
 from fleetsieve.sinks.job_outputs import TIMING_SCHEMA, JobOutputs
 from fleetsieve.sources.streams import Topic, stream_deliveries
+from fleetsieve.streaming.by_partition import PartitionClassifier
 from fleetsieve.streaming.classifier import ClassifiedBatch, StreamClassifier
 from fleetsieve.streaming.triggers import CHECKPOINT_INTERVAL_S
 from fleetsieve.streaming.wall_clock import READ_TIME, WallClockClassifier, with_read_time
@@ -31,8 +32,10 @@ class TelemetryJob:
         source: A topic or folder of raw messages, read from its start.
         output: The folder that holds the tables of `JobOutputs`.
         checkpoint: The folder that holds the source position and the state.
-        wall_clock: Follow the machine's clock and not the messages' arrival times.
+        by_partition: Let the slowest active partition set the watermark, and not the fastest.
+        wall_clock: The same, with IDs expiring and partitions idling by the machine's clock.
         database: Also load accepted events into this relational table.
+        database_only: Keep no Parquet target beside the database.
         dead_letter_topic: Also publish dead letters here. A repeated batch publishes them again.
         after_write: Called with a batch's ID once it is written, before it is checkpointed.
     """
@@ -42,33 +45,45 @@ class TelemetryJob:
     output: str
     checkpoint: str
     policy: Policy = DEFAULT_POLICY
+    by_partition: bool = False
     wall_clock: bool = False
     database: Database | None = None
+    database_only: bool = False
     dead_letter_topic: Topic | None = None
     source_options: Mapping[str, str] = field(default_factory=dict)
     after_write: Callable[[int], None] | None = None
 
+    def __post_init__(self) -> None:
+        if self.database_only and not self.database:
+            raise ValueError("database_only needs a database")
+
     @cached_property
     def outputs(self) -> JobOutputs:
         return JobOutputs(self.spark, self.output)
 
+    def import_rows(self, stored_events: DataFrame) -> None:
+        """Copy an existing table, whose event IDs are unique, into each of the job's targets."""
+        if self.database:
+            insert_rows(stored_events, self.database)
+        if not self.database_only:
+            self.outputs.events.import_rows(stored_events)
+
     def catch_up(self) -> None:
         """Process what the source holds now, then stop."""
         self._start(None).awaitTermination()
 
     def start_live(self, interval_s: float = CHECKPOINT_INTERVAL_S) -> StreamingQuery:
-        """Run without end. A database shortens the interval to the time it lets rows wait."""
+        """Run without end. A database shortens the interval, to leave time for the write."""
         if self.database:
-            interval_s = min(interval_s, self.database.flush_interval_s)
+            interval_s = min(interval_s, self.database.flush_interval_s / 3)
         return self._start(interval_s)
 
     def _start(self, interval_s: float | None) -> StreamingQuery:
         deliveries = stream_deliveries(self.spark, self.source, **self.source_options)
+        kind = PartitionClassifier if self.by_partition else StreamClassifier
         if self.wall_clock:
-            deliveries = with_read_time(deliveries)
-            classifier = WallClockClassifier(self.spark, self.checkpoint, self.policy)
-        else:
-            classifier = StreamClassifier(self.spark, self.checkpoint, self.policy)
+            deliveries, kind = with_read_time(deliveries), WallClockClassifier
+        classifier = kind(self.spark, self.checkpoint, self.policy)
         return classifier.start(deliveries, self._write, self.output, interval_s, self._decode)
 
     def _decode(self, deliveries: DataFrame) -> DataFrame:
@@ -95,13 +110,14 @@ class TelemetryJob:
     def _store(self, batch: ClassifiedBatch) -> None:
         accepted = batch.rows.where(has_status(OK))
         started = time.monotonic()
-        self.outputs.events.insert(accepted, "stream", batch.counts["events_processed"])
         if self.database:
             insert_absent(accepted, self.database)
+        if not self.database_only:
+            self.outputs.events.insert(accepted, "stream", batch.counts["events_processed"])
         now_ms, first_ms = int(time.time() * 1000), batch.first_arrival_ms
         timing = {
             "batch_id": batch.batch_id,
-            "messages": sum(batch.counts.values()),
+            "messages": batch.size,
             "store_write_ms": int((time.monotonic() - started) * 1000),
             "stored_at_ms": now_ms,
             "arrival_to_store_ms": None if first_ms is None else now_ms - first_ms,
@@ -113,8 +129,9 @@ class TelemetryJob:
     def _count_vehicles(self, batch: ClassifiedBatch) -> None:
         counters, snapshots = self.outputs.vehicle_counters, self.outputs.snapshots
         before = counters.read(batch.batch_id - 1)
+        reached = counter_snapshots(batch.rows, before, known_rows=batch.size)
         run_together(
             self.spark,
             lambda: counters.publish_snapshot(count_by_vehicle(batch.rows, before), batch.batch_id),
-            lambda: snapshots.publish(counter_snapshots(batch.rows, before), batch.batch_id),
+            lambda: snapshots.publish(reached, batch.batch_id),
         )

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetsieve.filesystem import Folder
+from fleetsieve.workspace import temporary_stages
 
 CHECKPOINT_INTERVAL_S = 30
 
-_OWNER_PREFIX = "_written_by_"
-
 
 def start(writer: DataStreamWriter, checkpoint: str, interval_s: float | None) -> StreamingQuery:
     """Start a query that resumes from `checkpoint`.
@@ -33,7 +32,7 @@ def start_batches(
     interval_s: float | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch and its ID to `process`.
+    """Start a query that hands each micro-batch and its ID to `process`, whose stages end with it.
 
     Outputs recognise a repeated batch by its ID, and a new checkpoint counts from 0 again. The
     query therefore fails if another checkpoint has written to `output`, and loses no rows.
@@ -41,8 +40,11 @@ def start_batches(
     folder = Folder(stream.sparkSession, output)
 
     def claim_and_process(batch: DataFrame, batch_id: int) -> None:
-        _claim(folder, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        process(batch, batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not folder.claim("written_by", query_id):
+            raise RuntimeError(f"{output} was written from another checkpoint")
+        with temporary_stages():
+            process(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(claim_and_process)
     return start(writer, checkpoint, interval_s)
@@ -51,10 +53,3 @@ def start_batches(
 def state_path(checkpoint: str, name: str) -> str:
     """Where a job keeps a table that carries state from one micro-batch to the next."""
     return f"{checkpoint}/tables/{name}"
-
-
-def _claim(output: Folder, query_id: str) -> None:
-    mark = f"{_OWNER_PREFIX}{query_id}"
-    if any(name.startswith(_OWNER_PREFIX) and name != mark for name in output.names()):
-        raise RuntimeError(f"{output.path} was written from another checkpoint")
-    (output / mark).create()

@@ -1,14 +1,13 @@
-"""Classification by the machine's clock, for topics whose record times cannot be trusted."""
+"""Classification in which IDs expire and partitions fall idle by the machine's clock."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsieve.functions.rules import is_usable, watermark_after
-from fleetsieve.operators.classify import status_of
+from fleetsieve.functions.rules import is_usable
 from fleetsieve.operators.dedup import first_arrivals, sightings_of
-from fleetsieve.policy import DEFAULT_POLICY, Policy
 from fleetsieve.schemas import DEDUP_KEY
-from fleetsieve.streaming.classifier import Progress, StreamClassifier
+from fleetsieve.streaming.by_partition import PartitionClassifier
+from fleetsieve.streaming.classifier import Intake
 
 READ_TIME = "read_ms"
 
@@ -18,52 +17,30 @@ def with_read_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn(READ_TIME, F.unix_millis(F.current_timestamp()))
 
 
-class WallClockClassifier(StreamClassifier):
+class WallClockClassifier(PartitionClassifier):
     """Judges envelopes by the time they are read; see `with_read_time`.
 
-    IDs expire by that time. The watermark is refreshed after each micro-batch, to the least mark
-    of the partitions read within `idle_after_ms`, so a lagging partition loses nothing as late
-    and a silent one blocks nothing. Verdicts depend on when the job runs.
+    IDs expire by that time. The watermark moves inside each batch with the slowest active
+    partition, so a backlog can hold late events too. A partition that nothing was read from for
+    `idle_after_ms` stops holding it back, whatever the records' own times say. Verdicts therefore
+    depend on when the job runs.
     """
 
-    def __init__(
-        self, spark: SparkSession, checkpoint: str, policy: Policy = DEFAULT_POLICY
-    ) -> None:
-        super().__init__(spark, checkpoint, policy)
-        self._partitions = self._state_table(
-            "partitions", f"source_partition int, mark bigint, {READ_TIME} bigint"
-        )
-
     def _clock(self) -> Column:
         return F.col(READ_TIME)
 
-    def _classify(self, envelopes: DataFrame, remembered: DataFrame, before: Progress) -> DataFrame:
-        now = envelopes.agg(F.max(READ_TIME)).first()[0]
-        known = remembered.where(F.col("since_ms") > F.lit(now) - self._policy.retention_ms)
+    def _has_timed_out(self, intake: Intake) -> Column:
+        return F.col("clock_ms") + self._policy.idle_after_ms < F.lit(intake.clock_ms)
+
+    def _flag_duplicates(self, intake: Intake) -> DataFrame:
+        is_open = F.col("since_ms") > F.lit(intake.clock_ms) - self._policy.retention_ms
+        known = self.remembered.read(intake.batch_id - 1).where(is_open)
         # A batch is read in one instant, so at most its first copy of an ID starts a period.
         starts = (
-            first_arrivals(sightings_of(envelopes), DEDUP_KEY)
+            first_arrivals(sightings_of(intake.rows), DEDUP_KEY)
             .join(known, list(DEDUP_KEY), "left_anti")
             .selectExpr("envelope_id", "true AS starts_period")
         )
-        is_duplicate = F.when(is_usable(), F.isnull("starts_period"))
-        watermark = F.lit(before.watermark_ms).cast("bigint")
-        return envelopes.join(starts, "envelope_id", "left").select(
-            *envelopes.columns,
-            watermark.alias("watermark_ms"),
-            status_of(is_duplicate, watermark, self._policy).alias("status"),
-        )
-
-    def _watermark_reached(
-        self, rows: DataFrame, batch_id: int, clock_ms: int | None, highest_mark: int | None
-    ) -> int | None:
-        mark = watermark_after(F.col("event_time"), self._policy)
-        marks = (
-            self._partitions.read(batch_id - 1)
-            .union(rows.where(is_usable()).select("source_partition", mark, READ_TIME))
-            .groupBy("source_partition")
-            .agg(F.max("mark").alias("mark"), F.max(READ_TIME).alias(READ_TIME))
-        )
-        self._partitions.publish_snapshot(marks, batch_id)
-        is_active = F.col(READ_TIME) + self._policy.idle_after_ms >= F.lit(clock_ms)
-        return self._partitions.read(batch_id).where(is_active).agg(F.min("mark")).first()[0]
+        is_duplicate = F.when(is_usable(), F.isnull("starts_period")).alias("is_duplicate")
+        rows = intake.rows.join(starts, "envelope_id", "left")
+        return rows.select(*intake.rows.columns, is_duplicate)

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetsieve.filesystem import Folder, OwnFolder
 
@@ -38,7 +39,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
-    """Remove, at the end of a `with` block, the tables that this thread has staged in it."""
+    """Remove, at the end of a `with` block, the tables that were staged in it."""
     folders: list[OwnFolder] = []
     outer = _temporary_folders.set(folders)
     try:
@@ -49,21 +50,29 @@ def temporary_stages() -> Iterator[None]:
             folder.remove()
 
 
+def stage_and_measure(
+    rows: DataFrame, label: str, *aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `stage`, and also return named aggregates that are taken during the write."""
+    observation = Observation()
+    return stage(rows.observe(observation, *aggregates), label), observation.get
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
+    """Write a Parquet table at an unused path, and return it as read back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session of one process may do without."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsieve-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 @cache

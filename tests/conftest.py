@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetsieve.session import RECOMMENDED_SETTINGS
+from fleetsieve.streaming.telemetry_job import TelemetryJob
 from tests import made_up
-from tests.support import Tables
+from tests.support import Tables, frame
 
 MADE_UP_SETS = {"awkward": made_up.awkward_tables, "empty": dict}
 
@@ -70,3 +71,18 @@ def tables(request, open_tables):
 @pytest.fixture
 def awkward(open_tables):
     return open_tables("awkward")
+
+
+@pytest.fixture
+def send(spark, tmp_path):
+    """Adds messages to a folder and lets a newly started job catch up with it."""
+
+    def send_and_process(messages, checkpoint="checkpoint", **settings):
+        source = str(tmp_path / "source")
+        frame(spark, "deliveries", messages).write.mode("append").parquet(source)
+        locations = (source, str(tmp_path / "output"), str(tmp_path / checkpoint))
+        job = TelemetryJob(spark, *locations, **settings)
+        job.catch_up()
+        return job.outputs
+
+    return send_and_process

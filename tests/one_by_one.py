@@ -102,6 +102,26 @@ def classify(envelopes, delay=30_000, grace=45_000, retention=300_000):
     return judged
 
 
+def by_partition(judged, idle_after=10_000):
+    """Judge lateness anew, by the slowest active partition at the end of each busy second."""
+    newest, last_arrival, watermark, tick, rejudged = {}, {}, None, None, []
+    for row in judged:
+        if tick is not None and row["arrival_ms"] >= tick:
+            active = [p for p, arrival in last_arrival.items() if arrival >= tick - idle_after]
+            least = min(newest[partition] for partition in active) - 30_001
+            watermark, tick = least if watermark is None else max(least, watermark), None
+        status, partition = row["status"], row["source_partition"]
+        if status in ("OK", "LATE"):
+            is_late = (watermark or 0) > 0 and row["event_time"] < watermark - 45_000
+            status = "LATE" if is_late else "OK"
+        if status != "DLQ":
+            newest[partition] = max(row["event_time"], newest.get(partition, row["event_time"]))
+            last_arrival[partition] = row["arrival_ms"]
+            tick = row["arrival_ms"] // 1_000 * 1_000 + 1_000
+        rejudged.append(row | {"watermark_ms": watermark, "status": status})
+    return rejudged
+
+
 def with_status(judged, *statuses):
     return [row for row in judged if row["status"] in statuses]
 

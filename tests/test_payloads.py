@@ -99,3 +99,8 @@ def test_recomputing_an_hour_replaces_its_rows_and_leaves_the_others(spark, tmp_
         current.select("vehicle_id", "hour_start_ms", "avg_speed_kmh"),
         [("v2", T0, 20.0), ("v1", T0 + 3_600_000, 10.0)],
     )
+    emptied = spark.sql(f"SELECT {T0} AS hour_start_ms")
+    rollup.refresh(speeds("v2", 20).limit(0), rules, emptied)
+    assert_rows(spark.read.parquet(str(tmp_path)).select("hour_start_ms"), [(T0 + 3_600_000,)])
+    rollup.refresh(speeds("v3", 30), rules)
+    assert_rows(spark.read.parquet(str(tmp_path)).select("vehicle_id"), [("v3",), ("v3",)])

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetsieve import classify, decode
 from fleetsieve.operators import payloads
+from fleetsieve.operators.watermark import with_interval_peaks
 from fleetsieve.plans import outcomes
 from fleetsieve.session import session_setting
+from fleetsieve.sinks.database import Database, one_task_per_connection
+from fleetsieve.sinks.event_store import rows_to_store
 from fleetsieve.sources.tables import read_table
 from fleetsieve.workspace import stage
 from tests.support import assert_rows, dicts
@@ -73,3 +76,27 @@ def test_only_a_small_catalogue_is_broadcast(spark, awkward, plan_of, monkeypatc
         monkeypatch.setattr(payloads, "MAX_BROADCAST_RULES", 3)
         assert "BroadcastExchange" not in plan_of(violations())
         assert_rows(violations(), dicts(small))
+
+
+def test_a_sample_is_limited_before_its_shuffle(spark, awkward, plan_of):
+    plan = plan_of(outcomes.inspection_sample(spark, awkward.path))
+    assert re.search(r"Exchange \(\d+\)\n[ +-]*WindowGroupLimit", plan)
+
+
+def test_first_arrivals_are_found_at_full_width_before_a_database_load(spark, awkward, plan_of):
+    rows = rows_to_store(read_table(spark, awkward.path, "envelopes"))
+    plan = plan_of(one_task_per_connection(rows, Database("sqlite3", {}, max_connections=2)))
+    assert re.search(r"Coalesce \(\d+\)\n[ +-]*Exchange", plan)
+
+
+def test_a_burst_in_one_second_meets_its_watermark_in_many_tasks(spark):
+    columns = "id AS envelope_id", "if(id % 2 = 0, 5000, id * 10) AS arrival_ms"
+    feed = stage(spark.range(100_000).selectExpr(*columns), "feed")
+    updates = spark.sql("SELECT 0L AS at_ms, 1L AS watermark_ms")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        rows = with_interval_peaks(feed, feed, updates, 1_000)
+        tasks = dicts(rows.groupBy(F.spark_partition_id()).agg(F.sum("watermark_ms").alias("rows")))
+    assert max(task["rows"] for task in tasks) < 0.3 * 100_000

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleetsieve import Policy
 from fleetsieve.jobs.backfill import reprocess_log
 from fleetsieve.jobs.compaction import compact, verify_copy
 from fleetsieve.plans import storage, whole_job
 from fleetsieve.schemas import STORED_COLUMNS
+from fleetsieve.sinks import event_store, id_index
 from fleetsieve.sinks.event_store import EventStore
 from fleetsieve.sinks.job_outputs import JobOutputs
 from fleetsieve.sinks.versioned import VersionedTable
@@ -32,6 +34,46 @@ def test_first_write_of_an_id_wins(spark, tmp_path, row_count):
     assert_rows(rows, [("old", "kept", T0), ("new", "first", T0 + 5)])
 
 
+@pytest.fixture
+def offer(spark, tmp_path, monkeypatch):
+    """Offers IDs to a target of 2,000 old ones that is indexed at every second load."""
+    monkeypatch.setattr(event_store, "MAX_UNINDEXED_VERSIONS", 1)
+    monkeypatch.setattr(id_index, "BUCKET_IDS", 100)
+    history = [stored(f"old-{number}", 0, vehicle_id="kept") for number in range(2_000)]
+    EventStore(spark, str(tmp_path)).import_rows(frame(spark, "stored_events", history))
+
+    def offer_ids(*ids):
+        store = EventStore(spark, str(tmp_path))
+        rows = [envelope(number, 0, event_id) for number, event_id in enumerate(ids)]
+        store.insert(frame(spark, "envelopes", rows), "stream", len(rows))
+        return store
+
+    return offer_ids
+
+
+def test_a_small_batch_reads_few_ids_and_an_old_id_is_still_refused(spark, offer, tmp_path):
+    for number in range(7):
+        store = offer(f"new-{number}", f"new-{number // 2}", f"old-{number}")
+    assert store.read().count() == 2_007 and store.repeated_ids() == 0
+    assert len(list(tmp_path.glob("_id_index/[0-9]*"))) == 2
+
+    batch = spark.createDataFrame([("old-1999",), *((str(n),) for n in range(30))], ["event_id"])
+    read = {row.event_id for row in store.possible_conflicts(batch).collect()}
+    assert "old-1999" in read and len(read) < 400
+
+
+def test_a_crash_between_the_data_and_its_index_repeats_no_row(offer, monkeypatch):
+    def break_down(*arguments):
+        raise OSError("made-up failure")
+
+    offer("a")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("fleetsieve.filesystem.OwnFolder.move_to", break_down)
+        offer("a", "b")
+    store = offer("a", "b", "old-0")
+    assert store.read().count() == 2_002 and store.repeated_ids() == 0
+
+
 def test_merge_offers_all_usable_envelopes_and_can_be_repeated(spark, tables, tmp_path):
     usable = with_status(tables.judged_envelopes, "OK", "LATE", "DUP")
     expected = one_by_one.store(tables.rows("stored_events"), usable).values()
@@ -66,6 +108,9 @@ def test_backfill_repeats_no_row_after_a_broken_run_on_a_shorter_log(
         outputs = reprocess_log(spark, table_path(awkward.path, "deliveries"), output)
     assert_rows(outputs.outcomes(), one_by_one.outcomes(judged))
     assert outputs.events.repeated_ids() == 0
+    stricter = Policy(grace_ms=1)
+    with pytest.raises(ValueError, match="another policy"):
+        reprocess_log(spark, table_path(awkward.path, "deliveries"), output, policy=stricter)
 
 
 def test_second_late_backfill_adds_nothing(spark, awkward, tmp_path):
@@ -96,6 +141,7 @@ def test_compaction_replaces_its_earlier_output(spark, awkward, tmp_path):
     compact(events.limit(5), str(tmp_path))
     compacted = compact(events, str(tmp_path))
     assert_rows(compacted.select(*STORED_COLUMNS), awkward.rows("stored_events"))
+    assert spark.read.parquet(str(tmp_path)).count() == compacted.count()
     assert len(compacted.inputFiles()) == compacted.select("event_day").distinct().count()
 
 
@@ -120,10 +166,18 @@ def test_a_version_is_published_once_and_only_when_whole(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), [(0, 0), (1, 0), (7, 1)])
 
 
-def test_snapshots_remove_only_what_the_same_writer_made(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path)).publish_snapshot(spark.range(1))
-    table = VersionedTable(spark, str(tmp_path))
+def test_snapshots_remove_only_what_the_same_run_made(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "version=0"))
     for size in range(2, 6):
+        table = VersionedTable(spark, str(tmp_path))
         table.publish_snapshot(spark.range(size))
     assert table.versions() == [0, 3, 4]
     assert len(dicts(table.latest())) == 5
+
+
+def test_replacing_keeps_old_versions_aside_and_leaves_foreign_files_alone(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "version=0"))
+    for size in 2, 3:
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(size))
+    assert VersionedTable(spark, str(tmp_path)).versions() == [0, 2]
+    assert spark.read.parquet(str(tmp_path / "_superseded" / "version-1")).count() == 2

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetsieve import decode
+from fleetsieve.operators import skew
 from fleetsieve.plans import streams_sql
 from fleetsieve.sinks.dead_letters import as_topic_records, letters_of
 from fleetsieve.sinks.versioned import VersionedTable
 from fleetsieve.sources.streams import Topic, records_to_deliveries, stream_files
 from fleetsieve.streaming import event_time_jobs, live_tables, outcome_jobs, raw_jobs
 from fleetsieve.streaming.send_matching import SendMatcher
+from fleetsieve.streaming.sessions import start_connection_sessions
 from fleetsieve.streaming.triggers import state_path
 from tests.made_up import T0, delivery, envelope
 from tests.support import assert_rows, dicts, frame
@@ -59,6 +61,8 @@ def pieces(rows):
 def test_cuts_and_a_crash_after_writing_change_nothing(
     spark, awkward, tmp_path, monkeypatch, start_job, read, sql
 ):
+    # Even these small batches are then searched for hot keys, as large ones are.
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 100)
     publish = VersionedTable.publish
 
     def publish_and_crash(table, *arguments):
@@ -98,19 +102,40 @@ def test_a_window_closes_exactly_when_its_last_instant_would_be_late(spark, tmp_
     assert_rows(feed.state("open_windows").select("window_start_ms"), [(T0 + 120_000,)])
 
 
-def test_a_session_ends_after_more_than_the_gap_and_leaves_the_state(spark, tmp_path):
-    def message(number, arrival, key):
-        return delivery(envelope(number, arrival), msg_key=key, msg_value="é")
+def message(number, arrival, key):
+    return delivery(envelope(number, arrival), msg_key=key, msg_value="é")
+
 
+def test_a_session_ends_after_more_than_the_gap_and_leaves_the_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, "deliveries")
-    sessions = spark.read.schema(raw_jobs.SESSION_SCHEMA)
-    feed.run(raw_jobs.start_connection_sessions, [message(0, 0, "a"), message(1, 120_000, None)])
+    sessions = VersionedTable(spark, feed.output)
+    feed.run(start_connection_sessions, [message(0, 0, "a"), message(1, 120_000, None)])
     just_in_time = message(2, 120_000, "a")
-    feed.run(raw_jobs.start_connection_sessions, [just_in_time, message(3, 240_000, None)])
-    assert sessions.parquet(feed.output).isEmpty()
-    query = feed.run(raw_jobs.start_connection_sessions, [message(4, 240_001, None)])
-    assert_rows(sessions.parquet(feed.output), [("a", T0, T0 + 120_000, 2, 4)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 0
+    feed.run(start_connection_sessions, [just_in_time, message(3, 240_000, None)])
+    assert sessions.read_all().isEmpty()
+    feed.run(start_connection_sessions, [message(4, 240_001, None)])
+    assert_rows(sessions.read_all(), [("a", T0, T0 + 120_000, 2, 4)])
+    assert feed.state("open_sessions").where("msg_key IS NOT NULL").isEmpty()
+
+
+def test_a_sender_who_is_read_far_behind_has_one_whole_session(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "deliveries")
+    feed.run(start_connection_sessions, [message(0, 1_000_000, None)])
+    for step in 1, 2, 3:
+        ahead = message(step, 1_000_000 + 50_000 * step, None)
+        feed.run(start_connection_sessions, [ahead, message(10 + step, 50_000 * step, "slow")])
+    feed.run(start_connection_sessions, [message(4, 2_000_000, None)])
+    expected = [("slow", T0 + 50_000, T0 + 150_000, 3, 6)]
+    assert_rows(VersionedTable(spark, feed.output).read_all(), expected)
+
+
+def test_a_dead_letter_that_is_read_far_behind_counts_in_its_five_windows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "envelopes")
+    for batch in [envelope(0, 0)], [envelope(1, 1_000_000)], [envelope(2, 2_000_000)]:
+        feed.run(live_tables.start_dead_letter_rates, batch)
+    feed.run(live_tables.start_dead_letter_rates, [envelope(3, 1, event_id=None)])
+    early = VersionedTable(spark, feed.output).latest().where(f"window_start_ms <= {T0}")
+    assert_rows(early, [(T0 - 60_000 * n, 0, 2, 1, 0.5, True) for n in range(5)])
 
 
 def test_archive_holds_each_message_once_after_restarts(spark, awkward, tmp_path):

@@ -11,31 +11,11 @@ from fleetsieve.plans import streams, whole_job
 from fleetsieve.sinks.database import Database, read_events
 from fleetsieve.sinks.job_outputs import JobOutputs
 from fleetsieve.sources.tables import read_table
-from fleetsieve.streaming.telemetry_job import TelemetryJob
 from fleetsieve.workspace import stage
 from tests import one_by_one
-from tests.made_up import delivery, envelope
+from tests.made_up import boundary_envelopes, delivery, envelope
 from tests.one_by_one import with_status
-from tests.support import assert_rows, dicts, frame
-
-
-@pytest.fixture
-def send(spark, tmp_path):
-    """Adds messages to a folder and lets a newly started job catch up with it."""
-
-    def send_and_process(messages, checkpoint="checkpoint", **settings):
-        source = str(tmp_path / "source")
-        frame(spark, "deliveries", messages).write.mode("append").parquet(source)
-        locations = (source, str(tmp_path / "output"), str(tmp_path / checkpoint))
-        job = TelemetryJob(spark, *locations, **settings)
-        job.catch_up()
-        return job.outputs
-
-    return send_and_process
-
-
-def statuses(outputs):
-    return {row["envelope_id"]: row["status"] for row in dicts(outputs.outcomes())}
+from tests.support import Tables, assert_rows, dicts, statuses
 
 
 def test_normal_traffic_copies_and_garbage_across_a_restart(spark, send, tmp_path):
@@ -112,6 +92,37 @@ def test_validation_passes_all_seven_checks(spark, tables):
     assert_rows(whole_job.validation_run(spark, tables.path), expected)
 
 
+def test_validation_reports_every_check_although_an_output_is_damaged(spark, tmp_path, monkeypatch):
+    route = JobOutputs.route
+
+    def lose_duplicates(outputs, classified):
+        return route(outputs, classified.where("status != 'DUP'"))
+
+    monkeypatch.setattr(JobOutputs, "route", lose_duplicates)
+    tables = Tables.write(tmp_path, deliveries=map(delivery, boundary_envelopes()))
+    report = whole_job.validation_run(spark, tables.path)
+    assert report.count() == 7
+    assert_rows(report.where("NOT passed"), [("duplicates_suppressed", 3, 0, False)])
+
+
+def test_the_database_can_be_the_only_target_through_a_crash(spark, tables, tmp_path):
+    judged = tables.judged_deliveries
+    target = one_by_one.store(tables.rows("stored_events"), with_status(judged, "OK"))
+    result = whole_job.telemetry_database_job(spark, tables.path, str(tmp_path))
+    assert_rows(result, target.values())
+    assert not (tmp_path / "events").exists()
+    assert_rows(JobOutputs(spark, str(tmp_path)).outcomes().select("envelope_id", "status"), judged)
+
+
+def test_six_starts_leave_two_versions_of_each_state_table_and_no_messages(send, tmp_path):
+    for number in range(6):
+        send([delivery(envelope(number, number, str(number)))], by_partition=True)
+    tables = (tmp_path / "checkpoint" / "tables").iterdir()
+    versions = {table.name: sorted(v.name for v in table.glob("version=*")) for table in tables}
+    state = ("progress", "remembered", "partition_progress")
+    assert versions == dict.fromkeys(state, ["version=4", "version=5"])
+
+
 def test_metrics_export(spark, tables):
     expected = one_by_one.totals(tables.judged_deliveries).items()
     assert_rows(streams.metrics_export_job(spark, tables.path), expected)
