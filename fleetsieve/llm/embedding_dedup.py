@@ -100,7 +100,8 @@ def _search(
     visits = visits.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low)
     link = partial(link_shards, threshold, settings)
     meetings = shards * (shards + 1) // 2
-    return materialise(_each(visits, "meeting", meetings, link, FINDINGS), "findings")
+    schema = ", ".join(f"{name} bigint" for name in FINDINGS.names)
+    return materialise(_each(visits, "meeting", meetings, link, schema), "findings")
 
 
 def _each(rows: DataFrame, number: str, count: int, work: partial, schema: str) -> DataFrame:

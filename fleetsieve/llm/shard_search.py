@@ -14,7 +14,7 @@ from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-FINDINGS = "node bigint, other bigint, n_links bigint, audited_links bigint"
+FINDINGS = pa.schema(dict.fromkeys(["node", "other", "n_links", "audited_links"], pa.int64()))
 _VERIFIED_RESULTS = 4
 _BLOCK = 1024
 
@@ -43,7 +43,7 @@ class SearchSettings:
         """Ever wider beams, up to one that holds all points and therefore misses none."""
         while first < points:
             yield first
-            first += first // 2
+            first += (first + 1) // 2
         yield points
 
 
@@ -105,8 +105,13 @@ def link_shards(threshold: float, settings: SearchSettings, rows: pa.Table) -> p
 
     Each shard's vectors search the other's graph. The groups that this finds are then counted
     exactly, so a large group needs no beam of its size. `other` is one node of the group.
+
+    Args:
+        rows: Those of both graphs, each with its `shard` and the `host` that it is to search.
     """
     numbers = rows["shard"].to_numpy()
+    if rows["host"][0].as_py() not in numbers:
+        return FINDINGS.empty_table()
     shards = [Shard.of(rows.filter(numbers == number)) for number in np.unique(numbers)]
     sides = list(zip(shards, reversed(shards)))
     nodes = np.concatenate([shard.rows["node"].to_numpy() for shard in shards])
@@ -120,7 +125,7 @@ def link_shards(threshold: float, settings: SearchSettings, rows: pa.Table) -> p
         ]
     )
     first_beam = int(rows["beam"].to_numpy().max())
-    for beam in settings.beams(max(first_beam, 2), max(map(len, shards))):
+    for beam in settings.beams(first_beam, max(map(len, shards))):
         roots = _search_each_other(sides, beam, threshold, settings)
         groups = np.split(np.where(np.bincount(roots)[roots] > 1, roots, -1), [len(shards[0])])
         groups = groups[: len(shards)]
@@ -133,13 +138,8 @@ def link_shards(threshold: float, settings: SearchSettings, rows: pa.Table) -> p
         # Each audited vector weighs the same, so that one large group cannot hide lost pairs.
         if not exact.any() or np.mean(found[exact > 0] / exact[exact > 0]) >= settings.recall:
             break
-    findings = {
-        "node": nodes,
-        "other": nodes[roots],
-        "n_links": found,
-        "audited_links": pa.array(exact, mask=~is_audited),
-    }
-    return pa.table(findings).filter(is_audited | (np.concatenate(groups) >= 0))
+    columns = [nodes, nodes[roots], found, pa.array(exact, mask=~is_audited)]
+    return pa.table(columns, schema=FINDINGS).filter(is_audited | (np.concatenate(groups) >= 0))
 
 
 def _search_each_other(

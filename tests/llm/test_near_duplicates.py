@@ -110,6 +110,12 @@ def test_odd_vectors(spark):
     assert_rows(found, expected)
 
 
+def test_a_link_inside_a_shard_counts_once_although_other_shards_are_empty(spark):
+    rows = [(2 * length + n, [n + 1.0] * length) for length in range(1, 30) for n in (0, 1)]
+    found = embedding_groups(spark.createDataFrame(rows, VECTORS)).drop("audited_links")
+    assert_rows(found, [(n, 1, n // 2 * 2, n % 2 == 0) for n, _ in rows])
+
+
 def test_links_near_the_threshold_and_in_a_large_group_are_found_and_none_is_false(spark):
     draw = np.random.default_rng(0)
     singles = draw.standard_normal((1500, 64))
