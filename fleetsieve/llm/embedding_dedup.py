@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsieve.llm.frames import materialise
+from fleetsieve.llm.frames import MOST_PARTITIONS, materialise
 from fleetsieve.llm.groups import least_reachable_ids
 from fleetsieve.llm.shard_search import FINDINGS, SearchSettings, build_graph, link_shards
 from fleetsieve.operators.skew import KeySample, lookup
@@ -14,8 +14,6 @@ from fleetsieve.session import schema_of, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MOST_PARTITIONS = 1 << 17
-
 
 def embedding_groups(
     embeddings: DataFrame,
@@ -110,7 +108,7 @@ def _each(rows: DataFrame, number: str, count: int, work: partial, schema: str)
     def apply(group: pa.Table) -> pa.Table:
         return work(group.drop_columns("task"))
 
-    partitions = min(count, _MOST_PARTITIONS)
+    partitions = min(count, MOST_PARTITIONS)
     dealt = rows.withColumn("task", (F.col(number) % partitions).cast("int"))
     groups = dealt.repartitionById(partitions, "task").groupBy("task", number, "length")
     return groups.applyInArrow(apply, schema)

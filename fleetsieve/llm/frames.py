@@ -12,6 +12,8 @@ from fleetsieve.workspace import stage
 ship_with_tasks(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Beyond this many tasks in a stage, the bookkeeping of a shuffle costs more than its width gains.
+MOST_PARTITIONS = 1 << 17
 
 
 def document_id() -> Column:

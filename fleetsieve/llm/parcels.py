@@ -1,24 +1,30 @@
 """Shuffling very many small records to buckets of a bounded size.
 
-The records that one chunk of input sends to one bucket travel as a single compressed row, a
-parcel. That costs far less disk and time than a row for each record.
+The records that one chunk of input sends to one bucket travel as a single row, a parcel, which
+holds their numbers in one column and their texts in another. A parcel has no header. So when a
+huge input has so many buckets that parcels hold one record, they cost no more than plain rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsieve.llm.arrays import CHUNK_BYTES, starts_run
+from fleetsieve.llm.arrays import CHUNK_BYTES, binary_array, flat_bytes, offsets_of, starts_run
+from fleetsieve.llm.frames import MOST_PARTITIONS
 from fleetsieve.operators.skew import shuffle_width
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PARCELS = "bucket int, parcel binary"
+PARCELS = "bucket int, is_compressed boolean, numbers binary, texts binary"
+_BUCKETS_PER_TASK = 64
 _HELD_BYTES = 12 * CHUNK_BYTES
+# Smaller parcels gain nothing by compression of their own, and are left to that of the shuffle.
+_COMPRESSED_FROM_BYTES = 1 << 10
 
 # Takes some records of a bucket; returns the results they already prove, and the records left.
 Combiner = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.RecordBatch]]
@@ -31,23 +37,37 @@ def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> in
 
 
 def to_parcels(records: pa.RecordBatch, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Address records to buckets by their keys, which are well-mixed 64-bit hashes."""
-    bucket = ((keys.view(np.uint64) >> 32) % buckets).astype(np.min_scalar_type(buckets))
+    """Address records to buckets by their keys, which are well-mixed 64-bit hashes.
+
+    Args:
+        records: Numbers that are never null, and perhaps a binary `text` that may be.
+    """
+    bucket = ((keys >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     records, bucket = records.take(order), bucket[order]
-    starts = np.flatnonzero(starts_run(bucket))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [
-        compress(records[start:stop].serialize())
-        for start, stop in zip(starts, [*starts[1:], len(bucket)])
-    ]
-    return pa.record_batch(
-        {"bucket": bucket[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
-    )
+    edges = np.append(np.flatnonzero(starts_run(bucket)), len(bucket))
+
+    numbers, texts = np.empty(len(records), _number_types(records.schema)), pa.nulls(len(records))
+    for name, column in zip(records.column_names, records.columns):
+        if name == "text":
+            texts, column = column, pc.binary_length(column).fill_null(-1)
+        numbers[name] = column.to_numpy(zero_copy_only=False)
+    data, offsets = flat_bytes(texts)
+    contents = {
+        "numbers": binary_array(numbers.view(np.uint8), numbers.itemsize * edges),
+        "texts": binary_array(data, offsets[edges]),
+    }
+    if is_large := numbers.nbytes + len(data) >= _COMPRESSED_FROM_BYTES * len(edges):
+        compress = zstandard.ZstdCompressor(level=1).compress
+        contents = {name: _each(compress, column) for name, column in contents.items()}
+    addresses = bucket[edges[:-1]].astype(np.int32)
+    flags = np.full(len(addresses), is_large)
+    return pa.record_batch({"bucket": addresses, "is_compressed": flags, **contents})
 
 
 def reduce_buckets(
     parcels: DataFrame,
+    buckets: int,
     layout: pa.Schema,
     combine: Combiner,
     finish: Callable[[pa.RecordBatch], pa.RecordBatch],
@@ -56,15 +76,10 @@ def reduce_buckets(
     """Bring each bucket's records, which have the given `layout`, together for `finish`."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompress = zstandard.ZstdDecompressor().decompress
-        records = (
-            pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel.as_buffer())), layout)
-            for batch in batches
-            for parcel in batch["parcel"]
-        )
-        return _reduce_records(records, combine, finish)
-
-    evenly = parcels.repartitionById(shuffle_width(parcels.sparkSession), "bucket")
+        return _reduce_records((_from_parcels(batch, layout) for batch in batches), combine, finish)
+
+    needed = min(buckets // _BUCKETS_PER_TASK, MOST_PARTITIONS)
+    evenly = parcels.repartitionById(max(shuffle_width(parcels.sparkSession), needed), "bucket")
     return evenly.groupBy("bucket").applyInArrow(reduce, schema)
 
 
@@ -84,3 +99,28 @@ def _reduce_records(
             limit = max(limit, 2 * size)
             yield results
     yield finish(pa.concat_batches(held))
+
+
+def _from_parcels(parcels: pa.RecordBatch, layout: pa.Schema) -> pa.RecordBatch:
+    is_compressed, decompress = parcels["is_compressed"], zstandard.ZstdDecompressor().decompress
+
+    def content(column: pa.Array) -> np.ndarray:
+        opened = _each(decompress, column.filter(is_compressed))
+        return flat_bytes(pa.concat_arrays([column.filter(pc.invert(is_compressed)), opened]))[0]
+
+    numbers = content(parcels["numbers"]).view(_number_types(layout))
+    columns = {name: numbers[name].copy() for name in layout.names}
+    if (lengths := columns.get("text")) is not None:
+        texts = binary_array(content(parcels["texts"]), offsets_of(np.maximum(lengths, 0)))
+        columns["text"] = pc.if_else(lengths >= 0, texts, None)
+    return pa.record_batch(columns, layout)
+
+
+def _number_types(layout: pa.Schema) -> np.dtype:
+    """A text stands among the numbers as its length, or as -1 if it is null."""
+    types = {field.name: field.type.to_pandas_dtype() for field in layout}
+    return np.dtype([(name, np.int32 if name == "text" else kind) for name, kind in types.items()])
+
+
+def _each(convert: Callable[[bytes], bytes], column: pa.Array) -> pa.Array:
+    return pa.array(map(convert, column.to_numpy(zero_copy_only=False)), column.type)

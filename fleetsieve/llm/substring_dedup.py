@@ -69,7 +69,7 @@ def _later_windows(
 def _window_codes(codes: np.ndarray, window: int) -> np.ndarray:
     """A number for the window at each word, equal just where the windows are.
 
-    Each round sorts pairs of codes that cover twice as many words, and takes their ranks.
+    Each step sorts pairs of codes that cover twice as many words, and takes their ranks.
     """
     covered = 1
     while covered < window:

@@ -33,6 +33,7 @@ from fleetsieve.llm.spans import OWNER, SPANS, Ranges, with_spans
 from fleetsieve.llm.suffix_array import longest_previous_factors
 from fleetsieve.llm.super_kmers import (
     RepeatFinder,
+    in_fixed_order,
     run_records,
     run_spans,
     scattered_keys,
@@ -116,8 +117,8 @@ def _spans_of_shared_minimisers(texts: DataFrame, window: int, bucket_bytes: int
         runs, _ = _mark_shared(runs, runs["tag"].to_numpy())
         return run_spans(runs.filter(runs["is_shared"]), window)
 
-    parcels = texts.mapInArrow(partial(_send_minimisers, window, buckets), PARCELS)
-    return reduce_buckets(parcels, _RUN, combine, finish, SPANS)
+    parcels = in_fixed_order(texts).mapInArrow(partial(_send_minimisers, window, buckets), PARCELS)
+    return reduce_buckets(parcels, buckets, _RUN, combine, finish, SPANS)
 
 
 def _send_minimisers(

@@ -50,7 +50,7 @@ _PIECE = pa.schema(
 # Periodic text keeps one minimiser for ever. Cutting it makes pieces that equal each other.
 _MOST_WINDOWS = 120
 _SAMPLED_BYTES_PER_BUCKET = 16 << 10
-_MOST_CROWDED_KEYS = 1 << 16
+_MOST_CROWDED_KEYS = 1 << 20
 
 # Takes the strings, window counts and document ids of a bucket's pieces. Tells for each of their
 # windows, in order, whether a piece of a smaller document id holds it too.
@@ -80,8 +80,8 @@ class RepeatFinder:
         total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets = bucket_count(texts.sparkSession, total_bytes, self.bucket_bytes)
         crowded = self._crowded_keys(texts, total_bytes / buckets)
-        parcels = texts.mapInArrow(partial(self._send, buckets, crowded), PARCELS)
-        return reduce_buckets(parcels, _PIECE, self._combine, self._finish, SPANS)
+        parcels = in_fixed_order(texts).mapInArrow(partial(self._send, buckets, crowded), PARCELS)
+        return reduce_buckets(parcels, buckets, _PIECE, self._combine, self._finish, SPANS)
 
     def _crowded_keys(self, texts: DataFrame, bucket_bytes: float) -> np.ndarray:
         """The minimisers whose distinct pieces fill half a bucket. They only spread the work."""
@@ -94,8 +94,8 @@ class RepeatFinder:
             .agg((F.sum("load") - F.max("load")).alias("load"))
         )
         crowded = loads.where(F.col("load") > sampled_bytes / 2).orderBy(F.desc("load"))
-        keys = [row.key for row in crowded.limit(_MOST_CROWDED_KEYS).collect()]
-        return np.array(keys, np.int64).view(np.uint64)
+        keys = crowded.limit(_MOST_CROWDED_KEYS).select("key").toArrow()["key"]
+        return keys.to_numpy().view(np.uint64)
 
     def _weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each piece, how many bytes of the input start one of its windows."""
@@ -157,6 +157,11 @@ def whole_texts(documents: DataFrame) -> DataFrame:
     return texts.where("doc_id IS NOT NULL")
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a record goes depends on its chunk, so a task that is run again needs the same ones."""
+    return texts.sortWithinPartitions(*OWNER, "origin")
+
+
 def run_records(chunk: pa.RecordBatch, runs: Runs) -> pa.RecordBatch:
     """Where in which document each run stands, and its tag."""
     owners = chunk.select(OWNER).take(runs.rows)

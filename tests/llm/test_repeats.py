@@ -85,6 +85,14 @@ def test_combining_inside_buckets_changes_nothing(spark, monkeypatch):
     assert found_bytes(remove_repeated_bytes(docs)) == Counter(expected_bytes(rows, 50))
 
 
+def test_far_more_buckets_than_pieces_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MOST_PARTITIONS", 11)
+    rows = [(n, f"{prose(n, 30)} {prose('shared', 60)}") for n in range(6)]
+    docs = documents(spark, rows)
+    assert found_words(remove_repeated_passages(docs, 50, 1)) == Counter(expected_words(rows, 50))
+    assert found_bytes(remove_repeated_bytes(docs, 50, 1)) == Counter(expected_bytes(rows, 50))
+
+
 def test_only_removed_words_and_the_space_after_them_leave_a_text(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b\tc \ny "), (3, "a b\n"), (4, None), (5, "a\nb\nc")]
     cleaned = remove_repeated_passages(documents(spark, rows), window=3)
