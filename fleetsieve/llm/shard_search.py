@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 FINDINGS = pa.schema(dict.fromkeys(["node", "other", "n_links", "audited_links"], pa.int64()))
 _VERIFIED_RESULTS = 4
 _BLOCK = 1024
+_SINGLE_PRECISION = 1e-5
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class SearchSettings:
             raise ValueError(f"unusable settings: {self}")
 
     def beams(self, first: int, points: int) -> Iterator[int]:
-        """Ever wider beams, up to one that holds all points and therefore misses none."""
-        while first < points:
+        """Ever wider beams. Once they cost as much as comparing all points, one that holds all."""
+        while first < min(points, max(8 * self.beam, points // (8 * self.degree))):
             yield first
             first += (first + 1) // 2
         yield points
@@ -81,20 +82,15 @@ class Shard:
 def build_graph(threshold: float, settings: SearchSettings, rows: pa.Table) -> pa.Table:
     """A shard's rows with their `links`, and the `beam` with which searches of it should start.
 
-    That beam finds enough of the audited vectors from probes that are just similar enough to link.
-    These are the hardest links to find, and exist even where the data has none.
+    With that beam enough probes find a link. They lie barely close enough to an audited vector, so
+    theirs are the hardest links to find, and they exist even where the data has none.
     """
     shard = Shard.of(rows)
     graph = SmallWorld.build(shard.points(), settings.degree, settings.beam)
-    targets = graph.points[shard.audited(settings)]
-    aside = np.random.default_rng(0).standard_normal(targets.shape, np.float32)
-    aside -= targets * np.vecdot(aside, targets)[:, None]
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    probes = threshold * targets + (1 - threshold**2) ** 0.5 * aside
-
+    probes = _probes(graph.points[shard.audited(settings)], threshold + (1 - threshold) / 10)
     for beam in settings.beams(settings.beam, len(shard)):
         nearest = graph.points[graph.search(probes, beam, 1)[:, 0]]
-        if np.mean(np.vecdot(nearest, probes) >= np.vecdot(targets, probes)) >= settings.recall:
+        if np.mean(np.vecdot(nearest, probes) >= threshold - _SINGLE_PRECISION) >= settings.recall:
             break
     beams = pa.array(np.full(len(shard), beam, np.int32))
     return shard.rows.append_column("links", graph.link_lists()).append_column("beam", beams)
@@ -142,6 +138,14 @@ def link_shards(threshold: float, settings: SearchSettings, rows: pa.Table) -> p
     return pa.table(columns, schema=FINDINGS).filter(is_audited | (np.concatenate(groups) >= 0))
 
 
+def _probes(points: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, another in a seeded random direction at the given cosine."""
+    aside = np.random.default_rng(0).standard_normal(points.shape, np.float32)
+    aside -= points * np.vecdot(aside, points)[:, None]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), _SINGLE_PRECISION)
+    return cosine * points + (1 - cosine**2) ** 0.5 * aside
+
+
 def _search_each_other(
     sides: list[tuple[Shard, Shard]], beam: int, threshold: float, settings: SearchSettings
 ) -> np.ndarray:

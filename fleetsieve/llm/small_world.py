@@ -47,7 +47,7 @@ class SmallWorld:
                 links[:inserted] = graph.layers[-1]
             graph.layers.append(links)
             while inserted < size:
-                stop = min(size, inserted + min(1 + inserted // 8, 2 * _MOST_SEARCHES))
+                stop = min(size, inserted + min(1 + inserted // 8, _MOST_SEARCHES))
                 graph._insert(np.arange(inserted, stop), beam)
                 inserted = stop
         return graph
@@ -68,20 +68,26 @@ class SmallWorld:
         return list_array(rows.ravel(), offsets_of(2 * self.degree * np.bincount(owners)))
 
     def search(self, queries: np.ndarray, beam: int, results: int) -> np.ndarray:
-        """For each query the nearest points found, nearest first and padded with -1."""
-        step = max(1, min(_MOST_SEARCHES, _MOST_VISITED_BYTES // (len(self.points) + 32 * beam)))
-        found = []
-        for start in range(0, len(queries), step):
-            block = queries[start : start + step]
-            nearest = np.zeros((len(block), 1), np.int32)
-            for links in self.layers[:-1]:
-                nearest = self._walk(links, block, nearest, _UPPER_BEAM)
-            if beam >= len(self.points) and len(self.layers[-1]) == len(self.points):
-                # A beam with room for all points starts from all, and so needs no path to any.
-                everything = np.flatnonzero((self.layers[-1] != _NO_NODE).any(axis=1))
-                nearest = np.tile(np.union1d(everything, [0]), (len(block), 1))
-            found.append(self._walk(self.layers[-1], block, nearest, beam)[:, :results].copy())
-        return np.concatenate(found)
+        """For each query the nearest points found, nearest first and padded with -1.
+
+        A beam with room for all points holds them all from the start, and so misses none.
+        """
+        step = max(1, min(_MOST_SEARCHES, _MOST_VISITED_BYTES // len(self.points)))
+        find = self._descend
+        if beam >= len(self.points):
+            step, find, beam = 1 + step // 16, self._scan, min(results, len(self.points))
+        blocks = (queries[start : start + step] for start in range(0, len(queries), step))
+        return np.concatenate([find(block, beam)[:, :results].copy() for block in blocks])
+
+    def _scan(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        return np.argpartition(-queries @ self.points.T, range(beam), axis=1)[:, :beam]
+
+    def _descend(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """Enter at the first point, and let each layer's best points lead into the next."""
+        nearest = np.zeros((len(queries), 1), np.int32)
+        for links in self.layers[:-1]:
+            nearest = self._walk(links, queries, nearest, _UPPER_BEAM)
+        return self._walk(self.layers[-1], queries, nearest, beam)
 
     def _walk(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
@@ -114,7 +120,7 @@ class SmallWorld:
     def _insert(self, new: np.ndarray, beam: int) -> None:
         """Link new points to the lowest layer so far, and their neighbours back to them."""
         links = self.layers[-1]
-        chosen = self._diverse(new, self.search(self.points[new], beam, beam), self.degree)
+        chosen = self._diverse(new, self._descend(self.points[new], beam), self.degree)
         links[new, : chosen.shape[1]] = chosen
 
         rows, columns = np.nonzero(chosen != _NO_NODE)

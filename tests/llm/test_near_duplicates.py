@@ -151,6 +151,7 @@ def test_a_graph_survives_being_stored_as_lists():
     graph = SmallWorld.build(points, degree=4, beam=16)
     restored = SmallWorld.from_link_lists(points, 4, graph.link_lists())
     assert len(graph.layers) > 2 and all(map(np.array_equal, graph.layers, restored.layers))
+    assert np.mean(restored.search(points, 16, 1)[:, 0] == np.arange(700)) > 0.95
     assert (restored.search(points, 700, 1)[:, 0] == np.arange(700)).all()
 
 
