@@ -6,6 +6,7 @@ the one before it, and steps back to shorter pieces where it cannot go on. See B
 van der Merwe, "Formalizing BPE Tokenization", NCMA 2023.
 """
 
+from array import array
 from collections.abc import Mapping
 from itertools import pairwise
 from math import inf
@@ -49,7 +50,11 @@ class BacktrackingEncoder:
         lengths, next_shorter, known_fits = self._lengths, self._next_shorter, self._fits.get
         stride = len(lengths)
         # A position counts the characters after it. Its longest match is reported first.
-        longest = dict(reversed([*self._automaton.iter(text[::-1])]))
+        longest = array("i")
+        for position, token in self._automaton.iter(text[::-1]):
+            if position == len(longest):
+                longest.append(token)
+
         failed = bytearray(len(text) // 8 + 2)
         tokens, position = [_NONE], len(text) - 1
         token = longest[position]
