@@ -1,6 +1,6 @@
 """Many texts or lists at once, as one flat numpy array and the offsets that divide it."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,6 @@ from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How much text a task works on at a time. A longer document is a chunk of its own.
-CHUNK_BYTES = 4 << 20
 # An odd multiplier with evenly spread bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +50,7 @@ def is_repeated(values: np.ndarray) -> np.ndarray:
     return counts[group] > 1
 
 
-def bounded_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that hold a total size of at most `limit`, or a single element."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
@@ -61,16 +59,6 @@ def bounded_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slic
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy())
-
-
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that the column `text` of each is one chunk."""
-    for batch in batches:
-        yield from (batch[part] for part in text_slices(batch["text"]))
-
-
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and their offsets. A null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -45,7 +45,7 @@ class LibraryTokenizer:
         self._tokenizer.no_padding()
         vocabulary, settings = self._tokenizer.get_vocab(), json.loads(definition)
         self.largest_id = max(vocabulary.values())
-        self._words = SegmentCache(self._encode_words) if _restarts_at_words(settings) else None
+        self._words = SegmentCache() if _restarts_at_words(settings) else None
 
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -59,7 +59,8 @@ class LibraryTokenizer:
         data, offsets = flat_bytes(texts)
         if self._words is None:
             return self._encode_each(binary_array(data, offsets))
-        return self._words.encode(data, offsets, self._word_starts(data, offsets))
+        word_starts = self._word_starts(data, offsets)
+        return self._words.encode(data, offsets, word_starts, self._encode_words)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_start = data == 0x20

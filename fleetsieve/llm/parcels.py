@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsieve.llm.arrays import CHUNK_BYTES, binary_array, flat_bytes, offsets_of, starts_run
+from fleetsieve.llm.arrays import binary_array, flat_bytes, offsets_of, starts_run
 from fleetsieve.llm.frames import MOST_PARTITIONS
 from fleetsieve.operators.skew import shuffle_width
 from fleetsieve.session import ship_with_tasks
@@ -22,7 +22,7 @@ ship_with_tasks(__name__)
 
 PARCELS = "bucket int, is_compressed boolean, numbers binary, texts binary"
 _BUCKETS_PER_TASK = 64
-_HELD_BYTES = 12 * CHUNK_BYTES
+_HELD_BYTES = 48 << 20
 # Smaller parcels gain nothing by compression of their own, and are left to that of the shuffle.
 _COMPRESSED_FROM_BYTES = 1 << 10
 

@@ -1,14 +1,13 @@
 """Scoring the quality of documents with boosted trees over statistics of their texts."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsieve.llm.arrays import flat_values, list_array, text_slices
+from fleetsieve.llm.arrays import flat_values, list_array
 from fleetsieve.llm.boosted_trees import BoostedTrees, Boosting
+from fleetsieve.llm.chunks import text_function
 from fleetsieve.llm.frames import document_id, document_text, materialise, row_key, unpacked
 from fleetsieve.llm.text_statistics import STATISTICS, text_statistics
 from fleetsieve.operators.projection import compute_once
@@ -39,7 +38,7 @@ def fit_quality_model(
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     chosen = materialise(known.orderBy(draw).limit(max_training_rows), "training-labels")
 
-    statistics = F.arrow_udf(_statistics, "array<float>")(F.col("text").cast("binary"))
+    statistics = text_function(_statistics, "array<float>")(F.col("text").cast("binary"))
     texts = documents.select(document_id(), document_text()).join(F.broadcast(chosen), "doc_id")
     examples = materialise(texts.select(row_key(), "vote", statistics.alias("row")), "examples")
     # One id may have many rows, so the bound is applied again.
@@ -53,20 +52,11 @@ def score_quality(documents: DataFrame, model: BoostedTrees) -> DataFrame:
 
     A null text scores as an empty one, and equal texts score the same. Nothing is shuffled.
     """
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(model.probabilities(rows)) for rows in _statistics_in_chunks(batches))
-
+    score = text_function(lambda texts: model.probabilities(text_statistics(texts)), "double")
     rows = documents.select(F.struct("*").alias("row"), document_text())
     rows = compute_once(rows, score=score(F.col("text").cast("binary")))
     return unpacked(rows, score=F.col("score"))
 
 
-def _statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for rows in _statistics_in_chunks(batches):
-        yield list_array(rows.ravel(), len(STATISTICS) * np.arange(len(rows) + 1))
-
-
-def _statistics_in_chunks(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    return (text_statistics(texts[part]) for texts in batches for part in text_slices(texts))
+def _statistics(texts: pa.Array) -> pa.Array:
+    return list_array(text_statistics(texts).ravel(), len(STATISTICS) * np.arange(len(texts) + 1))

@@ -13,6 +13,9 @@ from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Turns a binary array of segments into an array of lists of 32-bit ids.
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
     """The file at `path`, or else the one of that name in the folder that TOKENIZER_DIR names."""
@@ -22,27 +25,26 @@ def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
 
 
 class SegmentCache:
-    """Remembers the ids of segments of text, in at most about `capacity` bytes.
-
-    Args:
-        encode: Turns a binary array of segments into an array of lists of 32-bit ids.
-    """
+    """Remembers the ids of segments of text, in at most about `capacity` bytes."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 32 << 20) -> None:
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int = 32 << 20) -> None:
+        self._capacity = capacity
         self._segments = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> pa.Array:
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray, encode_new: Encoder
+    ) -> pa.Array:
         """The ids of each text. `is_cut` marks bytes before which no token can reach."""
         is_cut = np.append(is_cut, True)
         is_cut[offsets] = True
         bounds = np.flatnonzero(is_cut)
         segments = binary_array(data, bounds).dictionary_encode()
-        ids, id_offsets = flat_values(self._look_up(segments.dictionary).take(segments.indices))
+        encoded = self._look_up(segments.dictionary, encode_new)
+        ids, id_offsets = flat_values(encoded.take(segments.indices))
         return list_array(ids, id_offsets[np.searchsorted(bounds, offsets)])
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
+    def _look_up(self, distinct: pa.Array, encode_new: Encoder) -> pa.Array:
         places = pc.index_in(self._segments, distinct)
         slots = np.full(len(distinct), -1)
         slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
@@ -50,7 +52,7 @@ class SegmentCache:
         if len(new):
             slots[new] = len(self._segments) + np.arange(len(new))
             unknown = distinct.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode(unknown)])
+            self._ids = pa.concat_arrays([self._ids, encode_new(unknown)])
             self._segments = pa.concat_arrays([self._segments, unknown])
         found = self._ids.take(slots)
         # Frequent segments come early, so the newest make room.

@@ -11,15 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from fleetsieve.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    flat_values,
-    list_array,
-    offsets_of,
-    text_slices,
-)
+from fleetsieve.llm.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from fleetsieve.llm.backtracking import BacktrackingEncoder
+from fleetsieve.llm.chunks import LARGE_CHUNK_BYTES, text_function
 from fleetsieve.llm.frames import document_text, once_per_worker, unpacked
 from fleetsieve.llm.segments import SegmentCache, append_id, read_tokenizer_file
 from fleetsieve.session import ship_with_tasks
@@ -51,17 +45,15 @@ def encode_pieces(
     load = once_per_worker(documents.sparkSession, PieceModel, serialized)
     fields = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         model = load()
-        for texts in batches:
-            for part in text_slices(texts):
-                ids = model.encode(texts[part])
-                ids = append_id(ids, model.end_id) if add_end else ids
-                columns = [ids, model.decode(ids)] if round_trip else [ids]
-                yield pa.StructArray.from_arrays(columns, list(fields))
-
-    encoded = encode(F.make_valid_utf8(document_text())).alias("encoded")
+        ids = append_id(model.encode(texts), model.end_id) if add_end else model.encode(texts)
+        columns = [ids, model.decode(ids)] if round_trip else [ids]
+        return pa.StructArray.from_arrays(columns, list(fields))
+
+    result_type = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    text = F.make_valid_utf8(document_text())
+    encoded = text_function(encode, result_type, LARGE_CHUNK_BYTES)(text).alias("encoded")
     rows = documents.select(F.struct("*").alias("row"), encoded)
     return unpacked(rows, **{name: F.col("encoded")[name] for name in fields})
 
@@ -108,7 +100,7 @@ class PieceModel:
         self._opens_word[[token for piece, token in ids.items() if piece[0] == " "]] = True
         self._alphabet = {piece for piece in ids if len(piece) == 1}
         self._encoder = BacktrackingEncoder(ids, scores)
-        self._words = SegmentCache(self._encode_words)
+        self._words = SegmentCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
@@ -117,7 +109,8 @@ class PieceModel:
             data = np.insert(data, offsets[:-1][has_text], 0x20)
             offsets = offsets + offsets_of(has_text)
         is_space = data == 0x20
-        return self._words.encode(data, offsets, is_space & ~np.roll(is_space, 1))
+        word_starts = is_space & ~np.roll(is_space, 1)
+        return self._words.encode(data, offsets, word_starts, self._encode_words)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, offsets = flat_values(lists)

@@ -3,7 +3,7 @@
 See Charikar, "Similarity estimation techniques from rounding algorithms", STOC 2002.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsieve.llm.arrays import enumerate_ranges, starts_run, text_slices
+from fleetsieve.llm.arrays import enumerate_ranges, starts_run
+from fleetsieve.llm.chunks import text_function
 from fleetsieve.llm.frames import document_id, document_text, materialise, packed, row_key, unpacked
 from fleetsieve.llm.groups import least_reachable_ids
 from fleetsieve.llm.hamming_join import hamming_links
@@ -86,14 +87,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, seed:
     """`doc_id`, `row_key`, the fingerprint as `node`, and its `component` and `component_id`."""
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 63")
-
-    @F.arrow_udf("bigint")
-    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts):
-                yield pa.array(fingerprints(texts[part], shingle_words, seed))
-
-    node = fingerprint(document_text().cast("binary")).alias("node")
+    compute = partial(fingerprints, shingle_words=shingle_words, seed=seed)
+    node = text_function(compute, "bigint")(document_text().cast("binary")).alias("node")
     rows = materialise(documents.select(document_id(), row_key(), node), "fingerprints")
     nodes = materialise(rows.groupBy("node").agg(F.min("doc_id").alias("first_id")), "nodes")
     linked = least_reachable_ids(nodes, hamming_links(nodes, max_distance))

@@ -1,13 +1,12 @@
 """Removing passages of words that an earlier document already holds."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsieve.llm.arrays import enumerate_ranges, flat_bytes, owners_of, starts_run, text_slices
+from fleetsieve.llm.arrays import enumerate_ranges, flat_bytes, owners_of, starts_run
+from fleetsieve.llm.chunks import text_function
 from fleetsieve.llm.frames import packed, unpacked
 from fleetsieve.llm.minimisers import word_runs
 from fleetsieve.llm.spans import Ranges, with_spans
@@ -40,7 +39,7 @@ def remove_repeated_passages(
     spans = finder.repeated_spans(whole_texts(documents))
 
     text = F.col("row.text").cast("string")
-    cut = F.arrow_udf(_cut_words, "text binary, n_words bigint, n_removed bigint")
+    cut = text_function(_cut_words, "text binary, n_words bigint, n_removed bigint")
     rows = with_spans(packed(documents), spans, "left")
     return unpacked(
         rows.select("row", cut(text.cast("binary"), "spans").alias("cut")),
@@ -80,15 +79,13 @@ def _window_codes(codes: np.ndarray, window: int) -> np.ndarray:
     return codes
 
 
-def _cut_words(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        for part in text_slices(texts):
-            data, offsets = flat_bytes(texts[part])
-            words = Words.of(texts[part])
-            removed = Ranges.covered_by(spans[part], words.offsets)
-            origins = np.append(words.origins, len(data))
-            ends = np.minimum(origins[removed.ends], offsets[owners_of(removed.offsets) + 1])
-            kept = Ranges(origins[removed.starts], ends, removed.offsets).cut_from(data, offsets)
-            yield pa.StructArray.from_arrays(
-                [kept, np.diff(words.offsets), removed.sizes()], ["text", "n_words", "n_removed"]
-            )
+def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    words = Words.of(texts)
+    removed = Ranges.covered_by(spans, words.offsets)
+    origins = np.append(words.origins, len(data))
+    ends = np.minimum(origins[removed.ends], offsets[owners_of(removed.offsets) + 1])
+    kept = Ranges(origins[removed.starts], ends, removed.offsets).cut_from(data, offsets)
+    return pa.StructArray.from_arrays(
+        [kept, np.diff(words.offsets), removed.sizes()], ["text", "n_words", "n_removed"]
+    )

@@ -23,9 +23,8 @@ from fleetsieve.llm.arrays import (
     owners_of,
     starts_run,
     take_ranges,
-    text_chunks,
-    text_slices,
 )
+from fleetsieve.llm.chunks import text_chunks, text_function
 from fleetsieve.llm.frames import materialise, packed, unpacked
 from fleetsieve.llm.minimisers import byte_runs
 from fleetsieve.llm.parcels import PARCELS, bucket_count, reduce_buckets, to_parcels
@@ -83,7 +82,7 @@ def remove_repeated_bytes(
     finder = RepeatFinder(min_length, byte_runs, _later_suffixes, shard_bytes)
     spans = finder.repeated_spans(materialise(stretches, "stretches"))
 
-    cut = F.arrow_udf(
+    cut = text_function(
         _cut_bytes,
         "n_bytes bigint, n_removed bigint, "
         "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary",
@@ -158,16 +157,13 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cut_bytes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        for part in text_slices(texts):
-            data, offsets = flat_bytes(texts[part])
-            removed = Ranges.covered_by(spans[part], offsets)
-            origins = offsets[owners_of(removed.offsets)]
-            edges = [removed.starts - origins, removed.ends - origins]
-            structs = pa.StructArray.from_arrays(edges, ["start", "end"])
-            listed = list_array(structs, removed.offsets)
-            yield pa.StructArray.from_arrays(
-                [np.diff(offsets), removed.sizes(), listed, removed.cut_from(data, offsets)],
-                ["n_bytes", "n_removed", "removed_spans", "kept_bytes"],
-            )
+def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    removed = Ranges.covered_by(spans, offsets)
+    origins = offsets[owners_of(removed.offsets)]
+    edges = [removed.starts - origins, removed.ends - origins]
+    listed = list_array(pa.StructArray.from_arrays(edges, ["start", "end"]), removed.offsets)
+    return pa.StructArray.from_arrays(
+        [np.diff(offsets), removed.sizes(), listed, removed.cut_from(data, offsets)],
+        ["n_bytes", "n_removed", "removed_spans", "kept_bytes"],
+    )

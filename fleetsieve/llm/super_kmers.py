@@ -26,8 +26,8 @@ from fleetsieve.llm.arrays import (
     is_repeated,
     scramble,
     starts_run,
-    text_chunks,
 )
+from fleetsieve.llm.chunks import LARGE_CHUNK_BYTES, text_chunks
 from fleetsieve.llm.frames import document_id, document_text, row_key
 from fleetsieve.llm.minimisers import Runs
 from fleetsieve.llm.parcels import PARCELS, bucket_count, reduce_buckets, to_parcels
@@ -121,7 +121,7 @@ class RepeatFinder:
 
             runs = runs[is_crowded]
             starts, ends = runs.byte_ranges()
-            for part in bounded_slices((ends - starts) * runs.counts):
+            for part in bounded_slices((ends - starts) * runs.counts, LARGE_CHUNK_BYTES):
                 singles = runs[part].split(1)
                 singles = replace(singles, keys=_content_hashes(singles))
                 yield _address(_blank_copies(_pieces(chunk, singles)), singles.keys, buckets)

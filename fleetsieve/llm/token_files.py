@@ -24,14 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsieve.filesystem import Folder
-from fleetsieve.llm.arrays import (
-    binary_array,
-    bounded_slices,
-    flat_values,
-    list_array,
-    offsets_of,
-    text_chunks,
-)
+from fleetsieve.llm.arrays import binary_array, bounded_slices, flat_values, list_array, offsets_of
+from fleetsieve.llm.chunks import CHUNK_BYTES, text_chunks
 from fleetsieve.llm.frames import document_id, document_text, materialise, once_per_worker, row_key
 from fleetsieve.llm.library_tokenizer import LibraryTokenizer
 from fleetsieve.llm.seekable import SeekableReader, SeekableWriter
@@ -194,7 +188,7 @@ def _read_files(
             reader = SeekableReader(file)
             starts = reader.content_offsets // id_type.itemsize
             lengths = np.diff(starts)[frames]
-            for part in bounded_slices(4 * lengths):
+            for part in bounded_slices(4 * lengths, CHUNK_BYTES):
                 ids = np.frombuffer(b"".join(map(reader.frame, frames[part])), id_type)
                 yield pa.record_batch(
                     {

@@ -110,10 +110,10 @@ def test_a_full_cache_forgets_segments_and_stays_right():
     def encode(segments):
         return pa.array([list(segment) for segment in segments.to_pylist()], pa.list_(pa.int32()))
 
-    cache = SegmentCache(encode, capacity=400)
+    cache = SegmentCache(capacity=400)
     for seed in range(5):
         data, offsets = flat_bytes(pa.array([prose(seed, 50)]))
-        assert cache.encode(data, offsets, data == 0x20).to_pylist() == [data.tolist()]
+        assert cache.encode(data, offsets, data == 0x20, encode).to_pylist() == [data.tolist()]
 
 
 @given(TEXTS | st.just(ODD_TEXTS))
