@@ -52,12 +52,15 @@ def drop_near_duplicates(
     """
     grouped = _grouped(documents, shingle_words, max_distance, seed)
     firsts = grouped.where("doc_id <=> component_id").groupBy("component", "component_id")
-    keepers = materialise(firsts.agg(F.min("row_key").alias("kept_key")), "keepers")
-    is_keeper = F.expr("row_key = kept_key AND (doc_id <=> component_id) IS TRUE")
-    kept = packed(documents).join(keepers, is_keeper, "left_semi")
+    keepers = firsts.agg(F.min("row_key").alias("row_key"))
+    keepers = keepers.select("row_key", F.zeroifnull("component_id").alias("doc_id"))
+
+    # With the same keys, which are never null, the window and the join share one shuffle.
+    rows = packed(documents).withColumn("doc_id", F.zeroifnull("doc_id"))
     content = F.to_json(F.col("row").withField("text", F.lit("")))
-    copy = F.row_number().over(Window.partitionBy("row_key", "doc_id").orderBy(content))
-    return unpacked(kept.withColumn("copy", copy).where("copy = 1"))
+    copy = F.row_number().over(Window.partitionBy(*keepers.columns).orderBy(content))
+    distinct = rows.withColumn("copy", copy).where("copy = 1")
+    return unpacked(distinct.join(materialise(keepers, "keepers"), keepers.columns))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> np.ndarray:
