@@ -24,6 +24,7 @@ from fleetsieve.llm.arrays import (
     bounded_slices,
     enumerate_ranges,
     is_repeated,
+    offsets_of,
     scramble,
     starts_run,
 )
@@ -135,10 +136,9 @@ class RepeatFinder:
         pieces = pieces.filter(_has_text(pieces) & is_repeated(pieces["tag"].to_numpy()))
         if not pieces.num_rows:
             return copies
-        counts = pieces["count"].to_numpy()
-        is_later = self.judge(pieces["text"], counts, pieces["doc_id"].to_numpy(), self.window)
-
-        owners, places = enumerate_ranges(counts)
+        owners, places = enumerate_ranges(pieces["count"].to_numpy())
+        verdicts, first_verdicts = self._judge_distinct(pieces)
+        is_later = verdicts[first_verdicts[owners] + places]
         is_edge = starts_run(is_later) | (places == 0)
         first, last = is_later & is_edge, is_later & np.roll(is_edge, -1)
         found = pieces.drop_columns("text").take(owners[first])
@@ -146,6 +146,16 @@ class RepeatFinder:
         spans = span_rows(found, starts + places[first], starts + places[last] + self.window)
         return pa.concat_batches([copies, spans])
 
+    def _judge_distinct(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Verdicts, and where those of each piece start. Equal pieces of a document share them."""
+        ids, texts = (pieces[n].dictionary_encode().indices.to_numpy() for n in ("doc_id", "text"))
+        codes = ids.astype(np.int64) << 32 | texts
+        _, firsts, twins = np.unique(codes, return_index=True, return_inverse=True)
+        distinct = pieces.take(firsts)
+        counts = distinct["count"].to_numpy()
+        verdicts = self.judge(distinct["text"], counts, distinct["doc_id"].to_numpy(), self.window)
+        return verdicts, offsets_of(counts)[twins]
+
     def _spans_of_copies(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
         return run_spans(pieces.filter(~_has_text(pieces)), self.window)
 
