@@ -8,6 +8,7 @@ nearest such suffix before it in suffix order, or the nearest after it. See Croc
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from fleetsieve.llm.arrays import eight_bytes
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,17 +24,18 @@ def longest_previous_factors(
         positions: How early each suffix stands in the corpus. Equal ones don't match each other.
         depth: Suffixes are sorted, and matches measured, up to this many bytes.
     """
-    heads = sliding_window_view(data, depth)[starts]
-    suffix_array = np.argsort(heads.view(f"S{depth}").ravel())
-    heads, positions = heads[suffix_array], positions[suffix_array]
-
-    lengths = np.zeros(len(starts), np.int64)
-    for neighbours in previous_smaller(positions), next_smaller(positions):
-        ranks = np.flatnonzero(neighbours >= 0)
-        shared = _common_prefixes(heads.take(ranks, 0), heads.take(neighbours[ranks], 0))
-        lengths[ranks] = np.maximum(lengths[ranks], shared)
-    factors = np.empty_like(lengths)
-    factors[suffix_array] = lengths
+    heads = sliding_window_view(data, depth).view(f"S{depth}")[:, 0]
+    # Sorting by the first eight bytes as a number leaves the merge sort of strings little to do.
+    roughly = np.argsort(eight_bytes(data)[starts].byteswap())
+    suffix_array = roughly[np.argsort(heads[starts[roughly]], kind="stable")]
+    heads, positions = heads[starts[suffix_array]], positions[suffix_array]
+
+    lengths = [
+        np.where(neighbours < 0, 0, _common_prefixes(heads, heads.take(neighbours)))
+        for neighbours in (previous_smaller(positions), next_smaller(positions))
+    ]
+    factors = np.empty(len(starts), np.int64)
+    factors[suffix_array] = np.maximum(*lengths)
     return factors
 
 
@@ -67,6 +69,6 @@ def next_smaller(values: np.ndarray) -> np.ndarray:
 
 
 def _common_prefixes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    differs = np.ones((len(left), left.shape[1] + 1), bool)
-    differs[:, :-1] = left != right
-    return differs.argmax(axis=1)
+    differs = (left.view(np.uint8) != right.view(np.uint8)).reshape(len(left), -1)
+    first = differs.argmax(axis=1)
+    return np.where((first > 0) | differs[:, 0], first, left.itemsize)
