@@ -1,7 +1,7 @@
 """Working through the texts of a task in bounded memory.
 
-Arrow batches are cut by rows, so their size follows the length of the texts. Here they are cut
-again by bytes. A longer document is a chunk of its own.
+Whatever size the Arrow batches have, they are cut again by the bytes of their texts. A longer
+document is a chunk of its own.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsieve.llm.arrays import bounded_slices
@@ -19,7 +19,18 @@ ship_with_tasks(__name__)
 
 CHUNK_BYTES = 1 << 20
 # For steps that gain by seeing more at once, because they do equal words or pieces only once.
-LARGE_CHUNK_BYTES = 4 << 20
+LARGE_CHUNK_BYTES = 5 << 20
+_BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches about one large chunk, unless it has chosen their size.
+
+    At Spark's default of 64 MB, each task holds several such buffers outside the Java heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, _BATCH_BYTES)
 
 
 def text_function(
@@ -33,6 +44,7 @@ def text_function(
             for part in _slices(columns[0], chunk_bytes):
                 yield pa.array(compute(*(column[part] for column in columns)))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 

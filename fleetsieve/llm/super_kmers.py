@@ -28,7 +28,7 @@ from fleetsieve.llm.arrays import (
     scramble,
     starts_run,
 )
-from fleetsieve.llm.chunks import LARGE_CHUNK_BYTES, text_chunks
+from fleetsieve.llm.chunks import LARGE_CHUNK_BYTES, limit_batches, text_chunks
 from fleetsieve.llm.frames import document_id, document_text, row_key
 from fleetsieve.llm.minimisers import Runs
 from fleetsieve.llm.parcels import PARCELS, bucket_count, reduce_buckets, to_parcels
@@ -162,6 +162,7 @@ class RepeatFinder:
 
 def whole_texts(documents: DataFrame) -> DataFrame:
     """The documents that have an id, as `RepeatFinder.repeated_spans` takes them."""
+    limit_batches(documents.sparkSession)
     text = document_text().cast("binary").alias("text")
     texts = documents.select(document_id(), row_key(), F.lit(0).alias("origin"), text)
     return texts.where("doc_id IS NOT NULL")

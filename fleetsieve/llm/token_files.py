@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetsieve.filesystem import Folder
 from fleetsieve.llm.arrays import binary_array, bounded_slices, flat_values, list_array, offsets_of
-from fleetsieve.llm.chunks import CHUNK_BYTES, text_chunks
+from fleetsieve.llm.chunks import CHUNK_BYTES, limit_batches, text_chunks
 from fleetsieve.llm.frames import document_id, document_text, materialise, once_per_worker, row_key
 from fleetsieve.llm.library_tokenizer import LibraryTokenizer
 from fleetsieve.llm.seekable import SeekableReader, SeekableWriter
@@ -80,6 +80,7 @@ def write_token_files(
             rows = _until_full(chain([first], encoded), file_tokens, file_documents)
             yield _write_file(location, name, rows, level)
 
+    limit_batches(spark)
     order = F.asc_nulls_last("doc_id"), F.asc("row_key")
     texts = documents.select(document_id(), row_key(), document_text())
     texts = texts.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)

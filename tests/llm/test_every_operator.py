@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsieve.llm import queries
+from fleetsieve.llm.chunks import limit_batches
 from fleetsieve.llm.embedding_dedup import embedding_groups
 from fleetsieve.llm.licenses import scan_licenses
 from fleetsieve.llm.mixing import plan_mixture
@@ -14,6 +15,7 @@ from fleetsieve.llm.simhash import drop_near_duplicates
 from fleetsieve.llm.substring_dedup import remove_repeated_passages
 from fleetsieve.llm.suffix_dedup import remove_repeated_bytes
 from fleetsieve.llm.token_files import read_token_files, write_token_files
+from fleetsieve.session import session_setting
 from fleetsieve.workspace import scratch_path
 from tests.llm.corpora import documents, prose, with_clashing_columns, write_corpus
 
@@ -101,3 +103,13 @@ def test_scans_and_rules_need_neither_python_nor_a_shuffle(spark, tmp_path, oper
     docs = spark.read.parquet(f"{write_corpus(tmp_path)}/documents.parquet")
     plan = operator(docs)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange"))
+
+
+def test_arrow_batches_are_limited_unless_the_session_has_chosen_their_size(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    with session_setting(spark, setting, "1234"):
+        limit_batches(spark)
+        assert spark.conf.get(setting) == "1234"
+    limit_batches(spark)
+    assert spark.conf.get(setting) == str(4 << 20)
