@@ -19,6 +19,7 @@ from fleetsieve.operators.skew import shuffle_width
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
+ship_with_tasks(shuffle_width.__module__)
 
 PARCELS = "bucket int, is_compressed boolean, numbers binary, texts binary"
 _BUCKETS_PER_TASK = 64

@@ -1,15 +1,44 @@
-"""The sample corpus and the tokenizer files."""
+"""The sample corpus, the tokenizer files, and a check on all that is sent to tasks."""
 
 import os
+import pickle
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.serializers import CloudPickleSerializer
 
 from fleetsieve.llm.sentence_pieces import DEFAULT_MODEL
 from fleetsieve.llm.token_files import DEFAULT_TOKENIZER
 
+LOAD_TASKS = """
+import pickle, sys
+import pyspark.core.broadcast
+
+sys.modules["fleetsieve"] = None
+# Broadcasts reach only real workers, so here each stays a number.
+pyspark.core.broadcast._from_id = int
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
+
+
+@pytest.fixture
+def executors_without_the_package(monkeypatch):
+    """The tests' workers can import the package. Load what they were sent where nothing can."""
+    dumps, sent = CloudPickleSerializer.dumps, []
+
+    def recording_dumps(serializer, task):
+        sent.append(dumps(serializer, task))
+        return sent[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording_dumps)
+    yield
+    subprocess.run([sys.executable, "-c", LOAD_TASKS], input=pickle.dumps(sent), check=True)
+
 
 @pytest.fixture(scope="session")
 def corpus(open_tables):

@@ -67,6 +67,7 @@ def link_embeddings(docs):
     return embedding_groups(vectors).withColumnRenamed("vec_id", "doc_id")
 
 
+@pytest.mark.usefixtures("executors_without_the_package")
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, query):
     result = query(spark, write_corpus(tmp_path))
