@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetsieve.operators.arrow_chunks import in_chunks
 from fleetsieve.operators.skew import KeySample, lookup
 from fleetsieve.session import ship_with_tasks
-from fleetsieve.workspace import stage
+from fleetsieve.workspace import stage, stage_and_measure
 
 ship_with_tasks(__name__)
 
@@ -25,6 +25,7 @@ def connected_components(links: DataFrame, chunk_rows: int = 500_000) -> DataFra
     Every pass rewires links towards smaller nodes, until each component is a star. The number of
     passes grows with the logarithm of a chain's length, not with the length. Each pass ends by
     collapsing what is connected inside a chunk of `chunk_rows` links, which saves most passes.
+    Chunks are filled whatever the shuffle's width, since fuller ones collapse more.
     """
     links = links.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
@@ -34,7 +35,9 @@ def connected_components(links: DataFrame, chunk_rows: int = 500_000) -> DataFra
         return map(_collapse_chunk, in_chunks(batches, chunk_rows))
 
     while True:
-        links = stage(links.distinct().mapInArrow(collapse, links.schema), "links")
+        links, measures = stage_and_measure(links.distinct(), "links", F.count("*").alias("size"))
+        full_chunks = links.coalesce(1 + measures["size"] // chunk_rows)
+        links = stage(full_chunks.mapInArrow(collapse, links.schema), "links")
         if _forms_stars(links):
             roots = links.selectExpr("other AS node", "other")
             return links.union(roots).distinct().withColumnRenamed("other", "component")
