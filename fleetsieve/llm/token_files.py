@@ -53,7 +53,8 @@ def write_token_files(
     """Tokenise each whole `text`, append `end_id`, and write the ids in the order of `doc_id`.
 
     A null or empty text is the end id alone, and bytes that are not UTF-8 count as U+FFFD. Every
-    row is written: ties on `doc_id` in a fixed order, and rows without one last.
+    row is written: ties on `doc_id` in a fixed order, and rows without one last. A row that is
+    repeated very often is shared among several tasks.
 
     Args:
         path: A new or empty folder on a file system that Spark and pyarrow can both reach.
@@ -81,10 +82,7 @@ def write_token_files(
             yield _write_file(location, name, rows, level)
 
     limit_batches(spark)
-    order = F.asc_nulls_last("doc_id"), F.asc("row_key")
-    texts = documents.select(document_id(), row_key(), document_text())
-    texts = texts.repartitionByRange(shuffle_width(spark), *order).sortWithinPartitions(*order)
-    texts = texts.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts = _in_corpus_order(documents).select("doc_id", F.make_valid_utf8("text").alias("text"))
     texts.mapInArrow(write, _INDEX).write.parquet((folder / "index").path)
     _file_starts(_read_index(spark, folder)).write.parquet((folder / "files").path)
 
@@ -119,6 +117,16 @@ def read_token_files(
     )
 
 
+def _in_corpus_order(documents: DataFrame) -> DataFrame:
+    """Sort across tasks. Rows are numbered, so that a task's range can end among equal ones."""
+    order = F.asc_nulls_last("doc_id"), F.asc("row_key")
+    texts = documents.select(document_id(), row_key(), document_text())
+    # By sorting first, a task that is run again gives its rows the same numbers.
+    numbered = texts.sortWithinPartitions(*order).withColumn("n", F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(shuffle_width(documents.sparkSession), *order, "n")
+    return ranges.sortWithinPartitions(*order)
+
+
 def _read_index(spark: SparkSession, folder: Folder) -> DataFrame:
     return spark.read.schema(_INDEX).parquet((folder / "index").path)
 

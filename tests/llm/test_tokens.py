@@ -149,6 +149,15 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path, byte_library, end_
     assert all(stream[r["start"] :][: r["n_tokens"]] == r["token_ids"] for r in found)
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path, tokenizer_dir):
+    rows = [(n, prose(n, 5)) for n in range(200)] + [(100, "again and again")] * 600
+    write_token_files(documents(spark, rows), str(tmp_path), end_id=2)
+    files = spark.read.parquet(str(tmp_path / "index")).groupBy("file").count()
+    assert max(row["count"] for row in dicts(files)) < 200
+    found = dicts(read_token_files(spark, str(tmp_path)).orderBy("start"))
+    assert [row["doc_id"] for row in found] == sorted(doc_id for doc_id, _ in rows)
+
+
 def test_only_wanted_frames_are_read_and_strays_are_ignored(spark, tmp_path, byte_library):
     rows = [(n, prose(n, 40)) for n in range(40)]
     write_token_files(documents(spark, rows), str(tmp_path), end_id=2)
