@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -16,13 +17,15 @@ from fleetsieve.llm.arrays import (
     list_array,
     offsets_of,
 )
-from fleetsieve.llm.segments import SegmentCache
+from fleetsieve.llm.segments import SegmentCache, adjacent_bytes
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # The first UTF-8 bytes of all characters that Unicode counts as white space or separators.
 _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_PUNCTUATION = string.punctuation.encode()
 _WORDS_PER_CALL = 64
 _BYTES_PER_BATCH = 256 << 10
 
@@ -30,8 +33,9 @@ _BYTES_PER_BATCH = 256 << 10
 class LibraryTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for Arrow arrays.
 
-    A plain byte-level tokenizer starts afresh at every space that a visible character follows, so
-    texts are cut there and the words cached. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer starts afresh at the space before a word, on both sides of a line
+    break before a word, and at the punctuation after one. So texts are cut there and the words
+    cached. Any other tokenizer is given whole texts.
 
     Args:
         definition: The content of a tokenizer's JSON file.
@@ -54,25 +58,30 @@ class LibraryTokenizer:
         for added in settings["added_tokens"]:
             content = added["content"].encode()
             self._token_bytes[added["id"]], self._can_open_word[content[0]] = len(content), False
+        self._ends_word = np.zeros((256, 256), bool)
+        self._ends_word[np.ix_(list(_ALPHANUMERIC), list(_PUNCTUATION))] = True
+        self._ends_word &= ~adjacent_bytes(added["content"] for added in settings["added_tokens"])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         if self._words is None:
             return self._encode_each(binary_array(data, offsets))
-        word_starts = self._word_starts(data, offsets)
-        return self._words.encode(data, offsets, word_starts, self._encode_words)
-
-    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        is_start = data == 0x20
-        is_start[offsets[offsets > 0] - 1] = False
-        spaces = np.flatnonzero(is_start)
-        is_start[spaces] = self._can_open_word[data[spaces + 1]]
-        return is_start
+        spaces, breaks = (self._before_word(blank, data, offsets) for blank in b" \n")
+        is_cut = spaces | breaks | np.roll(breaks, 1) | self._ends_word[np.roll(data, 1), data]
+        return self._words.encode(data, offsets, is_cut, self._encode_words)
+
+    def _before_word(self, blank: int, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each byte is that blank, with a visible character of the same text after it."""
+        is_before = data == blank
+        is_before[offsets[offsets > 0] - 1] = False
+        blanks = np.flatnonzero(is_before)
+        is_before[blanks] = self._can_open_word[data[blanks + 1]]
+        return is_before
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words can be encoded many to a string, but for those that opened a text."""
+        """Words can be encoded many to a string, if each starts with its space."""
         data, offsets = flat_bytes(words)
-        can_join = self._word_starts(data, offsets)[offsets[:-1]]
+        can_join = self._before_word(ord(" "), data, offsets)[offsets[:-1]]
         data, offsets = flat_bytes(words.filter(can_join))
         strings = binary_array(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1]))
         ids, _ = flat_values(self._encode_each(strings))
@@ -91,6 +100,7 @@ class LibraryTokenizer:
 
 def _restarts_at_words(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    edge_rules = ("lstrip", "rstrip", "single_word")
     marks = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         settings["normalizer"] is None
@@ -100,7 +110,7 @@ def _restarts_at_words(settings: dict) -> bool:
         and not any(model.get(mark) for mark in marks)
         and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"]
+            {" ", "\n"} & set(added["content"]) or any(added[rule] for rule in edge_rules)
             for added in settings["added_tokens"]
         )
     )

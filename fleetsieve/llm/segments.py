@@ -1,7 +1,8 @@
 """Tokenising many texts by encoding each distinct word once."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,14 @@ def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
+def adjacent_bytes(tokens: Iterable[str]) -> np.ndarray:
+    """A 256 by 256 table of whether any token holds one byte directly before another."""
+    is_held = np.zeros((256, 256), bool)
+    for pair in set(chain.from_iterable(pairwise(token.encode()) for token in tokens)):
+        is_held[pair] = True
+    return is_held
+
+
 class SegmentCache:
     """Remembers the ids of segments of text, in at most about `capacity` bytes."""
 

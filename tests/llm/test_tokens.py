@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tests.support import assert_rows, dicts
 
 _PARTS = [*" ▁\n\r\t  '<=-.1aeinstéß語🙂", "   ", "the", "ing", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(_PARTS), max_size=40).map("".join))
+_EDGES = [*" \n\ts1'.<é\u00a0", "<|endoftext|>"]
+ALL_SHORT_TEXTS = ["".join(parts) for n in range(5) for parts in product(_EDGES, repeat=n)]
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +126,16 @@ def test_cached_words_give_the_librarys_ids(byte_tokenizer, byte_library, texts)
     assert found.to_pylist() == [library_ids(byte_library, text) for text in texts]
 
 
+def test_no_cut_changes_the_ids_of_any_short_text(byte_tokenizer, byte_library):
+    found = byte_tokenizer.encode(pa.array(ALL_SHORT_TEXTS))
+    assert found.to_pylist() == [library_ids(byte_library, text) for text in ALL_SHORT_TEXTS]
+
+
+def test_no_cut_changes_the_pieces_of_any_short_text(model, piece_library):
+    found = model.encode(pa.array(ALL_SHORT_TEXTS))
+    assert found.to_pylist() == piece_library.encode(ALL_SHORT_TEXTS)
+
+
 def test_a_tokenizer_that_normalises_is_given_whole_texts(tokenizer_dir):
     path = tokenizer_dir / "word_bpe_49k.json"
     found = LibraryTokenizer(path.read_bytes()).encode(pa.array(ODD_TEXTS))
