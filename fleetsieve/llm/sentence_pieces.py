@@ -15,7 +15,7 @@ from fleetsieve.llm.arrays import binary_array, flat_bytes, flat_values, list_ar
 from fleetsieve.llm.backtracking import BacktrackingEncoder
 from fleetsieve.llm.chunks import LARGE_CHUNK_BYTES, text_function
 from fleetsieve.llm.frames import document_text, once_per_worker, unpacked
-from fleetsieve.llm.segments import SegmentCache, append_id, read_tokenizer_file
+from fleetsieve.llm.segments import SegmentCache, adjacent_bytes, append_id, read_tokenizer_file
 from fleetsieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 def encode_pieces(
@@ -76,7 +77,11 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 class PieceModel:
-    """A model file's vocabulary, for whole Arrow arrays. Its space mark is held as a space."""
+    """A model file's vocabulary, for whole Arrow arrays. Its space mark is held as a space.
+
+    No merge joins two characters that no piece holds side by side, such as a letter and the comma
+    after it. Texts are cut at those places, and each distinct segment is encoded once.
+    """
 
     def __init__(self, serialized: bytes) -> None:
         model = _parse(serialized)
@@ -100,6 +105,8 @@ class PieceModel:
         self._opens_word[[token for piece, token in ids.items() if piece[0] == " "]] = True
         self._alphabet = {piece for piece in ids if len(piece) == 1}
         self._encoder = BacktrackingEncoder(ids, scores)
+        self._can_cut = ~adjacent_bytes(ids)
+        self._can_cut[:, _CONTINUATION_BYTES] = False
         self._words = SegmentCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -108,9 +115,8 @@ class PieceModel:
             has_text = np.diff(offsets) > 0
             data = np.insert(data, offsets[:-1][has_text], 0x20)
             offsets = offsets + offsets_of(has_text)
-        is_space = data == 0x20
-        word_starts = is_space & ~np.roll(is_space, 1)
-        return self._words.encode(data, offsets, word_starts, self._encode_words)
+        is_cut = self._can_cut[np.roll(data, 1), data]
+        return self._words.encode(data, offsets, is_cut, self._encode_words)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, offsets = flat_values(lists)
