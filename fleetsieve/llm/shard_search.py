@@ -15,7 +15,6 @@ from fleetsieve.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 FINDINGS = pa.schema(dict.fromkeys(["node", "other", "n_links", "audited_links"], pa.int64()))
-_VERIFIED_RESULTS = 4
 _BLOCK = 1024
 _SINGLE_PRECISION = 1e-5
 
@@ -99,8 +98,9 @@ def build_graph(threshold: float, settings: SearchSettings, rows: pa.Table) -> p
 def link_shards(threshold: float, settings: SearchSettings, rows: pa.Table) -> pa.Table:
     """The `FINDINGS` between two shards, or within one, for the vectors linked or audited.
 
-    Each shard's vectors search the other's graph. The groups that this finds are then counted
-    exactly, so a large group needs no beam of its size. `other` is one node of the group.
+    Each shard's vectors search the other's graph, and one that finds nothing but links is compared
+    with that whole shard, so a large group needs no beam of its size. The groups that all these
+    links form are then counted exactly. `other` is one node of the group.
 
     Args:
         rows: Those of both graphs, each with its `shard` and the `host` that it is to search.
@@ -149,20 +149,52 @@ def _probes(points: np.ndarray, cosine: float) -> np.ndarray:
 def _search_each_other(
     sides: list[tuple[Shard, Shard]], beam: int, threshold: float, settings: SearchSettings
 ) -> np.ndarray:
-    """For the vectors of all shards in turn, the first vector that verified links reach."""
+    """For the vectors of all shards in turn, the first vector that verified links reach.
+
+    A beam that holds only links may have left more out, so its vector scans the whole shard. All
+    vectors do once the beam has room for the shard.
+    """
     bases = [0, len(sides[0][0])][: len(sides)]
     forest = Forest(sum(len(own) for own, _ in sides))
     for (own, other), own_base, their_base in zip(sides, bases, reversed(bases)):
-        links = other.rows["links"].combine_chunks()
-        graph = SmallWorld.from_link_lists(other.points(), settings.degree, links)
-        for nearest in graph.search(own.points(), beam, _VERIFIED_RESULTS).T:
-            products = np.vecdot(own.vectors, other.vectors[nearest])
-            cosines = products / (own.norms * other.norms[nearest])
-            linked = np.flatnonzero((nearest >= 0) & (cosines >= threshold))
-            forest.join(own_base + linked, their_base + nearest[linked])
+        own_places = own_base + np.arange(len(own))
+        their_places = their_base + np.arange(len(other))
+        must_scan = np.ones(len(own), bool)
+        if beam < len(other):
+            for block, theirs, is_link in _candidates(own, other, beam, threshold, settings):
+                forest.join(own_places[block[is_link]], their_places[theirs[is_link]])
+                must_scan[block[~is_link]] = False
+        for block, theirs, is_link in _scan(own, np.flatnonzero(must_scan), other, threshold):
+            left, right = forest.roots(own_places[block]), forest.roots(their_places[theirs])
+            rows, columns = np.nonzero(is_link & (left[:, None] != right))
+            forest.join(left[rows], right[columns])
     return forest.roots()
 
 
+def _candidates(
+    own: Shard, other: Shard, beam: int, threshold: float, settings: SearchSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All that the beams hold, in parts: own vectors, a candidate each, and whether they link."""
+    links = other.rows["links"].combine_chunks()
+    graph, points = SmallWorld.from_link_lists(other.points(), settings.degree, links), own.points()
+    for start in range(0, len(own), _BLOCK):
+        for nearest in graph.search(points[start : start + _BLOCK], beam, beam).T:
+            block, theirs = start + np.flatnonzero(nearest >= 0), nearest[nearest >= 0]
+            products = np.vecdot(own.vectors[block], other.vectors[theirs])
+            yield block, theirs, products / (own.norms[block] * other.norms[theirs]) >= threshold
+
+
+def _scan(
+    own: Shard, chosen: np.ndarray, other: Shard, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block of the chosen vectors, each block of the other's, and the matrix of links."""
+    for start in range(0, len(chosen), _BLOCK):
+        block = chosen[start : start + _BLOCK]
+        for at in range(0, len(other), _BLOCK):
+            theirs = np.arange(at, min(at + _BLOCK, len(other)))
+            yield block, theirs, own.cosines(block, other, theirs) >= threshold
+
+
 def _count_links(
     own: Shard, own_groups: np.ndarray, other: Shard, their_groups: np.ndarray, threshold: float
 ) -> np.ndarray:

@@ -10,7 +10,7 @@ from fleetsieve.llm import queries
 from fleetsieve.llm.embedding_dedup import embedding_groups
 from fleetsieve.llm.groups import Forest
 from fleetsieve.llm.hamming_join import close_pairs, hamming_links
-from fleetsieve.llm.shard_search import SearchSettings, build_graph
+from fleetsieve.llm.shard_search import SearchSettings, build_graph, link_shards
 from fleetsieve.llm.simhash import drop_near_duplicates, fingerprints, simhash_groups
 from fleetsieve.llm.small_world import SmallWorld
 from tests.llm import brute_force
@@ -42,6 +42,12 @@ def expected_links(ids, vectors, threshold=0.9):
     return [(i, n, first, i == first) for i, n, first in zip(ids, is_link.sum(1).tolist(), least)]
 
 
+def tight_group(draw, size, angle):
+    """Distinct vectors with cosines of about 0.999, around a direction in the first two axes."""
+    centre = np.r_[np.cos(angle), np.sin(angle), np.zeros(62)]
+    return centre + np.pad(0.004 * draw.standard_normal((size, 62)), [(0, 0), (2, 0)])
+
+
 @pytest.mark.parametrize("shingle_words", [1, 3])
 def test_fingerprints_equal_brute_force(shingle_words):
     texts = [*ODD_TEXTS, "a tie of two", prose(0, 40_000), "x " * 70_000]
@@ -135,6 +141,40 @@ def test_links_near_the_threshold_and_in_a_large_group_are_found_and_none_is_fal
     assert all(found[vec_id]["n_links"] == n for vec_id, n, _, _ in expected if n > 1)
 
 
+@pytest.mark.parametrize("size", [100, 400])
+def test_two_adjacent_dense_groups_equal_brute_force(spark, size):
+    draw = np.random.default_rng(0)
+    vectors = np.vstack([tight_group(draw, size, angle) for angle in (0, np.arccos(0.92))])
+    ids = list(range(len(vectors)))
+    expected = expected_links(ids, vectors)
+    assert {row[1:3] for row in expected} == {(2 * size - 1, 0)}
+    table = pa.table({"vec_id": ids, "embedding": vectors.tolist()})
+    assert_rows(embedding_groups(spark.createDataFrame(table)).drop("audited_links"), expected)
+
+
+@pytest.mark.parametrize("shards", [1, 2])
+@pytest.mark.parametrize(
+    "size, beam",
+    [(12, 40), (1100, 40), (12, 1000)],
+    ids=["groups fit the beam", "groups overfill the beam", "the beam holds the shard"],
+)
+def test_adjacent_groups_are_linked_without_the_help_of_an_audit(shards, size, beam):
+    draw, settings = np.random.default_rng(0), SearchSettings(beam=beam, recall=0)
+    groups = [tight_group(draw, size * shards, angle) for angle in (0, np.arccos(0.92))]
+    vectors = np.vstack([*groups, draw.standard_normal((200, 64))])
+    nodes = np.arange(len(vectors))
+    columns = {"node": nodes, "draw": draw.permutation(nodes), "shard": nodes % shards}
+    columns |= {"host": np.zeros_like(nodes), "copies": np.ones_like(nodes)}
+    rows = pa.table(columns | {"vector": vectors.tolist()})
+    graphs = [build_graph(0.9, settings, rows.filter(nodes % shards == n)) for n in range(shards)]
+
+    found = link_shards(0.9, settings, pa.concat_tables(graphs)).to_pylist()
+    linked = [row for row in found if row["n_links"]]
+    assert sorted(row["node"] for row in linked) == list(range(2 * size * shards))
+    assert {row["n_links"] for row in linked} == {2 * size - (shards == 1)}
+    assert len({row["other"] for row in linked}) == 1
+
+
 def test_a_failed_audit_widens_the_beam():
     vectors = np.random.default_rng(0).standard_normal((1500, 32))
     rows = pa.table({"node": range(1500), "draw": range(1500), "vector": vectors.tolist()})
