@@ -49,10 +49,12 @@ NORMALISATIONS = (
     (r" +", " "),
 )
 
-# Every known sentence holds one of these, so a sentence without any needs no further look.
+# A sentence without any of these gets no further look. So every alternative of every wording must
+# hold one, in each spelling that normalises to it. None spans words, since lines may wrap between.
 KEYWORDS = (
     *("licen", "copyright", "©", "reserv", "réserv", "vorbehalten", "permission", "redistribut"),
     *("warrant", "under", "domain", "later", "advertising", "misrepresent", "creativecommons"),
+    *("(c)", "covered", "governed", "terms", "granted", "endorse"),
 )
 
 _GRANT = (

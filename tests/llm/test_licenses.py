@@ -3,7 +3,7 @@
 import pytest
 
 from fleetsieve.llm import queries
-from fleetsieve.llm.license_rules import Rule, Wording
+from fleetsieve.llm.license_rules import WORDINGS, Rule, Wording
 from fleetsieve.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import dicts
@@ -52,12 +52,56 @@ CASES = {
     "RELEASED!! UNDER!! THE!! MIT!! LICENSE.!!": "MIT",
     "© 2020 Beispiel. Alle Rechte vorbehalten.": "LicenseRef-All-Rights-Reserved",
     f"Released under the MIT License. {prose(0, 99)} Licensed under the GPL v2.": "GPL-2.0-only",
+    "This file is covered by the GNU GPL v3.": "GPL-3.0-only",
+    "Use is governed by the MPL 2.0.": "MPL-2.0",
+    "Use is subject to the terms of CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "(c) 2020 Foo. All rights reserved. Released under the MIT License.": "MIT",
+    BSD + ENDORSE.replace(" without written permission", ""): "BSD-3-Clause",
     "Licensed under the Example Community License.": "UNKNOWN",
     "This is not licensed under the MIT License.": None,
     "We compared the Apache License, Version 2.0 with the GPL at MIT, mit Erfolg.": None,
     "Copyright 2019 Example Org.": None,
     **dict.fromkeys(ODD_TEXTS),
 }
+GRANTS = (
+    *("licensed under", "released under", "distributed under", "published under"),
+    *("available under", "provided under", "offered under", "modify it under"),
+    *("governed by", "covered by", "subject to the terms of"),
+    *("SPDX-License-Identifier:", "License:", "Licence:"),
+)
+NAMES = (
+    *(name + version for name in ("AGPL", "LGPL", "GPL") for version in ("", "v3", " 3+")),
+    *("Apache 2.0", "Apache License", "MPL 2.0", "EPL 1.0", "3-Clause BSD", "BSD License"),
+    *("MIT", "MIT License", "ISC", "Unlicense", "CC0", "the Example License"),
+    *(
+        f"CC BY{terms}{version}"
+        for terms in ("", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND")
+        for version in ("", " 4.0")
+    ),
+)
+# Each has only the words that its wording needs, so that no other word can supply a keyword.
+BARE_CLAUSES = (
+    "is hereby granted, free of charge, to any person obtaining",
+    "above (c) notice and this permission notice shall be included",
+    "granted, free of charge, to any person or organization obtaining",
+    "permission to use, copy, modify and distribute this software",
+    "above (c) notice and this permission notice appear in all copies",
+    "redistribution and use in source and binary forms are permitted",
+    "redistributions of source code must retain the above (c)",
+    "redistributions in binary form must reproduce the above (c)",
+    "all advertising materials mentioning features or use",
+    "be used to endorse or promote products derived from this software",
+    "permission is granted to anyone to use this software for any",
+    "the origin of this software must not be misrepresented",
+    "free and unencumbered software released into the public domain",
+    "provided as is, no warranty",
+    "or any later version",
+    "creativecommons.org/publicdomain/zero",
+    "creativecommons.org/licenses/by/4.0",
+    "placed in the public domain",
+    *("all rights reserved", "alle Rechte vorbehalten", "tous droits réservés"),
+    *("todos los derechos reservados", "copyright 2020", "© 2020", "(c) 2020"),
+)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +124,18 @@ def test_all_licences_sentences_and_the_category_are_reported(scanned):
     assert categories == ["copyleft", "non_commercial", "unknown", "none"]
 
 
+def test_keywords_hide_no_grant_and_no_wording(spark):
+    plain = [*BARE_CLAUSES, *(f"{grant} {name}" for grant in GRANTS for name in NAMES)]
+    wrapped = [text.upper().replace(" ", "\n * ") for text in plain]
+    docs = documents(spark, enumerate([*plain, *wrapped]))
+    # Every sentence holds the empty string, so none is passed over.
+    unfiltered = {row["text"]: row for row in dicts(scan_licenses(docs, keywords=[""]))}
+    seen = {name.split(":")[0] for row in unfiltered.values() for name in row["license_sentences"]}
+    assert seen == {wording.identifier.split(":")[0] for wording in WORDINGS}
+    hidden = [row["text"] for row in dicts(scan_licenses(docs)) if row != unfiltered[row["text"]]]
+    assert not hidden, f"{len(hidden)} of {len(unfiltered)} statements"
+
+
 def test_wordings_and_rules_of_ones_own(spark):
     docs = documents(spark, [(None, "For INTERNAL use only!")] * 2)
     wordings = [Wording("IN", "internal use only")]
