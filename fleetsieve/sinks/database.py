@@ -5,10 +5,11 @@ DB-API module. The statements suit PostgreSQL and SQLite.
 """
 
 import importlib
+import os
 import re
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -38,6 +39,7 @@ class Database:
         payload_type: The type of `payload_json`, such as `JSONB` on PostgreSQL.
         flush_interval_s: The longest that a live job collects rows before it writes them.
         max_connections: The most tasks that use the database at once.
+        lock_file: For a database that takes one writer at a time, a file at which they queue.
     """
 
     module: str
@@ -50,6 +52,7 @@ class Database:
     max_retries: int = 3
     retry_pause_s: float = 1.0
     max_connections: int = 16
+    lock_file: str | None = None
 
     def __post_init__(self) -> None:
         for name in (self.table, self.payload_type):
@@ -66,6 +69,8 @@ class Database:
         write_ahead = ("journal_mode = WAL", "synchronous = NORMAL", "wal_autocheckpoint = 10000")
         pragmas = [f"PRAGMA {setting}" for setting in write_ahead if one_machine]
         arguments = {"database": file, "timeout": 120}
+        if os.name == "posix":
+            settings.setdefault("lock_file", f"{file}-writers")
         return cls("sqlite3", arguments, session_statements=pragmas, **settings)
 
     def connect(self) -> Any:
@@ -74,6 +79,23 @@ class Database:
             connection.cursor().execute(statement)
         return connection
 
+    @contextmanager
+    def write_turn(self) -> Iterator[None]:
+        """Wait for the `lock_file`, if there is one, and hold it for a `with` block.
+
+        SQLite frees its own lock before it copies the write-ahead log into the table, and reuses
+        the log only if nobody wrote meanwhile. Without turns the log of a busy load keeps growing,
+        and every batch takes longer than the one before. A process that dies frees the file.
+        """
+        if self.lock_file is None:
+            yield
+            return
+        import fcntl
+
+        with open(self.lock_file, "ab") as queue:
+            fcntl.flock(queue, fcntl.LOCK_EX)
+            yield
+
     def create_statement(self) -> str:
         return (
             f"CREATE TABLE IF NOT EXISTS {self.table} ("
@@ -116,9 +138,10 @@ class BatchWriter:
     def _commit_with_retries(self, batch: Sequence[tuple]) -> None:
         for retries in range(self._database.max_retries + 1):
             try:
-                self._connection = self._connection or self._database.connect()
-                self._connection.cursor().executemany(self._statement, batch)
-                self._connection.commit()
+                with self._database.write_turn():
+                    self._connection = self._connection or self._database.connect()
+                    self._connection.cursor().executemany(self._statement, batch)
+                    self._connection.commit()
                 return
             except self._database_error:
                 self.close()
@@ -163,9 +186,14 @@ def insert_rows(stored_events: DataFrame, database: Database) -> int:
 
 
 def one_task_per_connection(stored_events: DataFrame, database: Database) -> DataFrame:
-    """The shuffle keeps the work before it at full width, and gives few rows few connections."""
-    rows = stored_events.select(*STORED_COLUMNS).hint("rebalance")
-    return rows.coalesce(database.max_connections)
+    """Give each connection its own ranges of the key, in order.
+
+    A batch of neighbouring IDs changes a few pages of the table's index, where a batch of random
+    IDs rewrites a page for every row. The shuffle keeps the work before it at full width, and
+    gives few rows few connections.
+    """
+    rows = stored_events.select(*STORED_COLUMNS).repartitionByRange("event_id")
+    return rows.coalesce(database.max_connections).sortWithinPartitions("event_id")
 
 
 def read_events(spark: SparkSession, database: Database) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import sqlite3
 from contextlib import closing
+from itertools import pairwise
 
 import pytest
 
 from fleetsieve.plans import storage
+from fleetsieve.session import session_setting
 from fleetsieve.sinks.database import BatchWriter, Database, insert_absent, read_events
 from tests import one_by_one
 from tests.made_up import envelope
@@ -58,6 +60,18 @@ def test_a_second_load_skips_existing_ids(spark, tmp_path):
     assert [name for _, name, *_, is_key in columns if is_key] == ["event_id"]
 
 
+def test_a_batch_holds_neighbouring_ids(spark, tmp_path):
+    database = Database.embedded(str(tmp_path / "events.db"), max_connections=3)
+    scattered = [envelope(number, number, f"{number * 761 % 2000:04}") for number in range(2000)]
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        insert_absent(frame(spark, "envelopes", scattered), database)
+    rows = query(tmp_path / "events.db", "SELECT event_id FROM telemetry_events ORDER BY rowid")
+    written = [int(event_id) for (event_id,) in rows]
+    assert sorted(written) == list(range(2000))
+    jumps = sum(after != before + 1 for before, after in pairwise(written))
+    assert jumps < 2 * len(written) / database.batch_size
+
+
 def test_batches_hold_fifty_rows_and_are_retried_three_times(tmp_path):
     database, attempts = flaky_database(tmp_path / "events.db", [False, True, True, True])
     with closing(BatchWriter(database)) as writer:
