@@ -8,6 +8,7 @@ import importlib
 import os
 import re
 import time
+from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -79,6 +80,11 @@ class Database:
             connection.cursor().execute(statement)
         return connection
 
+    @property
+    def turn_s(self) -> float:
+        """How long a writer keeps its turn, so that all get one well within the flush interval."""
+        return self.flush_interval_s / (3 * self.max_connections)
+
     @contextmanager
     def write_turn(self) -> Iterator[None]:
         """Wait for the `lock_file`, if there is one, and hold it for a `with` block.
@@ -123,11 +129,22 @@ class BatchWriter:
         self._statement = database.insert_statement()
         self._database_error = importlib.import_module(database.module).Error
         self._connection = None
+        self._retries = 0
 
     def write(self, rows: Sequence[tuple]) -> None:
+        """Commit the rows batch by batch. The pause before a retry holds up no other writer."""
         size = self._database.batch_size
-        for start in range(0, len(rows), size):
-            self._commit_with_retries(rows[start : start + size])
+        waiting = deque(rows[start : start + size] for start in range(0, len(rows), size))
+        self._retries = 0
+        while waiting:
+            try:
+                self._take_turn(waiting)
+            except self._database_error:
+                self.close()
+                if self._retries == self._database.max_retries:
+                    raise
+                self._retries += 1
+                time.sleep(self._database.retry_pause_s * self._retries)
 
     def close(self) -> None:
         connection, self._connection = self._connection, None
@@ -135,19 +152,22 @@ class BatchWriter:
             with suppress(self._database_error):
                 connection.close()
 
-    def _commit_with_retries(self, batch: Sequence[tuple]) -> None:
-        for retries in range(self._database.max_retries + 1):
-            try:
-                with self._database.write_turn():
-                    self._connection = self._connection or self._database.connect()
-                    self._connection.cursor().executemany(self._statement, batch)
-                    self._connection.commit()
-                return
-            except self._database_error:
-                self.close()
-                if retries == self._database.max_retries:
-                    raise
-                time.sleep(self._database.retry_pause_s * (retries + 1))
+    def _take_turn(self, waiting: deque[Sequence[tuple]]) -> None:
+        """Commit waiting batches, each on its own, until none is left or the turn is over.
+
+        SQLite drops a connection's cached pages whenever another one has written, so a turn for
+        every batch would read the way down the index anew for each.
+        """
+        with self._database.write_turn():
+            ends = time.monotonic() + self._database.turn_s
+            self._connection = self._connection or self._database.connect()
+            while waiting:
+                self._connection.cursor().executemany(self._statement, waiting[0])
+                self._connection.commit()
+                waiting.popleft()
+                self._retries = 0
+                if time.monotonic() >= ends:
+                    return
 
 
 def scratch_database(spark: SparkSession) -> Database:

@@ -1,8 +1,10 @@
 """The relational sink, on SQLite files."""
 
 import sqlite3
-from contextlib import closing
+from contextlib import closing, contextmanager
+from dataclasses import replace
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
@@ -42,6 +44,24 @@ def event_rows(count):
     return [(str(number), "v1", 1, 1, "SPEED", "{}") for number in range(count)]
 
 
+@pytest.fixture
+def turns(monkeypatch):
+    """Records when a writer takes a turn and when it leaves it."""
+    steps, write_turn = [], Database.write_turn
+
+    @contextmanager
+    def recorded_turn(database):
+        with write_turn(database):
+            steps.append("take")
+            try:
+                yield
+            finally:
+                steps.append("leave")
+
+    monkeypatch.setattr(Database, "write_turn", recorded_turn)
+    return steps
+
+
 def test_accepted_events_reach_the_table(spark, tables):
     expected = one_by_one.store([], one_by_one.with_status(tables.judged_envelopes, "OK"))
     assert_rows(storage.store_database_batched(spark, tables.path), expected.values())
@@ -87,6 +107,27 @@ def test_a_fourth_failure_fails_the_write(tmp_path):
     assert attempts == [1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("flush_interval_s, taken", [(3600, 1), (0, 3)])
+def test_a_turn_commits_batches_until_its_time_is_up(tmp_path, turns, flush_interval_s, taken):
+    database, attempts = flaky_database(tmp_path / "events.db", [])
+    with closing(BatchWriter(replace(database, flush_interval_s=flush_interval_s))) as writer:
+        writer.write(event_rows(120))
+    assert attempts == [50, 50, 20]
+    assert turns == ["take", "leave"] * taken
+
+
+def test_each_batch_has_its_own_retries_and_pauses_between_turns(tmp_path, turns, monkeypatch):
+    database, attempts = flaky_database(tmp_path / "events.db", [True, True, True, False] * 2)
+    clock = SimpleNamespace(monotonic=lambda: 0, sleep=turns.append)
+    monkeypatch.setattr("fleetsieve.sinks.database.time", clock)
+    with closing(BatchWriter(replace(database, retry_pause_s=1))) as writer:
+        writer.write(event_rows(70))
+    assert attempts == [50] * 4 + [20] * 4
+    failed_turns = [step for pause_s in (1, 2, 3) for step in ("take", "leave", pause_s)]
+    assert turns == [*failed_turns, *failed_turns, "take", "leave"]
+    assert query(tmp_path / "events.db", "SELECT count(*) FROM telemetry_events") == [(70,)]
+
+
 def test_table_name_must_be_a_plain_name():
     with pytest.raises(ValueError):
         Database("sqlite3", {}, table="events; DROP TABLE events")
