@@ -1,6 +1,7 @@
 """The relational sink, on SQLite files."""
 
 import sqlite3
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import replace
 from itertools import pairwise
@@ -92,6 +93,25 @@ def test_a_batch_holds_neighbouring_ids(spark, tmp_path):
     assert jumps < 2 * len(written) / database.batch_size
 
 
+def test_the_write_ahead_log_does_not_grow_with_a_busy_load(tmp_path):
+    database = Database.embedded(str(tmp_path / "events.db"))
+    short_log = [*database.session_statements, "PRAGMA wal_autocheckpoint = 100"]
+    database, rows = replace(database, session_statements=short_log), event_rows(60_000)
+
+    def load(part):
+        with closing(BatchWriter(database)) as writer:
+            writer.write(rows[part::6])
+
+    # The log is kept only while a connection is open.
+    with closing(database.connect()) as connection, ThreadPoolExecutor(6) as pool:
+        connection.execute(database.create_statement())
+        list(pool.map(load, range(6)))
+        log_bytes = (tmp_path / "events.db-wal").stat().st_size
+    [(page_bytes,)] = query(tmp_path / "events.db", "PRAGMA page_size")
+    assert log_bytes < 150 * page_bytes
+    assert query(tmp_path / "events.db", "SELECT count(*) FROM telemetry_events") == [(60_000,)]
+
+
 def test_batches_hold_fifty_rows_and_are_retried_three_times(tmp_path):
     database, attempts = flaky_database(tmp_path / "events.db", [False, True, True, True])
     with closing(BatchWriter(database)) as writer:
