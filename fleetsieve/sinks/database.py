@@ -12,6 +12,8 @@ from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import batched, chain
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +29,23 @@ from fleetsieve.workspace import scratch_path
 ship_with_tasks(__name__)
 
 _FETCH_ROWS = 10_000
+# Some builds of SQLite take no more than 999 parameters in a statement.
+_STATEMENT_ROWS = 999 // len(STORED_COLUMNS)
+
+_WRITE_AHEAD = (
+    "PRAGMA journal_mode = WAL",
+    "PRAGMA synchronous = NORMAL",
+    "PRAGMA wal_autocheckpoint = 10000",
+)
+# Under an exclusive lock SQLite's write-ahead log needs no shared memory.
+_OPEN_OWN_LOG = ("PRAGMA locking_mode = EXCLUSIVE", *_WRITE_AHEAD)
+# SQLite gives that lock up only at the next read, which the last statement is.
+_CLOSE_OWN_LOG = (
+    "PRAGMA synchronous = FULL",
+    "PRAGMA journal_mode = DELETE",
+    "PRAGMA locking_mode = NORMAL",
+    "PRAGMA schema_version",
+)
 
 
 @dataclass(frozen=True)
@@ -41,6 +60,8 @@ class Database:
         flush_interval_s: The longest that a live job collects rows before it writes them.
         max_connections: The most tasks that use the database at once.
         lock_file: For a database that takes one writer at a time, a file at which they queue.
+        before_turn: Statements with which a writer begins each of its turns.
+        after_turn: Statements with which it ends them.
     """
 
     module: str
@@ -54,6 +75,8 @@ class Database:
     retry_pause_s: float = 1.0
     max_connections: int = 16
     lock_file: str | None = None
+    before_turn: Sequence[str] = ()
+    after_turn: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         for name in (self.table, self.payload_type):
@@ -65,14 +88,16 @@ class Database:
         """An SQLite file that needs no server, for trials. All executors must see the file.
 
         Args:
-            one_machine: Use the faster write-ahead log, which machines cannot share.
+            one_machine: Let all writers share a write-ahead log. Machines cannot do that, so
+                otherwise each turn has its own, and syncs it into the file as it ends. Without a
+                log every batch would wait for the disk several times.
         """
-        write_ahead = ("journal_mode = WAL", "synchronous = NORMAL", "wal_autocheckpoint = 10000")
-        pragmas = [f"PRAGMA {setting}" for setting in write_ahead if one_machine]
-        arguments = {"database": file, "timeout": 120}
+        shared_log = {"session_statements": _WRITE_AHEAD}
+        own_logs = {"before_turn": _OPEN_OWN_LOG, "after_turn": _CLOSE_OWN_LOG}
+        settings = (shared_log if one_machine else own_logs) | settings
         if os.name == "posix":
             settings.setdefault("lock_file", f"{file}-writers")
-        return cls("sqlite3", arguments, session_statements=pragmas, **settings)
+        return cls("sqlite3", {"database": file, "timeout": 120}, **settings)
 
     def connect(self) -> Any:
         connection = importlib.import_module(self.module).connect(**self.connect_args)
@@ -113,11 +138,11 @@ class Database:
     def parameter_marker(self) -> str:
         return "?" if importlib.import_module(self.module).paramstyle == "qmark" else "%s"
 
-    def insert_statement(self) -> str:
+    def insert_statement(self, rows: int = 1) -> str:
+        row = f"({', '.join([self.parameter_marker()] * len(STORED_COLUMNS))})"
         return (
             f"INSERT INTO {self.table} ({', '.join(STORED_COLUMNS)}) "
-            f"VALUES ({', '.join([self.parameter_marker()] * len(STORED_COLUMNS))}) "
-            "ON CONFLICT (event_id) DO NOTHING"
+            f"VALUES {', '.join([row] * rows)} ON CONFLICT (event_id) DO NOTHING"
         )
 
 
@@ -126,7 +151,7 @@ class BatchWriter:
 
     def __init__(self, database: Database) -> None:
         self._database = database
-        self._statement = database.insert_statement()
+        self._statement_for = cache(database.insert_statement)
         self._database_error = importlib.import_module(database.module).Error
         self._connection = None
         self._retries = 0
@@ -135,10 +160,11 @@ class BatchWriter:
         """Commit the rows batch by batch. The pause before a retry holds up no other writer."""
         size = self._database.batch_size
         waiting = deque(rows[start : start + size] for start in range(0, len(rows), size))
-        self._retries = 0
-        while waiting:
+        self._retries, done = 0, not waiting
+        while not done:
             try:
                 self._take_turn(waiting)
+                done = not waiting
             except self._database_error:
                 self.close()
                 if self._retries == self._database.max_retries:
@@ -159,15 +185,27 @@ class BatchWriter:
         every batch would read the way down the index anew for each.
         """
         with self._database.write_turn():
-            ends = time.monotonic() + self._database.turn_s
             self._connection = self._connection or self._database.connect()
+            self._run(self._database.before_turn)
+            ends = time.monotonic() + self._database.turn_s
             while waiting:
-                self._connection.cursor().executemany(self._statement, waiting[0])
-                self._connection.commit()
+                self._commit(waiting[0])
                 waiting.popleft()
                 self._retries = 0
                 if time.monotonic() >= ends:
-                    return
+                    break
+            self._run(self._database.after_turn)
+
+    def _commit(self, batch: Sequence[tuple]) -> None:
+        cursor = self._connection.cursor()
+        for rows in batched(batch, _STATEMENT_ROWS):
+            cursor.execute(self._statement_for(len(rows)), list(chain.from_iterable(rows)))
+        self._connection.commit()
+
+    def _run(self, statements: Sequence[str]) -> None:
+        for statement in statements:
+            with closing(self._connection.cursor()) as cursor:
+                cursor.execute(statement)
 
 
 def scratch_database(spark: SparkSession) -> Database:

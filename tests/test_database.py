@@ -1,5 +1,6 @@
 """The relational sink, on SQLite files."""
 
+import shutil
 import sqlite3
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
@@ -36,6 +37,10 @@ def flaky_database(path, failures):
     return database, attempts
 
 
+def connecting_with(factory, database):
+    return replace(database, connect_args={**database.connect_args, "factory": factory})
+
+
 def query(path, statement):
     with closing(sqlite3.connect(path)) as connection:
         return connection.execute(statement).fetchall()
@@ -148,6 +153,82 @@ def test_each_batch_has_its_own_retries_and_pauses_between_turns(tmp_path, turns
     assert query(tmp_path / "events.db", "SELECT count(*) FROM telemetry_events") == [(70,)]
 
 
+@pytest.mark.parametrize("batch_size, sizes", [(50, [50] * 4 + [10]), (200, [166, 34, 10])])
+def test_a_batch_is_sent_in_as_few_statements_as_fit(tmp_path, batch_size, sizes):
+    statements = []
+
+    class TracedConnection(sqlite3.Connection):
+        def cursor(self):
+            self.set_trace_callback(statements.append)
+            self.setlimit(sqlite3.SQLITE_LIMIT_VARIABLE_NUMBER, 999)
+            return super().cursor()
+
+    database = Database.embedded(str(tmp_path / "events.db"), batch_size=batch_size)
+    query(tmp_path / "events.db", database.create_statement())
+    with closing(BatchWriter(connecting_with(TracedConnection, database))) as writer:
+        writer.write(event_rows(210))
+    assert [text.count("SPEED") for text in statements if text.startswith("INSERT")] == sizes
+    assert query(tmp_path / "events.db", "SELECT * FROM telemetry_events") == event_rows(210)
+
+
+def test_on_several_machines_a_turn_logs_its_batches_without_shared_memory(tmp_path):
+    path, files_at_commit = tmp_path / "events.db", []
+
+    class WatchedConnection(sqlite3.Connection):
+        def commit(self):
+            files_at_commit.append({file.name for file in tmp_path.glob("events.db-*")})
+            super().commit()
+
+    database = Database.embedded(str(path), one_machine=False)
+    query(path, database.create_statement())
+    with closing(BatchWriter(connecting_with(WatchedConnection, database))) as writer:
+        writer.write(event_rows(120))
+        assert files_at_commit == [{"events.db-wal", "events.db-writers"}] * 3
+        assert query(path, "PRAGMA journal_mode") == [("delete",)]
+        assert query(path, "SELECT * FROM telemetry_events") == event_rows(120)
+
+
+def test_the_next_writer_recovers_the_log_of_an_unfinished_turn(tmp_path):
+    live, crashed = tmp_path / "live", tmp_path / "crashed"
+
+    class CopiedConnection(sqlite3.Connection):
+        """Keeps the files as a writer that died right after its commit would leave them."""
+
+        def commit(self):
+            super().commit()
+            shutil.copytree(live, crashed)
+
+    live.mkdir()
+    database = Database.embedded(str(live / "events.db"), one_machine=False)
+    query(live / "events.db", database.create_statement())
+    with closing(BatchWriter(connecting_with(CopiedConnection, database))) as writer:
+        writer.write(event_rows(50))
+    database = Database.embedded(str(crashed / "events.db"), one_machine=False, max_retries=0)
+    with closing(BatchWriter(database)) as writer:
+        writer.write(event_rows(120)[50:])
+    assert query(crashed / "events.db", "PRAGMA journal_mode") == [("delete",)]
+    assert query(crashed / "events.db", "SELECT * FROM telemetry_events") == event_rows(120)
+
+
+def test_tasks_hand_the_file_over_between_their_own_logs(spark, tmp_path):
+    settings = {"one_machine": False, "flush_interval_s": 0, "max_retries": 0}
+    database = Database.embedded(str(tmp_path / "events.db"), **settings)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        for count, vehicle_id in ((1000, "first"), (2000, "second")):
+            load = [envelope(number, number, str(number), vehicle_id) for number in range(count)]
+            insert_absent(frame(spark, "envelopes", load), database)
+    expected = [(str(number), "first" if number < 1000 else "second") for number in range(2000)]
+    assert_rows(read_events(spark, database).select("event_id", "vehicle_id"), expected)
+
+
+def test_a_turn_that_cannot_be_ended_fails_the_write(tmp_path, turns):
+    database, attempts = flaky_database(tmp_path / "events.db", [])
+    with pytest.raises(sqlite3.OperationalError):
+        BatchWriter(replace(database, after_turn=["SELECT * FROM absent"])).write(event_rows(1))
+    assert attempts == [1]
+    assert turns == ["take", "leave"] * 4
+
+
 def test_table_name_must_be_a_plain_name():
     with pytest.raises(ValueError):
         Database("sqlite3", {}, table="events; DROP TABLE events")
